@@ -10,7 +10,7 @@ from tilth.functions.numeric import or_zero
 from tilth.functions.parsing import ISO_DATE, matches
 from tilth.functions.text import strip_space
 from tilth.model.schemas import EXPORTS
-from tilth.operators.rows import stack, summarise_columns, text_columns
+from tilth.operators.rows import stack, stack_labelled, summarise_columns, text_columns
 from tilth.sources.tables import Source, read_star, read_table
 
 # The texts that exports use for a value that is missing.
@@ -19,10 +19,6 @@ CELL_CLASSES = ("missing", "whole", "decimal", "date", "text")
 REPORTING_TABLES = ("dim_customer", "fact_sales", "fact_web_traffic", "fact_support_tickets")
 
 
-def _labelled(profiles: Mapping[str, DataFrame], label: str) -> DataFrame:
-    return stack(profile.select(F.lit(name).alias(label), "*") for name, profile in profiles.items())
-
-
 def table_inventory(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, columns and characters of text per table: enough to see that a copy lost nothing."""
 
@@ -31,7 +27,7 @@ def table_inventory(tables: Mapping[str, DataFrame]) -> DataFrame:
         width = F.lit(len(rows.columns)).alias("column_count")
         return rows.agg(F.count("*").alias("row_count"), width, characters.alias("text_chars"))
 
-    return _labelled({name: size_of(rows) for name, rows in tables.items()}, "table_name")
+    return stack_labelled({name: size_of(rows) for name, rows in tables.items()}, "table_name")
 
 
 def null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -50,7 +46,7 @@ def null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
             ],
         )
 
-    return _labelled({name: profile(rows) for name, rows in tables.items()}, "table_name")
+    return stack_labelled({name: profile(rows) for name, rows in tables.items()}, "table_name")
 
 
 def text_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -67,7 +63,8 @@ def text_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
             or_zero(F.sum(F.length(cell))).alias("text_chars"),
         ]
 
-    return _labelled({name: summarise_columns(rows, rows.columns, figures) for name, rows in tables.items()}, "dataset")
+    profiles = {name: summarise_columns(rows, rows.columns, figures) for name, rows in tables.items()}
+    return stack_labelled(profiles, "dataset")
 
 
 def _cell_class(text: Column) -> Column:
@@ -98,7 +95,7 @@ def infer_types(rows: DataFrame) -> DataFrame:
 
 def export_type_inference(spark: SparkSession, source: Source) -> DataFrame:
     """The type of every export column, judged on all of its cells, and how many cells stand in a type's way."""
-    return _labelled({name: infer_types(read_table(spark, source, name)) for name in EXPORTS}, "dataset")
+    return stack_labelled({name: infer_types(read_table(spark, source, name)) for name in EXPORTS}, "dataset")
 
 
 def length_profile(rows: DataFrame) -> DataFrame:
@@ -123,4 +120,4 @@ def length_profile(rows: DataFrame) -> DataFrame:
 def column_length_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Text lengths in every string column of the reporting tables, to size fields and to spot pasted notes."""
     tables = read_star(spark, source, REPORTING_TABLES)
-    return _labelled({name: length_profile(rows) for name, rows in tables.items()}, "table_name")
+    return stack_labelled({name: length_profile(rows) for name, rows in tables.items()}, "table_name")

@@ -63,6 +63,14 @@ def exact_sum(value: ColumnOrName) -> Column:
     return (coarse + fine).cast(EXACT_TOTAL)
 
 
+def exact_mean(total: ColumnOrName, count: ColumnOrName) -> Column:
+    """An ``exact_sum`` over its count, as a double. Equal means are equal to the last bit, whatever their counts."""
+    # Spark keeps few places of a wide decimal quotient, so the whole part and the fraction are divided apart.
+    divisor = F.when(column(count) != 0, column(count)).cast("decimal(14,0)")
+    fraction = (column(total) % divisor) * Decimal(10**6) / divisor
+    return F.call_function("div", column(total), divisor) + fraction.cast("double") / 1e6
+
+
 def rounded_ratio(
     numerator: ColumnOrName, denominator: ColumnOrName, places: int = 0, *, half_even: bool = False
 ) -> Column:

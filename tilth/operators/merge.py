@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tilth.functions.columns import first_match
 from tilth.operators.joins import salted_lookup
 from tilth.operators.rows import stack
+from tilth.sources.scratch import cached
 from tilth.sources.versioned import Draft, VersionedTable
 
 
@@ -40,23 +41,42 @@ def screen_batch(batch: DataFrame, key: str, required: Sequence[str] = ()) -> Da
     return salted_lookup(rows, versions, [key], rows.columns).select(*rows.columns, reason.alias("reject_reason"))
 
 
-def overlay(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """The stored rows with each change in the place of its key's row, or added if the key is new."""
-    return changes.unionByName(stored.join(changes.select(key), key, "left_anti"))
-
-
-def upsert(table: VersionedTable, changes: DataFrame, key: str, *, rows_move: bool = False) -> None:
+def upsert(
+    table: VersionedTable,
+    changes: DataFrame,
+    keys: Sequence[str],
+    superseded: DataFrame | None = None,
+    batch: str | None = None,
+) -> None:
     """Replace or insert whole rows of a divided table by key, rewriting only the partitions concerned.
 
-    With ``rows_move``, a change may belong in another partition than the row it replaces, so the stored keys are
-    searched for the partitions that lose a row.
+    A change replaces its key's row in its own partition. Stored rows that must go from elsewhere, because a row moves
+    or changes its key, are passed as ``superseded``.
     """
-    affected = changes
-    if rows_move:
-        affected = changes.unionByName(table.read().join(changes.select(key), key, "left_semi"))
-    partitions = table.partitions_of(affected)
-    if partitions:
-        table.replace(table.draft(overlay(table.read(partitions), changes, key)), partitions)
+    if not table.folders():
+        table.replace(table.draft(changes), batch=batch)
+        return
+    marked = [changes.withColumn("_stays", F.lit(True)), *([] if superseded is None else [superseded])]
+    with cached(stack(marked)) as affected:
+        partitions = table.partitions_of(affected)
+        if partitions:
+            kept = table.read(partitions).join(affected.select(*keys), list(keys), "left_anti")
+            table.replace(table.draft(stack([kept, affected.where("_stays")])), partitions, batch)
+
+
+def accumulate(table: VersionedTable, increments: DataFrame, keys: Sequence[str], batch: str) -> None:
+    """Add a batch's sums and counts to those of a divided table. A replay of the last batch adds nothing."""
+    if table.last_batch == batch:
+        return
+    if not table.folders():
+        table.replace(table.draft(increments), batch=batch)
+        return
+    sums = [F.sum(field.name).cast(field.dataType).alias(field.name) for field in table.schema if field.name not in keys]
+    with cached(increments):
+        partitions = table.partitions_of(increments)
+        if partitions:
+            totals = table.read(partitions).unionByName(increments).groupBy(*keys).agg(*sums)
+            table.replace(table.draft(totals), partitions, batch)
 
 
 def unseen_rows(batch: DataFrame, key: str, *tables: VersionedTable) -> DataFrame:

@@ -1,6 +1,6 @@
 """Stacking, reshaping and deduplicating rows."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +16,11 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def stack_labelled(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
+    """Like ``stack``, with each frame's name in a new first column."""
+    return stack(frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items())
+
+
 def nan_to_null(rows: DataFrame) -> DataFrame:
     """Turn NaN into null in every double column."""
     return rows.withColumns({name: present(name) for name, kind in rows.dtypes if kind == "double"})

@@ -22,10 +22,10 @@ _DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8", "dateFormat": "y
 READ_OPTIONS = {**_DIALECT, "multiLine": True, "nullValue": chr(0xFDD0) + chr(0xFDD1)}
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Replace the CSV files at ``path``. Null and NaN are empty fields; the empty string is a quoted one."""
+def write_csv(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write CSV files with headers. Null and NaN are empty fields; the empty string is a quoted one."""
     writer = nan_to_null(rows).write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
-    writer.csv(path, mode="overwrite", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    writer.csv(path, mode=mode, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
 def _exact_decimal(field: T.StructField) -> Column:

@@ -4,14 +4,16 @@ Every analysis takes a ``source``: either a folder that holds one ``NAME.parquet
 mapping from table name to DataFrame. The second form runs the same code over a catalog, CSV files or any other input.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tilth.model.calendar import CALENDAR, Calendar
 from tilth.model.schemas import SCHEMAS, STAR
 from tilth.session import map_concurrently
+from tilth.sources.files import list_names
 
 Source = str | Mapping[str, DataFrame]
 
@@ -20,6 +22,13 @@ class SchemaError(ValueError):
     """A table lacks a declared column or holds it with another type."""
 
 
+def table_names(spark: SparkSession, source: Source) -> set[str]:
+    """The names of the tables that a source holds."""
+    if isinstance(source, Mapping):
+        return set(source)
+    return {name.removesuffix(".parquet") for name in list_names(spark, source) if name.endswith(".parquet")}
+
+
 def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """A table with its declared columns, in declared order. No file is opened until an action runs."""
     if isinstance(source, Mapping):
@@ -76,6 +85,12 @@ def write_json(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).json(path)
 
 
+def literal_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A few inline rows as a table. Unlike ``createDataFrame``, reading it starts no Python worker."""
+    records = F.array(*[F.struct(*map(F.lit, row)).cast(T.StructType.fromDDL(schema)) for row in rows])
+    return spark.range(1, numPartitions=1).select(F.inline(records))
+
+
 def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """A table without rows, which the optimizer removes from unions and joins."""
-    return spark.range(1).to(schema).limit(0)
+    return spark.range(1).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)

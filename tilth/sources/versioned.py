@@ -26,6 +26,11 @@ def by_month(day: ColumnOrName = "date") -> Column:
     return F.coalesce(month_label(day), F.lit("undated"))
 
 
+def by_year(day: ColumnOrName = "date") -> Column:
+    """Divide a table by the year of a date column, which suits totals that have few rows per day."""
+    return F.coalesce(F.year(day).cast("string"), F.lit("undated"))
+
+
 def by_hash(key: str, buckets: int) -> Column:
     """Divide a table into a fixed number of buckets by a key."""
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("string")
@@ -40,7 +45,7 @@ class Draft:
 
 
 class VersionedTable:
-    """A table at ``path``, divided by ``by_month``, by ``by_hash`` or not at all.
+    """A table at ``path``, divided by time, by hash or not at all.
 
     To only read an existing table, ``VersionedTable(spark, path).read()`` is enough.
     """
