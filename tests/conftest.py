@@ -6,6 +6,7 @@ import pytest
 
 from tests.datasets import write_empty_facts, write_roughened
 from tilth.session import build_session
+from tilth.sources.versioned import VersionedTable
 
 
 @pytest.fixture(scope="session")
@@ -49,3 +50,31 @@ def empty(tiny, tmp_path_factory):
 @pytest.fixture
 def out(tmp_path):
     return str(tmp_path / "out")
+
+
+@pytest.fixture
+def as_on_a_cluster(spark):
+    """Treat small tables like large ones: nothing is small enough to broadcast, and shuffles keep their partitions."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
+
+
+@pytest.fixture
+def crash_once(monkeypatch):
+    """Arm a failure just before or just after the next change of the stored table whose path ends with a name."""
+    commit, armed = VersionedTable.replace, []
+
+    def replace(table, *arguments, **options):
+        trap = next((trap for trap in armed if table.path.endswith(trap[0])), None)
+        if trap is None or trap[1] == "after":
+            commit(table, *arguments, **options)
+        if trap:
+            armed.remove(trap)
+            raise RuntimeError("simulated crash")
+
+    monkeypatch.setattr(VersionedTable, "replace", replace)
+    return lambda name, moment="before": armed.append((name, moment))

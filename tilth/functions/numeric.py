@@ -80,13 +80,14 @@ def rounded_ratio(
     """
     top, bottom = column(numerator), column(denominator)
     divisor = F.when(bottom != 0, F.abs(bottom))
-    plus_half = F.abs(top) * Decimal(2 * 10**places) + divisor
-    units = F.call_function("div", plus_half, divisor * 2)
+    plus_half, twice = F.abs(top) * Decimal(2 * 10**places) + divisor, divisor * 2
+    # Without its remainder the division is exact. Spark's ``div`` would do the same, but wraps around past 2**63.
+    surplus = plus_half % twice
     if half_even:
-        tie_reached_odd = plus_half % (divisor * 4) == divisor * 2
-        units = units - tie_reached_odd.cast("long")
-    sign = F.when((top < 0) == (bottom < 0), 1).otherwise(-1)
-    return units * sign * Decimal(1).scaleb(-places)
+        surplus = F.when(plus_half % (twice * 2) == twice, twice).otherwise(surplus)
+    units = ((plus_half - surplus) / twice).cast("decimal(24,0)")
+    step = Decimal(1).scaleb(-places)
+    return units * F.when((top < 0) == (bottom < 0), step).otherwise(-step)
 
 
 def rounded_percent(part: ColumnOrName, whole: ColumnOrName, places: int, *, half_even: bool = False) -> Column:

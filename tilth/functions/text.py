@@ -45,6 +45,5 @@ def format_id(prefix: str, number: ColumnOrName, width: int) -> Column:
 
 def format_amount(amount: ColumnOrName, currency: str = "BDT", *, in_millions: bool = False) -> Column:
     """A display label such as ``BDT 1,234,568`` or ``BDT 1.2M``, with halves going to the even digit."""
-    if in_millions:
-        return F.concat(F.lit(f"{currency} "), F.format_number(column(amount) / 1_000_000, 1), F.lit("M"))
-    return F.concat(F.lit(f"{currency} "), F.format_number(amount, 0))
+    number, places, unit = (column(amount) / 1_000_000, 1, "M") if in_millions else (amount, 0, "")
+    return F.concat(F.lit(f"{currency} "), F.format_number(F.bround(number, places), places), F.lit(unit))

@@ -41,7 +41,8 @@ def workbook_ingest(spark: SparkSession, source: Source, out: str | None = None)
 
 def _land_batch(lines: DataFrame, batch: str, landed: VersionedTable, set_aside: VersionedTable) -> None:
     """Append the files of a batch whose header is right and whose rows are whole, and list the other files."""
-    is_header = all_of(F.ltrim(name, F.lit(BYTE_ORDER_MARK)).eqNullSafe(name) for name in landed.schema.names)
+    named = [F.ltrim(name, F.lit(BYTE_ORDER_MARK)).eqNullSafe(name) for name in landed.schema.names]
+    is_header = all_of([*named, F.col("ragged").isNull()])
     # A file is read in order by a single task, so these numbers rise within it and repeat if the task is retried.
     with cached(lines.withColumn("line_no", F.monotonically_increasing_id())) as numbered:
         checks = [(~F.min_by(is_header, "line_no"), "unexpected_header"), (F.count("ragged") > 0, "ragged_rows")]

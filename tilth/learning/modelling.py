@@ -34,7 +34,9 @@ def curve(name: str, knots: Sequence[float], typical: float) -> list[Column]:
 def with_features(rows: DataFrame, numbers: Sequence[Column], categories: Mapping[str, Column]) -> DataFrame:
     """Add the inputs of a model: its category columns, and its numbers as one vector."""
     vector = array_to_vector(F.array(*[number.cast("double") for number in numbers]))
-    return rows.withColumns({**categories, "numbers" if categories else "features": vector})
+    # Without a declared size, MLlib runs a job to look at the first vector, and fails if there is none.
+    sized = vector.alias("numbers" if categories else "features", metadata={"ml_attr": {"num_attrs": len(numbers)}})
+    return rows.withColumns(dict(categories)).select("*", sized)
 
 
 def train(examples: DataFrame, categories: Sequence[str], learners: Sequence[Estimator], path: str) -> None:
