@@ -13,6 +13,10 @@ from tilth.sources.versioned import VersionedTable
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        # Thousands of tiny jobs gain nothing from the optimising compiler, or from checksum files.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

@@ -11,7 +11,8 @@ from tests.support import assert_rows, day, run_sql, tables
 from tilth.learning.clusters import assign_soil_profiles, soil_profile_clusters
 from tilth.learning.forecast import daily_sessions_forecast
 from tilth.learning.modelling import HOLDOUT_START
-from tilth.learning.predictions import low_csat_prediction, next_alert_prediction, nutrient_estimation
+from tilth.learning.nutrients import nutrient_estimation
+from tilth.learning.predictions import low_csat_prediction, next_alert_prediction
 from tilth.model.calendar import CALENDAR
 from tilth.model.rules import NUTRIENTS
 from tilth.sources.tables import read_star, read_table

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, day, frame
 from tilth.operators import joins, raking, rows, sampling
+from tilth.operators.copies import drop_copies
 from tilth.operators.numbering import number_rows, with_following
 from tilth.operators.quantiles import exact_quantile, fill_with_median
 from tilth.operators.regression import least_squares
@@ -29,6 +30,30 @@ def test_salted_lookup_spreads_hot_keys_and_equals_a_plain_join(spark, as_on_a_c
         assert max(Counter(row.task for row in found if row.key == hot_key).values()) < size / 2
 
 
+@pytest.mark.parametrize(("limit", "broadcast"), [(10_000, True), (100, False)])
+def test_a_computed_table_is_broadcast_only_if_it_measures_small(spark, as_on_a_cluster, limit, broadcast):
+    lookup = joins.broadcast_if_small(spark.range(2).withColumn("note", F.lit("x" * 500)), limit)
+    joined = spark.range(10).join(lookup, "id")
+    assert ("Broadcast" in joined._jdf.queryExecution().sparkPlan().toString()) == broadcast
+    assert joined.count() == 2
+
+
+def test_rows_are_not_repeated_for_a_list_beyond_its_limit(spark):
+    members = spark.range(3).withColumnRenamed("id", "member")
+    assert joins.for_each_member(spark.range(2), members, limit=3).distinct().count() == 6
+    with pytest.raises(Exception, match="more than 2 values of member"):
+        joins.for_each_member(spark.range(2), members, limit=2).collect()
+
+
+@pytest.mark.parametrize("limit", [0, 2**20])
+@pytest.mark.parametrize("times", [[1], [1] * 30 + [2], [1] * 30 + [2, 3, 4, 101]])
+def test_drop_copies_keeps_each_row_once_however_often_it_came(spark, limit, times):
+    chance, ids = random.Random(2), [*range(-300, 900), -(2**63), 2**63 - 1]
+    delivered = [(n, str(n) if n % 5 else None) for n in ids for _ in range(chance.choice(times))]
+    chance.shuffle(delivered)
+    assert_rows(drop_copies(frame(spark, "id long, note string", delivered), "id", limit), set(delivered))
+
+
 def test_drill_across_keeps_exactly_the_spine_including_a_null_key(spark):
     spine = frame(spark, "k string", [("a",), ("b",), (None,)])
     left = frame(spark, "k string, x long", [("a", 1), (None, 2), ("z", 3)])
@@ -64,9 +89,10 @@ def test_number_rows_across_many_slices(spark, as_on_a_cluster):
     assert [row.n for row in in_order] == list(range(1, 5001))
 
 
-def test_with_following_crosses_slices_but_not_keys(spark, as_on_a_cluster):
+@pytest.mark.parametrize("rows_per_task", [100, 1000, 10_000])
+def test_with_following_crosses_slices_but_not_keys(spark, as_on_a_cluster, rows_per_task):
     data = spark.range(3000).select(F.when(F.col("id") < 2500, "hot").otherwise("cold").alias("key"), "id")
-    following = with_following(data, "key", ["id"], ["id"]).select("id", "following.id")
+    following = with_following(data, "key", ["id"], ["id"], rows_per_task).select("id", "following.id")
     assert_rows(following, [(n, None if n in (2499, 2999) else n + 1) for n in range(3000)])
 
 
@@ -132,16 +158,16 @@ def test_least_squares_against_numpy(spark):
     y = x @ [2.0, -0.5, 0.0] + 3 + chance.normal(size=200)
     data = frame(spark, "a double, b double, c double, y double", np.column_stack([x, y]).tolist()).repartition(4)
     solution, [residual], *_ = np.linalg.lstsq(np.column_stack([np.ones(200), x]), y)
-    assert tuple(least_squares(data, "y", ["a", "b", "c"]).first()) == pytest.approx(
-        (200, *solution, 1 - residual / (200 * y.var())), rel=1e-8
+    assert tuple(least_squares(data, ["y"], ["a", "b", "c"]).select("observations", "y_fit.*").first()) == pytest.approx(
+        (200, *solution, 1 - residual / (200 * y.var()), y.mean()), rel=1e-8
     )
 
 
 def test_least_squares_drops_useless_terms(spark):
     points = [(group, n, 2 * n, 0.1, 1 + slope * n) for group, slope in (("line", 3), ("flat", 0)) for n in range(9)]
     data = frame(spark, "g string, x long, twice long, same double, y long", points).repartition(3)
-    fits = least_squares(data, "y", ["x", "twice", "same"], ["g"])
-    assert_rows(fits, [("line", 9, 1.0, 3.0, 0.0, 0.0, 1.0), ("flat", 9, 1.0, 0.0, 0.0, 0.0, None)])
+    fits = least_squares(data, ["y"], ["x", "twice", "same"], ["g"]).select("g", "observations", "y_fit.*")
+    assert_rows(fits, [("line", 9, 1.0, 3.0, 0.0, 0.0, 1.0, 13.0), ("flat", 9, 1.0, 0.0, 0.0, 0.0, None, 1.0)])
 
 
 def test_margin_fit_is_the_same_in_memory_and_on_the_cluster(spark):

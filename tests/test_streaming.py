@@ -97,3 +97,8 @@ def test_accepted_readings_are_stored_by_month_without_nan(spark, rough, out):
     assert len(accepted.read().columns) == 18
     assert accepted.read().where("isnan(soil_ph) OR isnan(battery_pct)").isEmpty()
     assert {row.date.strftime("%Y-%m") for row in accepted.read(["2025-12"]).collect()} == {"2025-12"}
+
+
+def test_a_wrong_folder_is_an_error_and_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match=READINGS):
+        telemetry.stream_weekly_alerts(spark, str(tmp_path))

@@ -16,9 +16,9 @@ from tilth.functions.parsing import parse_columns, parse_decimal, parse_mixed_da
 from tilth.functions.text import fold_case, respell, strip_space
 from tilth.model.rules import TRAFFIC_CHANNELS, farm_segment
 from tilth.model.schemas import LINKS, SIGNUP, STAR
+from tilth.operators.copies import count_copies
 from tilth.operators.quantiles import fill_from, fill_with_median
-from tilth.operators.rows import count_copies
-from tilth.sources.scratch import new_folder
+from tilth.sources.scratch import materialize, new_folder
 from tilth.sources.tables import Source, read_table, write_parquet
 
 MEDIAN_FILLED = ("bounce_rate_pct", "avg_session_duration_sec")
@@ -56,7 +56,8 @@ def repair_traffic(
     )
     conversions = F.coalesce("conversions", _implied_conversions(F.col("sessions"), F.col("rate_text")))
     marked = typed.withColumns({"defects": defects, "conversions": conversions}).select(*raw.columns, "defects")
-    return fill_with_median(marked, MEDIAN_FILLED, ["division_name"])
+    # The rows are needed for the medians and again for the fill, so they are deduplicated and typed only once.
+    return fill_with_median(materialize(marked), MEDIAN_FILLED, ["division_name"])
 
 
 def repair_sales(raw: DataFrame) -> DataFrame:

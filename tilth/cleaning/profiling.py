@@ -2,13 +2,13 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilth.functions.columns import first_match
 from tilth.functions.numeric import or_zero
-from tilth.functions.parsing import ISO_DATE, matches
-from tilth.functions.text import strip_space
+from tilth.functions.parsing import ISO_DATE
+from tilth.functions.text import WHITE_SPACE
 from tilth.model.schemas import EXPORTS
 from tilth.operators.rows import stack, stack_labelled, summarise_columns, text_columns
 from tilth.sources.tables import Source, read_star, read_table
@@ -32,61 +32,45 @@ def table_inventory(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Position, type, rows and nulls of every column of the tables."""
-
-    def profile(rows: DataFrame) -> DataFrame:
-        types = dict(rows.dtypes)
-        return summarise_columns(
-            rows,
-            rows.columns,
-            lambda name: [
-                F.lit(rows.columns.index(name) + 1).alias("column_no"),
-                F.lit(types[name]).alias("data_type"),
-                F.count("*").alias("row_count"),
-                (F.count("*") - F.count(name)).alias("null_count"),
-            ],
-        )
-
-    return stack_labelled({name: profile(rows) for name, rows in tables.items()}, "table_name")
+    figures = {
+        "column_no": "{position}",
+        "data_type": "typeof(min({cell}))",
+        "row_count": "count(*)",
+        "null_count": "count(*) - count({cell})",
+    }
+    profiles = {name: summarise_columns(rows, rows.columns, **figures) for name, rows in tables.items()}
+    return stack_labelled(profiles, "table_name")
 
 
 def text_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Null, empty, placeholder and padded cells in every column of all-text tables."""
-
-    def figures(name: str) -> list[Column]:
-        cell = F.col(name)
-        return [
-            F.count("*").alias("row_count"),
-            (F.count("*") - F.count(cell)).alias("null_cells"),
-            F.count_if(cell == "").alias("empty_cells"),
-            F.count_if(cell == "N/A").alias("placeholder_cells"),
-            F.count_if(cell != strip_space(cell)).alias("padded_cells"),
-            or_zero(F.sum(F.length(cell))).alias("text_chars"),
-        ]
-
-    profiles = {name: summarise_columns(rows, rows.columns, figures) for name, rows in tables.items()}
+    padded = " OR ".join(f"contains('{WHITE_SPACE}', {end}({{cell}}, 1))" for end in ("left", "right"))
+    figures = {
+        "row_count": "count(*)",
+        "null_cells": "count(*) - count({cell})",
+        "empty_cells": "count_if({cell} = '')",
+        "placeholder_cells": "count_if({cell} = 'N/A')",
+        "padded_cells": f"count_if({{cell}} != '' AND ({padded}))",
+        "text_chars": "coalesce(sum(length({cell})), 0)",
+    }
+    profiles = {name: summarise_columns(rows, rows.columns, **figures) for name, rows in tables.items()}
     return stack_labelled(profiles, "dataset")
 
 
-def _cell_class(text: Column) -> Column:
-    """The position in ``CELL_CLASSES`` of the first class that the cell fits."""
-    cell = F.trim(text)
-    tests = [
-        cell.isNull() | cell.isin(*MISSING_MARKS),
-        matches(cell, "-?[0-9]{1,18}"),
-        matches(cell, r"-?[0-9]+(?:\.[0-9]+)?"),
-        matches(cell, ISO_DATE) & cell.try_cast("date").isNotNull(),
-    ]
-    return first_match([(test, position) for position, test in enumerate(tests)], len(tests))
+def _cell_class(name: str) -> str:
+    """SQL for the position in ``CELL_CLASSES`` of the first class that a column's cell fits."""
+    cell = f"trim(`{name}`)"
+    return rf"""CASE WHEN {cell} IS NULL OR {cell} IN {MISSING_MARKS} THEN 0
+                     WHEN {cell} RLIKE r'\A-?[0-9]{{1,18}}\z' THEN 1
+                     WHEN {cell} RLIKE r'\A-?[0-9]+(?:\.[0-9]+)?\z' THEN 2
+                     WHEN {cell} RLIKE r'\A{ISO_DATE}\z' AND try_cast({cell} AS DATE) IS NOT NULL THEN 3
+                     ELSE 4 END AS `{name}`"""
 
 
 def infer_types(rows: DataFrame) -> DataFrame:
     """Each column's cells counted by class, and the narrowest type that holds all those that aren't missing."""
-    classes = rows.select([_cell_class(F.col(name)).alias(name) for name in rows.columns])
-    counts = summarise_columns(
-        classes,
-        rows.columns,
-        lambda name: [F.count_if(F.col(name) == at).alias(f"{kind}_cells") for at, kind in enumerate(CELL_CLASSES)],
-    )
+    figures = {f"{kind}_cells": f"count_if({{cell}} = {position})" for position, kind in enumerate(CELL_CLASSES)}
+    counts = summarise_columns(rows.selectExpr(*map(_cell_class, rows.columns)), rows.columns, **figures)
     whole, decimal, date, text = (F.col(f"{kind}_cells") for kind in CELL_CLASSES[1:])
     filled = whole + decimal + date + text
     cases = [(filled == 0, "string"), (whole == filled, "bigint"), (whole + decimal == filled, "double")]

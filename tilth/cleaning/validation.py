@@ -1,16 +1,22 @@
-"""Checking loaded facts against the business rules.
-
-Readings with equal ids are copies, so a ``distinct`` over the columns in use leaves one of each. It comes after any
-filter, and reduces copies before they are shuffled.
-"""
+"""Checking loaded facts against the business rules. A reading that was delivered again counts once."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilth.functions.columns import any_of, first_match
 from tilth.functions.numeric import clip, present
-from tilth.model.rules import ALERT_RULES, NO_ALERT, NUTRIENTS, SENSOR_RANGES, TOP_TIER, AlertRule, alert_type, net_amount
+from tilth.model.rules import (
+    ALERT_RULES,
+    NO_ALERT,
+    NUTRIENTS,
+    SENSOR_RANGES,
+    TOP_TIER,
+    AlertRule,
+    alert_type,
+    net_amount,
+)
 from tilth.model.schemas import MONEY_TOTAL
+from tilth.operators.copies import drop_copies
 from tilth.sources.scratch import new_folder
 from tilth.sources.tables import Source, read_table, write_parquet
 
@@ -19,7 +25,8 @@ def sensor_range_validation(spark: SparkSession, source: Source, out: str | None
     """Write each reading once to ``out/bounded_readings`` with plausible values, and list every value changed."""
     readings = read_table(spark, source, "fact_iot_readings")
     bounded = {sensor: clip(sensor, *limits) for sensor, limits in SENSOR_RANGES.items()}
-    write_parquet(readings.withColumns(bounded).distinct(), f"{out or new_folder(spark, 'ranges')}/bounded_readings")
+    plausible = drop_copies(readings, "reading_id").withColumns(bounded)
+    write_parquet(plausible, f"{out or new_folder(spark, 'ranges')}/bounded_readings")
 
     pairs = [
         F.struct(F.lit(sensor).alias("sensor"), present(sensor).alias("raw_value"), value.alias("bounded_value"))
@@ -38,8 +45,9 @@ def alert_reclassification(
     spark: SparkSession, source: Source, out: str | None = None, rules: tuple[AlertRule, ...] = ALERT_RULES
 ) -> DataFrame:
     """Write each reading once to ``out/classified_readings`` under today's rules, and list those that now differ."""
-    readings = read_table(spark, source, "fact_iot_readings").distinct()
-    classified = readings.withColumn("new_type", alert_type(rules)).withColumn("new_flag", F.col("new_type") != NO_ALERT)
+    readings = drop_copies(read_table(spark, source, "fact_iot_readings"), "reading_id")
+    kind = alert_type(rules)
+    classified = readings.withColumns({"new_type": kind, "new_flag": kind != NO_ALERT})
     stored = write_parquet(classified, f"{out or new_folder(spark, 'alerts')}/classified_readings")
     agrees = F.col("alert_type").eqNullSafe(F.col("new_type")) & F.col("alert_flag").eqNullSafe(F.col("new_flag"))
     return stored.where(~agrees).select(
@@ -61,16 +69,12 @@ def with_nutrient_sensor(readings: DataFrame, products: DataFrame) -> DataFrame:
 
 def nutrient_masking(spark: SparkSession, source: Source) -> DataFrame:
     """Each reading's nutrient values, blanked where the device has no nutrient sensor and only sent filler."""
-    readings = read_table(spark, source, "fact_iot_readings")
+    readings = read_table(spark, source, "fact_iot_readings").select("reading_id", "device_model", *NUTRIENTS)
     capable = F.col("capable")
-    return (
-        with_nutrient_sensor(readings, read_table(spark, source, "dim_product"))
-        .select(
-            "reading_id",
-            *[F.when(capable, present(name)).alias(name) for name in NUTRIENTS],
-            (~capable & any_of(present(name).isNotNull() for name in NUTRIENTS)).alias("was_masked"),
-        )
-        .distinct()
+    return with_nutrient_sensor(drop_copies(readings, "reading_id"), read_table(spark, source, "dim_product")).select(
+        "reading_id",
+        *[F.when(capable, present(name)).alias(name) for name in NUTRIENTS],
+        (~capable & any_of(present(name).isNotNull() for name in NUTRIENTS)).alias("was_masked"),
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from tilth.cleaning import exports, profiling, rehearsal, validation
 from tilth.jobs import bi_model, incremental, landing, publishing, refresh, upserts, warehouse
-from tilth.learning import clusters, forecast, predictions
+from tilth.learning import clusters, forecast, nutrients, predictions
 from tilth.measures import reports, requests
 from tilth.model.calendar import CALENDAR, Calendar
 from tilth.plans import attribution, customers, dashboard, fleet, launch, sales, support, telemetry, traffic
@@ -121,9 +121,9 @@ COMMANDS: tuple[Command, ...] = (
     telemetry_streams.stream_weekly_alerts,
     clusters.soil_profile_clusters,
     forecast.daily_sessions_forecast,
+    nutrients.nutrient_estimation,
     predictions.low_csat_prediction,
     predictions.next_alert_prediction,
-    predictions.nutrient_estimation,
 )
 
 

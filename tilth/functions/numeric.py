@@ -48,27 +48,29 @@ def as_shown(value: Column) -> Column:
     return F.rint(value * 1e12) / 1e12
 
 
-def exact_sum(value: ColumnOrName) -> Column:
-    """Aggregate: the sum of doubles taken as the decimals they show, to twelve places, skipping null and NaN.
+def _whole_sums(value: ColumnOrName) -> tuple[Column, Column]:
+    """Aggregates: the whole thousandths in the values, and what remains in whole units of 1e-12.
 
-    Casting each row to a decimal goes through text and costs several times the rest of the query. Instead each value
-    is split into whole thousandths and a whole remainder. Whole doubles add up exactly and in any order until a total
-    passes 2**53; past that they are still as accurate as a plain sum, and never overflow.
+    Casting each row to a decimal goes through text and costs several times the rest of a query. Whole doubles also add
+    up exactly and in any order, until a total passes 2**53; past that they are as accurate as a plain sum.
     """
     number = present(value)
     thousandths = F.rint(number * 1e3)
-    remainder = F.rint((number - thousandths / 1e3) * 1e12)
-    coarse = F.sum(thousandths).try_cast("decimal(21,0)") * Decimal("1e-3")
-    fine = F.sum(remainder).try_cast("decimal(24,0)") * Decimal("1e-12")
-    return (coarse + fine).cast(EXACT_TOTAL)
-
-
-def exact_mean(total: ColumnOrName, count: ColumnOrName) -> Column:
-    """An ``exact_sum`` over its count, as a double. Equal means are equal to the last bit, whatever their counts."""
-    # Spark keeps few places of a wide decimal quotient, so the whole part and the fraction are divided apart.
-    divisor = F.when(column(count) != 0, column(count)).cast("decimal(14,0)")
-    fraction = (column(total) % divisor) * Decimal(10**6) / divisor
-    return F.call_function("div", column(total), divisor) + fraction.cast("double") / 1e6
+    return F.sum(thousandths), F.sum(F.rint((number - thousandths / 1e3) * 1e12))
+
+
+def exact_sum(value: ColumnOrName) -> Column:
+    """Aggregate: the decimal sum of doubles taken as the decimals they show, to twelve places, skipping NaN."""
+    thousandths, remainder = _whole_sums(value)
+    coarse = thousandths.try_cast("decimal(21,0)") * Decimal("1e-3")
+    return (coarse + remainder.try_cast("decimal(24,0)") * Decimal("1e-12")).cast(EXACT_TOTAL)
+
+
+def exact_mean(value: ColumnOrName) -> Column:
+    """Aggregate: the mean of the values present, as a double that doesn't depend on the order of the rows."""
+    thousandths, remainder = _whole_sums(value)
+    count = F.count(present(value))
+    return F.try_divide(thousandths, count * 1e3) + F.try_divide(remainder, count * 1e12)
 
 
 def rounded_ratio(

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tilth.functions.numeric import percent, present
 from tilth.model.schemas import STAR
+from tilth.operators.joins import side_by_side
 from tilth.operators.merge import first_arrivals
 from tilth.operators.rows import aggregate_by_month
+from tilth.plans.telemetry import monthly_devices
 from tilth.sources.files import create_record, list_names
 from tilth.sources.scratch import new_folder
 from tilth.sources.tables import Source, empty_table
@@ -23,14 +25,14 @@ def _relevant(readings: DataFrame) -> DataFrame:
 
 
 def _roll_up(readings: DataFrame) -> DataFrame:
-    return aggregate_by_month(
+    means = aggregate_by_month(
         readings,
         F.count("*").alias("readings"),
         *[F.avg(present(name)).alias(f"avg_{name}") for name in AVERAGED],
         percent(F.count_if("alert_flag"), F.count("alert_flag")).alias("alert_rate_pct"),
-        F.count_distinct("device_id").alias("active_devices"),
         by=["division_name"],
     )
+    return side_by_side([means, monthly_devices(readings)], ["year_month", "division_name"])
 
 
 def telemetry_incremental_refresh(spark: SparkSession, source: Source, out: str | None = None) -> DataFrame:

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from tilth.cleaning.profiling import text_profile
 from tilth.functions.columns import all_of, first_match
 from tilth.model.schemas import EXPORTS, TEXT, columns
+from tilth.operators.joins import broadcast_if_small
 from tilth.session import map_concurrently
 from tilth.sources.csv import READ_OPTIONS
 from tilth.sources.files import list_names
-from tilth.sources.scratch import cached, materialize, new_folder
+from tilth.sources.scratch import materialize, new_folder
 from tilth.sources.tables import Source, read_table, write_datasets
 from tilth.sources.versioned import VersionedTable
 from tilth.sources.workbooks import read_sheets
@@ -43,18 +44,17 @@ def _land_batch(lines: DataFrame, batch: str, landed: VersionedTable, set_aside:
     """Append the files of a batch whose header is right and whose rows are whole, and list the other files."""
     named = [F.ltrim(name, F.lit(BYTE_ORDER_MARK)).eqNullSafe(name) for name in landed.schema.names]
     is_header = all_of([*named, F.col("ragged").isNull()])
-    # A file is read in order by a single task, so these numbers rise within it and repeat if the task is retried.
-    with cached(lines.withColumn("line_no", F.monotonically_increasing_id())) as numbered:
-        checks = [(~F.min_by(is_header, "line_no"), "unexpected_header"), (F.count("ragged") > 0, "ragged_rows")]
-        files = numbered.groupBy("file").agg(F.min("line_no").alias("header_no"), first_match(checks).alias("reason"))
-        if landed.last_batch != batch:
-            # One row per file, and the stream limits the files in a batch.
-            sound = F.broadcast(files.where(F.col("reason").isNull()))
-            rows = numbered.join(sound, "file").where(F.col("line_no") > F.col("header_no"))
-            landed.append(landed.draft(rows), batch)
-        unsound = files.where(F.col("reason").isNotNull())
-        if set_aside.last_batch != batch and not unsound.isEmpty():
-            set_aside.append(set_aside.draft(unsound), batch)
+    # A file is read in order by a single task, so these numbers rise within it and are the same on every pass.
+    numbered = lines.withColumn("line_no", F.monotonically_increasing_id())
+    checks = [(~F.min_by(is_header, "line_no"), "unexpected_header"), (F.count("ragged") > 0, "ragged_rows")]
+    verdicts = numbered.groupBy("file").agg(F.min("line_no").alias("header_no"), first_match(checks).alias("reason"))
+    files = broadcast_if_small(verdicts)
+    if landed.last_batch != batch:
+        rows = numbered.join(files, "file").where(F.col("reason").isNull() & (F.col("line_no") > F.col("header_no")))
+        landed.append(landed.draft(rows), batch)
+    unsound = files.where(F.col("reason").isNotNull())
+    if set_aside.last_batch != batch and not unsound.isEmpty():
+        set_aside.append(set_aside.draft(unsound), batch)
 
 
 def export_csv_landing(spark: SparkSession, source: str, out: str | None = None, pace: Pace = DRAIN) -> DataFrame:

@@ -1,94 +1,69 @@
 """Grouping devices into soil profiles."""
 
-import math
+from typing import Any
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tilth.functions.numeric import exact_mean, exact_sum, or_zero, present
-from tilth.operators.joins import attach_totals
-from tilth.session import map_concurrently
-from tilth.sources.scratch import cached, materialize, new_folder
-from tilth.sources.tables import Source, read_table, write_parquet
+from tilth.functions.columns import map_values
+from tilth.functions.numeric import exact_mean
+from tilth.operators.copies import drop_copies
+from tilth.operators.kmeans import k_means, nearest, squared_distances
+from tilth.operators.rows import summarise_columns
+from tilth.sources.files import read_record, write_record
+from tilth.sources.scratch import materialize, new_folder
+from tilth.sources.tables import Source, read_table
 
 TRAITS = {"mean_moisture": "soil_moisture_pct", "mean_ph": "soil_ph", "mean_temp": "soil_temp_c"}
-DEVICES_PER_TASK = 100_000
+
+_SCORES = [f"{trait}_score" for trait in TRAITS]
 
 
 def device_traits(readings: DataFrame) -> DataFrame:
     """The mean moisture, pH and temperature over the distinct readings of each device that has all three."""
-    distinct = readings.where(F.col("device_id").isNotNull()).select("reading_id", "device_id", *TRAITS.values())
-    means = [exact_mean(exact_sum(sensor), F.count(present(sensor))).alias(trait) for trait, sensor in TRAITS.items()]
-    return distinct.distinct().groupBy("device_id").agg(*means).dropna()
-
-
-def _scaling(devices: DataFrame) -> DataFrame:
-    spreads = {trait: F.when(F.min(trait) < F.max(trait), F.stddev_pop(trait)) for trait in TRAITS}
-    return devices.agg(
-        *[F.avg(trait).alias(f"{trait}_centre") for trait in TRAITS],
-        *[spread.alias(f"{trait}_spread") for trait, spread in spreads.items()],
-    )
-
-
-def _with_point(devices: DataFrame, scaling: DataFrame) -> DataFrame:
-    """Add ``point``, the traits in standard deviations from their mean. A trait that never varies is 0."""
-    scores = [or_zero((F.col(trait) - F.col(f"{trait}_centre")) / F.col(f"{trait}_spread")) for trait in TRAITS]
-    return attach_totals(devices, scaling).select(*devices.columns, F.array(*scores).alias("point"))
+    named = readings.where(F.col("device_id").isNotNull()).select("reading_id", "device_id", *TRAITS.values())
+    means = [exact_mean(sensor).alias(trait) for trait, sensor in TRAITS.items()]
+    return drop_copies(named, "reading_id").groupBy("device_id").agg(*means).dropna()
 
 
-def _distance(centre: Column) -> Column:
-    return F.sqrt(sum((F.col("point")[axis] - centre[axis]) ** 2 for axis in range(len(TRAITS))))
-
-
-def _with_group(points: DataFrame, clusters: int, restarts: int, seed: int) -> DataFrame:
-    """Add ``group`` from the best of several k-means runs, as any one may settle in a poor local optimum."""
-    size = points.count()
-    if size == 0:
-        return points.withColumn("group", F.lit(0))
-    vectors = points.withColumn("features", array_to_vector("point"))
-    # The starting centres are sampled per partition, so the layout is made to depend on the devices alone.
-    laid_out = vectors.repartition(math.ceil(size / DEVICES_PER_TASK), "device_id").sortWithinPartitions("device_id")
-    with cached(laid_out.select("features")) as features:
-
-        def fit(attempt: int) -> KMeansModel:
-            return KMeans(k=clusters, seed=seed + attempt, maxIter=300, tol=2e-3, predictionCol="group").fit(features)
-
-        models = map_concurrently(points.sparkSession, fit, range(restarts))
-    return min(models, key=lambda model: model.summary.trainingCost).transform(vectors).drop("features")
+def _standardised(devices: DataFrame, scaling: dict[str, Any]) -> DataFrame:
+    """Add each trait in standard deviations from its mean. A trait that never varies is 0."""
+    scores = {
+        f"{trait}_score": (F.col(trait) - scale["mean"]) / scale["spread"] if scale["spread"] else F.lit(0.0)
+        for trait, scale in scaling.items()
+    }
+    return devices.withColumns(scores)
 
 
 def soil_profile_clusters(
-    spark: SparkSession, source: Source, out: str | None = None, clusters: int = 5, restarts: int = 8, seed: int = 42
+    spark: SparkSession, source: Source, out: str | None = None, clusters: int = 5, tries: int = 20, seed: int = 42
 ) -> DataFrame:
     """Group devices by k-means on their standardised soil traits. Clusters are numbered from the most acidic.
 
-    ``out/scaling`` and ``out/centres`` are what ``assign_soil_profiles`` needs to place new devices.
+    The scaling and the centres are saved in ``out/model.json``, from which ``assign_soil_profiles`` places new devices.
     """
-    out = out or new_folder(spark, "soil-profiles")
     devices = materialize(device_traits(read_table(spark, source, "fact_iot_readings")))
-    points = _with_point(devices, write_parquet(_scaling(devices), f"{out}/scaling"))
-    grouped = _with_group(points, clusters, restarts, seed)
+    figures = {"mean": "avg({cell})", "spread": "if(min({cell}) < max({cell}), stddev_pop({cell}), 0)"}
+    summary = summarise_columns(devices, list(TRAITS), **figures).collect()
+    scaling = {trait: {"mean": mean, "spread": spread} for trait, mean, spread in summary}
+    points = _standardised(devices, scaling)
 
-    centres = grouped.groupBy("group").agg(
-        F.array(*[F.avg(F.col("point")[axis]) for axis in range(len(TRAITS))]).alias("centre"),
-        *[F.avg(trait).alias(trait) for trait in TRAITS],
-        F.count("*").alias("devices"),
-    )
-    by_acidity = F.row_number().over(Window.orderBy("mean_ph", "centre")) - 1
-    centres = write_parquet(centres.withColumn("cluster_id", by_acidity), f"{out}/centres")
-    placed = grouped.join(centres.select("group", "cluster_id", "centre"), "group")
-    return placed.select(*devices.columns, "cluster_id", _distance(F.col("centre")).alias("distance"))
+    found = k_means(points, _SCORES, clusters, tries, seed)
+    acidity = _SCORES.index("mean_ph_score")
+    order = sorted(range(len(found.centres)), key=lambda one: (found.centres[one][acidity], found.centres[one]))
+    model = {"scaling": scaling, "centres": [found.centres[one] for one in order]}
+    write_record(spark, f"{out or new_folder(spark, 'soil-profiles')}/model.json", model)
+
+    cluster_id = map_values("_cluster", {one: place for place, one in enumerate(order)}).cast("int")
+    distance = F.sqrt(F.get(squared_distances(_SCORES, found.centres), "_cluster"))
+    placed = points.withColumn("_cluster", found.cluster)
+    return placed.select(*devices.columns, cluster_id.alias("cluster_id"), distance.alias("distance"))
 
 
 def assign_soil_profiles(readings: DataFrame, folder: str) -> DataFrame:
     """Place the devices of any readings in the nearest of the clusters that were saved in ``folder``."""
-    reader, devices = readings.sparkSession.read, device_traits(readings)
-    centres = reader.parquet(f"{folder}/centres").agg(F.collect_list(F.struct("cluster_id", "centre")).alias("centres"))
-    points = attach_totals(_with_point(devices, reader.parquet(f"{folder}/scaling")), centres)
-    candidates = F.transform(
-        "centres", lambda one: F.struct(_distance(one.centre).alias("distance"), one.cluster_id.alias("cluster_id"))
+    model, devices = read_record(readings.sparkSession, f"{folder}/model.json"), device_traits(readings)
+    distances = squared_distances(_SCORES, model["centres"])
+    return _standardised(devices, model["scaling"]).select(
+        *devices.columns, nearest(distances).alias("cluster_id"), F.sqrt(F.array_min(distances)).alias("distance")
     )
-    nearest = points.withColumn("nearest", F.array_min(candidates))
-    return nearest.select(*devices.columns, "nearest.cluster_id", "nearest.distance")

@@ -9,7 +9,7 @@ from tilth.functions.dates import yearly_wave
 from tilth.functions.numeric import or_zero
 from tilth.model.calendar import CALENDAR, Calendar
 from tilth.operators.joins import attach_totals, drill_across, side_by_side
-from tilth.operators.regression import least_squares
+from tilth.operators.regression import fitted, least_squares
 from tilth.plans.traffic import calendar_traffic
 from tilth.sources.scratch import materialize, new_folder
 from tilth.sources.tables import Source, read_table, write_json, write_parquet
@@ -32,12 +32,15 @@ def _fit_market(history: DataFrame, calendar: Calendar) -> DataFrame:
     market = history.groupBy("date").agg(F.log(F.sum("actual_sessions")).alias("level")).dropna()
     terms = _terms(calendar)
     seen = market.agg(F.min("level").alias("lowest"), F.max("level").alias("highest"))
-    return side_by_side([least_squares(market.withColumns(terms), "level", list(terms)), seen])
+    return side_by_side([least_squares(market.withColumns(terms), ["level"], list(terms)), seen])
 
 
-def _market_sessions(calendar: Calendar) -> Column:
-    level = F.col("intercept") + sum(F.col(name) * term for name, term in _terms(calendar).items())
-    return F.exp(F.least(F.greatest(level, F.col("lowest") - MAX_EXTRAPOLATION), F.col("highest") + MAX_EXTRAPOLATION))
+def _with_market(days: DataFrame, model: DataFrame, calendar: Calendar) -> DataFrame:
+    """Add ``market``, the sessions that the model expects of all divisions together."""
+    terms = _terms(calendar)
+    floor, ceiling = F.col("lowest") - MAX_EXTRAPOLATION, F.col("highest") + MAX_EXTRAPOLATION
+    level = F.least(F.greatest(fitted("level", list(terms)), floor), ceiling)
+    return attach_totals(days.withColumns(terms), model).select(*days.columns, F.exp(level).alias("market"))
 
 
 def daily_sessions_forecast(
@@ -57,7 +60,7 @@ def daily_sessions_forecast(
     days = materialize(drill_across(grid, [sums], keys).fillna(0))
 
     model = write_parquet(_fit_market(days.where(~ahead), calendar), f"{out}/model")
-    days = attach_totals(days, model).select(*days.columns, _market_sessions(calendar).alias("market"))
+    days = _with_market(days, model, calendar)
     actual, last_month = F.col("actual_sessions"), F.col("date") >= F.add_months(F.lit(first_day), -1)
     levels = (
         days.where(~ahead & (F.col("date") >= first_day - timedelta(SHARE_DAYS)))

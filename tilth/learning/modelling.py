@@ -1,76 +1,94 @@
-"""What the models share: features, saving, and measuring quality."""
+"""Training, applying and judging a classifier."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 from itertools import pairwise
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tilth.functions.numeric import ratio
+from tilth.functions.numeric import clip, ratio
 from tilth.operators.rows import stack
 from tilth.operators.windows import running_total
+from tilth.sources.scratch import checkpoint
 
 HOLDOUT_START = date(2026, 2, 1)
 CATEGORY_SLOTS = 512
 SCORE_STEPS = 100_000
 
 
-def curve(name: str, knots: Sequence[float], typical: float) -> list[Column]:
-    """Features with which a linear model can fit any curve that is straight between the knots and flat outside.
+@dataclass(frozen=True)
+class Curve:
+    """A numeric input, read to the nearest ``step``. Its effect is straight between the knots and flat outside them.
 
     A stuck sensor therefore can't throw a prediction off. A missing value is flagged and treated as ``typical``.
     """
-    known = f"nanvl(`{name}`, NULL)"
-    value = f"coalesce({known}, {typical}D)"
-    ramps = [f"(least(greatest({value}, {low}D), {high}D) - {low}D) / {high - low}D" for low, high in pairwise(knots)]
-    return [F.expr(feature) for feature in [*ramps, f"double({known} IS NULL)"]]
 
+    name: str
+    knots: Sequence[float]
+    typical: float
+    step: float
 
-def with_features(rows: DataFrame, numbers: Sequence[Column], categories: Mapping[str, Column]) -> DataFrame:
-    """Add the inputs of a model: its category columns, and its numbers as one vector."""
-    vector = array_to_vector(F.array(*[number.cast("double") for number in numbers]))
-    # Without a declared size, MLlib runs a job to look at the first vector, and fails if there is none.
-    sized = vector.alias("numbers" if categories else "features", metadata={"ml_attr": {"num_attrs": len(numbers)}})
-    return rows.withColumns(dict(categories)).select("*", sized)
+    def level(self) -> Column:
+        """The input as the model sees it."""
+        return F.rint(clip(F.col(self.name).cast("double"), self.knots[0], self.knots[-1]) / self.step) * self.step
 
+    def features(self) -> list[str]:
+        """SQL for one feature per stretch between two knots, and one that flags a missing value."""
+        value = f"coalesce({self.name}_level, {self.typical})"
+        ramps = [f"least(greatest(({value} - {low}) / ({high} - {low}), 0), 1)" for low, high in pairwise(self.knots)]
+        return [*ramps, f"double({self.name}_level IS NULL)"]
 
-def train(examples: DataFrame, categories: Sequence[str], learners: Sequence[Estimator], path: str) -> None:
-    """Fit the learners and save them at ``path``, replacing an earlier model.
+
+@dataclass(frozen=True)
+class Classifier:
+    """A logistic regression on curves and categories.
 
     Categories are hashed to a fixed number of slots, so unseen and null values need no special handling and free text
     can't blow up the model.
     """
-    encoding = [
-        FeatureHasher(inputCols=list(categories), outputCol="slots", numFeatures=CATEGORY_SLOTS),
-        VectorAssembler(inputCols=["numbers", "slots"], outputCol="features"),
-    ]
-    Pipeline(stages=[*(encoding if categories else []), *learners]).fit(examples).write().overwrite().save(path)
-
-
-def classifier() -> LogisticRegression:
-    """A lightly regularised logistic regression of ``label`` on ``features``."""
-    return LogisticRegression(family="binomial", regParam=1e-3, tol=1e-4)
-
-
-def smoothed_examples(rows: DataFrame, outcome: str) -> DataFrame:
-    """The rows with a known outcome as ``label``, under add-one smoothing.
-
-    One blank example of each outcome keeps a model defined, and short of certain, on a history that lacks one of them.
-    """
-    known = rows.where(F.col(outcome).isNotNull()).withColumn("label", F.col(outcome).cast("double"))
-    prior = rows.sparkSession.range(2, numPartitions=1).select(F.col("id").cast("double").alias("label"))
-    return stack([known, prior])
-
 
-def predict_probability(rows: DataFrame, path: str, name: str) -> DataFrame:
-    """Add the probability of a positive outcome according to the classifier saved at ``path``."""
-    scored = PipelineModel.load(path).transform(rows)
-    return scored.select(*rows.drop("numbers", "features").columns, vector_to_array("probability")[1].alias(name))
+    curves: Sequence[Curve]
+    categories: Sequence[str] = ()
+
+    def train(self, rows: DataFrame, outcome: str, path: str) -> None:
+        """Fit the rows whose boolean ``outcome`` is known, and save the model at ``path`` in place of an earlier one.
+
+        Rows with equal inputs and outcome are counted first. The optimiser then iterates over those weighted cells,
+        whose number the inputs' steps limit, and the rows themselves are read only once.
+        """
+        levels = self._levels()
+        known = rows.withColumns({**levels, "label": F.col(outcome).cast("double")}).where(F.col("label").isNotNull())
+        cells = known.groupBy(*levels, *self.categories, "label").agg(F.count("*").alias("weight"))
+        # Add-one smoothing: a blank example of each outcome keeps the model defined if the history lacks either.
+        prior = rows.sparkSession.range(2, numPartitions=1).selectExpr("double(id) AS label", "1L AS weight")
+
+        stages = [LogisticRegression(family="binomial", weightCol="weight", regParam=1e-3, tol=1e-4)]
+        if self.categories:
+            hasher = FeatureHasher(inputCols=list(self.categories), outputCol="slots", numFeatures=CATEGORY_SLOTS)
+            stages = [hasher, VectorAssembler(inputCols=["numbers", "slots"], outputCol="features"), *stages]
+        model = Pipeline(stages=stages).fit(self._with_vector(checkpoint(stack([cells, prior]))))
+        model.write().overwrite().save(path)
+
+    def score(self, rows: DataFrame, path: str, name: str) -> DataFrame:
+        """Add the probability of a positive outcome according to the model saved at ``path``."""
+        scored = PipelineModel.load(path).transform(self._with_vector(rows.withColumns(self._levels())))
+        return scored.select(*rows.columns, vector_to_array("probability")[1].alias(name))
+
+    def _levels(self) -> dict[str, Column]:
+        return {f"{curve.name}_level": curve.level() for curve in self.curves}
+
+    def _with_vector(self, rows: DataFrame) -> DataFrame:
+        features = [feature for curve in self.curves for feature in curve.features()]
+        # Without a declared size, MLlib runs a job to look at the first vector, and fails if there is none.
+        size = {"ml_attr": {"num_attrs": len(features)}}
+        vector = array_to_vector(F.expr(f"array({', '.join(features)})"))
+        return rows.select("*", vector.alias("numbers" if self.categories else "features", metadata=size))
 
 
 def classification_quality(scored: DataFrame, outcome: str, probability: str) -> DataFrame:

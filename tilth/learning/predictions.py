@@ -1,56 +1,38 @@
-"""Predicting the next alert, a dissatisfied customer, and the nutrients that a device cannot measure."""
+"""Predicting a device's next alert and a customer's dissatisfaction."""
 
 from datetime import date
 
-import numpy as np
-from pyspark.ml import PipelineModel
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tilth.cleaning.validation import with_nutrient_sensor
-from tilth.functions.columns import all_of
-from tilth.functions.dates import yearly_wave
-from tilth.functions.numeric import or_zero, present
-from tilth.learning.modelling import (
-    HOLDOUT_START,
-    classification_quality,
-    classifier,
-    curve,
-    predict_probability,
-    smoothed_examples,
-    train,
-    with_features,
-)
+from tilth.learning.modelling import HOLDOUT_START, Classifier, Curve, classification_quality
 from tilth.model.calendar import CALENDAR, Calendar
-from tilth.model.rules import NUTRIENTS, SENSOR_RANGES
-from tilth.operators.joins import attach_totals
+from tilth.operators.copies import drop_copies
 from tilth.operators.numbering import with_following
-from tilth.operators.rows import stack, summarise_columns
 from tilth.plans.fleet import device_readings
-from tilth.sources.scratch import cached, new_folder
+from tilth.sources.scratch import new_folder
 from tilth.sources.tables import Source, read_table, write_json, write_parquet
 
 LOW_CSAT = 2
 
-_SOIL_SENSORS = ("soil_moisture_pct", "soil_ph", "soil_temp_c", "air_humidity_pct")
-_ESTIMATES = {nutrient: nutrient.replace("_ppm", "_estimate") for nutrient in NUTRIENTS}
-
-
-def _alert_features(readings: DataFrame) -> DataFrame:
-    # The knots crowd around the alert limits, where a small drift decides the next reading.
-    numbers = [
-        *curve("soil_ph", [3.0, 4.6, 5.2, 5.8, 7.2, 7.8, 8.4, 10.0], 6.5),
-        *curve("soil_moisture_pct", [5, 15, 25, 40, 75, 90], 40),
-        *curve("battery_pct", [10, 15, 20, 30], 30),
-        F.coalesce("alert_flag", F.lit(False)),
+# The knots crowd around the alert limits, where a small drift decides the next reading.
+NEXT_ALERT = Classifier(
+    [
+        Curve("soil_ph", [3.0, 4.6, 5.2, 5.8, 7.2, 7.8, 8.4, 10.0], typical=6.5, step=0.1),
+        Curve("soil_moisture_pct", [5, 15, 25, 40, 75, 90], typical=40, step=2.5),
+        Curve("battery_pct", [10, 15, 20, 30], typical=30, step=1),
+        Curve("alert_flag", [0, 1], typical=0, step=1),
     ]
-    return with_features(readings, numbers, {})
+)
+
+LOW_SCORE = Classifier(
+    [Curve("resolution_time_hrs", [0, 4, 8, 16, 32, 64, 128], typical=8, step=0.25)], ["category", "status"]
+)
 
 
-def score_next_alert(readings: DataFrame, model_path: str) -> DataFrame:
-    """Add ``alert_probability``: the chance that the device's next reading raises an alert."""
-    return predict_probability(_alert_features(readings), model_path, "alert_probability")
+def _with_next_alert(readings: DataFrame) -> DataFrame:
+    paired = with_following(readings, "device_id", ["date", "reading_id"], ["alert_flag"])
+    return paired.withColumn("next_alert", F.col("following.alert_flag")).drop("following")
 
 
 def next_alert_prediction(
@@ -62,33 +44,20 @@ def next_alert_prediction(
 ) -> DataFrame:
     """Learn from a reading whether the device's next one will raise an alert, and score the held-out readings.
 
-    Training uses only outcomes from before ``holdout_start``. Writes ``model``, ``scores`` and ``quality`` in ``out``.
+    Training sees nothing from ``holdout_start`` on. Writes ``model``, ``scores`` and ``quality`` in ``out``.
     """
     out = out or new_folder(spark, "next-alert")
-    readings = device_readings(read_table(spark, source, "fact_iot_readings"), calendar).select(
-        "reading_id", "device_id", "date", "soil_ph", "soil_moisture_pct", "battery_pct", "alert_flag"
-    )
-    paired = with_following(readings.distinct(), "device_id", ["date", "reading_id"], ["date", "alert_flag"])
-    paired = paired.withColumn("next_alert", F.col("following.alert_flag"))
-    examples = smoothed_examples(paired.where(F.col("following.date") < holdout_start), "next_alert")
-    train(_alert_features(examples), [], [classifier()], f"{out}/model")
-
-    scored = score_next_alert(paired.where(F.col("date") >= holdout_start), f"{out}/model")
+    readings = device_readings(read_table(spark, source, "fact_iot_readings"), calendar)
+    inputs = readings.select("reading_id", "device_id", "date", *[curve.name for curve in NEXT_ALERT.curves])
+    distinct, held_out = drop_copies(inputs, "reading_id"), F.col("date") >= holdout_start
+    NEXT_ALERT.train(_with_next_alert(distinct.where(~held_out)), "next_alert", f"{out}/model")
+
+    scored = NEXT_ALERT.score(_with_next_alert(distinct.where(held_out)), f"{out}/model", "alert_probability")
     scores = write_parquet(scored.select("reading_id", "device_id", "next_alert", "alert_probability"), f"{out}/scores")
     write_json(classification_quality(scores, "next_alert", "alert_probability"), f"{out}/quality")
     return scores
 
 
-def _ticket_features(tickets: DataFrame) -> DataFrame:
-    hours = curve("resolution_time_hrs", [0, 4, 8, 16, 32, 64, 128], 8)
-    return with_features(tickets, hours, {"category": F.col("category"), "state": F.lower("status")})
-
-
-def score_low_csat(tickets: DataFrame, model_path: str) -> DataFrame:
-    """Add ``low_probability``: the chance that a ticket leaves its customer dissatisfied."""
-    return predict_probability(_ticket_features(tickets), model_path, "low_probability").drop("state")
-
-
 def low_csat_prediction(
     spark: SparkSession, source: Source, out: str | None = None, holdout_start: date = HOLDOUT_START
 ) -> DataFrame:
@@ -99,73 +68,9 @@ def low_csat_prediction(
     """
     out = out or new_folder(spark, "low-csat")
     tickets = read_table(spark, source, "fact_support_tickets").withColumn("is_low", F.col("csat_score") <= LOW_CSAT)
-    examples = smoothed_examples(tickets.where(F.col("date") < holdout_start), "is_low")
-    train(_ticket_features(examples), ["category", "state"], [classifier()], f"{out}/model")
+    LOW_SCORE.train(tickets.where(F.col("date") < holdout_start), "is_low", f"{out}/model")
 
-    scored = score_low_csat(tickets.where(F.col("date") >= holdout_start), f"{out}/model")
+    scored = LOW_SCORE.score(tickets.where(F.col("date") >= holdout_start), f"{out}/model", "low_probability")
     scores = write_parquet(scored.select("ticket_id", "is_low", "low_probability"), f"{out}/scores")
     write_json(classification_quality(scores, "is_low", "low_probability"), f"{out}/quality")
     return scores
-
-
-def _soil_features(readings: DataFrame) -> DataFrame:
-    numbers = [or_zero(wave) for wave in yearly_wave().values()]
-    for sensor in _SOIL_SENSORS:
-        knots = np.linspace(*SENSOR_RANGES[sensor], 7).tolist()
-        numbers += curve(sensor, knots, typical=knots[3])
-    return with_features(readings, numbers, {"place": F.concat_ws("/", "division_name", "district_name")})
-
-
-def estimate_nutrients(readings: DataFrame, model_path: str) -> DataFrame:
-    """Add an estimate of each nutrient, which is never negative."""
-    estimated = PipelineModel.load(model_path).transform(_soil_features(readings))
-    return estimated.select(*readings.columns, *[F.greatest(name, F.lit(0.0)).alias(name) for name in _ESTIMATES.values()])
-
-
-def _nutrient_errors(held_out: DataFrame, examples: DataFrame) -> DataFrame:
-    means = examples.agg(*[F.avg(nutrient).alias(f"mean_{nutrient}") for nutrient in NUTRIENTS])
-    errors = summarise_columns(
-        attach_totals(held_out, means),
-        NUTRIENTS,
-        lambda nutrient: [
-            F.count("*").alias("readings"),
-            F.sqrt(F.avg((F.col(nutrient) - F.col(_ESTIMATES[nutrient])) ** 2)).alias("rmse"),
-            F.sqrt(F.avg((F.col(nutrient) - F.col(f"mean_{nutrient}")) ** 2)).alias("training_mean_rmse"),
-        ],
-    )
-    return errors.withColumnRenamed("column_name", "nutrient")
-
-
-def nutrient_estimation(
-    spark: SparkSession,
-    source: Source,
-    out: str | None = None,
-    holdout_start: date = HOLDOUT_START,
-    calendar: Calendar = CALENDAR,
-) -> DataFrame:
-    """Learn nutrients from the devices that measure them, and estimate them for every held-out reading.
-
-    Each nutrient is a ridge regression on curves of the other sensors, the season and the district. Writes ``model``,
-    ``estimates`` and ``quality`` in ``out``.
-    """
-    out = out or new_folder(spark, "nutrients")
-    readings = read_table(spark, source, "fact_iot_readings").where(calendar.covers())
-    measured = F.col("capable") & all_of(present(nutrient).isNotNull() for nutrient in NUTRIENTS)
-    readings = with_nutrient_sensor(readings, read_table(spark, source, "dim_product")).select(
-        "reading_id", "date", "division_name", "district_name", *_SOIL_SENSORS, *NUTRIENTS, measured.alias("is_measured")
-    )
-
-    # A single blank example at the middle of each plausible range keeps the model defined when nothing was measured.
-    middles = [F.lit(sum(SENSOR_RANGES[nutrient]) / 2).alias(nutrient) for nutrient in NUTRIENTS]
-    prior = spark.range(1, numPartitions=1).select(middles)
-    learners = [
-        LinearRegression(labelCol=nutrient, predictionCol=estimate, regParam=0.01, solver="normal")
-        for nutrient, estimate in _ESTIMATES.items()
-    ]
-    with cached(readings.where(F.col("is_measured") & (F.col("date") < holdout_start)).distinct()) as examples:
-        train(_soil_features(stack([examples, prior])), ["place"], learners, f"{out}/model")
-        estimated = estimate_nutrients(readings.where(F.col("date") >= holdout_start).distinct(), f"{out}/model")
-        reported = ["reading_id", "is_measured", *_ESTIMATES.values()]
-        estimates = write_parquet(estimated.select(*reported, *NUTRIENTS), f"{out}/estimates")
-        write_json(_nutrient_errors(estimates.where("is_measured"), examples), f"{out}/quality")
-    return estimates.select(reported)

@@ -1,7 +1,7 @@
 """What each measure means.
 
 A measure is a Spark SQL formula over totals, and a total is a sum or a count over one table. Totals can be computed at
-a fine grain and added up again, so a fact is scanned once however many measures, subtotals or slices are asked for.
+a fine grain and added up again, so subtotals and further slices cost no further scan of a fact.
 Nothing is rounded. A total over no rows is null, and so is a ratio with a zero denominator.
 """
 
@@ -158,26 +158,30 @@ def measure(name: str, alias: str | None = None) -> Column:
     return F.expr(MEASURES[name].formula).alias(alias or name)
 
 
-def totals_by_table(measures: Iterable[str]) -> dict[str, list[str]]:
-    """The totals that the measures need, each once, under the table they come from."""
-    tables: dict[str, list[str]] = {}
+def total_groups(measures: Iterable[str]) -> list[tuple[str, list[str]]]:
+    """The totals that the measures need, as pairs of a table and the totals that one pass over it computes.
+
+    A distinct count gets a pass of its own, since sums computed with it would be shuffled once per distinct value.
+    """
+    groups: dict[tuple[str, str], list[str]] = {}
     for name in dict.fromkeys(total for wanted in measures for total in MEASURES[wanted].totals):
-        tables.setdefault(TOTALS[name].table, []).append(name)
-    return tables
+        groups.setdefault((TOTALS[name].table, name if TOTALS[name].distinct else ""), []).append(name)
+    return [(table, names) for (table, _), names in groups.items()]
 
 
 def partial_totals(
     rows: DataFrame, names: Sequence[str], grain: Sequence[str], calendar: Calendar = CALENDAR
 ) -> DataFrame:
-    """Reduce a table to its totals at a fine grain. A column to be counted distinct stays part of the grain."""
+    """Reduce a table to one group of totals at a fine grain. Values to be counted distinct are kept as they are."""
+    if TOTALS[names[0]].distinct:
+        return rows.select(*grain, F.col(TOTALS[names[0]].sql).alias(names[0])).distinct()
     days = {name: f"DATE'{getattr(calendar, name)}'" for name in ("start", "end", "cutover")}
-    keys = [*grain, *[F.col(TOTALS[name].sql).alias(name) for name in names if TOTALS[name].distinct]]
-    sums = [F.expr(TOTALS[name].sql.format(**days)).alias(name) for name in names if not TOTALS[name].distinct]
+    sums = [F.expr(TOTALS[name].sql.format(**days)).alias(name) for name in names]
     # A constant key stands in for an empty grain, so that no rows give no totals instead of counts of zero.
-    return rows.groupBy(*keys or [F.lit(True)]).agg(*sums) if sums else rows.select(keys).distinct()
+    return rows.groupBy(*grain or [F.lit(True)]).agg(*sums)
 
 
 def merge_totals(partial: DataFrame, names: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Add partial totals up to a coarser grouping."""
-    merged = [(F.count_distinct if TOTALS[name].distinct else F.sum)(name).alias(name) for name in names]
-    return partial.groupBy(*by).agg(*merged)
+    merge = F.count_distinct if TOTALS[names[0]].distinct else F.sum
+    return partial.groupBy(*by).agg(*[merge(name).alias(name) for name in names])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tilth.functions.dates import month_label, month_start
 from tilth.functions.text import format_amount
-from tilth.measures.definitions import measure, merge_totals, partial_totals, totals_by_table
+from tilth.measures.definitions import measure, merge_totals, partial_totals, total_groups
 from tilth.measures.requests import compare_slices
 from tilth.measures.slicer import also_under_all, merge_per_selection, slicer_choices
 from tilth.model.calendar import CALENDAR, WINTER, Calendar
@@ -69,7 +69,7 @@ def _months_and_all(calendar: Calendar) -> Column:
 
 def _cards(spark: SparkSession, source: Source, measures: Sequence[str], calendar: Calendar) -> DataFrame:
     aggregates = []
-    for table, names in totals_by_table(measures).items():
+    for table, names in total_groups(measures):
         partial = partial_totals(read_table(spark, source, table), names, ["division_id"], calendar)
         aggregates.append(merge_per_selection(spark, source, partial, names))
     cards = drill_across(slicer_choices(spark, source), aggregates, ["selection"])
@@ -78,7 +78,7 @@ def _cards(spark: SparkSession, source: Source, measures: Sequence[str], calenda
 
 def _monthly_totals(spark: SparkSession, source: Source, measures: Sequence[str], calendar: Calendar) -> DataFrame:
     """The totals behind measures of one fact, per selection and calendar ``month`` that has rows."""
-    [(table, names)] = totals_by_table(measures).items()
+    [(table, names)] = total_groups(measures)
     rows = read_table(spark, source, table).where(calendar.covers()).withColumn("month", month_start())
     partial = partial_totals(rows, names, ["division_id", "month"], calendar)
     return merge_per_selection(spark, source, partial, names, ["month"])
@@ -97,7 +97,7 @@ def launch_measures(spark: SparkSession, source: Source, calendar: Calendar = CA
 def measure_cube(spark: SparkSession, source: Source, calendar: Calendar = CALENDAR) -> DataFrame:
     """The fifteen core measures for every selection and month, with subtotals and a grand total."""
     aggregates = []
-    for table, names in totals_by_table(CORE_MEASURES).items():
+    for table, names in total_groups(CORE_MEASURES):
         rows = _with_month(read_table(spark, source, table), calendar)
         partial = partial_totals(rows, names, ["division_id", "month"], calendar)
         partial = also_under_all(partial, "year_month", month_label("month"))
@@ -196,7 +196,7 @@ def soil_trend(spark: SparkSession, source: Source, calendar: Calendar = CALENDA
 
 def support_overview(spark: SparkSession, source: Source, calendar: Calendar = CALENDAR) -> DataFrame:
     """Ticket volume, resolved share and the gain in resolution time since the process fix, per category and overall."""
-    [(table, names)] = totals_by_table(SUPPORT_MEASURES).items()
+    [(table, names)] = total_groups(SUPPORT_MEASURES)
     partial = partial_totals(read_table(spark, source, table), names, ["category"], calendar)
     partial = partial.withColumn("is_total", F.explode(F.lit([False, True])))
     partial = partial.withColumn("category", F.when(~F.col("is_total"), F.col("category")))
@@ -210,7 +210,7 @@ def report_visuals(spark: SparkSession, source: Source, calendar: Calendar = CAL
     """The points of each chart, as ``selection``, ``member`` and ``measure_value``. Undefined points are left out."""
 
     def per_member(name: str, member: str, dimension: str | None = None) -> DataFrame:
-        [(table, names)] = totals_by_table([name]).items()
+        [(table, names)] = total_groups([name])
         link_keys = list(LINKS[dimension].keys) if dimension else []
         partial = partial_totals(read_table(spark, source, table), names, ["division_id", *link_keys])
         if dimension:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilth.functions.columns import all_of
-from tilth.measures.definitions import MEASURES, TOTALS, Scope, measure, merge_totals, partial_totals, totals_by_table
+from tilth.measures.definitions import MEASURES, TOTALS, Scope, measure, merge_totals, partial_totals, total_groups
 from tilth.model.calendar import CALENDAR, Calendar
 from tilth.model.schemas import LINKS, STAR
 from tilth.operators.joins import attach_totals, drill_across, for_each_member, join_null_safe, side_by_side
@@ -163,19 +163,21 @@ def _scoped_totals(request: _Request, measures: Sequence[str]) -> list[DataFrame
         Scope.EITHER_PERIOD: request.without(lambda attribute: attribute == _PERIOD),
         Scope.ALL_DIVISIONS: request.without(lambda attribute: _table_of(attribute) == "dim_division"),
     }
-    together: dict[tuple[str, Scope], list[str]] = {}
-    for table, names in totals_by_table(measures).items():
+    frames = []
+    for table, names in total_groups(measures):
+        scopes: dict[Scope, list[str]] = {}
         for name in names:
             scope = TOTALS[name].scope
             # A scope that removes nothing from this request shares the scan of the plain totals.
-            together.setdefault((table, Scope.AS_ASKED if widened.get(scope) == request else scope), []).append(name)
-
-    def compute(table: str, scope: Scope, names: list[str]) -> DataFrame:
-        if scope in widened:
-            return widened[scope].totals(table, names)
-        return (_totals_of_peers if scope in _PEER_KEYS else _totals_on_other_days)(request, table, names, scope)
-
-    return [compute(table, scope, names) for (table, scope), names in together.items()]
+            scopes.setdefault(Scope.AS_ASKED if widened.get(scope) == request else scope, []).append(name)
+        for scope, scoped in scopes.items():
+            if scope in widened:
+                frames.append(widened[scope].totals(table, scoped))
+            elif scope in _PEER_KEYS:
+                frames.append(_totals_of_peers(request, table, scoped, scope))
+            else:
+                frames.append(_totals_on_other_days(request, table, scoped, scope))
+    return frames
 
 
 def _on_every_member(request: _Request, totals: DataFrame) -> DataFrame:
@@ -236,15 +238,15 @@ def compare_slices(
     slices: Mapping[str, Filters],
     calendar: Calendar = CALENDAR,
 ) -> DataFrame:
-    """One row of measures per named set of filters, from one scan of each table however many slices there are.
+    """One row of measures per named set of filters, with all slices sharing the same scans.
 
-    Measures that look beyond their filters can't share that scan; ask ``adhoc_measure_query`` for them.
+    Measures that look beyond their filters can't share them; ask ``adhoc_measure_query`` for them.
     """
     attributes = [attribute for filters in slices.values() for attribute in filters]
     _check(measures, attributes)
     request = _Request(spark, source, calendar, (), {})
     aggregates = []
-    for table, names in totals_by_table(measures).items():
+    for table, names in total_groups(measures):
         if any(TOTALS[name].scope is not Scope.AS_ASKED for name in names):
             raise ValueError("period, growth, rank and share measures need adhoc_measure_query")
         passed = F.array(*[F.when(_passes(filters, table), name) for name, filters in slices.items()])

@@ -1,7 +1,7 @@
 """Joins for star schemas.
 
-Dimensions carry no broadcast hint anywhere: Spark broadcasts one whose measured size is below its threshold and
-shuffles it otherwise. The only hinted tables are those whose number of rows the code itself limits.
+Stored tables carry no broadcast hint anywhere: Spark broadcasts one whose size is below its threshold and shuffles it
+otherwise. A computed table is hinted only once it has been measured, or if the code itself limits its rows.
 """
 
 from collections.abc import Iterable, Sequence
@@ -10,11 +10,41 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tilth.functions.columns import all_of
-from tilth.operators.rows import stack
+from tilth.functions.numeric import or_zero
+from tilth.operators.rows import stack, text_columns
+from tilth.sources.scratch import checkpoint
 
 ROWS_PER_TASK = 1_000_000
 MAX_HOT_KEYS = 10_000
 MAX_MEMBERS = 100_000
+MAX_BROADCAST_BYTES = 64 * 2**20
+
+
+def measured(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Compute a table of plain columns once, and return it with the bytes it would take as a lookup table."""
+    stored = checkpoint(rows)
+    row_bytes = sum((or_zero(F.octet_length(name)) for name in text_columns(rows)), F.lit(24 + 8 * len(rows.columns)))
+    return stored, stored.agg(or_zero(F.sum(row_bytes))).first()[0]
+
+
+def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Prepare a computed table for a join: broadcast if it turns out small, and left to a shuffle join otherwise.
+
+    Spark can't know an aggregate's size beforehand. By the time adaptive execution finds it small, the large side has
+    already been shuffled for nothing.
+    """
+    stored, size = measured(rows)
+    return F.broadcast(stored) if size <= max_bytes else stored
+
+
+def hot_keys(rows: DataFrame, on: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """The keys with more rows than one task should take, and the number of tasks each needs as ``_ways``.
+
+    At most ``MAX_HOT_KEYS`` are listed, heaviest first. Any other key holds less than one part in that many of the
+    rows, and can be processed as it is.
+    """
+    sizes = rows.groupBy(*on).agg(F.ceil(F.count("*") / rows_per_task).alias("_ways"))
+    return sizes.where(F.col("_ways") > 1).orderBy(F.desc("_ways"), *on).limit(MAX_HOT_KEYS)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -30,11 +60,9 @@ def salted_lookup(
     """Left join rows to a table with one row per key that may be too large to broadcast.
 
     The rows of a key that would overload one task, null included, are spread over as many tasks as they need by a
-    hash of ``spread_by``, and only those keys' table rows are replicated. The heaviest ``MAX_HOT_KEYS`` keys are
-    treated so; any other key holds less than one part in that many of the rows and is joined as it is.
+    hash of ``spread_by``, and only those keys' table rows are replicated.
     """
-    heavy = rows.groupBy(*on).agg(F.ceil(F.count("*") / rows_per_task).alias("_ways")).where(F.col("_ways") > 1)
-    hot = F.broadcast(heavy.orderBy(F.desc("_ways"), *on).limit(MAX_HOT_KEYS))
+    hot = F.broadcast(hot_keys(rows, on, rows_per_task))
     ways = F.coalesce("_ways", F.lit(1))
     spread = join_null_safe(rows, hot, on, "left").withColumn("_salt", F.pmod(F.xxhash64(*spread_by), ways))
     replicated = table.join(hot, list(on), "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilth.functions.columns import first_match
-from tilth.operators.joins import salted_lookup
+from tilth.operators.copies import drop_copies
+from tilth.operators.joins import broadcast_if_small
 from tilth.operators.rows import stack
-from tilth.sources.scratch import cached
+from tilth.sources.scratch import checkpoint, materialize
 from tilth.sources.versioned import Draft, VersionedTable
 
 
@@ -29,7 +30,7 @@ def screen_batch(batch: DataFrame, key: str, required: Sequence[str] = ()) -> Da
 
     Nothing says which of two differing rows of one key is newer, so all of them are rejected.
     """
-    rows = batch.distinct()
+    rows = materialize(batch.distinct())
     versions = rows.groupBy(key).agg(F.count("*").alias("_versions")).where(F.col("_versions") > 1)
     reason = first_match(
         [
@@ -38,7 +39,7 @@ def screen_batch(batch: DataFrame, key: str, required: Sequence[str] = ()) -> Da
             *[(F.col(name).isNull(), f"missing_{name}") for name in required],
         ]
     )
-    return salted_lookup(rows, versions, [key], rows.columns).select(*rows.columns, reason.alias("reject_reason"))
+    return rows.join(broadcast_if_small(versions), key, "left").select(*rows.columns, reason.alias("reject_reason"))
 
 
 def upsert(
@@ -51,17 +52,15 @@ def upsert(
     """Replace or insert whole rows of a divided table by key, rewriting only the partitions concerned.
 
     A change replaces its key's row in its own partition. Stored rows that must go from elsewhere, because a row moves
-    or changes its key, are passed as ``superseded``.
+    or changes its key, are passed as ``superseded``. The changes are read three times, so checkpoint costly ones.
     """
     if not table.folders():
-        table.replace(table.draft(changes), batch=batch)
+        table.replace(table.draft(changes, compact=True), batch=batch)
         return
-    marked = [changes.withColumn("_stays", F.lit(True)), *([] if superseded is None else [superseded])]
-    with cached(stack(marked)) as affected:
-        partitions = table.partitions_of(affected)
-        if partitions:
-            kept = table.read(partitions).join(affected.select(*keys), list(keys), "left_anti")
-            table.replace(table.draft(stack([kept, affected.where("_stays")])), partitions, batch)
+    affected = changes if superseded is None else stack([changes, superseded])
+    if partitions := table.partitions_of(affected):
+        kept = table.read(partitions).join(affected.select(*keys), list(keys), "left_anti")
+        table.replace(table.draft(kept.unionByName(changes), compact=True), partitions, batch)
 
 
 def accumulate(table: VersionedTable, increments: DataFrame, keys: Sequence[str], batch: str) -> None:
@@ -69,30 +68,29 @@ def accumulate(table: VersionedTable, increments: DataFrame, keys: Sequence[str]
     if table.last_batch == batch:
         return
     if not table.folders():
-        table.replace(table.draft(increments), batch=batch)
+        table.replace(table.draft(increments, compact=True), batch=batch)
         return
-    sums = [F.sum(field.name).cast(field.dataType).alias(field.name) for field in table.schema if field.name not in keys]
-    with cached(increments):
-        partitions = table.partitions_of(increments)
-        if partitions:
-            totals = table.read(partitions).unionByName(increments).groupBy(*keys).agg(*sums)
-            table.replace(table.draft(totals), partitions, batch)
+    figures = [field for field in table.schema if field.name not in keys]
+    sums = [F.sum(field.name).cast(field.dataType).alias(field.name) for field in figures]
+    increments = checkpoint(increments)
+    if partitions := table.partitions_of(increments):
+        totals = table.read(partitions).unionByName(increments).groupBy(*keys).agg(*sums)
+        table.replace(table.draft(totals, compact=True), partitions, batch)
 
 
 def unseen_rows(batch: DataFrame, key: str, *tables: VersionedTable) -> DataFrame:
     """The distinct rows of a batch whose key is in none of the tables, which must be divided alike.
 
     Rows with equal keys must be copies. A copy belongs in the same partition as its original, so only the keys of the
-    batch's own partitions are read. They are matched against the batch first, which spares them a shuffle whenever
-    the batch is small enough for Spark to broadcast.
+    batch's own partitions are read, and only keys are shuffled to find the few that came before.
     """
-    rows = batch.distinct()
+    rows = drop_copies(batch, key)
     if not any(table.folders() for table in tables):
         return rows
     partitions = tables[0].partitions_of(batch)
     stored = stack(table.read(partitions).select(key) for table in tables)
-    seen = stored.join(batch.select(key), key, "left_semi")
-    return rows.join(seen, key, "left_anti").select(batch.columns)
+    seen = stored.join(rows.select(key), key, "left_semi")
+    return rows.join(broadcast_if_small(seen), key, "left_anti").select(batch.columns)
 
 
 @contextmanager

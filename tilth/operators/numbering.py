@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tilth.functions.columns import ColumnOrName
+from tilth.operators.joins import ROWS_PER_TASK, hot_keys, join_null_safe, measured
 from tilth.operators.windows import running_total
 from tilth.sources.scratch import materialize
 
@@ -26,11 +27,20 @@ def number_rows(rows: DataFrame, order_by: Sequence[ColumnOrName], name: str) ->
     return sliced.join(F.broadcast(shifts), "_slice").select(*rows.columns, position.alias(name))
 
 
-def with_following(rows: DataFrame, key: str, order_by: Sequence[str], values: Sequence[str]) -> DataFrame:
+def with_following(
+    rows: DataFrame, key: str, order_by: Sequence[str], values: Sequence[str], rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
     """Add the struct ``following`` with the values of the key's next row; null on its last row.
 
-    This is ``lead`` for raw rows: neighbours meet by position, so no task has to hold all the rows of a key.
+    This is ``lead`` for raw rows. Ordinary keys go through a window. The rows of a key that is too large for one task
+    are numbered instead, and meet their neighbours by position.
     """
-    numbered = number_rows(rows, [key, *order_by], "_position")
+    hot, size = measured(hot_keys(rows, [key], rows_per_task).select(key))
+    following = F.lead(F.struct(*values)).over(Window.partitionBy(key).orderBy(*order_by))
+    if size == 0:
+        return rows.withColumn("following", following)
+    ordinary, crowded = (join_null_safe(rows, F.broadcast(hot), [key], how) for how in ("left_anti", "left_semi"))
+    numbered = number_rows(crowded, [key, *order_by], "_position")
     successors = numbered.select(key, (F.col("_position") - 1).alias("_position"), F.struct(*values).alias("following"))
-    return numbered.join(successors, ["_position", key], "left").select(*rows.columns, "following")
+    paired = join_null_safe(numbered, successors, ["_position", key], "left").drop("_position")
+    return ordinary.withColumn("following", following).unionByName(paired)

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tilth.functions.columns import ColumnOrName, all_of
+from tilth.functions.columns import ColumnOrName
 from tilth.functions.numeric import present
-from tilth.operators.joins import attach_totals, join_null_safe
+from tilth.operators.joins import attach_totals, broadcast_if_small, join_null_safe
 from tilth.operators.windows import group_total, running_total
 
 BINS_PER_DOUBLING = 4096
@@ -57,10 +57,8 @@ def fill_from(rows: DataFrame, fills: DataFrame, columns: Sequence[str], by: Seq
     wide = fills.groupBy(*by).agg(
         *[F.max(F.when(F.col("column_name") == name, F.col("fill_value"))).alias(f"_fill_{name}") for name in columns]
     )
-    # A null-safe join adds no filter to either side, so a shuffle that both sides start from runs only once.
-    joined = join_null_safe(rows, wide, by, "left") if by else attach_totals(rows, wide)
-    grouped = all_of(F.col(key).isNotNull() for key in by)
-    filled = {name: F.coalesce(present(name), F.when(grouped, F.col(f"_fill_{name}"))) for name in columns}
+    joined = rows.join(broadcast_if_small(wide), list(by), "left") if by else attach_totals(rows, wide)
+    filled = {name: F.coalesce(present(name), f"_fill_{name}") for name in columns}
     return joined.withColumns(filled).select(rows.columns)
 
 

@@ -1,51 +1,52 @@
-"""Ordinary least squares for many groups at once."""
+"""Ordinary least squares for many groups and targets at once."""
 
 from collections.abc import Sequence
-from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A term whose variance is explained by earlier terms up to this share adds nothing and gets a coefficient of 0.
 COLLINEAR_SHARE = 1e-12
 
 
-def least_squares(rows: DataFrame, target: str, terms: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Fit ``target`` on a constant and the terms in each group. No input may be missing.
+def least_squares(rows: DataFrame, targets: Sequence[str], terms: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Fit each target on a constant and the terms, in each group. No input may be missing.
 
-    Returns the group keys, ``observations``, ``intercept``, each term's coefficient under the term's name, and
-    ``r_squared``, which is null for a target that doesn't vary. One aggregation gives each group's covariance
-    matrix, whatever the group's size, and Gauss-Jordan elimination on that single row solves it.
+    Returns the group keys, ``observations``, and a struct ``TARGET_fit`` with ``intercept``, a coefficient under each
+    term's name, ``r_squared``, which is null for a target that doesn't vary, and the target's ``mean``. One aggregation
+    gives each group's covariance matrix, whatever its size, and Gauss-Jordan elimination on that one row solves it.
     """
-    names, last = [*terms, target], len(terms)
-    quoted = [f"`{name}`" for name in names]
-    cells = list(product(range(last + 1), repeat=2))
-    # A constant column must have covariances of exactly zero, which merged partial aggregates don't guarantee.
-    varies = [f"min({name}) < max({name})" for name in quoted]
-    covariances = [
-        f"if({varies[i]} AND {varies[j]}, covar_pop({quoted[min(i, j)]}, {quoted[max(i, j)]}), 0) AS _c{i}_{j}"
-        for i, j in cells
-    ]
-    means = [f"avg({name}) AS _mean{i}" for i, name in enumerate(quoted)]
-    matrix = rows.groupBy(*by).agg(F.count("*").alias("observations"), *map(F.expr, covariances + means))
-    matrix = matrix.withColumns({f"_variance{i}": F.col(f"_c{i}_{i}") for i in range(last + 1)})
-
-    for p in range(last):
-        usable = f"_c{p}_{p} > {COLLINEAR_SHARE} * _variance{p}"
-        pivot_row = {j: f"if({usable}, _c{p}_{j} / _c{p}_{p}, 0)" for j in range(p + 1, last + 1)}
-        matrix = matrix.withColumns(
-            {
-                f"_c{i}_{j}": F.expr(pivot_row[j] if i == p else f"_c{i}_{j} - _c{i}_{p} * {pivot_row[j]}")
-                for i, j in cells
-                if j > p
-            }
-        )
-
-    explained_mean = " + ".join(f"_c{i}_{last} * _mean{i}" for i in range(last))
-    return matrix.select(
-        *by,
-        "observations",
-        F.expr(f"_mean{last} - ({explained_mean})").alias("intercept"),
-        *[F.col(f"_c{i}_{last}").alias(term) for i, term in enumerate(terms)],
-        (1 - F.try_divide(f"_c{last}_{last}", f"_variance{last}")).alias("r_squared"),
+    names = [f"`{name}`" for name in [*terms, *targets]]
+
+    def covariances(left: str) -> str:
+        return ", ".join(f"covar_pop({min(left, right)}, {max(left, right)})" for right in names)
+
+    moments = rows.groupBy(*by).agg(
+        F.count("*").alias("observations"),
+        F.expr(f"array({', '.join(f'avg({name})' for name in names)}) AS means"),
+        F.expr(f"array({', '.join(f'min({name}) < max({name})' for name in names)}) AS varies"),
+        F.expr(f"array({', '.join(f'array({covariances(name)})' for name in names)}) AS matrix"),
     )
+    # A constant column must count as exactly constant, which merged partial covariances don't guarantee.
+    solved = f"""aggregate(sequence(0, {len(terms) - 1}), matrix, (m, p) ->
+        transform(m, (line, i) -> transform(line, (cell, j) -> CASE
+            WHEN NOT varies[j] THEN 0
+            WHEN NOT varies[p] OR m[p][p] <= {COLLINEAR_SHARE} * matrix[p][p] THEN if(i = p, 0, cell)
+            WHEN i = p THEN cell / m[p][p]
+            ELSE cell - line[p] * m[p][j] / m[p][p] END))) AS solved"""
+
+    def fit(target: str, at: int) -> str:
+        explained = " + ".join(f"solved[{i}][{at}] * means[{i}]" for i in range(len(terms)))
+        slopes = ", ".join(f"solved[{i}][{at}] AS `{term}`" for i, term in enumerate(terms))
+        r_squared = f"if(varies[{at}], 1 - try_divide(solved[{at}][{at}], matrix[{at}][{at}]), NULL)"
+        fields = f"means[{at}] - ({explained}) AS intercept, {slopes}, {r_squared} AS r_squared, means[{at}] AS mean"
+        return f"struct({fields}) AS `{target}_fit`"
+
+    fits = [fit(target, at) for at, target in enumerate(targets, len(terms))]
+    return moments.selectExpr("*", solved).selectExpr(*by, "observations", *fits)
+
+
+def fitted(target: str, terms: Sequence[str]) -> Column:
+    """The prediction for a row that holds the terms and the target's fit."""
+    slopes = " + ".join(f"`{target}_fit`.`{term}` * `{term}`" for term in terms)
+    return F.expr(f"`{target}_fit`.intercept + {slopes}")

@@ -1,6 +1,6 @@
 """Stacking, reshaping and deduplicating rows."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -31,10 +31,16 @@ def text_columns(rows: DataFrame) -> list[str]:
     return [name for name, kind in rows.dtypes if kind == "string"]
 
 
-def summarise_columns(rows: DataFrame, names: Sequence[str], figures: Callable[[str], list[Column]]) -> DataFrame:
-    """One row per named column, with ``column_name`` and that column's aggregates, from a single pass."""
-    summaries = [F.struct(F.lit(name).alias("column_name"), *figures(name)) for name in names]
-    return rows.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
+def summarise_columns(rows: DataFrame, names: Sequence[str], **figures: str) -> DataFrame:
+    """One row per named column, with ``column_name`` and that column's figures, from a single pass.
+
+    A figure is a SQL aggregate, in which ``{cell}`` stands for the column and ``{position}`` for its number from 1.
+    """
+    listed = ", ".join(f"{sql} AS {figure}" for figure, sql in figures.items())
+    structs = [f"struct({listed.format(cell=f'`{name}`', position=at)})" for at, name in enumerate(names, 1)]
+    by_name = F.map_from_arrays(F.lit(list(names)), F.expr(f"array({', '.join(structs)})"))
+    summaries = rows.agg(by_name.alias("summaries")).select(F.explode("summaries").alias("column_name", "figures"))
+    return summaries.select("column_name", "figures.*")
 
 
 def aggregate_by_month(rows: DataFrame, *aggregates: Column, by: Sequence[str] = ()) -> DataFrame:
@@ -43,11 +49,6 @@ def aggregate_by_month(rows: DataFrame, *aggregates: Column, by: Sequence[str] =
     return monthly.withColumn("year_month", month_label("year_month"))
 
 
-def count_copies(rows: DataFrame) -> DataFrame:
-    """One of all rows that are equal in every column, nulls included, with their number as ``copies``."""
-    return rows.groupBy(rows.columns).agg(F.count("*").alias("copies"))
-
-
 def first_per_key(rows: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
     """The first row of each key in ascending order, nulls first.
 

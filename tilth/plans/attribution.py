@@ -44,12 +44,12 @@ def launch_effect_regression(spark: SparkSession, source: Source, calendar: Cale
     days = days.where(F.col("sessions") > 0).withColumn("is_post", calendar.is_post())
     terms = {"growth": F.datediff("date", F.lit(calendar.start)), **yearly_wave(), "step": F.col("is_post").cast("int")}
     design = _with_enough_days(days, "division_name", "sessions").withColumns({**terms, "level": F.log("sessions")})
-    return least_squares(design, "level", list(terms), ["division_name"]).select(
+    return least_squares(design, ["level"], list(terms), ["division_name"]).select(
         "division_name",
         F.col("observations").alias("days"),
-        (F.expm1("step") * 100).alias("launch_effect_pct"),
-        F.col("growth").alias("daily_log_growth"),
-        "r_squared",
+        (F.expm1("level_fit.step") * 100).alias("launch_effect_pct"),
+        F.col("level_fit.growth").alias("daily_log_growth"),
+        "level_fit.r_squared",
     )
 
 

@@ -11,6 +11,7 @@ from tilth.functions.dates import month_label, month_start, months_apart
 from tilth.functions.numeric import or_zero, percent, rounded_ratio
 from tilth.model.calendar import CALENDAR, Calendar
 from tilth.model.schemas import MONEY_TOTAL
+from tilth.operators.copies import drop_copies
 from tilth.operators.joins import drill_across
 from tilth.operators.sampling import weighted_assign
 from tilth.operators.windows import running_total
@@ -106,10 +107,9 @@ def customer_360(spark: SparkSession, source: Source) -> DataFrame:
             F.max("date").alias("last_order_date"),
         )
     )
+    readings = read_table(spark, source, "fact_iot_readings")
     fleet = (
-        read_table(spark, source, "fact_iot_readings")
-        .select("reading_id", "customer_id", "device_id", "alert_flag")
-        .distinct()
+        drop_copies(readings.select("reading_id", "customer_id", "device_id", "alert_flag"), "reading_id")
         .groupBy("customer_id")
         .agg(
             F.count_distinct("device_id").alias("devices"),

@@ -14,7 +14,7 @@ from tilth.model.rules import ALL
 from tilth.model.schemas import MONEY_TOTAL
 from tilth.operators.joins import drill_across
 from tilth.operators.rows import aggregate_by_month, stack
-from tilth.plans.telemetry import roll_up_readings, telemetry_monthly
+from tilth.plans.telemetry import monthly_devices, telemetry_monthly
 from tilth.plans.traffic import traffic_sums
 from tilth.sources.tables import Source, read_table
 
@@ -39,7 +39,7 @@ def _last_sales_month(sales: DataFrame) -> Column:
 
 def monthly_trend(spark: SparkSession, source: Source, fleet: DataFrame | None = None) -> DataFrame:
     """Sales, traffic, fleet size and satisfaction side by side, for each month that has orders."""
-    fleet = telemetry_monthly(spark, source) if fleet is None else fleet
+    fleet = monthly_devices(read_table(spark, source, "fact_iot_readings")) if fleet is None else fleet
     sales = read_table(spark, source, "fact_sales").where(F.col("date").isNotNull())
     others = [
         aggregate_by_month(read_table(spark, source, "fact_web_traffic"), *traffic_sums()),
@@ -110,7 +110,7 @@ def kpi_cards(spark: SparkSession, source: Source, fleet: DataFrame | None = Non
     sales = read_table(spark, source, "fact_sales")
     last_month = _last_sales_month(sales)
     if fleet is None:
-        fleet = roll_up_readings(read_table(spark, source, "fact_iot_readings").where(F.col("date") >= last_month))
+        fleet = monthly_devices(read_table(spark, source, "fact_iot_readings").where(F.col("date") >= last_month))
     tickets = read_table(spark, source, "fact_support_tickets")
     parts = stack(
         [

@@ -11,6 +11,7 @@ from tilth.functions.dates import scheduled_periods
 from tilth.functions.numeric import as_shown, or_zero, percent
 from tilth.model.calendar import CALENDAR, Calendar
 from tilth.model.rules import ENTRY_TIER, LOW_BATTERY, REPORT_INTERVAL_DAYS, SENSOR_RANGES, TOP_TIER
+from tilth.operators.copies import drop_copies
 from tilth.operators.joins import side_by_side
 from tilth.operators.numbering import number_rows
 from tilth.operators.rows import aggregate_by_month, expand_schedule, first_per_key
@@ -76,7 +77,8 @@ def deployment_coverage(spark: SparkSession, source: Source, calendar: Calendar
 def reading_schedule(spark: SparkSession, source: Source, calendar: Calendar = CALENDAR) -> DataFrame:
     """Every whole week from a device's first reading to the calendar's end, with the distinct readings received."""
     readings = device_readings(read_table(spark, source, "fact_iot_readings"), calendar)
-    days = readings.groupBy("device_id", "date").agg(F.count_distinct("reading_id").alias("readings"))
+    distinct = drop_copies(readings.select("reading_id", "device_id", "date"), "reading_id")
+    days = distinct.groupBy("device_id", "date").agg(F.count("*").alias("readings"))
     device = Window.partitionBy("device_id")
     reported = (
         days.withColumn("start", F.min("date").over(device))
@@ -98,10 +100,11 @@ def reading_schedule(spark: SparkSession, source: Source, calendar: Calendar = C
 def device_reporting_gaps(spark: SparkSession, source: Source, calendar: Calendar = CALENDAR) -> DataFrame:
     """Every stretch of more than a week without a reading. ``next_seen`` is null if the device is still silent."""
     readings = device_readings(read_table(spark, source, "fact_iot_readings"), calendar)
+    # The calendar limits the set to a few hundred days, and building it takes one shuffle where a window takes two.
+    devices = readings.groupBy("device_id").agg(F.sort_array(F.collect_set("date")).alias("days"))
     return (
-        readings.select("device_id", F.col("date").alias("last_seen"))
-        .distinct()
-        .withColumn("next_seen", F.lead("last_seen").over(Window.partitionBy("device_id").orderBy("last_seen")))
+        devices.select("*", F.posexplode("days").alias("position", "last_seen"))
+        .select("device_id", "last_seen", F.get("days", F.col("position") + 1).alias("next_seen"))
         .withColumn("gap_days", F.datediff(F.coalesce("next_seen", F.lit(calendar.end)), "last_seen"))
         .where(F.col("gap_days") > REPORT_INTERVAL_DAYS)
     )

@@ -7,11 +7,12 @@ from tilth.functions.dates import month_label, month_start
 from tilth.functions.numeric import as_shown, present, rounded_mean, rounded_percent
 from tilth.model.calendar import CALENDAR, Calendar
 from tilth.model.rules import ALL, NO_ALERT, NUTRIENTS, SENSOR_RANGES
-from tilth.operators.joins import join_null_safe
+from tilth.operators.copies import drop_copies
+from tilth.operators.joins import broadcast_if_small, side_by_side
 from tilth.operators.quantiles import exact_quantile
 from tilth.operators.rows import aggregate_by_month
 from tilth.operators.windows import group_total
-from tilth.sources.scratch import materialize, new_folder
+from tilth.sources.scratch import new_folder
 from tilth.sources.tables import Source, read_table, write_parquet
 
 # 2**14 registers make a sketch of at most 16 KB with a standard error of 0.8%.
@@ -49,17 +50,14 @@ def alert_type_mix(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def roll_up_readings(readings: DataFrame) -> DataFrame:
-    """The figures of ``telemetry_monthly`` for any set of readings."""
-    return aggregate_by_month(
-        readings.where(F.col("division_name").isNotNull()),
-        rounded_mean("soil_moisture_pct", 1, half_even=True).alias("avg_soil_moisture_pct"),
-        rounded_mean("soil_ph", 2, half_even=True).alias("avg_soil_ph"),
-        rounded_mean("battery_pct", 1, half_even=True).alias("avg_battery_pct"),
-        rounded_percent(F.count_if("alert_flag"), F.count("alert_flag"), 2, half_even=True).alias("alert_rate_pct"),
-        F.count_distinct("device_id").alias("active_devices"),
-        by=["division_name"],
-    )
+def monthly_devices(readings: DataFrame) -> DataFrame:
+    """The ``active_devices`` per month and named division.
+
+    An exact distinct count shuffles a row per device. It is kept apart from the other figures of a rollup, which
+    shrink to a few rows per task on their own but would otherwise travel with every device.
+    """
+    named = readings.where(F.col("division_name").isNotNull())
+    return aggregate_by_month(named, F.count_distinct("device_id").alias("active_devices"), by=["division_name"])
 
 
 def telemetry_monthly(spark: SparkSession, source: Source) -> DataFrame:
@@ -67,7 +65,16 @@ def telemetry_monthly(spark: SparkSession, source: Source) -> DataFrame:
 
     The alert rate leaves out rows without a flag, and a device that moved counts in each of its divisions.
     """
-    return roll_up_readings(read_table(spark, source, "fact_iot_readings"))
+    readings = read_table(spark, source, "fact_iot_readings")
+    means = aggregate_by_month(
+        readings.where(F.col("division_name").isNotNull()),
+        rounded_mean("soil_moisture_pct", 1, half_even=True).alias("avg_soil_moisture_pct"),
+        rounded_mean("soil_ph", 2, half_even=True).alias("avg_soil_ph"),
+        rounded_mean("battery_pct", 1, half_even=True).alias("avg_battery_pct"),
+        rounded_percent(F.count_if("alert_flag"), F.count("alert_flag"), 2, half_even=True).alias("alert_rate_pct"),
+        by=["division_name"],
+    )
+    return side_by_side([means, monthly_devices(readings)], ["year_month", "division_name"])
 
 
 def soil_ph_outliers(spark: SparkSession, source: Source, max_deviation: float = 2.0) -> DataFrame:
@@ -78,10 +85,10 @@ def soil_ph_outliers(spark: SparkSession, source: Source, max_deviation: float =
         .dropna(subset=["division_name", "district_name", "soil_ph"])
         .withColumn("month", month_start())
     )
-    # Stored medians have a known size, so Spark can broadcast them and filter the readings without shuffling them.
-    medians = materialize(exact_quantile(readings.select("reading_id", "soil_ph", *peers).distinct(), "soil_ph", peers))
+    distinct = drop_copies(readings.select("reading_id", "soil_ph", *peers), "reading_id")
+    medians = broadcast_if_small(exact_quantile(distinct, "soil_ph", peers))
     deviation = as_shown(F.col("soil_ph") - F.col("quantile"))
-    outliers = join_null_safe(readings, medians, peers).where(F.abs(deviation) > max_deviation)
+    outliers = readings.join(medians, peers).where(F.abs(deviation) > max_deviation)
     return outliers.select(
         "reading_id",
         "device_id",

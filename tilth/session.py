@@ -20,6 +20,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join partition even when that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let Spark remove its checkpoints once nothing refers to them, as streams make some for every batch.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Stream state has a row per device, which is too much for the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -28,7 +28,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def read_record(spark: SparkSession, path: str) -> dict[str, Any]:
-    """Read a file written by ``create_record``."""
+    """Read a small JSON file."""
     system, location = _locate(spark, path)
     stream = system.open(location)
     try:
@@ -37,14 +37,20 @@ def read_record(spark: SparkSession, path: str) -> dict[str, Any]:
         stream.close()
 
 
-def create_record(spark: SparkSession, path: str, record: dict[str, Any]) -> None:
-    """Write a new JSON file that appears whole or not at all. An existing file is an error, never replaced."""
+def write_record(spark: SparkSession, path: str, record: dict[str, Any]) -> None:
+    """Write a small JSON file, in the place of an earlier one."""
     system, location = _locate(spark, path)
-    _, draft = _locate(spark, f"{path.rpartition('/')[0]}/_{uuid4().hex}")
-    stream = system.create(draft, False)
+    stream = system.create(location)
     try:
         stream.write(json.dumps(record, indent=1).encode())
     finally:
         stream.close()
-    if system.exists(location) or not system.rename(draft, location):
+
+
+def create_record(spark: SparkSession, path: str, record: dict[str, Any]) -> None:
+    """Write a new JSON file that appears whole or not at all. An existing file is an error, never replaced."""
+    draft = f"{path.rpartition('/')[0]}/_{uuid4().hex}"
+    write_record(spark, draft, record)
+    system, location = _locate(spark, path)
+    if system.exists(location) or not system.rename(_locate(spark, draft)[1], location):
         raise FileExistsError(f"{path} was written by another run")

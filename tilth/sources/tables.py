@@ -64,12 +64,7 @@ def check_tables(spark: SparkSession, source: Source, names: Iterable[str]) -> N
 
 def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Replace the Parquet table at ``path``, partitions that no longer have rows included, and return it as stored."""
-    if partition_by:
-        # Rebalancing gathers each partition into few files, but splits a large one over many tasks.
-        writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
-    else:
-        writer = rows.write
-    writer.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite")
+    rows.write.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite", partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 

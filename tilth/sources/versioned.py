@@ -76,15 +76,20 @@ class VersionedTable:
         """The partitions that these rows belong in: one name per month or bucket, however many rows there are."""
         return {name for (name,) in rows.select(self.partition).distinct().collect()}
 
-    def draft(self, rows: DataFrame) -> Draft:
-        """Write rows to a new folder without changing the table."""
+    def draft(self, rows: DataFrame, *, compact: bool = False) -> Draft:
+        """Write rows to a new folder without changing the table.
+
+        Rows in arrival order need no shuffle, as each task holds few partitions. ``compact`` is for rows that a join
+        has scattered: it gathers each partition into few files, while a large one is still written by many tasks.
+        """
         folder = f"data/{self.version + 1:08d}-{uuid4().hex}"
         path, rows = f"{self.path}/{folder}", rows.select(self.schema.names)
         if self.partition is None:
             rows.write.parquet(path)
             folders = {_UNDIVIDED: folder}
         else:
-            rows.withColumn("part", self.partition).hint("rebalance", "part").write.parquet(path, partitionBy="part")
+            divided = rows.withColumn("part", self.partition)
+            (divided.hint("rebalance", "part") if compact else divided).write.parquet(path, partitionBy="part")
             folders = {name.removeprefix("part="): f"{folder}/{name}" for name in list_names(self.spark, path)}
         return Draft(self._read([f"{self.path}/{name}" for name in folders.values()]), folders)
 

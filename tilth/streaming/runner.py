@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tilth.model.schemas import SCHEMAS
-from tilth.sources.tables import Source, read_table
+from tilth.sources.tables import Source, read_table, table_names
 
 
 @dataclass(frozen=True)
@@ -24,6 +24,8 @@ def read_stream(spark: SparkSession, source: Source, name: str, pace: Pace = DRA
     """A table's files as a stream with the declared schema. A mapping may hold any other streaming DataFrame."""
     if isinstance(source, Mapping):
         return read_table(spark, source, name)
+    if name not in table_names(spark, source):
+        raise FileNotFoundError(f"there is no {name}.parquet in {source}")
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", pace.files_per_batch)
     # A plain path would have to be a folder, while a pattern also matches a table that is a single file.
     return reader.parquet(f"{source}/{{{name}.parquet}}")

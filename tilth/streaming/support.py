@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tilth.operators.joins import salted_lookup
 from tilth.operators.merge import first_arrivals, upsert
 from tilth.operators.rows import stack
-from tilth.sources.scratch import new_folder
+from tilth.sources.scratch import checkpoint, new_folder
 from tilth.sources.tables import Source
 from tilth.sources.versioned import VersionedTable, by_month
 from tilth.streaming.runner import DRAIN, Pace, read_stream, run_stream
@@ -71,7 +71,7 @@ def stream_tickets_after_alerts(
         ):
             affected = new_tickets.rows.unionByName(_stored_around(ticket_ledger, new_alerts.rows, 0, LOOKBACK_DAYS))
             relevant = new_alerts.rows.unionByName(_stored_around(alert_ledger, affected, LOOKBACK_DAYS, 0))
-            upsert(matches, tickets_after_alerts(affected, relevant), ["ticket_id"])
+            upsert(matches, checkpoint(tickets_after_alerts(affected, relevant)), ["ticket_id"])
 
     run_stream(stack([tickets, alerts]), match, out, pace)
     return matches.read()

@@ -8,12 +8,12 @@ from tilth.functions.dates import week_start
 from tilth.functions.numeric import present
 from tilth.model.calendar import CALENDAR, Calendar
 from tilth.model.rules import LOW_BATTERY, MOISTURE_STRESS, PH_OUT_OF_RANGE, REPORT_INTERVAL_DAYS, alert_type
-from tilth.operators.joins import salted_lookup
+from tilth.operators.joins import broadcast_if_small
 from tilth.operators.merge import accumulate, first_arrivals, unseen_rows, upsert
 from tilth.operators.rows import nan_to_null, stack
 from tilth.operators.windows import number_runs
 from tilth.plans.fleet import device_readings
-from tilth.sources.scratch import cached, new_folder
+from tilth.sources.scratch import checkpoint, new_folder
 from tilth.sources.tables import Source, read_table
 from tilth.sources.versioned import VersionedTable, by_hash, by_month, by_year
 from tilth.streaming.runner import DRAIN, Pace, read_stream, run_stream
@@ -25,18 +25,23 @@ _EPISODE_KEYS = ["device_id", "alert_type"]
 
 
 def validate_readings(readings: DataFrame, customers: DataFrame, divisions: DataFrame, calendar: Calendar) -> DataFrame:
-    """Add ``outcome``: the first reason to distrust a reading, or that it is accepted."""
-    known_customers = customers.select("customer_id", F.lit(True).alias("_customer"))
-    known_divisions = divisions.select("division_id", F.lit(True).alias("_division"))
-    looked_up = salted_lookup(readings, known_customers, ["customer_id"], ["reading_id"])
+    """Add ``outcome``: the first reason to distrust a reading, or that it is accepted.
+
+    Only the distinct customer ids meet the customer table. The readings are then matched with the few that it lacks.
+    """
+    strangers = readings.select("customer_id").distinct().join(customers, "customer_id", "left_anti")
+    listed = divisions.select("division_id", F.lit(True).alias("_listed"))
     reasons = [
         (F.col("device_id").isNull(), "no_device"),
         (~F.coalesce(calendar.covers(), F.lit(False)), "bad_date"),
-        (F.col("_customer").isNull(), "unknown_customer"),
-        (F.col("_division").isNull(), "unknown_division"),
+        (F.col("customer_id").isNull() | F.col("_stranger"), "unknown_customer"),
+        (F.col("_listed").isNull(), "unknown_division"),
     ]
-    outcome = first_match(reasons, ACCEPTED).alias("outcome")
-    return looked_up.join(known_divisions, "division_id", "left").select(*readings.columns, outcome)
+    return (
+        readings.join(broadcast_if_small(strangers.withColumn("_stranger", F.lit(True))), "customer_id", "left")
+        .join(listed, "division_id", "left")
+        .select(*readings.columns, first_match(reasons, ACCEPTED).alias("outcome"))
+    )
 
 
 def stream_telemetry_ingest(
@@ -56,9 +61,9 @@ def stream_telemetry_ingest(
     def store(batch: DataFrame, _: str) -> None:
         customers, divisions = read_table(spark, source, "dim_customer"), read_table(spark, source, "dim_division")
         fresh = unseen_rows(batch, "reading_id", accepted, quarantine)
-        with cached(validate_readings(fresh, customers, divisions, calendar)) as checked:
-            accepted.append(accepted.draft(checked.where(F.col("outcome") == ACCEPTED)))
-            quarantine.append(quarantine.draft(checked.where(F.col("outcome") != ACCEPTED)))
+        checked = validate_readings(fresh, customers, divisions, calendar)
+        accepted.append(accepted.draft(checked.where(F.col("outcome") == ACCEPTED)))
+        quarantine.append(quarantine.draft(checked.where(F.col("outcome") != ACCEPTED), compact=True))
 
     run_stream(readings, store, out, pace)
     stored = stack([accepted.read().withColumn("outcome", F.lit(ACCEPTED)), quarantine.read()])
@@ -114,7 +119,7 @@ def stream_device_status(
         .select("device_id", "first_date", "last.*", "battery_pct")
     )
     status = VersionedTable(spark, f"{out}/status", devices.schema, by_hash("device_id", STATUS_BUCKETS))
-    run_stream(devices, lambda changed, _: upsert(status, changed, ["device_id"]), out, pace, mode="update")
+    run_stream(devices, lambda changed, _: upsert(status, checkpoint(changed), ["device_id"]), out, pace, mode="update")
     return status.read()
 
 
@@ -161,8 +166,8 @@ def stream_alert_episodes(spark: SparkSession, source: Source, out: str | None =
     def extend(batch: DataFrame, label: str) -> None:
         with first_arrivals(seen, batch, "reading_id") as fresh:
             if fresh.folders and episodes.last_batch != label:
-                reopened = _within_reach(episodes.read(), fresh.rows)
-                united = _unite(reopened.unionByName(_alert_days(fresh.rows)))
+                reopened = checkpoint(_within_reach(episodes.read(), fresh.rows))
+                united = checkpoint(_unite(reopened.unionByName(_alert_days(fresh.rows))))
                 upsert(episodes, united, [*_EPISODE_KEYS, "start_date"], superseded=reopened, batch=label)
 
     run_stream(alerts, extend, out, pace)
