@@ -8,9 +8,9 @@ from decimal import Decimal
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from tilth.model.schemas import EXPORTS, SCHEMAS
+from tilth.model.schemas import EXPORTS, GAP_LOG, SCHEMAS
 
-STORED = [name for name in SCHEMAS if name != "dim_date"]
+STORED = [name for name in SCHEMAS if name not in ("dim_date", GAP_LOG)]
 FIXED_DIMENSIONS = ("dim_division", "dim_district", "dim_product")
 ALWAYS_DATED = ("fact_web_traffic", "fact_iot_readings", "fact_support_tickets")
 NO_BREAK_SPACE = chr(0xA0)

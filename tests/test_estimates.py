@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_rows, day, load, tables
 from tilth.cleaning import rehearsal
@@ -64,7 +65,8 @@ def test_welch_test_by_division(spark, folder):
 
 
 def test_launch_effect_regression(spark, folder):
-    days = in_calendar(folder, "fact_web_traffic").groupby(["division_name", "date", "post"]).sessions.sum().reset_index()
+    traffic = in_calendar(folder, "fact_web_traffic")
+    days = traffic.groupby(["division_name", "date", "post"]).sessions.sum().reset_index()
     expected = {}
     for division, own in days[days.sessions > 0].groupby("division_name"):
         if min(own.post.sum(), (~own.post).sum()) >= 10:
@@ -79,7 +81,8 @@ def test_launch_effect_regression(spark, folder):
 
 def test_bootstrap_interval_is_accurate_and_repeatable(spark, small):
     results = attribution.conversion_lift_interval(spark, small).collect()
-    assert set(results) == set(attribution.conversion_lift_interval(spark, relaid(spark, small, "fact_web_traffic")).collect())
+    shuffled = relaid(spark, small, "fact_web_traffic")
+    assert set(results) == set(attribution.conversion_lift_interval(spark, shuffled).collect())
     days = ratable(small).groupby(["channel", "post", "date"])[["conversions", "sessions"]].sum()
     chance = np.random.default_rng(0)
     assert len(results) == 7
@@ -98,7 +101,8 @@ def test_mix_adjustment_matches_every_margin_with_one_lift(spark, folder):
     for category in ("division_name", "channel", "period"):
         totals = fit.groupby(category)[["conversions", "fitted_conversions"]].sum()
         assert list(totals.fitted_conversions) == pytest.approx(list(totals.conversions), rel=1e-9)
-    rates = fit.assign(rate=fit.fitted_conversions / fit.sessions).pivot_table("rate", ["division_name", "channel"], "period")
+    fit["rate"] = fit.fitted_conversions / fit.sessions
+    rates = fit.pivot_table("rate", ["division_name", "channel"], "period")
     [lift] = set(fit.adjusted_lift_pct)
     assert (rates.post / rates.pre).dropna().to_numpy() == pytest.approx(1 + lift / 100)
 
@@ -125,7 +129,7 @@ def test_mix_adjusted_lift_is_given_only_when_the_data_determine_it(spark, cells
 
 def test_device_estimates_are_within_five_percent(spark, medium, out):
     readings = in_calendar(medium, "fact_iot_readings").dropna(subset=["device_id", "division_id"])
-    readings = readings.assign(month=pd.to_datetime(readings.date).dt.strftime("%Y-%m"), any_month="All", anywhere="All")
+    readings = readings.assign(month=readings.date.astype(str).str[:7], any_month="All", anywhere="All")
     exact = {}
     for keys in [[month, place] for month in ("month", "any_month") for place in ("division_id", "anywhere")]:
         exact.update({key: (len(ids), ids.nunique()) for key, ids in readings.groupby(keys).device_id})
@@ -136,6 +140,15 @@ def test_device_estimates_are_within_five_percent(spark, medium, out):
     assert_rows(telemetry.estimate_devices(spark.read.parquet(f"{out}/device_sketches")), estimates)
 
 
+def test_device_estimates_ignore_repeats_and_row_order(spark):
+    blank = tables(spark, fact_iot_readings=("date division_id", [("2025-06-01", "north")]))["fact_iot_readings"]
+    readings = blank.withColumn("device_id", F.explode(F.sequence(F.lit(1), F.lit(50_000)).cast("array<string>")))
+    layouts = [{"fact_iot_readings": rows} for rows in (readings, readings.union(readings).repartition(5))]
+    totals = [row for layout in layouts for row in telemetry.approx_active_devices(spark, layout).collect()]
+    [estimate] = {row.approx_devices for row in totals}
+    assert estimate == pytest.approx(50_000, rel=0.05)
+
+
 def test_sensor_percentiles_are_within_one_percent_of_rank(spark, folder):
     sensors = ["soil_moisture_pct", "soil_ph", "soil_temp_c", "air_humidity_pct", "battery_pct"]
     readings = in_calendar(folder, "fact_iot_readings").assign(month=lambda rows: rows.date.astype(str).str[:7])
@@ -236,7 +249,8 @@ def test_the_rehearsal_restores_spellings_and_dates_and_measures_the_fills(spark
     "query",
     [
         *[welch_test_by_division, attribution.launch_effect_regression, attribution.conversion_lift_interval],
-        *[attribution.mix_adjusted_conversion_lift, telemetry.approx_active_devices, telemetry.approx_sensor_percentiles],
+        *[attribution.mix_adjusted_conversion_lift, telemetry.approx_active_devices],
+        telemetry.approx_sensor_percentiles,
         *[approx_median_fill, order_sample, weighted_division_assignment],
         *[rehearsal.defect_injection, rehearsal.cleaning_rehearsal],
     ],

@@ -44,7 +44,8 @@ def test_exact_sum_adds_the_decimals_shown_in_any_layout(spark):
     values = [round(chance.uniform(-100, 100), chance.choice([0, 1, 2, 5, 11])) for _ in range(5000)]
     rows = frame(spark, "x double", [(value,) for value in [*values, None, math.nan]])
     for partitions in (1, 7):
-        assert rows.repartition(partitions).agg(numeric.exact_sum("x")).first()[0] == sum(map(Decimal, map(str, values)))
+        [total] = rows.repartition(partitions).agg(numeric.exact_sum("x")).first()
+        assert total == sum(Decimal(str(value)) for value in values)
 
 
 def test_rounded_mean_decides_ties_on_the_exact_value(spark):

@@ -4,21 +4,24 @@ import json
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.csv
 import pyarrow.parquet as pq
 import pytest
 
 from tests.support import arrow_table, assert_matches_sql, assert_rows, run_sql, tables
 from tilth.cleaning.exports import clean_sales_export
+from tilth.cleaning.rehearsal import rehearsal_exports_publish
 from tilth.jobs import bi_model, expected_sql, publishing, refresh, upserts, warehouse
 from tilth.jobs.incremental import telemetry_incremental_refresh
 from tilth.jobs.landing import export_csv_landing
+from tilth.measures import expected_sql as measures_sql
 from tilth.model.calendar import CALENDAR
-from tilth.model.schemas import EXPORTS, STORED_STAR
+from tilth.model.schemas import EXPORTS, GAP_LOG, SCHEMAS, STORED_STAR
 from tilth.operators.merge import KeyViolation
 from tilth.operators.rows import nan_to_null
 from tilth.plans import expected_sql as plans_sql
 from tilth.sources.csv import read_csv, write_csv
-from tilth.sources.tables import SchemaError, read_star, read_table
+from tilth.sources.tables import SchemaError, check_tables, read_star, read_table
 from tilth.sources.versioned import VersionedTable
 
 
@@ -26,6 +29,10 @@ def stored(spark, path):
     return VersionedTable(spark, path).read()
 
 
+def sql_of(analysis):
+    return getattr(plans_sql, f"{analysis.upper()}_SQL")
+
+
 def written_json(folder):
     [line] = [line for path in Path(folder).glob("*.json") for line in path.read_text().splitlines()]
     return json.loads(line)
@@ -47,6 +54,39 @@ def test_the_star_survives_csv_and_the_warehouse_and_a_failed_load(spark, rough,
     assert warehouse.attach_warehouse(spark, out, "elsewhere")["dim_product"].count() == 6
 
 
+def test_single_csv_files_are_a_source_and_the_gap_log_travels_with_them(spark, tiny, tmp_path, out):
+    for name in STORED_STAR:
+        pyarrow.csv.write_csv(pq.read_table(f"{tiny}/{name}.parquet"), tmp_path / f"{name}.csv")
+    note = ("Stock", "Dealers", "Late, partial deliveries", "Plan by district", "High", "Open", None)
+    (tmp_path / f"{GAP_LOG}.csv").write_text(
+        ",".join(SCHEMAS[GAP_LOG].names) + '\nStock,Dealers,"Late, partial deliveries",Plan by district,High,Open,\n'
+    )
+    check_tables(spark, str(tmp_path), STORED_STAR)
+    points = publishing.report_pages_refresh(spark, str(tmp_path), f"{out}/report")
+    assert_matches_sql(points, tiny, measures_sql.REPORT_VISUALS_SQL)
+    assert_matches_sql(spark.read.parquet(f"{out}/report/executive_cards"), tiny, measures_sql.EXECUTIVE_CARDS_SQL)
+    assert_rows(spark.read.parquet(f"{out}/report/{GAP_LOG}"), [note])
+
+    publishing.star_csv_publish(spark, str(tmp_path), f"{out}/star")
+    warehouse.warehouse_load(spark, f"{out}/star", f"{out}/warehouse", "notes")
+    assert_rows(spark.table(f"notes.{GAP_LOG}"), [note])
+
+
+def test_the_quality_report_counts_the_defects_that_were_injected(spark, tiny, out):
+    complete = {name: rows.dropna() for name, rows in read_star(spark, tiny, STORED_STAR).items()}
+    hit = dict(rehearsal_exports_publish(spark, complete, out).drop("dataset").collect())
+    report = publishing.export_cleaning_run(spark, {**complete, **read_star(spark, out, EXPORTS)})
+    assert dict(report.where("metric NOT LIKE 'rows%' AND metric NOT LIKE 'values%'").drop("dataset").collect()) == {
+        "duplicate_rows_removed": hit["duplicate"],
+        "non_numeric_conversions_fixed": hit["placeholder"],
+        "missing_bounce_rate_pct_imputed_by_division_median": hit["no_bounce"],
+        "missing_avg_session_duration_sec_imputed_by_division_median": hit["no_duration"],
+        "mixed_date_formats_standardized": hit["day_first"],
+        "invalid_negative_quantity_fixed": hit["negative"],
+        "missing_division_imputed_via_district_lookup": hit["no_division"],
+    }
+
+
 def test_a_second_cleaning_run_replaces_the_files_and_the_report(spark, tiny, rough, out):
     publishing.export_cleaning_run(spark, tiny, out)
     counters = publishing.export_cleaning_run(spark, rough, out).collect()
@@ -62,7 +102,7 @@ def test_the_sql_script_gives_the_same_answers_as_the_analyses(spark, request, o
     orders = {"regional_sales": "total_revenue_bdt", "top_districts": "district_name", "support_sla": "category"}
     for name in [row.analysis for row in warehouse.analyst_sql_run(spark, folder, out).collect()]:
         sorted_by = (orders[name],) if name in orders else ()
-        assert_matches_sql(spark.read.parquet(f"{out}/{name}"), folder, getattr(plans_sql, f"{name.upper()}_SQL"), sorted_by)
+        assert_matches_sql(spark.read.parquet(f"{out}/{name}"), folder, sql_of(name), sorted_by)
 
 
 def test_a_failing_statement_is_named_and_stops_the_script(spark, tiny, out):
@@ -74,8 +114,9 @@ def test_a_failing_statement_is_named_and_stops_the_script(spark, tiny, out):
 
 def test_the_dashboard_is_replaced_whole_and_its_summaries_are_right(spark, rough, tiny, out):
     publishing.dashboard_publish(spark, rough, out)
-    for name in ("monthly_trend", "division_summary", "product_summary", "ticket_summary", "channel_summary", "kpi_cards"):
-        assert_matches_sql(spark.read.parquet(f"{out}/summaries/{name}"), rough, getattr(plans_sql, f"{name.upper()}_SQL"))
+    summaries = [f"{subject}_summary" for subject in ("division", "product", "ticket", "channel")]
+    for name in ("monthly_trend", *summaries, "kpi_cards"):
+        assert_matches_sql(spark.read.parquet(f"{out}/summaries/{name}"), rough, sql_of(name))
     leaders = f"SELECT * EXCLUDE (total_orders) FROM ({plans_sql.TOP_DISTRICTS_SQL})"
     assert_matches_sql(spark.read.parquet(f"{out}/summaries/top_districts"), rough, leaders)
 
@@ -158,7 +199,8 @@ def test_sales_merge_rejects_doubtful_rows_and_survives_a_crash(spark, out, cras
         assert_rows(upserts.sales_upsert(spark, source, out).select("order_id", "quantity", "merge_action"), merged)
     assert len(stored(spark, f"{out}/table").columns) == 14
     reasons = ["conflicting_versions", "conflicting_versions", "missing_order_id", "missing_date"]
-    assert [row.reject_reason for row in spark.read.parquet(f"{out}/quarantine").orderBy("quantity").collect()] == reasons
+    rejected = spark.read.parquet(f"{out}/quarantine").orderBy("quantity").collect()
+    assert [row.reject_reason for row in rejected] == reasons
 
 
 def test_traffic_merge_rewrites_only_the_months_concerned(spark, out):
@@ -174,7 +216,7 @@ def test_a_customer_merge_with_repeated_ids_is_not_published(spark, out):
     source = tables(spark, dim_customer=("customer_id", [("a",), ("a",)]), customers_export=("customer_id", [("b",)]))
     with pytest.raises(KeyViolation, match="customer_id"):
         upserts.customer_upsert(spark, source, out)
-    assert VersionedTable(spark, f"{out}/table", source["dim_customer"].schema).read().where("customer_id = 'b'").isEmpty()
+    assert stored(spark, f"{out}/table").where("customer_id = 'b'").isEmpty()
 
 
 def test_csv_drops_land_once_and_bad_files_are_set_aside(spark, rough, tmp_path, out, crash_once):
@@ -213,7 +255,8 @@ def test_deliveries_restate_only_their_months_and_count_a_reading_once(spark, tm
 
     def deliver(name, *readings):
         rows = [(number, f"2025-{month}-10", device, "North", ph) for number, month, device, ph in readings]
-        pq.write_table(arrow_table("fact_iot_readings", "reading_id date device_id division_name soil_ph", rows), inbox / name)
+        columns = "reading_id date device_id division_name soil_ph"
+        pq.write_table(arrow_table("fact_iot_readings", columns, rows), inbox / name)
 
     def refreshed():
         rollup = telemetry_incremental_refresh(spark, str(inbox), out)

@@ -67,7 +67,8 @@ def test_low_csat_model_ranks_held_out_tickets_well(spark, medium):
 
 def test_low_csat_scores_every_recent_ticket_without_seeing_its_score(spark, rough):
     scores = low_csat_prediction(spark, rough)
-    _, expected = run_sql(rough, "SELECT ticket_id, csat_score <= 2 FROM fact_support_tickets WHERE date >= '2026-02-01'")
+    recent = "SELECT ticket_id, csat_score <= 2 FROM fact_support_tickets WHERE date >= '2026-02-01'"
+    _, expected = run_sql(rough, recent)
     assert_rows(scores.where("low_probability BETWEEN 0 AND 1").drop("low_probability"), expected)
     rescored = low_csat_prediction(spark, tampered(spark, rough, "fact_support_tickets", HOLDOUT_START, csat_score=1))
     assert_same_predictions(scores, rescored, ["ticket_id"], "low_probability")
@@ -90,7 +91,8 @@ def test_nutrient_estimates_beat_the_training_mean(spark, small, out):
     assert held_out.is_measured.all() and len(held_out) == estimates.is_measured.sum()
     reported = {row.nutrient: row.rmse for row in spark.read.json(f"{out}/quality").collect()}
     for nutrient in NUTRIENTS:
-        guesses = (held_out[nutrient.replace("ppm", "estimate")], measured[nutrient][measured.date < HOLDOUT_START].mean())
+        training_mean = measured[nutrient][measured.date < HOLDOUT_START].mean()
+        guesses = (held_out[nutrient.replace("ppm", "estimate")], training_mean)
         error, naive_error = (np.sqrt(((held_out[nutrient] - guess) ** 2).mean()) for guess in guesses)
         assert error <= 0.75 * naive_error and reported[nutrient] == pytest.approx(error)
 
@@ -113,7 +115,8 @@ def lloyd_cost(points, chance):
 
 def test_soil_profiles_are_a_good_converged_and_repeatable_grouping(spark, small, out):
     clustered = soil_profile_clusters(spark, small, out)
-    devices, traits = clustered.toPandas().set_index("device_id").sort_index(), ["mean_moisture", "mean_ph", "mean_temp"]
+    devices = clustered.toPandas().set_index("device_id").sort_index()
+    traits = ["mean_moisture", "mean_ph", "mean_temp"]
     readings = pd.read_parquet(f"{small}/fact_iot_readings.parquet").drop_duplicates("reading_id")
     means = readings.groupby("device_id")[["soil_moisture_pct", "soil_ph", "soil_temp_c"]].mean().dropna()
     assert devices[traits].to_numpy() == pytest.approx(means.to_numpy(), rel=1e-12)
@@ -149,7 +152,8 @@ def test_forecast_against_the_previous_months_mean(spark, request, out, dataset,
     assert list(forecast.actual_sessions) == [daily.get(key, 0) for key in zip(forecast.division_id, forecast.date)]
     assert len(forecast) == 9 * 30 and np.isfinite(forecast.forecast_sessions).all()
 
-    march = traffic[traffic.date.between(day("2026-03-01"), day("2026-03-31"))].groupby("division_id").sessions.sum() / 31
+    in_march = traffic.date.between(day("2026-03-01"), day("2026-03-31"))
+    march = traffic[in_march].groupby("division_id").sessions.sum() / 31
     baseline = (forecast.actual_sessions - forecast.division_id.map(march).fillna(0)).abs().sum()
     error = (forecast.actual_sessions - forecast.forecast_sessions).abs().sum()
     assert error <= allowed * baseline
@@ -162,13 +166,17 @@ def test_forecast_learns_weekdays_and_the_step_but_not_from_the_month_it_forecas
     truth = {date: (50 if date.weekday() == 4 else 100) * (2 if date >= CALENDAR.cutover else 1) for date in dates}
     traffic = [(date, "busy", sessions if date < day("2026-04-01") else 7) for date, sessions in truth.items()]
     source = tables(
-        spark, dim_division=("division_id", [("busy",), ("idle",)]), fact_web_traffic=("date division_id sessions", traffic)
+        spark,
+        dim_division=("division_id", [("busy",), ("idle",)]),
+        fact_web_traffic=("date division_id sessions", traffic),
     )
     for row in daily_sessions_forecast(spark, source).collect():
         assert row.forecast_sessions == pytest.approx(truth[row.date] if row.division_id == "busy" else 0)
 
 
-@pytest.mark.parametrize("model", [next_alert_prediction, low_csat_prediction, nutrient_estimation, soil_profile_clusters])
+@pytest.mark.parametrize(
+    "model", [next_alert_prediction, low_csat_prediction, nutrient_estimation, soil_profile_clusters]
+)
 def test_no_rows_give_no_predictions(spark, empty, model):
     assert model(spark, empty).collect() == []
 

@@ -41,7 +41,8 @@ def test_rank_and_share_look_past_the_division_filter(ask):
     assert_rows(ask("division_revenue_rank revenue_share_pct", filters={DIVISION: "East"}), [(3, 20.0)])
     ranks = [("North", 1), ("South", 1), ("East", 3), ("West", 4)]
     assert_rows(ask("division_revenue_rank", [DIVISION]), ranks)
-    top_tier = ask("division_revenue_rank revenue_share_pct", [DIVISION], {"dim_product.category": "Top", DIVISION: "East"})
+    east_top = {"dim_product.category": "Top", DIVISION: "East"}
+    top_tier = ask("division_revenue_rank revenue_share_pct", [DIVISION], east_top)
     assert_rows(top_tier, [("East", 2, 100 / 3)])
 
 
@@ -52,7 +53,8 @@ def test_equally_named_districts_are_ranked_apart(ask):
 
 def test_growth_and_year_to_date_read_outside_the_date_filter(ask):
     months = ask("revenue_mom_pct revenue_ytd", [MONTH], {MONTH: ["2025-11", "2025-12", "2026-01"]})
-    assert_rows(months, [("2025-11", -100.0, Decimal(40)), ("2025-12", None, Decimal(80)), ("2026-01", -50.0, Decimal(20))])
+    expected = [("2025-11", -100.0, Decimal(40)), ("2025-12", None, Decimal(80)), ("2026-01", -50.0, Decimal(20))]
+    assert_rows(months, expected)
     assert_rows(ask("revenue_ytd", filters={"dim_date.date": lambda date: date <= day("2025-12-09")}), [(Decimal(40),)])
     assert_rows(ask("revenue_ytd", ["dim_date.year"]), [(2025, Decimal(80)), (2026, Decimal(20))])
 
@@ -68,7 +70,8 @@ def test_period_measures_replace_a_period_filter_but_obey_other_dates(ask):
 
 def test_a_measure_repeats_along_attributes_that_do_not_reach_it(ask):
     assert_rows(ask("total_orders total_sessions", ["dim_product.category"]), [("Top", 2, 660), ("Entry", 1, 660)])
-    by_customer = ask("total_sessions", ["dim_customer.customer_id", DIVISION], {"dim_customer.customer_segment": "large"})
+    large = {"dim_customer.customer_segment": "large"}
+    by_customer = ask("total_sessions", ["dim_customer.customer_id", DIVISION], large)
     assert_rows(by_customer, [("b", "North", 660), ("c", "North", 660)])
 
 
@@ -119,7 +122,8 @@ def test_requests_agree_with_the_report_tables(spark, rough):
     def expected(statement, condition):
         return run_sql(rough, f"SELECT * FROM ({statement}) WHERE {condition}")[1]
 
-    assert_rows(answer(reports.LAUNCH_MEASURES), [row[1:] for row in expected(sql.LAUNCH_MEASURES_SQL, "selection = 'All'")])
+    overall = expected(sql.LAUNCH_MEASURES_SQL, "selection = 'All'")
+    assert_rows(answer(reports.LAUNCH_MEASURES), [row[1:] for row in overall])
     categories = answer(reports.SUPPORT_MEASURES, "fact_support_tickets.category")
     assert_rows(categories, [row[1:] for row in expected(sql.SUPPORT_OVERVIEW_SQL, "NOT is_total")])
 

@@ -133,7 +133,8 @@ def test_exact_samples_have_their_size_however_many_passes_they_take(spark, size
 
 
 def test_sample_sizes_round_half_to_even(spark):
-    assert [sampling.sample_rows(spark.range(total), "id", 0.01, 2).count() for total in (0, 50, 150, 250)] == [0, 0, 2, 2]
+    sizes = [sampling.sample_rows(spark.range(total), "id", 0.01, 2).count() for total in (0, 50, 150, 250)]
+    assert sizes == [0, 0, 2, 2]
     with pytest.raises(ValueError, match="between 0 and 1"):
         sampling.sample_rows(spark.range(5), "id", 1.5, 2)
 
@@ -158,7 +159,8 @@ def test_least_squares_against_numpy(spark):
     y = x @ [2.0, -0.5, 0.0] + 3 + chance.normal(size=200)
     data = frame(spark, "a double, b double, c double, y double", np.column_stack([x, y]).tolist()).repartition(4)
     solution, [residual], *_ = np.linalg.lstsq(np.column_stack([np.ones(200), x]), y)
-    assert tuple(least_squares(data, ["y"], ["a", "b", "c"]).select("observations", "y_fit.*").first()) == pytest.approx(
+    fit = least_squares(data, ["y"], ["a", "b", "c"]).select("observations", "y_fit.*")
+    assert tuple(fit.first()) == pytest.approx(
         (200, *solution, 1 - residual / (200 * y.var()), y.mean()), rel=1e-8
     )
 

@@ -1,22 +1,25 @@
 """Files in and out. The awkward texts and damaged files here are made up for the tests."""
 
+import html
 import io
 import math
+import re
 import zipfile
+from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import types as T
 
-from tests.support import assert_rows, day, frame, tables
+from tests.support import assert_rows, day, frame, load, tables
 from tilth.jobs.landing import workbook_ingest
 from tilth.sources import csv, scratch
 from tilth.sources.tables import SchemaError, check_tables, literal_table, write_json, write_parquet
 from tilth.sources.versioned import VersionedTable, by_month
-from tilth.sources.workbooks import workbook_files
 
-AWKWARD = ["a,b", '"', '""', '"a"', "\\", '\\"', "a\nb", "a\r\nb", "\r", " a ", "\t", "", None, "None", "N/A", "#x", "জমি🌾"]
+AWKWARD = ["a,b", '"', '""', '"a"', "\\", '\\"', "a\nb", "a\r\nb", "\r", " a ", "\t"]
+AWKWARD += ["", None, "None", "N/A", "#x", "জমি🌾"]
 
 
 def test_csv_round_trip_loses_nothing(spark, out):
@@ -104,6 +107,18 @@ def test_a_versioned_table_changes_only_on_commit(spark, out):
     assert_rows(earlier, first)
 
 
+def test_compaction_keeps_the_rows_and_the_batch_and_retires_the_old_folders(spark, out):
+    rows = frame(spark, "n long, date date", [(1, "2025-01-05"), (2, "2025-02-05")])
+    table = VersionedTable(spark, out, rows.schema, by_month())
+    for batch in ("first", "second"):
+        table.append(table.draft(rows), batch)
+    scattered = table.folders(["2025-01"])
+    table.compact(["2025-01"])
+    table.draft(rows)
+    assert_rows(table.read(), rows.union(rows))
+    assert (table.last_batch, len(table.folders(["2025-01"])), table.retired_folders()) == ("second", 1, scattered)
+
+
 def test_a_second_writer_is_refused(spark, out):
     rows = spark.range(2)
     one, other = VersionedTable(spark, out, rows.schema), VersionedTable(spark, out, rows.schema)
@@ -119,7 +134,8 @@ def workbook(sheets: dict[str, str], strings: str = "", settings: str = "") -> b
     targets = [(f"s{n}", "worksheet", f"/xl/worksheets/w{n}.xml") for n in range(len(sheets))]
     targets += [("t", "sharedStrings", "sharedStrings.xml"), ("u", "styles", "styles.xml")]
     related = "".join(f'<Relationship Id="{i}" Type="{links}/{kind}" Target="{path}"/>' for i, kind, path in targets)
-    formats = '<numFmt numFmtId="164" formatCode="dd/mm/yyyy"/><numFmt numFmtId="165" formatCode="[Red]0 &quot;days&quot;"/>'
+    formats = '<numFmt numFmtId="164" formatCode="dd/mm/yyyy"/>'
+    formats += '<numFmt numFmtId="165" formatCode="[Red]0 &quot;days&quot;"/>'
     styles = "".join(f'<xf numFmtId="{number}"/>' for number in (0, 14, 164, 165))
     parts = {
         "workbook.xml": f'<workbook {space} xmlns:r="{links}">{settings}<sheets>{listed}</sheets></workbook>',
@@ -141,7 +157,8 @@ def inline(address: str, text: str) -> str:
 
 
 def test_workbooks_land_as_text_and_bad_files_are_set_aside(spark, tmp_path, out):
-    header = f'<row r="1">{inline("A1", "date")}{inline("C1", "quantity")}{inline("D1", "date")}{inline("AB1", "memo")}</row>'
+    names = {"A1": "date", "C1": "quantity", "D1": "date", "AB1": "memo"}
+    header = '<row r="1">' + "".join(inline(*cell) for cell in names.items()) + "</row>"
     rows = [
         f'<row r="2"><c r="A2" s="1"><v>45720</v></c>{inline("B2", "unnamed")}<c r="C2"><v>2.50</v></c></row>',
         f'<row r="3">{inline("A3", "")}{inline("D3", "second date column")}</row>',
@@ -157,11 +174,11 @@ def test_workbooks_land_as_text_and_bad_files_are_set_aside(spark, tmp_path, out
         "cut": good[: len(good) // 2],
         "torn": workbook({"sales_export": header + rows[0], "customers_export": "<row>"}),
     }
-    (tmp_path / "in").mkdir()
+    (tmp_path / "export_workbooks").mkdir()
     for name, content in files.items():
-        (tmp_path / "in" / f"{name}.xlsx").write_bytes(content)
+        (tmp_path / "export_workbooks" / f"{name}.xlsx").write_bytes(content)
 
-    cells = workbook_ingest(spark, {"export_workbooks": workbook_files(spark, str(tmp_path / "in"))}, out).collect()
+    cells = workbook_ingest(spark, str(tmp_path), out).collect()
     assert {row.sheet_name for row in cells} == {"sales_export"}
     assert_rows(
         [(Path(row.file_name).stem, *row[2:]) for row in cells],
@@ -171,8 +188,41 @@ def test_workbooks_land_as_text_and_bad_files_are_set_aside(spark, tmp_path, out
             *[("good", 6, "quantity", "7"), ("mac", 2, "date", "2029-03-05"), ("mac", 2, "quantity", "2.50")],
         ],
     )
-    landed = spark.read.parquet(f"{out}/sales_export")
+    landed = spark.read.parquet(f"{out}/sales_export.parquet")
     assert landed.count() == 4
-    assert_rows(landed.where("row_no = 5").select("order_id", "quantity", "other_cells.memo"), [(None, "N/A", " ধান a\rb")])
-    reasons = {Path(name).stem: reason.split(":")[0] for name, reason in spark.read.parquet(f"{out}/quarantine").collect()}
+    fifth = landed.where("row_no = 5").select("order_id", "quantity", "other_cells.memo")
+    assert_rows(fifth, [(None, "N/A", " ধান a\rb")])
+    set_aside = spark.read.parquet(f"{out}/quarantine").collect()
+    reasons = {Path(name).stem: reason.split(":")[0] for name, reason in set_aside}
     assert reasons == {"cut": "BadZipFile", "torn": "ParseError"}
+
+
+def cells_by_pattern(content: bytes):
+    """The export cells of one of the sample workbooks, found by patterns instead of an XML parser."""
+    archive = zipfile.ZipFile(io.BytesIO(content))
+    parts = {name.removeprefix("xl/"): archive.read(name).decode() for name in archive.namelist()}
+    strings = re.findall(r"<t[^>]*>([^<]*)</t>", parts.get("sharedStrings.xml", ""))
+    targets = dict(re.findall(r'Id="(\w+)"[^>]*Target="([^"]+)"', parts["_rels/workbook.xml.rels"]))
+    for sheet, link in re.findall(r'name="(\w+_export)"[^>]*r:id="(\w+)"', parts["workbook.xml"]):
+        names = {}
+        cells = re.findall(r'<c r="(\D+)(\d+)"([^>]*)>(?:<[^/][^>]*>)+([^<]*)', parts[targets[link]])
+        for column, row, kind, raw in cells:
+            text = html.unescape(strings[int(raw)] if 't="s"' in kind else raw)
+            text = str(day("1899-12-30") + timedelta(int(raw))) if 's="1"' in kind else text
+            if row == "1":
+                names[column] = text
+            elif text and column in names:
+                yield sheet, int(row), names[column], text
+
+
+def test_every_cell_of_the_sample_workbooks_is_landed(spark, medium, out):
+    files = load(medium, "export_workbooks")
+    whole = [file for file in files if zipfile.is_zipfile(io.BytesIO(file["content"]))]
+    expected = [(file["file_name"], *cell) for file in whole for cell in cells_by_pattern(file["content"])]
+    assert_rows(workbook_ingest(spark, medium, out), expected)
+    assert spark.read.parquet(f"{out}/quarantine").count() == len(files) - len(whole) > 0
+    check_tables(spark, out, ["web_traffic_export", "sales_export", "customers_export"])
+
+
+def test_no_workbooks_land_nothing(spark, empty):
+    assert workbook_ingest(spark, empty).collect() == []

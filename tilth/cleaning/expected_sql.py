@@ -157,3 +157,25 @@ SELECT order_id, total_amount_bdt AS billed_bdt,
        CASE WHEN expected_bdt IS NULL THEN 'not_computable' WHEN billed_bdt IS NULL THEN 'not_billed'
             WHEN difference_bdt > 0 THEN 'overbilled' ELSE 'underbilled' END AS finding
 FROM fact_sales WHERE difference_bdt IS DISTINCT FROM 0"""
+
+# Each defect with its export, the table it is made from, and the rows it hits per thousand.
+_DEFECT_RATES = [
+    ("lower", "web_traffic_export", "fact_web_traffic", 150),
+    ("pad", "web_traffic_export", "fact_web_traffic", 100),
+    ("no_bounce", "web_traffic_export", "fact_web_traffic", 40),
+    ("no_duration", "web_traffic_export", "fact_web_traffic", 30),
+    ("placeholder", "web_traffic_export", "fact_web_traffic", 10),
+    ("duplicate", "web_traffic_export", "fact_web_traffic", 10),
+    ("day_first", "sales_export", "fact_sales", 200),
+    ("negative", "sales_export", "fact_sales", 5),
+    ("no_division", "customers_export", "dim_customer", 30),
+    ("upper", "customers_export", "dim_customer", 80),
+]
+
+DEFECT_COUNTS_SQL = union_all(
+    [
+        f"""SELECT '{export}' AS dataset, '{defect}' AS defect, count(*) * {rate} // 1000 AS rows_hit
+            FROM {table} HAVING rows_hit > 0"""
+        for defect, export, table, rate in _DEFECT_RATES
+    ]
+)

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from tilth.cleaning.exports import repair_customers, repair_sales, repair_traffic
 from tilth.model.schemas import EXPORTS
-from tilth.operators.rows import nan_to_null, stack
+from tilth.operators.rows import nan_to_null, stack_labelled
 from tilth.operators.sampling import exact_samples
 from tilth.session import map_concurrently
-from tilth.sources.tables import Source, read_table
+from tilth.sources.scratch import new_folder
+from tilth.sources.tables import Source, read_table, write_parquet
 
 
 @dataclass(frozen=True)
@@ -50,6 +51,13 @@ CUSTOMER_DEFECTS = (
     Defect("upper", 0.08, "district_name", lambda cell: F.concat(F.upper(cell), F.lit(" "))),
 )
 
+# The star table that each export is made from, with its defects. A table's first column is its key.
+EXPORT_RECIPES = {
+    "web_traffic_export": ("fact_web_traffic", TRAFFIC_DEFECTS),
+    "sales_export": ("fact_sales", SALES_DEFECTS),
+    "customers_export": ("dim_customer", CUSTOMER_DEFECTS),
+}
+
 
 def inject_defects(rows: DataFrame, key: str, defects: Sequence[Defect], seed: int) -> DataFrame:
     """Apply the defects in order, each to its own repeatable sample of exactly its share of the rows.
@@ -75,12 +83,38 @@ def defect_injection(spark: SparkSession, source: Source, seed: int = 42) -> Dat
     return dirty.select("traffic_id", "copy_no", "date", *damaged, "defects")
 
 
+def _truth(spark: SparkSession, source: Source, export: str) -> DataFrame:
+    return nan_to_null(read_table(spark, source, EXPORT_RECIPES[export][0]).select(EXPORTS[export].names))
+
+
+def _as_text(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    return rows.select([F.col(name).cast("string") for name in names])
+
+
+def rehearsal_exports_publish(spark: SparkSession, source: Source, out: str | None = None, seed: int = 42) -> DataFrame:
+    """Write all three exports, dirtied from the star, so that ``out`` can be the source of the cleaning and merge jobs.
+
+    Each row names its ``defects`` in an extra column. Returns the number of source rows that each defect hit.
+    """
+    out = out or new_folder(spark, "rehearsal")
+
+    def publish(export: str) -> DataFrame:
+        truth = _truth(spark, source, export)
+        dirty = inject_defects(truth, truth.columns[0], EXPORT_RECIPES[export][1], seed)
+        stored = write_parquet(_as_text(dirty, dirty.columns), f"{out}/{export}.parquet")
+        hits = stored.where((F.col("copy_no") == "1") & (F.col("defects") != ""))
+        return hits.select(F.explode(F.split("defects", ",")).alias("defect"))
+
+    hits = stack_labelled(dict(zip(EXPORTS, map_concurrently(spark, publish, EXPORTS))), "dataset")
+    return hits.groupBy("dataset", "defect").agg(F.count("*").alias("rows_hit"))
+
+
 def score_repair(
     truth: DataFrame, key: str, defects: Sequence[Defect], repair: Callable[[DataFrame], DataFrame], seed: int
 ) -> DataFrame:
     """Dirty a table, repair it as an all-text export, and count per defect how many cells got their value back."""
     dirty = inject_defects(truth, key, defects, seed)
-    repaired = repair(dirty.select([F.col(name).cast("string") for name in truth.columns]))
+    repaired = repair(_as_text(dirty, truth.columns))
     hits = dirty.where((F.col("copy_no") == 1) & (F.col("defects") != "")).select(key, "defects")
     compared = hits.join(truth.select(key, F.struct("*").alias("was")), key)
     compared = compared.join(repaired.select(key, F.struct(*truth.columns).alias("now")), key)
@@ -115,15 +149,14 @@ def cleaning_rehearsal(spark: SparkSession, source: Source, seed: int = 42) -> D
     close.
     """
     districts = read_table(spark, source, "dim_district")
-    trials = {
-        "web_traffic_export": ("fact_web_traffic", TRAFFIC_DEFECTS, repair_traffic),
-        "sales_export": ("fact_sales", SALES_DEFECTS, repair_sales),
-        "customers_export": ("dim_customer", CUSTOMER_DEFECTS, lambda raw: repair_customers(raw, districts)),
+    repairs = {
+        "web_traffic_export": repair_traffic,
+        "sales_export": repair_sales,
+        "customers_export": lambda raw: repair_customers(raw, districts),
     }
 
     def scored(export: str) -> DataFrame:
-        table, defects, repair = trials[export]
-        truth = nan_to_null(read_table(spark, source, table).select(EXPORTS[export].names))
-        return score_repair(truth, truth.columns[0], defects, repair, seed).select(F.lit(export).alias("dataset"), "*")
+        truth = _truth(spark, source, export)
+        return score_repair(truth, truth.columns[0], EXPORT_RECIPES[export][1], repairs[export], seed)
 
-    return stack(map_concurrently(spark, scored, trials))
+    return stack_labelled(dict(zip(EXPORTS, map_concurrently(spark, scored, EXPORTS))), "dataset")

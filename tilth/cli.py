@@ -50,6 +50,7 @@ COMMANDS: tuple[Command, ...] = (
     profiling.export_type_inference,
     rehearsal.cleaning_rehearsal,
     rehearsal.defect_injection,
+    rehearsal.rehearsal_exports_publish,
     validation.alert_reclassification,
     validation.nutrient_masking,
     validation.order_amount_audit,
@@ -152,7 +153,7 @@ def _add_options(parser: argparse.ArgumentParser, command: Command) -> None:
             parser.add_argument(flag, nargs="+", type=_filter, help="TABLE.COLUMN=VALUE, or a JSON list of values")
         elif name == "script":
             parser.add_argument(flag, type=lambda path: Path(path).read_text("utf-8"), help="a SQL file to run instead")
-        elif name in ("measures", "by"):
+        elif isinstance(default, tuple) and all(isinstance(item, str) for item in default):
             parser.add_argument(flag, nargs="*", default=default, help=f"({', '.join(default)})")
         elif isinstance(default, int | float | str | date):
             convert = date.fromisoformat if isinstance(default, date) else type(default)
@@ -166,7 +167,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for command in COMMANDS:
         about = inspect.getdoc(command)
-        subparser = commands.add_parser(command.__name__, help=about.split("\n")[0].replace("%", "%%"), description=about)
+        summary = about.splitlines()[0].replace("%", "%%")
+        subparser = commands.add_parser(command.__name__, help=summary, description=about)
         subparser.set_defaults(command=command)
         _add_options(subparser, command)
     return parser

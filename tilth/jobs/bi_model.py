@@ -77,7 +77,8 @@ def bi_model_refresh(
         *[figure.alias(name) for name, figure in figures.items()], F.count_if(listed).alias("used_members")
     )
     sizes = {name: model[name].agg(F.count("*").alias("members")) for name in KEYS}
-    links = {name: size.withColumn("fact_table", F.explode(F.lit([*LINKS[name].facts]))) for name, size in sizes.items()}
+    facts = {name: F.explode(F.lit(list(LINKS[name].facts))) for name in KEYS}
+    links = {name: size.withColumn("fact_table", facts[name]) for name, size in sizes.items()}
     return drill_across(stack_labelled(links, "dimension_table"), [matches], _LINK).select(
         *_LINK,
         *[or_zero(name).alias(name) for name in figures],

@@ -20,7 +20,7 @@ BYTE_ORDER_MARK = chr(0xFEFF)
 
 
 def workbook_ingest(spark: SparkSession, source: Source, out: str | None = None) -> DataFrame:
-    """Land the export sheets of all workbooks in ``out/SHEET``, and return their filled cells.
+    """Land the export sheets of all workbooks in ``out``, ready to be cleaned, and return their filled cells.
 
     A landed row has its file and row number, the export's columns, and ``other_cells`` for any columns that an office
     added. Unreadable files are listed in ``out/quarantine`` with the reason, and don't stop the job.
@@ -34,7 +34,7 @@ def workbook_ingest(spark: SparkSession, source: Source, out: str | None = None)
         others = F.map_filter("cells", lambda name, _: ~name.isin(names)).alias("other_cells")
         return rows.where(F.col("sheet_name") == sheet).select("file_name", "row_no", *declared, others)
 
-    datasets = {sheet: landing_table(sheet) for sheet in EXPORTS}
+    datasets = {f"{sheet}.parquet": landing_table(sheet) for sheet in EXPORTS}
     datasets["quarantine"] = rows.select("file_name", F.col("problem").alias("reason")).dropna()
     write_datasets(spark, datasets, out or new_folder(spark, "workbooks"))
     return rows.select("file_name", "sheet_name", "row_no", F.explode("cells").alias("column_name", "cell_text"))

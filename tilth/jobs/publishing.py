@@ -9,7 +9,7 @@ from tilth.functions.dates import month_label
 from tilth.functions.numeric import or_zero, rounded_percent, rounded_ratio
 from tilth.measures import reports
 from tilth.model.calendar import CALENDAR, Calendar
-from tilth.model.schemas import EXPORTS, STAR
+from tilth.model.schemas import EXPORTS, GAP_LOG, SCHEMAS, STAR
 from tilth.operators.joins import side_by_side
 from tilth.operators.rows import stack_labelled
 from tilth.plans import dashboard
@@ -21,7 +21,16 @@ from tilth.plans.traffic import monthly_traffic
 from tilth.session import map_concurrently
 from tilth.sources.csv import read_csv, write_csv
 from tilth.sources.scratch import new_folder
-from tilth.sources.tables import Source, check_tables, read_star, read_table, write_datasets, write_json, write_parquet
+from tilth.sources.tables import (
+    Source,
+    available,
+    check_tables,
+    read_star,
+    read_table,
+    write_datasets,
+    write_json,
+    write_parquet,
+)
 
 # The columns of each export that the cleaning tries to leave without gaps.
 REPAIRED_COLUMNS = {
@@ -34,19 +43,14 @@ REPAIRED_COLUMNS = {
 FACT_MARTS = {"data_sales": "fact_sales", "data_traffic": "fact_web_traffic", "data_tickets": "fact_support_tickets"}
 
 
-def read_csv_star(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """A star published as CSV, with its declared types, ready to be the ``source`` of any analysis."""
-    return {name: read_csv(spark, f"{folder}/{name}", schema) for name, schema in STAR.items()}
-
-
 def star_csv_publish(
     spark: SparkSession, source: Source, out: str | None = None, calendar: Calendar = CALENDAR
 ) -> DataFrame:
     """Write the calendar and the star tables as CSV to ``out/TABLE``, and take an inventory of the files."""
     out = out or new_folder(spark, "star")
-    tables = read_star(spark, source, calendar=calendar)
+    tables = read_star(spark, source, [*STAR, *available(spark, source, [GAP_LOG])], calendar)
     map_concurrently(spark, lambda name: write_csv(tables[name], f"{out}/{name}"), tables)
-    return table_inventory(read_csv_star(spark, out))
+    return table_inventory({name: read_csv(spark, f"{out}/{name}", SCHEMAS[name]) for name in tables})
 
 
 def _quality_counters(repaired: DataFrame, repaired_columns: tuple[str, ...]) -> list[Column]:
@@ -168,6 +172,7 @@ def report_pages_refresh(
         "customer_value_slices": reports.customer_value_slices(spark, source),
         "soil_trend": reports.soil_trend(spark, source, calendar),
         "support_overview": reports.support_overview(spark, source, calendar),
+        **read_star(spark, source, available(spark, source, [GAP_LOG])),
     }
     stored = write_datasets(spark, {**tables, **charts}, out or new_folder(spark, "report"))
     points = stack_labelled({name: stored[name] for name in charts}, "visual")

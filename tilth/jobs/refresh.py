@@ -5,13 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tilth.jobs.publishing import (
-    dashboard_publish,
-    eda_kpi_summary,
-    export_cleaning_run,
-    read_csv_star,
-    star_csv_publish,
-)
+from tilth.jobs.publishing import dashboard_publish, eda_kpi_summary, export_cleaning_run, star_csv_publish
 from tilth.jobs.warehouse import DATABASE, analyst_sql_run, attach_warehouse, warehouse_load
 from tilth.model.calendar import CALENDAR, Calendar
 from tilth.model.schemas import EXPORTS, STORED_STAR
@@ -54,7 +48,7 @@ def full_refresh(
     stages: dict[str, Callable[[], DataFrame]] = {
         "star_csv_publish": lambda: star_csv_publish(spark, source, star, calendar),
         "export_cleaning_run": lambda: export_cleaning_run(spark, source, f"{out}/cleaned"),
-        "eda_kpi_summary": lambda: eda_kpi_summary(spark, read_csv_star(spark, star), f"{out}/headline", calendar),
+        "eda_kpi_summary": lambda: eda_kpi_summary(spark, star, f"{out}/headline", calendar),
         "warehouse_load": lambda: warehouse_load(spark, star, warehouse, database),
         "analyst_sql_run": lambda: analyst_sql_run(spark, loaded(), f"{out}/analyses", calendar=calendar),
         "dashboard_publish": lambda: dashboard_publish(spark, loaded(), f"{out}/dashboard"),

@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 
 from tilth.cleaning.profiling import null_profile
 from tilth.model.calendar import CALENDAR, Calendar
-from tilth.model.schemas import STAR
+from tilth.model.schemas import GAP_LOG, SCHEMAS, STAR, STORED_STAR
 from tilth.operators.rows import stack
 from tilth.session import map_concurrently
 from tilth.sources.catalog import create_database, point_table
-from tilth.sources.csv import read_csv
 from tilth.sources.scratch import new_folder
-from tilth.sources.tables import Source, read_star, table_names, write_parquet
+from tilth.sources.tables import Source, available, read_star, read_table, write_parquet
 from tilth.sources.versioned import VersionedTable
 
 DATABASE = "star"
@@ -36,11 +35,12 @@ def _name_table(table: VersionedTable, name: str) -> DataFrame:
 def attach_warehouse(spark: SparkSession, folder: str, database: str = DATABASE) -> dict[str, DataFrame]:
     """Name the tables that ``warehouse_load`` left in a folder, for a session whose catalog doesn't know them."""
     create_database(spark, database, folder)
-    return {name: _name_table(VersionedTable(spark, f"{folder}/{name}"), f"{database}.{name}") for name in STAR}
+    names = [*STAR, *available(spark, folder, [GAP_LOG])]
+    return {name: _name_table(VersionedTable(spark, f"{folder}/{name}"), f"{database}.{name}") for name in names}
 
 
-def warehouse_load(spark: SparkSession, source: str, out: str | None = None, database: str = DATABASE) -> DataFrame:
-    """Load the CSV folders ``source/TABLE`` into the tables ``database.TABLE``, and profile their columns.
+def warehouse_load(spark: SparkSession, source: Source, out: str | None = None, database: str = DATABASE) -> DataFrame:
+    """Load a published star, ``dim_date`` included, into the tables ``database.TABLE``, and profile their columns.
 
     Each table is loaded beside its earlier version, and the name is switched only afterwards. A wrong header or a
     value that doesn't fit therefore raises ``LoadError`` and leaves that table as it was.
@@ -49,15 +49,16 @@ def warehouse_load(spark: SparkSession, source: str, out: str | None = None, dat
     create_database(spark, database, out)
 
     def load(name: str) -> DataFrame:
-        table = VersionedTable(spark, f"{out}/{name}", STAR[name])
+        table = VersionedTable(spark, f"{out}/{name}", SCHEMAS[name])
         try:
-            draft = table.draft(read_csv(spark, f"{source}/{name}", STAR[name]))
+            draft = table.draft(read_table(spark, source, name))
         except Exception as error:
-            raise LoadError(f"{name} could not be loaded from {source}/{name}") from error
+            raise LoadError(f"{name} could not be loaded") from error
         table.replace(draft)
         return _name_table(table, f"{database}.{name}")
 
-    return null_profile(dict(zip(STAR, map_concurrently(spark, load, STAR))))
+    names = [*STAR, *available(spark, source, [GAP_LOG])]
+    return null_profile(dict(zip(names, map_concurrently(spark, load, names))))
 
 
 def named_statements(script: str) -> dict[str, str]:
@@ -83,8 +84,8 @@ def analyst_sql_run(
     """
     out = out or new_folder(spark, "analyses")
     statements = named_statements(script or (resources.files(__package__) / "analyses.sql").read_text("utf-8"))
-    available = ["dim_date", *table_names(spark, source).intersection(STAR)]
-    for name, rows in read_star(spark, source, available, calendar).items():
+    names = ["dim_date", *available(spark, source, [*STORED_STAR, GAP_LOG])]
+    for name, rows in read_star(spark, source, names, calendar).items():
         rows.createOrReplaceTempView(name)
 
     summaries = []

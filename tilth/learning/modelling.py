@@ -72,8 +72,9 @@ class Classifier:
         if self.categories:
             hasher = FeatureHasher(inputCols=list(self.categories), outputCol="slots", numFeatures=CATEGORY_SLOTS)
             stages = [hasher, VectorAssembler(inputCols=["numbers", "slots"], outputCol="features"), *stages]
-        model = Pipeline(stages=stages).fit(self._with_vector(checkpoint(stack([cells, prior]))))
-        model.write().overwrite().save(path)
+        # In a fixed order, the same history always gives the same model.
+        examples = checkpoint(stack([cells, prior]).orderBy(cells.columns))
+        Pipeline(stages=stages).fit(self._with_vector(examples)).write().overwrite().save(path)
 
     def score(self, rows: DataFrame, path: str, name: str) -> DataFrame:
         """Add the probability of a positive outcome according to the model saved at ``path``."""

@@ -15,14 +15,16 @@ def _selected(fact: str) -> str:
 
 def _cube(fact: str, figures: str) -> str:
     rows = f"(SELECT *, unnest([{MONTH}, 'All']) AS year_month FROM {_selected(fact)})"
-    return f"LEFT JOIN (SELECT selection, year_month, {figures} FROM {rows} GROUP BY 1, 2) USING (selection, year_month)"
+    cells = f"(SELECT selection, year_month, {figures} FROM {rows} GROUP BY 1, 2)"
+    return f"LEFT JOIN {cells} USING (selection, year_month)"
 
 
 _SALES_FIGURES = f"""{_REVENUE} AS total_revenue, count(*) AS total_orders, sum(quantity)::BIGINT AS units_sold,
     total_revenue::DOUBLE / total_orders AS avg_order_value"""
 _TRAFFIC_FIGURES = f"""sum(sessions)::BIGINT AS total_sessions, sum(conversions)::BIGINT AS total_conversions,
     {_POOLED_RATE} AS conversion_rate_pct, avg({present("bounce_rate_pct")}) AS avg_bounce_rate_pct"""
-_SOIL_FIGURES = f"avg({present('soil_moisture_pct')}) AS avg_soil_moisture_pct, avg({present('soil_ph')}) AS avg_soil_ph"
+_SOIL_FIGURES = f"""avg({present("soil_moisture_pct")}) AS avg_soil_moisture_pct,
+    avg({present("soil_ph")}) AS avg_soil_ph"""
 _READING_FIGURES = f"""nullif(count(DISTINCT device_id), 0) AS active_devices, {_ALERT_RATE} AS alert_rate_pct,
     {_SOIL_FIGURES}"""
 _TICKET_FIGURES = f"""count(*) AS total_tickets, avg({present("resolution_time_hrs")}) AS avg_resolution_hrs,

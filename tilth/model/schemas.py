@@ -137,7 +137,23 @@ EXPORTS = {
     "customers_export": as_text(SIGNUP),
 }
 
-SCHEMAS = {**STAR, **EXPORTS, "export_workbooks": columns(file_name=TEXT, content=T.BinaryType())}
+# The analysts' free-text log of gaps and remedies. It is optional, and travels with the star where a source has it.
+GAP_LOG = "stakeholder_gap_analysis"
+
+SCHEMAS = {
+    **STAR,
+    **EXPORTS,
+    "export_workbooks": columns(file_name=TEXT, content=T.BinaryType()),
+    GAP_LOG: columns(
+        area=TEXT,
+        stakeholder=TEXT,
+        current_state_gap=TEXT,
+        recommended_solution=TEXT,
+        priority=TEXT,
+        status=TEXT,
+        expected_impact=TEXT,
+    ),
+}
 
 FACTS = tuple(name for name in STAR if name.startswith("fact_"))
 

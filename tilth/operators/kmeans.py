@@ -45,7 +45,7 @@ def nearest(distances: Column) -> Column:
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
-def _try_on_histogram(cells: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> tuple[float, list]:
+def _try_on_cells(cells: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> tuple[float, list]:
     """The cost and centres of one weighted run from a k-means++ start (Arthur and Vassilvitskii, 2007)."""
 
     def distances(centres: Sequence) -> np.ndarray:
@@ -80,7 +80,7 @@ def k_means(
         return Clustering(F.lit(0), [])
     cells, weights = np.array([cell.mean for cell in histogram]), np.array([cell.size for cell in histogram])
     random = np.random.default_rng(seed)
-    _, centres = min(_try_on_histogram(cells, weights, k, random) for _ in range(tries))
+    _, centres = min(_try_on_cells(cells, weights, k, random) for _ in range(tries))
 
     earlier = F.lit(-1)
     for _ in range(MAX_ITERATIONS):

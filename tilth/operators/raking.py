@@ -9,12 +9,13 @@ from dataclasses import dataclass
 from itertools import islice
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilth.functions.numeric import or_zero
 from tilth.operators.rows import stack
-from tilth.sources.scratch import materialize
+from tilth.sources.scratch import checkpoint
 
 MAX_LOCAL_CELLS = 100_000
 
@@ -53,7 +54,7 @@ def _sweep_on_cluster(cells: DataFrame, categories: Sequence[str]) -> Iterator[t
         for category in categories:
             scaled = {name: F.col(name) * or_zero("_step") for name in ("fitted", f"{category}_factor")}
             cells = cells.join(corrections(category), category).withColumns(scaled).select(names)
-        cells = materialize(cells)
+        cells = checkpoint(cells)
         steps = stack(corrections(category).select("_step") for category in categories)
         yield cells, steps.agg(or_zero(F.max(F.abs(F.col("_step") - 1)))).first()[0]
 
@@ -71,7 +72,7 @@ def fit_margins(
     A table of at most ``max_local_cells`` is iterated in memory; a larger one by a Spark job per iteration.
     """
     start = {"fitted": F.col("exposure").cast("double"), **{f"{name}_factor": F.lit(1.0) for name in categories}}
-    cells = materialize(cells.withColumns(start))
+    cells = checkpoint(cells.withColumns(start))
     size = cells.count()
     if size == 0:
         return MarginFit(cells, 0)
@@ -80,5 +81,7 @@ def fit_margins(
     sweeps = _sweep_locally(cells.toPandas(), categories) if small else _sweep_on_cluster(cells, categories)
     for iterations, (fitted, gap) in enumerate(islice(sweeps, max_iterations), 1):
         if gap <= tolerance:
-            return MarginFit(cells.sparkSession.createDataFrame(fitted, cells.schema) if small else fitted, iterations)
+            if small:
+                fitted = cells.sparkSession.createDataFrame(pa.Table.from_pandas(fitted), cells.schema)
+            return MarginFit(fitted, iterations)
     raise ConvergenceError(f"the totals of {', '.join(categories)} don't match after {max_iterations} iterations")

@@ -102,9 +102,11 @@ def soil_ph_outliers(spark: SparkSession, source: Source, max_deviation: float =
 
 def estimate_devices(sketches: DataFrame) -> DataFrame:
     """Device counts per month and division, with all totals, from stored sketches alone."""
+    united = F.hll_union_agg("device_sketch")
     totals = sketches.cube("year_month", "division_id").agg(
         F.sum("reading_rows").alias("reading_rows"),
-        F.hll_sketch_estimate(F.hll_union_agg("device_sketch")).alias("approx_devices"),
+        # A sketch that was never merged is estimated from its update history, which depends on the order of the rows.
+        F.hll_sketch_estimate(F.hll_union(united, united)).alias("approx_devices"),
     )
     return totals.fillna(ALL, ["year_month", "division_id"])
 

@@ -40,7 +40,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     # Spark's own decimal reader drops commas and surplus places silently, so decimals are read as text and checked.
     decimals = [field for field in schema if isinstance(field.dataType, T.DecimalType)]
     as_read = [T.StructField(field.name, T.StringType()) if field in decimals else field for field in schema]
-    reader = spark.read.options(**READ_OPTIONS, enableDateTimeParsingFallback=False)
+    reader = spark.read.options(**READ_OPTIONS, nanValue="nan", enableDateTimeParsingFallback=False)
     rows = reader.csv(path, T.StructType(as_read), mode="FAILFAST", enforceSchema=False)
     return nan_to_null(rows).withColumns({field.name: _exact_decimal(field) for field in decimals})
 

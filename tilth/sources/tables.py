@@ -1,7 +1,8 @@
 """Reading the input tables and writing results.
 
-Every analysis takes a ``source``: either a folder that holds one ``NAME.parquet`` file or folder per table, or a
-mapping from table name to DataFrame. The second form runs the same code over a catalog, CSV files or any other input.
+Every analysis takes a ``source``. That is a folder in which each table is ``NAME.parquet``, ``NAME.csv`` or a
+folder ``NAME`` of CSV files, and in which ``export_workbooks`` may be a folder of XLSX files. It can also be a
+mapping from table name to DataFrame, which runs the same code over a catalog or any other input.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -13,7 +14,9 @@ from pyspark.sql import types as T
 from tilth.model.calendar import CALENDAR, Calendar
 from tilth.model.schemas import SCHEMAS, STAR
 from tilth.session import map_concurrently
-from tilth.sources.files import list_names
+from tilth.sources.csv import read_csv, read_csv_text
+from tilth.sources.files import exists
+from tilth.sources.workbooks import workbook_files
 
 Source = str | Mapping[str, DataFrame]
 
@@ -22,17 +25,26 @@ class SchemaError(ValueError):
     """A table lacks a declared column or holds it with another type."""
 
 
-def table_names(spark: SparkSession, source: Source) -> set[str]:
-    """The names of the tables that a source holds."""
+def _raw_path(spark: SparkSession, folder: str, name: str) -> str | None:
+    """Where a table's CSV or XLSX files are, unless it is stored as Parquet or not at all."""
+    if exists(spark, f"{folder}/{name}.parquet"):
+        return None
+    return next((path for path in (f"{folder}/{name}.csv", f"{folder}/{name}") if exists(spark, path)), None)
+
+
+def available(spark: SparkSession, source: Source, names: Iterable[str]) -> list[str]:
+    """Those of the named tables that the source holds."""
     if isinstance(source, Mapping):
-        return set(source)
-    return {name.removesuffix(".parquet") for name in list_names(spark, source) if name.endswith(".parquet")}
+        return [name for name in names if name in source]
+    return [name for name in names if exists(spark, f"{source}/{name}.parquet") or _raw_path(spark, source, name)]
 
 
 def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """A table with its declared columns, in declared order. No file is opened until an action runs."""
     if isinstance(source, Mapping):
         return source[name].select(SCHEMAS[name].names)
+    if path := _raw_path(spark, source, name):
+        return workbook_files(spark, path) if name == "export_workbooks" else read_csv(spark, path, SCHEMAS[name])
     return spark.read.schema(SCHEMAS[name]).parquet(f"{source}/{name}.parquet")
 
 
@@ -48,9 +60,19 @@ def read_star(
 def check_tables(spark: SparkSession, source: Source, names: Iterable[str]) -> None:
     """Raise one ``SchemaError`` that lists every declared column that is missing or has another type."""
 
+    def stored_types(name: str) -> dict[str, str]:
+        if isinstance(source, Mapping):
+            return dict(source[name].dtypes)
+        if path := _raw_path(spark, source, name):
+            # CSV has no types of its own. Its values are checked as they are read.
+            header = read_csv_text(spark, path).columns
+            return {field.name: field.dataType.simpleString() for field in SCHEMAS[name] if field.name in header}
+        return dict(spark.read.parquet(f"{source}/{name}.parquet").dtypes)
+
     def problems_of(name: str) -> list[str]:
-        stored = source[name] if isinstance(source, Mapping) else spark.read.parquet(f"{source}/{name}.parquet")
-        found = dict(stored.dtypes)
+        if not available(spark, source, [name]):
+            return [f"{name} is missing"]
+        found = stored_types(name)
         return [
             f"{name}.{field.name} should be {field.dataType.simpleString()} but is {found.get(field.name, 'missing')}"
             for field in SCHEMAS[name]

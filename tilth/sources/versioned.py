@@ -5,7 +5,7 @@ small numbered record then says which folders make up the table. Until that reco
 table. One job at a time may write a table.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -108,6 +108,23 @@ class VersionedTable:
         create_record(self.spark, f"{self.path}/versions/{version:012d}.json", record)
         self.version, self.last_batch, self._folders = version, batch, folders
 
+    def compact(self, partitions: Sequence[str]) -> None:
+        """Rewrite partitions that many appends have left in many small files. The rows stay the same."""
+        self.replace(self.draft(self.read(partitions), compact=True), partitions, self.last_batch)
+
+    def retired_folders(self) -> list[str]:
+        """The folders of earlier versions that the table no longer uses.
+
+        Nothing is deleted here, since a reader may still be working on them. This list is for a retention job.
+        """
+        live, retired = set(self.folders()), []
+        for name in list_names(self.spark, f"{self.path}/data"):
+            folder = f"{self.path}/data/{name}"
+            if int(name.partition("-")[0]) <= self.version:
+                parts = [f"{folder}/{part}" for part in list_names(self.spark, folder) if part.startswith("part=")]
+                retired += [path for path in parts or [folder] if path not in live]
+        return retired
+
     def _read(self, folders: list[str]) -> DataFrame:
         if not folders:
             return empty_table(self.spark, self.schema)

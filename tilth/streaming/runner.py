@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tilth.model.schemas import SCHEMAS
-from tilth.sources.tables import Source, read_table, table_names
+from tilth.sources.files import exists
+from tilth.sources.tables import Source, read_table
 
 
 @dataclass(frozen=True)
@@ -21,10 +22,10 @@ DRAIN = Pace()
 
 
 def read_stream(spark: SparkSession, source: Source, name: str, pace: Pace = DRAIN) -> DataFrame:
-    """A table's files as a stream with the declared schema. A mapping may hold any other streaming DataFrame."""
+    """A table's Parquet files as a stream with the declared schema. A mapping may hold any streaming DataFrame."""
     if isinstance(source, Mapping):
         return read_table(spark, source, name)
-    if name not in table_names(spark, source):
+    if not exists(spark, f"{source}/{name}.parquet"):
         raise FileNotFoundError(f"there is no {name}.parquet in {source}")
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", pace.files_per_batch)
     # A plain path would have to be a folder, while a pattern also matches a table that is a single file.
