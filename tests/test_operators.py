@@ -38,6 +38,14 @@ def test_a_computed_table_is_broadcast_only_if_it_measures_small(spark, as_on_a_
     assert joined.count() == 2
 
 
+@pytest.mark.parametrize("limit", [0, 2**20])
+def test_lookup_gives_the_same_rows_by_broadcast_and_with_salt(spark, as_on_a_cluster, limit):
+    facts = frame(spark, "n long, k string", [(1, "a"), (1, "a"), (2, None), (3, "z")])
+    table = frame(spark, "k string, v long", [("a", 10), ("b", 20), (None, 30)])
+    expected = [(1, "a", 10), (1, "a", 10), (2, None, None), (3, "z", None)]
+    assert_rows(joins.lookup(facts, table, ["k"], limit), expected)
+
+
 def test_rows_are_not_repeated_for_a_list_beyond_its_limit(spark):
     members = spark.range(3).withColumnRenamed("id", "member")
     assert joins.for_each_member(spark.range(2), members, limit=3).distinct().count() == 6

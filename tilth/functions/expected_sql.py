@@ -19,8 +19,8 @@ SELECTIONS = """(
 
 
 def present(column: str) -> str:
-    """A double with NaN as null."""
-    return f"(CASE WHEN NOT isnan({column}) THEN {column} END)"
+    """A double with NaN as null. DuckDB may answer ``isnan`` from Parquet statistics, which leave NaN out."""
+    return f"(CASE WHEN {column}::VARCHAR NOT LIKE '%nan' THEN {column} END)"
 
 
 def shown(column: str) -> str:

@@ -70,6 +70,14 @@ def salted_lookup(
     return joined.select(*rows.columns, *[name for name in table.columns if name not in on])
 
 
+def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Left join rows to a computed table with one row per key: by broadcast if it measures small, else with salt."""
+    stored, size = measured(table)
+    if size > max_bytes:
+        return salted_lookup(rows, stored, on, spread_by=rows.columns)
+    return rows.join(F.broadcast(stored), list(on), "left").select(*rows.columns, *stored.drop(*on).columns)
+
+
 def side_by_side(aggregates: Iterable[DataFrame], on: Sequence[str] = ()) -> DataFrame:
     """Line up aggregates that have one row per key and differently named figures, keeping every key of any of them.
 

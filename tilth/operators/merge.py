@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tilth.functions.columns import first_match
 from tilth.operators.copies import drop_copies
-from tilth.operators.joins import broadcast_if_small
+from tilth.operators.joins import broadcast_if_small, lookup
 from tilth.operators.rows import stack
 from tilth.sources.scratch import checkpoint, materialize
 from tilth.sources.versioned import Draft, VersionedTable
@@ -39,7 +39,7 @@ def screen_batch(batch: DataFrame, key: str, required: Sequence[str] = ()) -> Da
             *[(F.col(name).isNull(), f"missing_{name}") for name in required],
         ]
     )
-    return rows.join(broadcast_if_small(versions), key, "left").select(*rows.columns, reason.alias("reject_reason"))
+    return lookup(rows, versions, [key]).select(*rows.columns, reason.alias("reject_reason"))
 
 
 def upsert(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tilth.functions.columns import ColumnOrName
 from tilth.functions.numeric import present
-from tilth.operators.joins import attach_totals, broadcast_if_small, join_null_safe
+from tilth.operators.joins import attach_totals, join_null_safe, lookup
 from tilth.operators.windows import group_total, running_total
 
 BINS_PER_DOUBLING = 4096
@@ -57,7 +57,7 @@ def fill_from(rows: DataFrame, fills: DataFrame, columns: Sequence[str], by: Seq
     wide = fills.groupBy(*by).agg(
         *[F.max(F.when(F.col("column_name") == name, F.col("fill_value"))).alias(f"_fill_{name}") for name in columns]
     )
-    joined = rows.join(broadcast_if_small(wide), list(by), "left") if by else attach_totals(rows, wide)
+    joined = lookup(rows, wide, by) if by else attach_totals(rows, wide)
     filled = {name: F.coalesce(present(name), f"_fill_{name}") for name in columns}
     return joined.withColumns(filled).select(rows.columns)
 

@@ -174,7 +174,7 @@ FROM fact_web_traffic WHERE {IN_CALENDAR} GROUP BY 1"""
 
 DAILY_CONVERSION_MEANS_SQL = f"""
 SELECT date, {_SITE_PERIOD} AS period_flag, count(*) AS rate_rows, avg(conversion_rate_pct) AS mean_conversion_rate_pct
-FROM fact_web_traffic WHERE {IN_CALENDAR} AND NOT isnan(conversion_rate_pct) GROUP BY date"""
+FROM fact_web_traffic WHERE {IN_CALENDAR} AND {present("conversion_rate_pct")} IS NOT NULL GROUP BY date"""
 
 PERIOD_LIFT_SQL = f"""
 WITH periods AS (
@@ -213,7 +213,8 @@ SOIL_PH_OUTLIERS_SQL = f"""
 WITH compared AS (
     SELECT reading_id, device_id, {_BY_MONTH}, soil_ph, median({shown("soil_ph")}) OVER peers AS middle,
            count(*) OVER peers AS peer_readings
-    FROM {DISTINCT_READINGS} WHERE division_name IS NOT NULL AND district_name IS NOT NULL AND NOT isnan(soil_ph)
+    FROM {DISTINCT_READINGS}
+    WHERE division_name IS NOT NULL AND district_name IS NOT NULL AND {present("soil_ph")} IS NOT NULL
     WINDOW peers AS (PARTITION BY division_name, district_name, {MONTH}))
 SELECT reading_id, device_id, year_month, soil_ph, middle::DOUBLE AS median_ph,
        ({shown("soil_ph")} - middle)::DOUBLE AS deviation, peer_readings

@@ -8,7 +8,7 @@ from tilth.functions.numeric import as_shown, present, rounded_mean, rounded_per
 from tilth.model.calendar import CALENDAR, Calendar
 from tilth.model.rules import ALL, NO_ALERT, NUTRIENTS, SENSOR_RANGES
 from tilth.operators.copies import drop_copies
-from tilth.operators.joins import broadcast_if_small, side_by_side
+from tilth.operators.joins import lookup, side_by_side
 from tilth.operators.quantiles import exact_quantile
 from tilth.operators.rows import aggregate_by_month
 from tilth.operators.windows import group_total
@@ -83,12 +83,12 @@ def soil_ph_outliers(spark: SparkSession, source: Source, max_deviation: float =
     readings = (
         read_table(spark, source, "fact_iot_readings")
         .dropna(subset=["division_name", "district_name", "soil_ph"])
-        .withColumn("month", month_start())
+        .select("reading_id", "device_id", "soil_ph", "division_name", "district_name", month_start().alias("month"))
     )
-    distinct = drop_copies(readings.select("reading_id", "soil_ph", *peers), "reading_id")
-    medians = broadcast_if_small(exact_quantile(distinct, "soil_ph", peers))
+    distinct = drop_copies(readings.drop("device_id"), "reading_id")
+    medians = exact_quantile(distinct, "soil_ph", peers)
     deviation = as_shown(F.col("soil_ph") - F.col("quantile"))
-    outliers = readings.join(medians, peers).where(F.abs(deviation) > max_deviation)
+    outliers = lookup(readings, medians, peers).where(F.abs(deviation) > max_deviation)
     return outliers.select(
         "reading_id",
         "device_id",

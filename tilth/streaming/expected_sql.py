@@ -23,7 +23,7 @@ SELECT device_id, min(date) AS first_date, max(date) AS last_date,
        last(customer_id ORDER BY date, reading_id) AS customer_id,
        last(division_id ORDER BY date, reading_id) AS division_id,
        last(alert_type ORDER BY date, reading_id) AS alert_type,
-       last(battery_pct ORDER BY date, reading_id) FILTER (NOT isnan(battery_pct)) AS battery_pct
+       last(battery_pct ORDER BY date, reading_id) FILTER ({present("battery_pct")} IS NOT NULL) AS battery_pct
 FROM fact_iot_readings WHERE device_id IS NOT NULL AND {IN_CALENDAR} GROUP BY 1"""
 
 ALERT_EPISODES_SQL = f"""

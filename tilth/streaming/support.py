@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tilth.operators.joins import salted_lookup
+from tilth.operators.joins import lookup, salted_lookup
 from tilth.operators.merge import first_arrivals, upsert
 from tilth.operators.rows import stack
 from tilth.sources.scratch import checkpoint, new_folder
@@ -44,7 +44,8 @@ def _stored_around(ledger: VersionedTable, news: DataFrame, days_before: int, da
         return ledger.read()
     around = F.explode(F.sequence(F.date_sub("date", days_before), F.date_add("date", days_after)))
     months = ledger.partitions_of(news.select("date").distinct().select(around.alias("date")))
-    return ledger.read(months).join(news.select("customer_id").distinct(), "customer_id", "left_semi")
+    customers = news.select("customer_id", F.lit(True).alias("_in_news")).distinct()
+    return lookup(ledger.read(months), customers, ["customer_id"]).where("_in_news").drop("_in_news")
 
 
 def stream_tickets_after_alerts(

@@ -8,7 +8,7 @@ from tilth.functions.dates import week_start
 from tilth.functions.numeric import present
 from tilth.model.calendar import CALENDAR, Calendar
 from tilth.model.rules import LOW_BATTERY, MOISTURE_STRESS, PH_OUT_OF_RANGE, REPORT_INTERVAL_DAYS, alert_type
-from tilth.operators.joins import broadcast_if_small
+from tilth.operators.joins import lookup
 from tilth.operators.merge import accumulate, first_arrivals, unseen_rows, upsert
 from tilth.operators.rows import nan_to_null, stack
 from tilth.operators.windows import number_runs
@@ -38,7 +38,7 @@ def validate_readings(readings: DataFrame, customers: DataFrame, divisions: Data
         (F.col("_listed").isNull(), "unknown_division"),
     ]
     return (
-        readings.join(broadcast_if_small(strangers.withColumn("_stranger", F.lit(True))), "customer_id", "left")
+        lookup(readings, strangers.withColumn("_stranger", F.lit(True)), ["customer_id"])
         .join(listed, "division_id", "left")
         .select(*readings.columns, first_match(reasons, ACCEPTED).alias("outcome"))
     )
