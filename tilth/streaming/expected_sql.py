@@ -1,6 +1,6 @@
 """What the streams must hold once they have caught up, as DuckDB SQL for the tests."""
 
-from tilth.functions.expected_sql import ALERT_BY_RULE, DISTINCT_READINGS, IN_CALENDAR
+from tilth.functions.expected_sql import ALERT_BY_RULE, DISTINCT_READINGS, IN_CALENDAR, present
 
 READING_OUTCOMES_SQL = f"""
 SELECT reading_id, device_id, date,
