@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, day, frame
 from tilth.operators import joins, raking, rows, sampling
 from tilth.operators.copies import drop_copies
+from tilth.operators.kmeans import k_means
 from tilth.operators.numbering import number_rows, with_following
 from tilth.operators.quantiles import exact_quantile, fill_with_median
 from tilth.operators.regression import least_squares
@@ -191,6 +192,18 @@ def test_margin_fit_is_the_same_in_memory_and_on_the_cluster(spark):
         raking.fit_margins(cells, ["row", "col"], max_iterations=1)
 
 
+@pytest.mark.parametrize("spacing", [1.0, 0.01, 50.0], ids=["apart", "in one cell", "beyond the histogram"])
+def test_k_means_finds_planted_clusters_at_any_spacing(spark, spacing):
+    chance = random.Random(4)
+    planted = [(group, spacing * (group + chance.uniform(-0.05, 0.05))) for group in range(4) for _ in range(40)]
+    points = frame(spark, "planted long, x double", planted)
+    found = k_means(points, ["x"], 4, tries=5, seed=1)
+    pairs = points.select("planted", found.cluster).distinct().collect()
+    assert len(pairs) == len({cluster for _, cluster in pairs}) == 4
+    for group, cluster in pairs:
+        assert found.centres[cluster] == [pytest.approx(np.mean([x for member, x in planted if member == group]))]
+
+
 def test_schedules_hold_whole_weeks_but_at_least_one(spark):
     spans = frame(spark, "days int", [(-1,), (0,), (13,), (14,)]).withColumn("start", F.lit(day("2025-01-01")))
     due = rows.expand_schedule(spans, "start", F.date_add("start", "days"), 7).select("days", "due_date")

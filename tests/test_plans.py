@@ -73,8 +73,9 @@ def test_the_calendar_and_the_projection_reach_the_scan(spark, tiny, query):
     assert "GreaterThanOrEqual(date,2025-01-01)" in scan.apply("PushedFilters")
 
 
-def test_the_cards_read_only_the_latest_telemetry(spark, tiny):
-    [scan] = scans(dashboard.kpi_cards(spark, tiny), "fact_iot_readings")
+@pytest.mark.parametrize("query", [dashboard.kpi_cards, dashboard.division_summary])
+def test_current_devices_are_counted_on_the_latest_telemetry_only(spark, tiny, query):
+    [scan] = [scan for scan in scans(query(spark, tiny), "fact_iot") if "device_id" in scan.apply("ReadSchema")]
     assert re.search(r"date#\d+ >= scalar-subquery", scan.apply("DataFilters"))
 
 

@@ -19,6 +19,7 @@ from tilth.sources.scratch import checkpoint
 
 HOLDOUT_START = date(2026, 2, 1)
 CATEGORY_SLOTS = 512
+RIDGE_PENALTY = 0.03
 SCORE_STEPS = 100_000
 
 
@@ -68,7 +69,7 @@ class Classifier:
         # Add-one smoothing: a blank example of each outcome keeps the model defined if the history lacks either.
         prior = rows.sparkSession.range(2, numPartitions=1).selectExpr("double(id) AS label", "1L AS weight")
 
-        stages = [LogisticRegression(family="binomial", weightCol="weight", regParam=1e-3, tol=1e-4)]
+        stages = [LogisticRegression(family="binomial", weightCol="weight", regParam=RIDGE_PENALTY, tol=1e-4)]
         if self.categories:
             hasher = FeatureHasher(inputCols=list(self.categories), outputCol="slots", numFeatures=CATEGORY_SLOTS)
             stages = [hasher, VectorAssembler(inputCols=["numbers", "slots"], outputCol="features"), *stages]

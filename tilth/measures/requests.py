@@ -7,6 +7,7 @@ repeats on each of its members.
 
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -71,19 +72,20 @@ def _check(measures: Sequence[str], attributes: Iterable[str]) -> None:
         raise ValueError(f"unknown measures or attributes: {', '.join(unknown)}" if unknown else "name a measure")
 
 
+def _reader(spark: SparkSession, source: Source, calendar: Calendar) -> Callable[[str], DataFrame]:
+    """A function that opens each table when it is first needed, so that a source may lack the others."""
+    return cache(lambda name: read_star(spark, source, [name], calendar)[name])
+
+
 @dataclass(frozen=True)
 class _Request:
     """A grouping and filters over the star."""
 
-    spark: SparkSession
-    source: Source
+    table: Callable[[str], DataFrame]
     calendar: Calendar
     by: tuple[str, ...]
     filters: Filters
 
-    def table(self, name: str) -> DataFrame:
-        return read_star(self.spark, self.source, [name], self.calendar)[name]
-
     def without(self, dropped: Callable[[str], bool], *, adding: Sequence[str] = ()) -> "_Request":
         kept_filters = {name: wanted for name, wanted in self.filters.items() if not dropped(name)}
         return replace(self, by=(*[name for name in self.by if not dropped(name)], *adding), filters=kept_filters)
@@ -95,7 +97,8 @@ class _Request:
         """The table's totals at the grain of the attributes that reach it.
 
         Small dimensions are joined to the rows. The customer dimension is joined only after the rows have been
-        reduced, because it grows with the business and one customer may own a large part of a fact.
+        reduced, because it grows with the business and one customer may own a large part of a fact. Should such a
+        customer still bring very many devices, both sides are freshly shuffled and adaptive execution splits the key.
         """
         reaching = [attribute for attribute in dict.fromkeys(attributes) if _reaches(attribute, table)]
         dimensions = [name for name in dict.fromkeys(map(_table_of, reaching)) if name != table]
@@ -209,7 +212,7 @@ def adhoc_measure_query(
     their group: those of a period ignore ``period_flag``, growth and year-to-date read days outside the date filters,
     and ranks and the revenue share compare with all divisions or districts, also those that are filtered out.
     """
-    request = _Request(spark, source, calendar, tuple(dict.fromkeys(by)), filters or {})
+    request = _Request(_reader(spark, source, calendar), calendar, tuple(dict.fromkeys(by)), filters or {})
     _check(measures, [*request.by, *request.filters])
     keys = _keys(request.by)
     leading = {MEASURES[name].totals[0] for name in measures}
@@ -244,7 +247,7 @@ def compare_slices(
     """
     attributes = [attribute for filters in slices.values() for attribute in filters]
     _check(measures, attributes)
-    request = _Request(spark, source, calendar, (), {})
+    request = _Request(_reader(spark, source, calendar), calendar, (), {})
     aggregates = []
     for table, names in total_groups(measures):
         if any(TOTALS[name].scope is not Scope.AS_ASKED for name in names):

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from tilth.functions.numeric import clip
 from tilth.operators.raking import ConvergenceError
 
-# The histogram has 33 steps per dimension: a quarter of a standard deviation each, out to four on either side.
+# The histogram has 49 steps per dimension, on an inverse hyperbolic sine scale. They are a quarter of a standard
+# deviation wide at the mean and widen outwards, so that far-off groups stay apart up to 200 standard deviations.
 HISTOGRAM_STEP = 0.25
-HISTOGRAM_REACH = 4.0
+HISTOGRAM_REACH = 6.0
 MAX_DIMENSIONS = 3
 MAX_ITERATIONS = 200
 
@@ -74,7 +75,7 @@ def k_means(
     if len(dimensions) > MAX_DIMENSIONS:
         raise ValueError(f"the starting histogram is limited to {MAX_DIMENSIONS} dimensions")
     mean, size = F.array(*map(F.avg, dimensions)).alias("mean"), F.count("*").alias("size")
-    steps = [F.rint(clip(name, -HISTOGRAM_REACH, HISTOGRAM_REACH) / HISTOGRAM_STEP) for name in dimensions]
+    steps = [F.rint(clip(F.asinh(name), -HISTOGRAM_REACH, HISTOGRAM_REACH) / HISTOGRAM_STEP) for name in dimensions]
     histogram = sorted(points.groupBy(steps).agg(mean, size).collect())
     if not histogram:
         return Clustering(F.lit(0), [])

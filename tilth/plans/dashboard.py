@@ -14,7 +14,7 @@ from tilth.model.rules import ALL
 from tilth.model.schemas import MONEY_TOTAL
 from tilth.operators.joins import drill_across
 from tilth.operators.rows import aggregate_by_month, stack
-from tilth.plans.telemetry import monthly_devices, telemetry_monthly
+from tilth.plans.telemetry import monthly_conditions, monthly_devices
 from tilth.plans.traffic import traffic_sums
 from tilth.sources.tables import Source, read_table
 
@@ -33,8 +33,12 @@ def _sales_and_traffic(summary: DataFrame, key: str, *more_figures: str) -> Data
     return _with_zeros(rated, key, *figures).orderBy(key)
 
 
-def _last_sales_month(sales: DataFrame) -> Column:
-    return sales.agg(month_start(F.max("date"))).scalar()
+def _current_devices(spark: SparkSession, source: Source, fleet: DataFrame | None) -> DataFrame:
+    """Each division's ``active_devices`` in the month of the latest order. Earlier readings are skipped at the scan."""
+    last_month = read_table(spark, source, "fact_sales").agg(month_start(F.max("date"))).scalar()
+    if fleet is None:
+        fleet = monthly_devices(read_table(spark, source, "fact_iot_readings").where(F.col("date") >= last_month))
+    return fleet.where(F.col("year_month") == month_label(last_month)).select("division_name", "active_devices")
 
 
 def monthly_trend(spark: SparkSession, source: Source, fleet: DataFrame | None = None) -> DataFrame:
@@ -55,15 +59,12 @@ def division_summary(spark: SparkSession, source: Source, fleet: DataFrame | Non
 
     The alert rate is the plain mean of the rounded monthly rates, so every month weighs the same.
     """
-    fleet = telemetry_monthly(spark, source) if fleet is None else fleet
-    sales = read_table(spark, source, "fact_sales")
-    current = F.when(F.col("year_month") == month_label(_last_sales_month(sales)), F.col("active_devices"))
+    monthly = monthly_conditions(read_table(spark, source, "fact_iot_readings")) if fleet is None else fleet
     aggregates = [
-        sales.groupBy("division_name").agg(_revenue(), F.count("*").alias("orders")),
+        read_table(spark, source, "fact_sales").groupBy("division_name").agg(_revenue(), F.count("*").alias("orders")),
         read_table(spark, source, "fact_web_traffic").groupBy("division_name").agg(*traffic_sums()),
-        fleet.withColumn("current", current)
-        .groupBy("division_name")
-        .agg(F.sum("current").alias("devices_deployed"), F.avg("alert_rate_pct").alias("alert_rate_pct")),
+        _current_devices(spark, source, fleet).withColumnRenamed("active_devices", "devices_deployed"),
+        monthly.groupBy("division_name").agg(F.avg("alert_rate_pct").alias("alert_rate_pct")),
     ]
     names = read_table(spark, source, "dim_division").select("division_name")
     divisions = drill_across(names, aggregates, ["division_name"])
@@ -108,15 +109,12 @@ def channel_summary(spark: SparkSession, source: Source) -> DataFrame:
 def kpi_cards(spark: SparkSession, source: Source, fleet: DataFrame | None = None) -> DataFrame:
     """The six KPI cards for every choice of the division filter. Devices are those active in the last sales month."""
     sales = read_table(spark, source, "fact_sales")
-    last_month = _last_sales_month(sales)
-    if fleet is None:
-        fleet = monthly_devices(read_table(spark, source, "fact_iot_readings").where(F.col("date") >= last_month))
     tickets = read_table(spark, source, "fact_support_tickets")
     parts = stack(
         [
             sales.groupBy("division_name").agg(_revenue(), F.sum("quantity").alias("units_sold")),
             read_table(spark, source, "fact_web_traffic").groupBy("division_name").agg(*traffic_sums()),
-            fleet.where(F.col("year_month") == month_label(last_month)).select("division_name", "active_devices"),
+            _current_devices(spark, source, fleet),
             tickets.groupBy("division_name").agg(
                 F.sum("csat_score").alias("csat_points"), F.count("csat_score").alias("rated_tickets")
             ),

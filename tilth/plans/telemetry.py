@@ -60,13 +60,9 @@ def monthly_devices(readings: DataFrame) -> DataFrame:
     return aggregate_by_month(named, F.count_distinct("device_id").alias("active_devices"), by=["division_name"])
 
 
-def telemetry_monthly(spark: SparkSession, source: Source) -> DataFrame:
-    """Soil and battery means, alert rate and active devices per month and named division.
-
-    The alert rate leaves out rows without a flag, and a device that moved counts in each of its divisions.
-    """
-    readings = read_table(spark, source, "fact_iot_readings")
-    means = aggregate_by_month(
+def monthly_conditions(readings: DataFrame) -> DataFrame:
+    """The rounded soil and battery means and the alert rate per month and named division."""
+    return aggregate_by_month(
         readings.where(F.col("division_name").isNotNull()),
         rounded_mean("soil_moisture_pct", 1, half_even=True).alias("avg_soil_moisture_pct"),
         rounded_mean("soil_ph", 2, half_even=True).alias("avg_soil_ph"),
@@ -74,7 +70,15 @@ def telemetry_monthly(spark: SparkSession, source: Source) -> DataFrame:
         rounded_percent(F.count_if("alert_flag"), F.count("alert_flag"), 2, half_even=True).alias("alert_rate_pct"),
         by=["division_name"],
     )
-    return side_by_side([means, monthly_devices(readings)], ["year_month", "division_name"])
+
+
+def telemetry_monthly(spark: SparkSession, source: Source) -> DataFrame:
+    """Soil and battery means, alert rate and active devices per month and named division.
+
+    The alert rate leaves out rows without a flag, and a device that moved counts in each of its divisions.
+    """
+    readings = read_table(spark, source, "fact_iot_readings")
+    return side_by_side([monthly_conditions(readings), monthly_devices(readings)], ["year_month", "division_name"])
 
 
 def soil_ph_outliers(spark: SparkSession, source: Source, max_deviation: float = 2.0) -> DataFrame:
