@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tilth.functions.columns import first_match
 from tilth.functions.numeric import or_zero
 from tilth.functions.parsing import ISO_DATE
-from tilth.functions.text import WHITE_SPACE
 from tilth.model.schemas import EXPORTS
 from tilth.operators.rows import stack, stack_labelled, summarise_columns, text_columns
 from tilth.sources.tables import Source, read_star, read_table
@@ -44,13 +43,12 @@ def null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def text_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Null, empty, placeholder and padded cells in every column of all-text tables."""
-    padded = " OR ".join(f"contains('{WHITE_SPACE}', {end}({{cell}}, 1))" for end in ("left", "right"))
     figures = {
         "row_count": "count(*)",
         "null_cells": "count(*) - count({cell})",
         "empty_cells": "count_if({cell} = '')",
         "placeholder_cells": "count_if({cell} = 'N/A')",
-        "padded_cells": f"count_if({{cell}} != '' AND ({padded}))",
+        "padded_cells": r"count_if({cell} RLIKE r'(?U)\A\s|\s\z')",
         "text_chars": "coalesce(sum(length({cell})), 0)",
     }
     profiles = {name: summarise_columns(rows, rows.columns, **figures) for name, rows in tables.items()}

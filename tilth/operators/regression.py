@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A term whose variance is explained by earlier terms up to this share adds nothing and gets a coefficient of 0.
-COLLINEAR_SHARE = 1e-12
+COLLINEAR_SHARE = 1e-9
 
 
 def least_squares(rows: DataFrame, targets: Sequence[str], terms: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -15,11 +15,15 @@ def least_squares(rows: DataFrame, targets: Sequence[str], terms: Sequence[str],
     Returns the group keys, ``observations``, and a struct ``TARGET_fit`` with ``intercept``, a coefficient under each
     term's name, ``r_squared``, which is null for a target that doesn't vary, and the target's ``mean``. One aggregation
     gives each group's covariance matrix, whatever its size, and Gauss-Jordan elimination on that one row solves it.
+
+    Covariances come from plain sums of products, at a third of the cost of ``covar_pop``. Centre a column first if
+    its mean is many thousand times its spread.
     """
-    names = [f"`{name}`" for name in [*terms, *targets]]
+    names = [f"double(`{name}`)" for name in [*terms, *targets]]
 
     def covariances(left: str) -> str:
-        return ", ".join(f"covar_pop({min(left, right)}, {max(left, right)})" for right in names)
+        products = (f"sum({min(left, right)} * {max(left, right)})" for right in names)
+        return ", ".join(f"{total} / count(*) - avg({left}) * avg({right})" for total, right in zip(products, names))
 
     moments = rows.groupBy(*by).agg(
         F.count("*").alias("observations"),
@@ -27,7 +31,7 @@ def least_squares(rows: DataFrame, targets: Sequence[str], terms: Sequence[str],
         F.expr(f"array({', '.join(f'min({name}) < max({name})' for name in names)}) AS varies"),
         F.expr(f"array({', '.join(f'array({covariances(name)})' for name in names)}) AS matrix"),
     )
-    # A constant column must count as exactly constant, which merged partial covariances don't guarantee.
+    # A constant column must count as exactly constant, which a difference of rounded sums doesn't guarantee.
     solved = f"""aggregate(sequence(0, {len(terms) - 1}), matrix, (m, p) ->
         transform(m, (line, i) -> transform(line, (cell, j) -> CASE
             WHEN NOT varies[j] THEN 0
