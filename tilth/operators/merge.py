@@ -51,15 +51,16 @@ def upsert(
 ) -> None:
     """Replace or insert whole rows of a divided table by key, rewriting only the partitions concerned.
 
-    A change replaces its key's row in its own partition. Stored rows that must go from elsewhere, because a row moves
-    or changes its key, are passed as ``superseded``. The changes are read three times, so checkpoint costly ones.
+    By default a change replaces its key's row in its own partition. Where rows may move to another partition or change
+    their key, pass all the stored rows that must go as ``superseded``. The changes are read more than once, so
+    checkpoint costly ones.
     """
     if not table.folders():
         table.replace(table.draft(changes, compact=True), batch=batch)
         return
-    affected = changes if superseded is None else stack([changes, superseded])
-    if partitions := table.partitions_of(affected):
-        kept = table.read(partitions).join(affected.select(*keys), list(keys), "left_anti")
+    gone = changes if superseded is None else broadcast_if_small(superseded)
+    if partitions := table.partitions_of(changes if superseded is None else stack([changes, gone])):
+        kept = table.read(partitions).join(gone.select(*keys), list(keys), "left_anti")
         table.replace(table.draft(kept.unionByName(changes), compact=True), partitions, batch)
 
 

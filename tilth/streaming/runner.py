@@ -29,7 +29,7 @@ def read_stream(spark: SparkSession, source: Source, name: str, pace: Pace = DRA
         raise FileNotFoundError(f"there is no {name}.parquet in {source}")
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", pace.files_per_batch)
     # A plain path would have to be a folder, while a pattern also matches a table that is a single file.
-    return reader.parquet(f"{source}/{{{name}.parquet}}")
+    return reader.parquet(f"{source}/{{{name}.parquet}}").select(SCHEMAS[name].names)
 
 
 def run_stream(
