@@ -12,7 +12,7 @@ from tilth.functions.numeric import as_shown, or_zero, percent
 from tilth.model.calendar import CALENDAR, Calendar
 from tilth.model.rules import ENTRY_TIER, LOW_BATTERY, REPORT_INTERVAL_DAYS, SENSOR_RANGES, TOP_TIER
 from tilth.operators.copies import drop_copies
-from tilth.operators.joins import side_by_side
+from tilth.operators.joins import lookup, side_by_side
 from tilth.operators.numbering import number_rows
 from tilth.operators.rows import aggregate_by_month, expand_schedule, first_per_key
 from tilth.operators.windows import previous_row
@@ -61,7 +61,7 @@ def deployment_coverage(spark: SparkSession, source: Source, calendar: Calendar
     readings = read_table(spark, source, "fact_iot_readings").where(F.col("date") <= calendar.end)
     week = F.floor(F.datediff("date", "order_date") / REPORT_INTERVAL_DAYS).cast("int")
     met = (
-        deployments.join(readings.select("customer_id", "date").distinct(), "customer_id")
+        lookup(readings.select("customer_id", "date"), deployments, ["customer_id"])
         .where(week.between(0, scheduled_periods("order_date", end, REPORT_INTERVAL_DAYS) - 1))
         .select("customer_id", "division_name", F.date_add("order_date", week * REPORT_INTERVAL_DAYS).alias("date"))
         .distinct()
