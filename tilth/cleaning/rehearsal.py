@@ -92,7 +92,7 @@ def _as_text(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def rehearsal_exports_publish(spark: SparkSession, source: Source, out: str | None = None, seed: int = 42) -> DataFrame:
-    """Write all three exports, dirtied from the star, so that ``out`` can be the source of the cleaning and merge jobs.
+    """Write all three exports to ``out``, dirtied from the star, as full-size input for rehearsing the other jobs.
 
     Each row names its ``defects`` in an extra column. Returns the number of source rows that each defect hit.
     """
