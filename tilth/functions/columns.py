@@ -16,6 +16,11 @@ def column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def quoted(name: str) -> str:
+    """A column name in backticks, so that dots and other signs in it mean nothing."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """Whether every condition holds; true if there are none."""
     return reduce(and_, conditions, F.lit(True))

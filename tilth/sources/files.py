@@ -1,6 +1,8 @@
 """Small control files on whatever file system Spark can reach. Data itself always goes through Spark."""
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
 
@@ -33,6 +35,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with an unused name in ``parent``, and remove that new folder when the block ends."""
+    path = f"{parent}/temporary-{uuid4().hex}"
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        system.delete(location, True)
+
+
 def read_record(spark: SparkSession, path: str) -> dict[str, Any]:
     """Read a small JSON file."""
     system, location = _locate(spark, path)

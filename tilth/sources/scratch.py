@@ -1,11 +1,17 @@
 """Working space that every executor can reach and that outlives any one of them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tilth.sources.files import temporary_folder
+
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 @cache
 def _local_folder() -> tempfile.TemporaryDirectory:
@@ -32,14 +38,30 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into a Parquet table in the shared folder and continue from there.
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[str]:
+    """A new folder in the shared folder for bulky intermediate tables, which goes when the block ends.
+
+    Inside the block, Spark also frees each query's shuffle files as soon as the query is done, instead of at some later
+    garbage collection. Results that outlive the block must be stored elsewhere.
+    """
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        with temporary_folder(spark, shared_folder(spark)) as folder:
+            yield folder
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+
+
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute the rows once into a Parquet table in the shared folder, or in a workspace, and continue from there.
 
     The lineage is cut, so a lost executor only rereads files. Unlike an RDD checkpoint, the table can be read by
     column and tells the optimizer its true size.
     """
-    path = new_folder(rows.sparkSession, "step")
-    rows.write.parquet(path)
+    path = f"{folder or shared_folder(rows.sparkSession)}/step-{uuid4().hex}"
+    rows.write.parquet(path, compression="zstd" if folder else None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

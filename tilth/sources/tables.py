@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tilth.functions.columns import quoted
 from tilth.model.calendar import CALENDAR, Calendar
 from tilth.model.schemas import SCHEMAS, STAR
 from tilth.session import map_concurrently
@@ -87,7 +88,7 @@ def check_tables(spark: SparkSession, source: Source, names: Iterable[str]) -> N
 def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Replace the Parquet table at ``path``, partitions that no longer have rows included, and return it as stored."""
     rows.write.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite", partitionBy=partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*map(quoted, rows.columns))
 
 
 def write_datasets(spark: SparkSession, datasets: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
