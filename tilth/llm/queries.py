@@ -17,7 +17,8 @@ from tilth.llm.mixing import Weights, mix_sources
 from tilth.llm.quality import assess_quality
 from tilth.llm.sharding import write_shards
 from tilth.llm.simhash import near_duplicate_groups
-from tilth.llm.token_files import load_tokenizer, read_token_files, write_token_files
+from tilth.llm.token_files import read_token_files, write_token_files
+from tilth.llm.tokenizing import load_tokenizer
 from tilth.sources.scratch import new_folder
 
 SHARDS = 24

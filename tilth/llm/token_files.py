@@ -6,11 +6,9 @@ that container lets Spark commit them safely on any store. A block lists its doc
 without any other block. ``tilth.llm.rans`` describes its stream and checkpoints.
 """
 
-import os
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import groupby, pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -19,18 +17,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
-from tilth.llm.arrays import bounded_slices, index_words, offsets_of
-from tilth.llm.corpus import or_empty
+from tilth.llm.arrays import bounded_slices, offsets_of
 from tilth.llm.rans import Checkpoint, Coder, scale_frequencies
 from tilth.llm.sharding import WORK_TOLERANCE, find_ranges, shuffle_partitions, sort_key
+from tilth.llm.tokenizing import tokenize
 from tilth.sources.files import read_record, write_record
 from tilth.sources.scratch import materialize, workspace
 
 BLOCK_TOKENS = 2**20
 
 _SLICE_BYTES = 2**21
-_WORDS_PER_CALL = 4096
-_MAX_REMEMBERED_WORDS = 750_000
 
 _CHECKPOINT = pa.struct({"states": pa.binary(), "word": pa.int64(), "n_tokens": pa.int64(), "crc32": pa.int64()})
 _BLOCK = pa.schema(
@@ -44,49 +40,6 @@ _BLOCK = pa.schema(
 )
 
 
-def load_tokenizer(name: str, folder: str | None = None) -> Tokenizer:
-    """Read a vocabulary file of the ``tokenizers`` library from a folder, by default the one in ``TOKENIZER_DIR``."""
-    return Tokenizer.from_file(str(Path(folder or os.environ["TOKENIZER_DIR"], name)))
-
-
-def _encode(tokenizer: Tokenizer, texts: list[str], id_type: np.dtype) -> list[bytes]:
-    encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-    return [np.array(encoding.ids, id_type).tobytes() for encoding in encodings]
-
-
-def _ignores_spacing(tokenizer: Tokenizer) -> bool:
-    sample = " It's  one\ttest,\n\nof 2\r\nÉtés .\x0b\x0cend "
-    whole, *pieces = _encode(tokenizer, [sample, *sample.split()], np.dtype("<u4"))
-    return whole == b"".join(pieces)
-
-
-def _tokenize_texts(
-    tokenizer: Tokenizer, end: np.ndarray, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in bounded_slices(batches, "text", _SLICE_BYTES):
-        encoded = _encode(tokenizer, batch["text"].to_pylist(), end.dtype)
-        yield pa.record_batch({"doc_id": batch["doc_id"], "ids": [ids + end.tobytes() for ids in encoded]})
-
-
-def _tokenize_words(
-    tokenizer: Tokenizer, end: np.ndarray, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    known: dict[str, bytes] = {}
-    for batch in bounded_slices(batches, "text", _SLICE_BYTES):
-        if not 0 < len(known) <= _MAX_REMEMBERED_WORDS:
-            known = {"": end.tobytes()}
-        dictionary, indices, lengths = index_words(batch["text"])
-        distinct = dictionary.to_pylist()
-        new = [word for word in distinct if word not in known]
-        for first in range(0, len(new), _WORDS_PER_CALL):
-            some = new[first : first + _WORDS_PER_CALL]
-            known.update(zip(some, _encode(tokenizer, some, end.dtype)))
-        _, offsets, data = pa.array([known[word] for word in distinct], pa.binary()).take(indices).buffers()
-        bounds = pa.py_buffer(np.frombuffer(offsets, np.int32)[offsets_of(lengths)])
-        ids = pa.Array.from_buffers(pa.binary(), batch.num_rows, [None, bounds, data])
-        yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
-
-
 def _count_ids(tokenized: DataFrame, id_type: np.dtype, vocabulary: int) -> np.ndarray:
     """How often each id occurs. Tasks add up their own rows, and one row per id comes back."""
 
@@ -133,21 +86,16 @@ def write_token_files(
 ) -> None:
     """Tokenize every text without added special tokens, append ``end_id``, and write a dataset by ascending id.
 
-    ``word_by_word`` tokenizes each distinct word of a task once. That is several times faster and gives the same ids,
-    but only with a tokenizer that splits at white space and drops it; others are refused.
+    ``word_by_word`` is the faster way of ``tokenize``, for the tokenizers that allow it.
 
     Null and empty texts are the end id alone. A block holds whole documents, so a very long one makes it longer than
     ``block_tokens``. Null ids come first, rows with equal ids are ordered by a hash of their tokens, and repeated rows
     are all written. Other columns are ignored, and no rows give a dataset without blocks.
     """
-    if word_by_word and not _ignores_spacing(tokenizer):
-        raise ValueError("this tokenizer's ids depend on white space, so it can't be applied word by word")
     spark, vocabulary = documents.sparkSession, max(end_id, *tokenizer.get_vocab().values()) + 1
     id_type = np.dtype("<u2" if vocabulary <= 2**16 else "<u4")
-    tokenize = partial(_tokenize_words if word_by_word else _tokenize_texts, tokenizer, np.array([end_id], id_type))
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), or_empty().alias("text"))
+    tokenized = tokenize(documents, tokenizer, end_id, id_type, word_by_word)
     with workspace(spark) as folder:
-        tokenized = texts.mapInArrow(tokenize, "doc_id long, ids binary")
         key, size = sort_key("doc_id", F.xxhash64("ids")), (F.length("ids") / id_type.itemsize).cast("long")
         stored = materialize(tokenized.withColumns({"key": key, "size": size}), folder)
         frequencies = scale_frequencies(_count_ids(stored, id_type, vocabulary))
