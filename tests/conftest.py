@@ -27,19 +27,25 @@ def spark(tmp_path_factory):
     return session
 
 
+def sample_folder(size):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], size)
+
+
 @pytest.fixture(scope="session")
 def tiny():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def small():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def medium():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -71,9 +77,9 @@ def as_on_a_cluster(spark):
 @pytest.fixture
 def crash_once(monkeypatch):
     """Arm a failure just before or just after the next change of the stored table whose path ends with a name."""
-    commit, armed = VersionedTable.replace, []
+    commit, armed = VersionedTable._commit, []
 
-    def replace(table, *arguments, **options):
+    def trapped(table, *arguments, **options):
         trap = next((trap for trap in armed if table.path.endswith(trap[0])), None)
         if trap is None or trap[1] == "after":
             commit(table, *arguments, **options)
@@ -81,5 +87,5 @@ def crash_once(monkeypatch):
             armed.remove(trap)
             raise RuntimeError("simulated crash")
 
-    monkeypatch.setattr(VersionedTable, "replace", replace)
+    monkeypatch.setattr(VersionedTable, "_commit", trapped)
     return lambda name, moment="before": armed.append((name, moment))

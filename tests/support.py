@@ -1,6 +1,8 @@
 """Building small tables and comparing results."""
 
 import math
+import os
+import time
 from datetime import date
 from decimal import Decimal
 
@@ -59,6 +61,11 @@ def load(folder: str, name: str) -> list[dict]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
 
+def backdate(path, days: int) -> None:
+    """Make a file look as if it was last changed that many days ago."""
+    os.utime(path, (time.time() - days * 86_400,) * 2)
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [(value is None, str(value)) for value in row if not isinstance(value, float)]
     return exact, [f"{value + 0.0:.7g}" for value in row if isinstance(value, float)]

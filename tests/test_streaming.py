@@ -2,12 +2,15 @@
 
 import random
 import shutil
+from datetime import timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import arrow_table, assert_matches_sql, assert_rows, day
+from tests.support import arrow_table, assert_matches_sql, assert_rows, backdate, day
+from tilth.sources import versioned
 from tilth.sources.versioned import VersionedTable
 from tilth.streaming import expected_sql as sql
 from tilth.streaming import telemetry
@@ -28,10 +31,11 @@ STREAMS = {
 }
 
 
-def deliver(inbox, name, rows):
+def deliver(inbox, name, rows, age_days=0):
     folder = inbox / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows, folder / f"delivery-{len(list(folder.iterdir()))}.parquet")
+    pq.write_table(rows, path := folder / f"delivery-{len(list(folder.iterdir()))}.parquet")
+    backdate(path, age_days)
 
 
 @pytest.mark.parametrize("stream", STREAMS, ids=lambda stream: stream.__name__)
@@ -44,9 +48,9 @@ def test_shuffled_arrivals_with_a_crash_at_every_step(spark, rough, tmp_path, ou
         for number, wave in enumerate(waves):
             wave[name] = rows.take(order[number :: len(waves)])
 
-    def arrive(wave):
+    def arrive(wave, age_days=0):
         for name, rows in wave.items():
-            deliver(inbox, name, rows)
+            deliver(inbox, name, rows, age_days)
 
     arrive(waves[0])
     for name in ("dim_customer", "dim_division", "dim_product"):
@@ -59,7 +63,8 @@ def test_shuffled_arrivals_with_a_crash_at_every_step(spark, rough, tmp_path, ou
         with pytest.raises(StreamingQueryException, match="simulated crash"):
             stream(spark, str(inbox), out)
 
-    arrive(waves[2])
+    # A backfill keeps the old modification times of its files.
+    arrive(waves[2], age_days=60)
     arrive({READINGS: waves[0][READINGS]})
     assert_matches_sql(stream(spark, str(inbox), out, Pace(files_per_batch=1)), rough, expected)
     assert_matches_sql(stream(spark, str(inbox), out), rough, expected)
@@ -78,6 +83,53 @@ def test_a_late_alert_unites_two_episodes_across_a_month_end(spark, tmp_path, ou
     assert_rows(episodes, [(day("2025-01-25"), day("2025-02-08"), 3), (day("2025-02-16"), day("2025-02-16"), 1)])
 
 
+def test_a_small_batch_reads_no_unrelated_month(spark, tmp_path, out, monkeypatch):
+    lasting = [(10 + week, str(day("2025-03-29") + timedelta(weeks=week))[5:]) for week in range(7)]
+    deliver(tmp_path, READINGS, alerts((1, "01-10"), *lasting, (2, "09-10")))
+    telemetry.stream_alert_episodes(spark, str(tmp_path), out)
+    reset_clock = alerts((4, "01-01")).set_column(3, "date", [[day("2000-01-01")]])
+    deliver(tmp_path, READINGS, alerts((3, "03-22")))
+    deliver(tmp_path, READINGS, reset_clock)
+
+    opened, read = [], VersionedTable._read
+    with monkeypatch.context() as watching:
+        watching.setattr(VersionedTable, "_read", lambda table, paths: opened.append(paths) or read(table, paths))
+        episodes = telemetry.stream_alert_episodes(spark, str(tmp_path), out)
+    *during_the_batch, _ = opened
+    assert {path[-7:] for paths in during_the_batch for path in paths} == {"2000-01", "2025-03", "2025-05"}
+    united = episodes.where("alert_readings > 1").drop("device_id", "alert_type")
+    assert_rows(united, [(day("2025-03-22"), day("2025-05-10"), 8)])
+
+
+def test_a_batch_writes_only_the_status_of_its_own_devices(spark, tmp_path, out):
+    columns = "reading_id date device_id"
+    deliver(tmp_path, READINGS, arrow_table(READINGS, columns, [(n, "2025-01-01", f"d{n}") for n in range(100)]))
+    telemetry.stream_device_status(spark, str(tmp_path), out)
+    before = set(Path(out, "status").rglob("*.parquet"))
+    deliver(tmp_path, READINGS, arrow_table(READINGS, columns, [(500, "2025-02-01", "d7")]))
+    status = telemetry.stream_device_status(spark, str(tmp_path), out)
+    assert sum(pq.read_metadata(path).num_rows for path in set(Path(out, "status").rglob("*.parquet")) - before) == 1
+    assert_rows(status.select("last_reading_id"), [(500 if n == 7 else n,) for n in range(100)])
+
+
+@pytest.mark.parametrize(
+    ("stream", "table", "figure"),
+    [
+        (telemetry.stream_telemetry_ingest, "quarantine", "count(*)"),
+        (telemetry.stream_weekly_alerts, "seen", "sum(readings)"),
+        (telemetry.stream_device_status, "status", "sum(last_reading_id)"),
+    ],
+)
+def test_folders_stay_few_over_many_batches(spark, tiny, tmp_path, out, monkeypatch, stream, table, figure):
+    monkeypatch.setattr(versioned, "MAX_FOLDERS_PER_PARTITION", 2)
+    for name in ("dim_customer", "dim_division"):
+        shutil.copy(f"{tiny}/{name}.parquet", tmp_path)
+    for number in range(1, 6):
+        deliver(tmp_path, READINGS, alerts((number, "01-15"), (1, "01-15")))
+    assert_rows(stream(spark, str(tmp_path), out, Pace(files_per_batch=1)).selectExpr(figure), [(5,)])
+    assert len(VersionedTable(spark, f"{out}/{table}").folders()) <= 3
+
+
 def test_tickets_and_alerts_find_each_other_in_either_order(spark, tmp_path, out):
     def run():
         return stream_tickets_after_alerts(spark, str(tmp_path), out).select("ticket_id", "alert_readings")

@@ -5,55 +5,81 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tilth.functions.numeric import percent, present
+from tilth.functions.dates import month_start
+from tilth.functions.numeric import or_zero, percent, present, ratio
 from tilth.model.schemas import STAR
 from tilth.operators.joins import side_by_side
-from tilth.operators.merge import first_arrivals
+from tilth.operators.merge import Ledger, accumulate, first_arrivals
 from tilth.operators.rows import aggregate_by_month
-from tilth.plans.telemetry import monthly_devices
 from tilth.sources.files import create_record, list_names
 from tilth.sources.scratch import new_folder
 from tilth.sources.tables import Source, empty_table
-from tilth.sources.versioned import VersionedTable, by_month
+from tilth.sources.versioned import VersionedTable
 
 AVERAGED = ("soil_moisture_pct", "soil_ph", "battery_pct")
 
+_GROUP = ["year_month", "division_name"]
+
 
 def _relevant(readings: DataFrame) -> DataFrame:
     named = readings.where(F.col("division_name").isNotNull())
     return named.select("reading_id", "date", "division_name", "device_id", *AVERAGED, "alert_flag")
 
 
-def _roll_up(readings: DataFrame) -> DataFrame:
-    means = aggregate_by_month(
+def _device_months(readings: DataFrame) -> DataFrame:
+    """Each device once per month and division in which it reported."""
+    active = readings.select(month_start().alias("date"), "division_name", "device_id").dropna().distinct()
+    return active.select("date", "division_name", F.to_json(F.struct("*")).alias("member"))
+
+
+def _totals(readings: DataFrame, device_months: DataFrame) -> DataFrame:
+    sums = aggregate_by_month(
         readings,
         F.count("*").alias("readings"),
-        *[F.avg(present(name)).alias(f"avg_{name}") for name in AVERAGED],
-        percent(F.count_if("alert_flag"), F.count("alert_flag")).alias("alert_rate_pct"),
+        *[F.sum(present(name)).alias(f"{name}_sum") for name in AVERAGED],
+        *[F.count(present(name)).alias(f"{name}_count") for name in AVERAGED],
+        F.count_if("alert_flag").alias("alerts"),
+        F.count("alert_flag").alias("flagged_readings"),
         by=["division_name"],
     )
-    return side_by_side([means, monthly_devices(readings)], ["year_month", "division_name"])
+    devices = aggregate_by_month(device_months, F.count("*").alias("active_devices"), by=["division_name"])
+    return side_by_side([sums, devices], _GROUP)
+
+
+def rollup_figures(totals: DataFrame) -> DataFrame:
+    """The means and rates from the sums and counts in the table that ``telemetry_incremental_refresh`` keeps."""
+    return totals.select(
+        *_GROUP,
+        "readings",
+        *[ratio(f"{name}_sum", f"{name}_count").alias(f"avg_{name}") for name in AVERAGED],
+        percent("alerts", "flagged_readings").alias("alert_rate_pct"),
+        or_zero("active_devices").alias("active_devices"),
+    )
 
 
 def telemetry_incremental_refresh(spark: SparkSession, source: Source, out: str | None = None) -> DataFrame:
-    """Apply the deliveries that are new, in order of name, to the table ``out/rollup`` and return that table.
+    """Apply the deliveries that are new, in order of name, to the table ``out/rollup`` and return its figures.
 
-    ``source`` is a folder with one Parquet file or folder per delivery, or a mapping from name to readings. Distinct
-    readings are kept by month in ``out/readings``. Only months that gain a reading are restated, from those, which
-    keeps the device counts exact. Finished deliveries are recorded in ``out/applied`` and skipped from then on.
+    ``source`` is a folder with one Parquet file or folder per delivery, or a mapping from name to readings. The rollup
+    holds sums and counts, to which a delivery adds only what ``out/readings`` and ``out/devices`` haven't seen, so no
+    reading is aggregated twice. Finished deliveries are recorded in ``out/applied`` and skipped from then on.
     """
     out = out or new_folder(spark, "telemetry")
     schema = STAR["fact_iot_readings"]
     nothing = _relevant(empty_table(spark, schema))
-    ledger = VersionedTable(spark, f"{out}/readings", nothing.schema, by_month())
-    rollup = VersionedTable(spark, f"{out}/rollup", _roll_up(nothing).schema, F.col("year_month"))
+    readings = Ledger(spark, f"{out}/readings", nothing.schema, "reading_id")
+    devices = Ledger(spark, f"{out}/devices", _device_months(nothing).schema, "member")
+    rollup = VersionedTable(spark, f"{out}/rollup", _totals(nothing, devices.read([])).schema, F.col("year_month"))
 
     given = isinstance(source, Mapping)
     pending = set(source if given else list_names(spark, source)) - set(list_names(spark, f"{out}/applied"))
-    for name in sorted(pending):
+    # A delivery that was cut short after it was added up comes first, while the rollup still recognises it.
+    for name in sorted(pending, key=lambda name: (name != rollup.last_batch, name)):
         delivery = source[name] if given else spark.read.schema(schema).parquet(f"{source}/{name}")
-        with first_arrivals(ledger, _relevant(delivery), "reading_id") as fresh:
-            if months := list(fresh.folders):
-                rollup.replace(rollup.draft(_roll_up(ledger.read(months).unionByName(fresh.rows))), months)
-        create_record(spark, f"{out}/applied/{name}", {"months_restated": months})
-    return rollup.read()
+        with (
+            first_arrivals(readings, _relevant(delivery)) as fresh,
+            first_arrivals(devices, _device_months(fresh.rows)) as newcomers,
+        ):
+            accumulate(rollup, _totals(fresh.rows, newcomers.rows), _GROUP, name)
+        create_record(spark, f"{out}/applied/{name}", {"months_restated": list(fresh.folders)})
+    return rollup_figures(rollup.read())

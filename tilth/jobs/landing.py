@@ -57,13 +57,8 @@ def _land_batch(lines: DataFrame, batch: str, landed: VersionedTable, set_aside:
         set_aside.append(set_aside.draft(unsound), batch)
 
 
-def export_csv_landing(spark: SparkSession, source: str, out: str | None = None, pace: Pace = DRAIN) -> DataFrame:
-    """Append the new CSV files in ``source/EXPORT`` to the table ``out/EXPORT/landed``, and profile those tables.
-
-    A stream's checkpoint remembers the files seen, so each lands exactly once across runs and restarts. A file with a
-    wrong header or ragged rows stays where it is, lands nothing, and is listed in the table ``out/EXPORT/set_aside``.
-    """
-    out = out or new_folder(spark, "landing")
+def land_csv_drops(spark: SparkSession, source: str, out: str, pace: Pace = DRAIN) -> dict[str, DataFrame]:
+    """Land the new files as ``export_csv_landing`` describes, and return all landed rows of each export."""
     dropped = list_names(spark, source)
 
     def land(export: str) -> DataFrame:
@@ -71,11 +66,20 @@ def export_csv_landing(spark: SparkSession, source: str, out: str | None = None,
         set_aside = VersionedTable(spark, f"{out}/{export}/set_aside", columns(file=TEXT, reason=TEXT))
         if export in dropped:
             # Headers are read as rows, because Spark's own header check would fail the stream on one bad file.
-            reader = spark.readStream.options(**READ_OPTIONS, maxFilesPerTrigger=pace.files_per_batch)
+            reader = spark.readStream.options(**READ_OPTIONS, **pace.file_options)
             schema = columns(**dict.fromkeys([*landed.schema.names, "ragged"], TEXT))
             lines = reader.csv(f"{source}/{export}", schema, header=False, columnNameOfCorruptRecord="ragged")
             lines = lines.withColumn("file", F.col("_metadata.file_path"))
             run_stream(lines, lambda rows, batch: _land_batch(rows, batch, landed, set_aside), f"{out}/{export}", pace)
         return landed.read()
 
-    return text_profile(dict(zip(EXPORTS, map_concurrently(spark, land, EXPORTS))))
+    return dict(zip(EXPORTS, map_concurrently(spark, land, EXPORTS)))
+
+
+def export_csv_landing(spark: SparkSession, source: str, out: str | None = None, pace: Pace = DRAIN) -> DataFrame:
+    """Append the new CSV files in ``source/EXPORT`` to the table ``out/EXPORT/landed``, and profile those tables.
+
+    A stream's checkpoint remembers the files seen, so each lands exactly once across runs and restarts. A file with a
+    wrong header or ragged rows stays where it is, lands nothing, and is listed in the table ``out/EXPORT/set_aside``.
+    """
+    return text_profile(land_csv_drops(spark, source, out or new_folder(spark, "landing"), pace))

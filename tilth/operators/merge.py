@@ -3,15 +3,16 @@
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tilth.functions.columns import first_match
 from tilth.operators.copies import drop_copies
 from tilth.operators.joins import broadcast_if_small, lookup
 from tilth.operators.rows import stack
 from tilth.sources.scratch import checkpoint, materialize
-from tilth.sources.versioned import Draft, VersionedTable
+from tilth.sources.versioned import Draft, VersionedTable, by_month
 
 
 class KeyViolation(ValueError):
@@ -79,28 +80,40 @@ def accumulate(table: VersionedTable, increments: DataFrame, keys: Sequence[str]
         table.replace(table.draft(totals, compact=True), partitions, batch)
 
 
-def unseen_rows(batch: DataFrame, key: str, *tables: VersionedTable) -> DataFrame:
-    """The distinct rows of a batch whose key is in none of the tables, which must be divided alike.
+class Ledger(VersionedTable):
+    """Rows that have arrived, each ``key`` once: divided by the month of ``day``, and sorted by day and key."""
 
-    Rows with equal keys must be copies. A copy belongs in the same partition as its original, so only the keys of the
-    batch's own partitions are read, and only keys are shuffled to find the few that came before.
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: str, day: str = "date") -> None:
+        super().__init__(spark, path, schema, by_month(day), cluster_by=(day, key))
+        self.key, self.day = key, day
+
+
+def unseen_rows(batch: DataFrame, *ledgers: Ledger) -> DataFrame:
+    """The distinct rows of a batch whose key is in none of the ledgers, which must have the same key and day.
+
+    Rows with equal keys must be copies, so a copy has its original's day. Only the stored keys of the batch's own days
+    and range of keys are therefore read, and only keys are shuffled to find the few that came before.
     """
+    key, day = ledgers[0].key, F.col(ledgers[0].day)
     rows = drop_copies(batch, key)
-    if not any(table.folders() for table in tables):
+    if not any(ledger.partitions for ledger in ledgers):
         return rows
-    partitions = tables[0].partitions_of(batch)
-    stored = stack(table.read(partitions).select(key) for table in tables)
-    seen = stored.join(rows.select(key), key, "left_semi")
+    extent = F.collect_set(ledgers[0].partition), F.collect_set(day), F.min(key), F.max(key)
+    months, days, least, greatest = batch.agg(*extent).first()
+    within = (day.isin(days) | day.isNull()) & F.col(key).between(least, greatest)
+    stored = stack(ledger.read(months).where(within).select(key) for ledger in ledgers)
+    seen = stored.join(batch.select(key).distinct(), key, "left_semi")
     return rows.join(broadcast_if_small(seen), key, "left_anti").select(batch.columns)
 
 
 @contextmanager
-def first_arrivals(ledger: VersionedTable, batch: DataFrame, key: str) -> Iterator[Draft]:
+def first_arrivals(ledger: Ledger, batch: DataFrame) -> Iterator[Draft]:
     """Hand out the batch's rows that the ledger hasn't seen, and enter them once the block has succeeded.
 
     A block that is cut short therefore gets the same rows again when its batch is replayed.
     """
-    draft = ledger.draft(unseen_rows(batch, key, ledger))
+    ledger.compact()
+    draft = ledger.draft(unseen_rows(batch, ledger))
     yield draft
     if draft.folders:
         ledger.append(draft)

@@ -5,7 +5,7 @@ small numbered record then says which folders make up the table. Until that reco
 table. One job at a time may write a table.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -13,10 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tilth.functions.columns import ColumnOrName
+from tilth.functions.columns import ColumnOrName, quoted
 from tilth.functions.dates import month_label
-from tilth.sources.files import create_record, list_names, read_record
-from tilth.sources.tables import empty_table
+from tilth.sources.files import create_record, list_names, read_record, size_of
+from tilth.sources.tables import SchemaError, empty_table
+
+MAX_FOLDERS_PER_PARTITION = 12
 
 _UNDIVIDED = "all"
 
@@ -31,11 +33,6 @@ def by_year(day: ColumnOrName = "date") -> Column:
     return F.coalesce(F.year(day).cast("string"), F.lit("undated"))
 
 
-def by_hash(key: str, buckets: int) -> Column:
-    """Divide a table into a fixed number of buckets by a key."""
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("string")
-
-
 @dataclass(frozen=True)
 class Draft:
     """Rows that are written but not yet part of the table, and the folder of each of their partitions."""
@@ -45,15 +42,21 @@ class Draft:
 
 
 class VersionedTable:
-    """A table at ``path``, divided by time, by hash or not at all.
+    """A table at ``path``, divided by time or not at all.
 
-    To only read an existing table, ``VersionedTable(spark, path).read()`` is enough.
+    Files are sorted by the ``cluster_by`` columns, so that a filter on them skips most of a partition. To only read an
+    existing table, ``VersionedTable(spark, path).read()`` is enough.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: T.StructType | None = None, partition: Column | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: T.StructType | None = None,
+        partition: Column | None = None,
+        cluster_by: Sequence[str] = (),
     ) -> None:
-        self.spark, self.path, self.partition = spark, path, partition
+        self.spark, self.path, self.partition, self.cluster_by = spark, path, partition, cluster_by
         versions = list_names(spark, f"{path}/versions")
         if not versions and schema is None:
             raise FileNotFoundError(f"there is no table at {path}")
@@ -62,9 +65,17 @@ class VersionedTable:
         self.version: int = record.get("version", 0)
         self.last_batch: str | None = record.get("batch")
         self._folders: dict[str, list[str]] = record.get("folders", {})
+        self._stored_names = T.StructType.fromJson(record["schema"]).names if record else self.schema.names
+
+    @property
+    def partitions(self) -> set[str]:
+        """The partitions that have rows."""
+        return set(self._folders)
 
     def folders(self, partitions: Iterable[str] | None = None) -> list[str]:
         """The folders that hold the table now, or only some of its partitions."""
+        if self._stored_names != self.schema.names:
+            raise SchemaError(f"{self.path} was written with other columns; rebuild it in a new folder")
         chosen = self._folders if partitions is None else partitions
         return [f"{self.path}/{folder}" for name in sorted(chosen) for folder in self._folders.get(name, [])]
 
@@ -83,13 +94,16 @@ class VersionedTable:
         has scattered: it gathers each partition into few files, while a large one is still written by many tasks.
         """
         folder = f"data/{self.version + 1:08d}-{uuid4().hex}"
-        path, rows = f"{self.path}/{folder}", rows.select(self.schema.names)
+        path, rows = f"{self.path}/{folder}", rows.select(*map(quoted, self.schema.names))
         if self.partition is None:
             rows.write.parquet(path)
             folders = {_UNDIVIDED: folder}
         else:
             divided = rows.withColumn("part", self.partition)
-            (divided.hint("rebalance", "part") if compact else divided).write.parquet(path, partitionBy="part")
+            order = ["part", *self.cluster_by]
+            if compact:
+                divided = divided.repartitionByRange(*order) if self.cluster_by else divided.hint("rebalance", "part")
+            divided.sortWithinPartitions(*order).write.parquet(path, partitionBy="part")
             folders = {name.removeprefix("part="): f"{folder}/{name}" for name in list_names(self.spark, path)}
         return Draft(self._read([f"{self.path}/{name}" for name in folders.values()]), folders)
 
@@ -100,17 +114,23 @@ class VersionedTable:
     def replace(self, draft: Draft, partitions: Iterable[str] | None = None, batch: str | None = None) -> None:
         """Put the draft in the place of the whole table or of the named partitions. Others keep their files."""
         replaced = set(self._folders if partitions is None else partitions)
-        folders = {name: kept for name, kept in self._folders.items() if name not in replaced}
-        for name, folder in draft.folders.items():
-            folders[name] = [*folders.get(name, []), folder]
-        version = self.version + 1
-        record = {"version": version, "batch": batch, "schema": self.schema.jsonValue(), "folders": folders}
-        create_record(self.spark, f"{self.path}/versions/{version:012d}.json", record)
-        self.version, self.last_batch, self._folders = version, batch, folders
+        self._commit({name: kept for name, kept in self._folders.items() if name not in replaced}, draft, batch)
 
-    def compact(self, partitions: Sequence[str]) -> None:
-        """Rewrite partitions that many appends have left in many small files. The rows stay the same."""
-        self.replace(self.draft(self.read(partitions), compact=True), partitions, self.last_batch)
+    def compact(self, max_folders: int | None = None, reduce: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Merge the newest folders of each partition that appends have left with too many, optionally by ``reduce``.
+
+        A folder is left alone while it is larger than all newer ones together, so a row is rewritten only a few times.
+        """
+        limit, kept, merged = max_folders or MAX_FOLDERS_PER_PARTITION, dict(self._folders), []
+        for name, folders in self._folders.items():
+            if len(folders) > limit:
+                paths = self.folders([name])
+                sizes = [size_of(self.spark, path) for path in paths]
+                first = next((at for at in range(limit) if sizes[at] <= sum(sizes[at + 1 :])), limit - 1)
+                kept[name], merged = folders[:first], merged + paths[first:]
+        if merged:
+            rows = self._read(merged)
+            self._commit(kept, self.draft(reduce(rows) if reduce else rows, compact=True), self.last_batch)
 
     def retired_folders(self) -> list[str]:
         """The folders of earlier versions that the table no longer uses.
@@ -125,6 +145,13 @@ class VersionedTable:
                 retired += [path for path in parts or [folder] if path not in live]
         return retired
 
+    def _commit(self, kept: dict[str, list[str]], draft: Draft, batch: str | None) -> None:
+        folders = kept | {name: [*kept.get(name, []), folder] for name, folder in draft.folders.items()}
+        version = self.version + 1
+        record = {"version": version, "batch": batch, "schema": self.schema.jsonValue(), "folders": folders}
+        create_record(self.spark, f"{self.path}/versions/{version:012d}.json", record)
+        self.version, self.last_batch, self._folders, self._stored_names = version, batch, folders, self.schema.names
+
     def _read(self, folders: list[str]) -> DataFrame:
         if not folders:
             return empty_table(self.spark, self.schema)

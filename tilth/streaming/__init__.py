@@ -2,6 +2,6 @@
 
 Readings may come months late and be delivered again at any time, so no job sets a watermark: it would drop the first
 kind and let the second through. What has been seen is instead kept in tables divided by time, of which a batch reads
-only its own partitions. Each job keeps its tables and its checkpoint under ``out``, and continues there on a restart.
+only its own days. Each job keeps its tables and its checkpoint under ``out``, and continues there on a restart.
 They belong together: restore or move them only as a whole.
 """

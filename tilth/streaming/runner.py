@@ -17,6 +17,11 @@ class Pace:
     files_per_batch: int = 1000
     interval: str | None = None
 
+    @property
+    def file_options(self) -> dict[str, int | str]:
+        """The options of a file stream. By default Spark would skip a new file that was modified over a week ago."""
+        return {"maxFilesPerTrigger": self.files_per_batch, "maxFileAge": "365000d"}
+
 
 DRAIN = Pace()
 
@@ -27,7 +32,7 @@ def read_stream(spark: SparkSession, source: Source, name: str, pace: Pace = DRA
         return read_table(spark, source, name)
     if not exists(spark, f"{source}/{name}.parquet"):
         raise FileNotFoundError(f"there is no {name}.parquet in {source}")
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", pace.files_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**pace.file_options)
     # A plain path would have to be a folder, while a pattern also matches a table that is a single file.
     return reader.parquet(f"{source}/{{{name}.parquet}}").select(SCHEMAS[name].names)
 

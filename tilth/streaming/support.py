@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tilth.operators.joins import lookup, salted_lookup
-from tilth.operators.merge import first_arrivals, upsert
+from tilth.operators.merge import Ledger, first_arrivals, upsert
 from tilth.operators.rows import stack
 from tilth.sources.scratch import checkpoint, new_folder
 from tilth.sources.tables import Source
@@ -38,14 +38,16 @@ def tickets_after_alerts(tickets: DataFrame, alerts: DataFrame) -> DataFrame:
     )
 
 
-def _stored_around(ledger: VersionedTable, news: DataFrame, days_before: int, days_after: int) -> DataFrame:
-    """A ledger's rows for the customers in the news, from the months around the news' dates."""
+def _stored_around(ledger: Ledger, news: DataFrame, days_before: int, days_after: int) -> DataFrame:
+    """A ledger's rows for the customers in the news, from the days around the news' dates."""
     if not ledger.folders():
         return ledger.read()
     around = F.explode(F.sequence(F.date_sub("date", days_before), F.date_add("date", days_after)))
-    months = ledger.partitions_of(news.select("date").distinct().select(around.alias("date")))
+    wanted = news.select("date").distinct().select(around.alias("date"))
+    months, days = wanted.agg(F.collect_set(ledger.partition), F.collect_set("date")).first()
     customers = news.select("customer_id", F.lit(True).alias("_in_news")).distinct()
-    return lookup(ledger.read(months), customers, ["customer_id"]).where("_in_news").drop("_in_news")
+    stored = ledger.read(months).where(F.col("date").isin(days))
+    return lookup(stored, customers, ["customer_id"]).where("_in_news").drop("_in_news")
 
 
 def stream_tickets_after_alerts(
@@ -60,15 +62,15 @@ def stream_tickets_after_alerts(
     tickets = read_stream(spark, source, "fact_support_tickets", pace).select("ticket_id", *_CUSTOMER_DAY).dropna()
     readings = read_stream(spark, source, "fact_iot_readings", pace)
     alerts = readings.where("alert_flag").select("reading_id", *_CUSTOMER_DAY).dropna()
-    ticket_ledger = VersionedTable(spark, f"{out}/tickets", tickets.schema, by_month())
-    alert_ledger = VersionedTable(spark, f"{out}/alerts", alerts.schema, by_month())
+    ticket_ledger = Ledger(spark, f"{out}/tickets", tickets.schema, "ticket_id")
+    alert_ledger = Ledger(spark, f"{out}/alerts", alerts.schema, "reading_id")
     schema = tickets_after_alerts(ticket_ledger.read([]), alert_ledger.read([])).schema
     matches = VersionedTable(spark, f"{out}/matches", schema, by_month("ticket_date"))
 
     def match(batch: DataFrame, _: str) -> None:
         with (
-            first_arrivals(ticket_ledger, batch.select(tickets.columns).dropna(), "ticket_id") as new_tickets,
-            first_arrivals(alert_ledger, batch.select(alerts.columns).dropna(), "reading_id") as new_alerts,
+            first_arrivals(ticket_ledger, batch.select(tickets.columns).dropna()) as new_tickets,
+            first_arrivals(alert_ledger, batch.select(alerts.columns).dropna()) as new_alerts,
         ):
             affected = new_tickets.rows.unionByName(_stored_around(ticket_ledger, new_alerts.rows, 0, LOOKBACK_DAYS))
             relevant = new_alerts.rows.unionByName(_stored_around(alert_ledger, affected, LOOKBACK_DAYS, 0))

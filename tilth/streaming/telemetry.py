@@ -1,25 +1,26 @@
 """Streams over the sensor readings: validated ingest, weekly alert counts, device status and alert episodes."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilth.functions.columns import first_match
-from tilth.functions.dates import week_start
+from tilth.functions.dates import month_start, week_start
 from tilth.functions.numeric import present
 from tilth.model.calendar import CALENDAR, Calendar
 from tilth.model.rules import LOW_BATTERY, MOISTURE_STRESS, PH_OUT_OF_RANGE, REPORT_INTERVAL_DAYS, alert_type
 from tilth.operators.joins import lookup
-from tilth.operators.merge import accumulate, first_arrivals, unseen_rows, upsert
+from tilth.operators.merge import Ledger, accumulate, first_arrivals, unseen_rows, upsert
 from tilth.operators.rows import nan_to_null, stack
 from tilth.operators.windows import number_runs
 from tilth.plans.fleet import device_readings
 from tilth.sources.scratch import checkpoint, new_folder
 from tilth.sources.tables import Source, read_table
-from tilth.sources.versioned import VersionedTable, by_hash, by_month, by_year
+from tilth.sources.versioned import VersionedTable, by_month, by_year
 from tilth.streaming.runner import DRAIN, Pace, read_stream, run_stream
 
 ACCEPTED = "accepted"
-STATUS_BUCKETS = 8
 
 _EPISODE_KEYS = ["device_id", "alert_type"]
 
@@ -55,15 +56,17 @@ def stream_telemetry_ingest(
     out = out or new_folder(spark, "ingest")
     readings = nan_to_null(read_stream(spark, source, "fact_iot_readings", pace))
     with_outcome = readings.withColumn("outcome", F.lit(ACCEPTED))
-    accepted = VersionedTable(spark, f"{out}/accepted", readings.schema, by_month())
-    quarantine = VersionedTable(spark, f"{out}/quarantine", with_outcome.schema, by_month())
+    accepted = Ledger(spark, f"{out}/accepted", readings.schema, "reading_id")
+    quarantine = Ledger(spark, f"{out}/quarantine", with_outcome.schema, "reading_id")
 
     def store(batch: DataFrame, _: str) -> None:
         customers, divisions = read_table(spark, source, "dim_customer"), read_table(spark, source, "dim_division")
-        fresh = unseen_rows(batch, "reading_id", accepted, quarantine)
+        fresh = unseen_rows(batch, accepted, quarantine)
         checked = validate_readings(fresh, customers, divisions, calendar)
         accepted.append(accepted.draft(checked.where(F.col("outcome") == ACCEPTED)))
-        quarantine.append(quarantine.draft(checked.where(F.col("outcome") != ACCEPTED), compact=True))
+        quarantine.append(quarantine.draft(checked.where(F.col("outcome") != ACCEPTED).hint("rebalance", "date")))
+        accepted.compact()
+        quarantine.compact()
 
     run_stream(readings, store, out, pace)
     stored = stack([accepted.read().withColumn("outcome", F.lit(ACCEPTED)), quarantine.read()])
@@ -82,24 +85,34 @@ def stream_weekly_alerts(spark: SparkSession, source: Source, out: str | None =
     classified = read_stream(spark, source, "fact_iot_readings", pace).select(
         "reading_id", week_start().alias("week_start"), "division_id", alert_type().alias("alert")
     )
-    seen = VersionedTable(spark, f"{out}/seen", classified.schema, by_month("week_start"))
+    seen = Ledger(spark, f"{out}/seen", classified.schema, "reading_id", day="week_start")
     weekly = VersionedTable(spark, f"{out}/weekly", _count_by_week(classified).schema, by_year("week_start"))
 
     def count(batch: DataFrame, label: str) -> None:
-        with first_arrivals(seen, batch, "reading_id") as fresh:
+        with first_arrivals(seen, batch) as fresh:
             accumulate(weekly, _count_by_week(fresh.rows), ["week_start", "division_id"], label)
 
     run_stream(classified, count, out, pace)
     return weekly.read()
 
 
+def _latest_revisions(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("device_id").agg(F.max_by(F.struct("*"), "revision").alias("latest")).select("latest.*")
+
+
+def current_status(changes: DataFrame) -> DataFrame:
+    """One row per device, from the rows of the table that ``stream_device_status`` keeps."""
+    return _latest_revisions(changes).drop("revision")
+
+
 def stream_device_status(
     spark: SparkSession, source: Source, out: str | None = None, pace: Pace = DRAIN, calendar: Calendar = CALENDAR
 ) -> DataFrame:
     """Keep the table ``out/status`` with each device's latest reading and its last known battery level.
 
     Spark's state store holds one row per device. It is made of minima and maxima by date and reading id, which
-    neither a late nor a repeated reading can set back.
+    neither a late nor a repeated reading can set back. A batch writes only its own devices, under a new ``revision``,
+    and older revisions go when folders are merged. Read the table through ``current_status``.
     """
     out = out or new_folder(spark, "device-status")
     order, battery = F.struct("date", "reading_id"), present("battery_pct")
@@ -118,9 +131,14 @@ def stream_device_status(
         )
         .select("device_id", "first_date", "last.*", "battery_pct")
     )
-    status = VersionedTable(spark, f"{out}/status", devices.schema, by_hash("device_id", STATUS_BUCKETS))
-    run_stream(devices, lambda changed, _: upsert(status, checkpoint(changed), ["device_id"]), out, pace, mode="update")
-    return status.read()
+    status = VersionedTable(spark, f"{out}/status", devices.withColumn("revision", F.lit(0)).schema)
+
+    def store(changed: DataFrame, _: str) -> None:
+        status.append(status.draft(changed.withColumn("revision", F.lit(status.version)).hint("rebalance")))
+        status.compact(reduce=_latest_revisions)
+
+    run_stream(devices, store, out, pace, mode="update")
+    return current_status(status.read())
 
 
 def _alert_days(alerts: DataFrame) -> DataFrame:
@@ -129,6 +147,21 @@ def _alert_days(alerts: DataFrame) -> DataFrame:
     return days.select(*_EPISODE_KEYS, "start_date", F.col("start_date").alias("end_date"), "alert_readings")
 
 
+def _months_within_reach(alerts: DataFrame, months_with_alerts: set[str]) -> set[str]:
+    """The months in which an episode can end that lies near one of the new alerts.
+
+    An episode has alerts in every month that it spans, so it can't outlast a month without any. A date from a reset
+    clock therefore reaches only its own month.
+    """
+    around = F.array(*[month_start(F.date_add("date", side * REPORT_INTERVAL_DAYS)) for side in (-1, 1)])
+    reached = set()
+    for (month,) in alerts.select(F.explode(around)).distinct().collect():
+        while (label := month.isoformat()[:7]) in months_with_alerts - reached:
+            reached.add(label)
+            month = (month + timedelta(days=31)).replace(day=1)
+    return reached
+
+
 def _within_reach(episodes: DataFrame, alerts: DataFrame) -> DataFrame:
     """The stored episodes that new alerts may extend or unite."""
     reach = alerts.groupBy(_EPISODE_KEYS).agg(
@@ -160,13 +193,14 @@ def stream_alert_episodes(spark: SparkSession, source: Source, out: str | None =
     out = out or new_folder(spark, "alert-episodes")
     readings = read_stream(spark, source, "fact_iot_readings", pace)
     alerts = readings.where("alert_flag").select("reading_id", *_EPISODE_KEYS, "date").dropna()
-    seen = VersionedTable(spark, f"{out}/seen", alerts.schema, by_month())
+    seen = Ledger(spark, f"{out}/seen", alerts.schema, "reading_id")
     episodes = VersionedTable(spark, f"{out}/episodes", _alert_days(alerts).schema, by_month("end_date"))
 
     def extend(batch: DataFrame, label: str) -> None:
-        with first_arrivals(seen, batch, "reading_id") as fresh:
+        with first_arrivals(seen, batch) as fresh:
             if fresh.folders and episodes.last_batch != label:
-                reopened = checkpoint(_within_reach(episodes.read(), fresh.rows))
+                nearby = episodes.read(_months_within_reach(fresh.rows, seen.partitions))
+                reopened = checkpoint(_within_reach(nearby, fresh.rows))
                 united = checkpoint(_unite(reopened.unionByName(_alert_days(fresh.rows))))
                 upsert(episodes, united, [*_EPISODE_KEYS, "start_date"], superseded=reopened, batch=label)
 
