@@ -3,12 +3,14 @@
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_rows, day, run_sql, tables
 from tilth.measures import expected_sql as sql
 from tilth.measures import reports
 from tilth.measures.definitions import MEASURES
 from tilth.measures.requests import adhoc_measure_query, compare_slices
+from tilth.session import map_concurrently
 
 DIVISION, MONTH = "dim_division.division_name", "dim_date.year_month"
 
@@ -17,7 +19,14 @@ DIVISION, MONTH = "dim_division.division_name", "dim_date.year_month"
 def ask(spark):
     source = tables(
         spark,
-        dim_division=("division_id division_name", [("n", "North"), ("s", "South"), ("e", "East"), ("w", "West")]),
+        dim_division=(
+            "division_id division_name agri_intensity",
+            [("n", "North", "High"), ("s", "South", "High"), ("e", "East", "Low"), ("w", "West", "Low")],
+        ),
+        fact_support_tickets=(
+            "date resolution_time_hrs",
+            [("2025-06-01", 8.0), ("2025-12-01", 7.0), ("2026-02-01", 5.0)],
+        ),
         dim_district=("district_id district_name division_name", [("1", "Mill", "North"), ("2", "Mill", "South")]),
         dim_product=("product_id category", [("p", "Top"), ("q", "Entry")]),
         dim_customer=("customer_id customer_segment", [("a", "small"), ("b", "large"), ("c", "large")]),
@@ -46,9 +55,41 @@ def test_rank_and_share_look_past_the_division_filter(ask):
     assert_rows(top_tier, [("East", 2, 100 / 3)])
 
 
+def test_the_rank_keeps_other_filters_on_the_divisions(ask):
+    ranks = ask("division_revenue_rank revenue_share_pct", [DIVISION], {"dim_division.agri_intensity": "Low"})
+    assert_rows(ranks, [("East", 1, 20.0), ("West", 2, None)])
+
+
+def test_resolution_periods_replace_a_filter_on_the_ticket_date(ask):
+    wanted = "avg_resolution_hrs resolution_pre_hrs resolution_post_hrs resolution_improvement_pct"
+    assert_rows(ask(wanted, filters={"fact_support_tickets.date": day("2026-02-01")}), [(5.0, 8.0, 6.0, 25.0)])
+    assert_rows(ask(wanted, filters={MONTH: "2026-02"}), [(5.0, None, 5.0, None)])
+
+
+def test_a_measure_has_the_same_values_alone_as_among_all(spark, rough):
+    together = {row[:2]: row for row in adhoc_measure_query(spark, rough).collect()}
+    assert any(row.revenue_per_customer for (division, _), row in together.items() if division is None)
+
+    def check(name):
+        alone = {row[:2]: row[name] for row in adhoc_measure_query(spark, rough, [name]).collect()}
+        assert alone == pytest.approx({group: together[group][name] for group in alone})
+        # Only a null group, which exists through another measure's rows, can add to those of a repeated measure.
+        assert all(None in group for group, row in together.items() if row[name] is not None and group not in alone)
+
+    map_concurrently(spark, check, MEASURES)
+
+
+def test_a_measure_repeats_along_any_number_of_members(spark):
+    source = tables(spark, fact_sales=("total_amount_bdt", [(7,)]), fact_iot_readings=("alert_flag", [(True,)]))
+    numbers = F.explode(F.sequence(F.lit(1), F.lit(150_000)))
+    source["fact_iot_readings"] = source["fact_iot_readings"].withColumn("reading_id", numbers)
+    answer = adhoc_measure_query(spark, source, ["total_revenue", "alert_rate_pct"], ["fact_iot_readings.reading_id"])
+    assert_rows(answer.groupBy("total_revenue", "alert_rate_pct").count(), [(Decimal(7), 100.0, 150_000)])
+
+
 def test_equally_named_districts_are_ranked_apart(ask):
     ranks = ask("district_revenue_rank", ["dim_district.district_id"], {"dim_customer.customer_segment": "large"})
-    assert_rows(ranks, [("1", 2), ("2", 1)])
+    assert_rows(ranks, [("1", 2), ("2", 1), (None, 2)])
 
 
 def test_growth_and_year_to_date_read_outside_the_date_filter(ask):

@@ -47,11 +47,11 @@ def test_lookup_gives_the_same_rows_by_broadcast_and_with_salt(spark, as_on_a_cl
     assert_rows(joins.lookup(facts, table, ["k"], limit), expected)
 
 
-def test_rows_are_not_repeated_for_a_list_beyond_its_limit(spark):
-    members = spark.range(3).withColumnRenamed("id", "member")
-    assert joins.for_each_member(spark.range(2), members, limit=3).distinct().count() == 6
-    with pytest.raises(Exception, match="more than 2 values of member"):
-        joins.for_each_member(spark.range(2), members, limit=2).collect()
+@pytest.mark.parametrize("length", [0, 3, 500])
+def test_rows_are_repeated_for_a_list_of_any_length(spark, as_on_a_cluster, length):
+    members = spark.range(length).select(F.nullif("id", F.lit(1)).alias("member"))
+    expected = [(row, None if member == 1 else member) for row in range(2) for member in range(length)]
+    assert_rows(joins.for_each_member(spark.range(2), members, per_block=20), expected)
 
 
 @pytest.mark.parametrize("limit", [0, 2**20])
@@ -181,17 +181,23 @@ def test_least_squares_drops_useless_terms(spark):
     assert_rows(fits, [("line", 9, 1.0, 3.0, 0.0, 0.0, 1.0, 13.0), ("flat", 9, 1.0, 0.0, 0.0, 0.0, None, 1.0)])
 
 
-def test_margin_fit_is_the_same_in_memory_and_on_the_cluster(spark):
+def test_margin_fit_matches_the_totals_with_one_factor_per_member(spark, as_on_a_cluster):
     table = [("a", "x", 100, 3), ("a", "y", 90, 9), ("b", "x", 80, 5), ("b", "y", 100, 4), ("c", "y", 10, 0)]
     cells = frame(spark, "row string, col string, exposure long, observed long", table)
-    local, spread = (raking.fit_margins(cells, ["row", "col"], max_local_cells=limit) for limit in (100, 0))
-    assert_rows(local.cells, spread.cells)
-    assert local.iterations == spread.iterations
-    assert_rows(local.cells.groupBy("row").sum("fitted"), [("a", 12.0), ("b", 9.0), ("c", 0.0)])
+    fitted = raking.fit_margins(cells, ["row", "col"]).cells
+    assert_rows(fitted.groupBy("row").sum("fitted"), [("a", 12.0), ("b", 9.0), ("c", 0.0)])
+    assert_rows(fitted.groupBy("col").sum("fitted"), [("x", 8.0), ("y", 13.0)])
+    assert_rows(fitted.select("fitted"), fitted.selectExpr("exposure * row_factor * col_factor"))
     with pytest.raises(raking.ConvergenceError):
         raking.fit_margins(cells, ["row", "col"], max_iterations=1)
 
 
+def test_a_margin_fit_without_a_finite_solution_fails_early(spark):
+    table = [("a", "x", 100, 5), ("a", "y", 100, 0), ("b", "y", 100, 7)]
+    with pytest.raises(raking.ConvergenceError, match=r"after [12]?\d iterations"):
+        raking.fit_margins(frame(spark, "row string, col string, exposure long, observed long", table), ["row", "col"])
+
+
 @pytest.mark.parametrize("spacing", [1.0, 0.01, 50.0], ids=["apart", "in one cell", "beyond the histogram"])
 def test_k_means_finds_planted_clusters_at_any_spacing(spark, spacing):
     chance = random.Random(4)

@@ -6,7 +6,7 @@ import re
 import pytest
 
 from tilth.cli import COMMANDS
-from tilth.measures import reports
+from tilth.measures import reports, requests
 from tilth.measures.requests import adhoc_measure_query
 from tilth.plans import attribution, customers, dashboard, launch, sales, traffic
 
@@ -56,7 +56,17 @@ def test_no_cross_join_no_python_and_no_window_over_raw_rows(spark, tiny, as_on_
 
 @pytest.mark.parametrize("query", [customers.segment_value, customers.cohort_retention, reports.sliced_measures])
 def test_dimensions_are_broadcast_only_when_spark_finds_them_small(spark, tiny, as_on_a_cluster, query):
-    assert "Broadcast" not in plan_of(query(spark, tiny)).toString()
+    broadcast = [node.right() for node in nodes(plan_of(query(spark, tiny))) if "Broadcast" in node.nodeName()]
+    # The list of hot keys is the only side with a hint, as its length is limited.
+    assert all("_ways" in side.output().toString() and "limit=" in side.toString() for side in broadcast)
+    assert bool(broadcast) == (query is reports.sliced_measures)
+
+
+def test_all_measures_together_need_one_scan_of_the_orders(spark, tiny, monkeypatch):
+    steps, store = [], requests.materialize
+    monkeypatch.setattr(requests, "materialize", lambda rows: steps.append(rows) or store(rows))
+    answer = adhoc_measure_query(spark, tiny)
+    assert sum(len(scans(rows, "fact_sales")) for rows in [*steps, answer]) == 1
 
 
 @pytest.mark.parametrize(

@@ -20,6 +20,7 @@ class Scope(Enum):
 
     AS_ASKED = auto()
     EITHER_PERIOD = auto()
+    ANY_TICKET_DATE = auto()
     MONTH_BEFORE = auto()
     YEAR_TO_DATE = auto()
     ALL_DIVISIONS = auto()
@@ -52,8 +53,8 @@ _PRE = "FILTER (WHERE date >= {start} AND date <= {end} AND date < {cutover})"
 _POST = "FILTER (WHERE date >= {start} AND date <= {end} AND date >= {cutover})"
 
 
-def _mean_totals(name: str, table: str, column: str, only: str = "") -> dict[str, Total]:
-    return {f"{name}_{kind}": Total(table, f"{kind}(nanvl({column}, NULL)) {only}") for kind in ("sum", "count")}
+def _mean_totals(name: str, table: str, value: str, scope: Scope = Scope.AS_ASKED) -> dict[str, Total]:
+    return {f"{name}_{kind}": Total(table, f"{kind}(nanvl({value}, NULL))", scope) for kind in ("sum", "count")}
 
 
 TOTALS = {
@@ -82,8 +83,8 @@ TOTALS = {
     "resolved": Total(TICKETS, "count_if(status = 'Resolved')"),
     **_mean_totals("csat", TICKETS, "csat_score"),
     **_mean_totals("hours", TICKETS, "resolution_time_hrs"),
-    **_mean_totals("pre_hours", TICKETS, "resolution_time_hrs", "FILTER (WHERE date < {cutover})"),
-    **_mean_totals("post_hours", TICKETS, "resolution_time_hrs", "FILTER (WHERE date >= {cutover})"),
+    **_mean_totals("pre_hours", TICKETS, "if(date < {cutover}, resolution_time_hrs, NULL)", Scope.ANY_TICKET_DATE),
+    **_mean_totals("post_hours", TICKETS, "if(date >= {cutover}, resolution_time_hrs, NULL)", Scope.ANY_TICKET_DATE),
     "customers": Total("dim_customer", "count(*)"),
 }
 

@@ -134,6 +134,19 @@ SELECT grouping(category) = 1 AS is_total, category, count(*) AS total_tickets,
            AS resolution_improvement_pct
 FROM (SELECT *, {present("resolution_time_hrs")} AS hours FROM fact_support_tickets) GROUP BY ROLLUP (category)"""
 
+SUPPORT_PAGE_SQL = f"""
+WITH figures AS (
+    SELECT selection, grouping(category) = 1 AS is_total, category, count(*) AS total_tickets,
+           100 * count(*) FILTER (status = 'Resolved') / count(*) AS tickets_resolved_pct,
+           avg(hours) AS avg_resolution_hrs, avg(hours) FILTER (NOT {IS_POST}) AS resolution_pre_hrs,
+           avg(hours) FILTER ({IS_POST}) AS resolution_post_hrs,
+           100 * (resolution_pre_hrs - coalesce(resolution_post_hrs, 0)) / nullif(resolution_pre_hrs, 0)
+               AS resolution_improvement_pct
+    FROM (SELECT *, {present("resolution_time_hrs")} AS hours FROM {_selected("fact_support_tickets")})
+    GROUP BY selection, ROLLUP (category))
+SELECT * FROM figures
+UNION ALL BY NAME SELECT selection, true AS is_total FROM {SELECTIONS} ANTI JOIN figures USING (selection)"""
+
 
 def _visual(name: str, member: str, value: str, rows: str) -> str:
     return f"""

@@ -194,18 +194,31 @@ def soil_trend(spark: SparkSession, source: Source, calendar: Calendar = CALENDA
     )
 
 
+def _per_category_and_overall(partial: DataFrame) -> DataFrame:
+    doubled = partial.withColumn("is_total", F.explode(F.lit([False, True])))
+    return doubled.withColumn("category", F.when(~F.col("is_total"), F.col("category")))
+
+
 def support_overview(spark: SparkSession, source: Source, calendar: Calendar = CALENDAR) -> DataFrame:
     """Ticket volume, resolved share and the gain in resolution time since the process fix, per category and overall."""
     [(table, names)] = total_groups(SUPPORT_MEASURES)
     partial = partial_totals(read_table(spark, source, table), names, ["category"], calendar)
-    partial = partial.withColumn("is_total", F.explode(F.lit([False, True])))
-    partial = partial.withColumn("category", F.when(~F.col("is_total"), F.col("category")))
     keys = ["is_total", "category"]
     overall = spark.range(1, numPartitions=1).select(F.lit(True).alias("is_total"))
-    groups = side_by_side([merge_totals(partial, names, keys), overall], keys)
+    groups = side_by_side([merge_totals(_per_category_and_overall(partial), names, keys), overall], keys)
     return groups.select(*keys, *map(measure, SUPPORT_MEASURES)).fillna(0, ["total_tickets", "tickets_resolved_pct"])
 
 
+def support_page(spark: SparkSession, source: Source, calendar: Calendar = CALENDAR) -> DataFrame:
+    """``support_overview`` for every selection. One without tickets has only its total row, without figures."""
+    [(table, names)] = total_groups(SUPPORT_MEASURES)
+    partial = partial_totals(read_table(spark, source, table), names, ["division_id", "category"], calendar)
+    keys = ["selection", "is_total", "category"]
+    totals = merge_per_selection(spark, source, _per_category_and_overall(partial), names, keys[1:])
+    groups = side_by_side([totals, slicer_choices(spark, source).withColumn("is_total", F.lit(True))], keys)
+    return groups.select(*keys, *map(measure, SUPPORT_MEASURES))
+
+
 def report_visuals(spark: SparkSession, source: Source, calendar: Calendar = CALENDAR) -> dict[str, DataFrame]:
     """The points of each chart, as ``selection``, ``member`` and ``measure_value``. Undefined points are left out."""
 

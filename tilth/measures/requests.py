@@ -5,7 +5,7 @@ a fact's own attribute reaches only that fact. A measure that an attribute doesn
 repeats on each of its members.
 """
 
-from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cache
 from typing import Any
@@ -17,7 +17,15 @@ from tilth.functions.columns import all_of
 from tilth.measures.definitions import MEASURES, TOTALS, Scope, measure, merge_totals, partial_totals, total_groups
 from tilth.model.calendar import CALENDAR, Calendar
 from tilth.model.schemas import LINKS, STAR
-from tilth.operators.joins import attach_totals, drill_across, for_each_member, join_null_safe, side_by_side
+from tilth.operators.joins import (
+    attach_totals,
+    drill_across,
+    for_each_member,
+    join_null_safe,
+    salted_lookup,
+    side_by_side,
+)
+from tilth.sources.scratch import materialize
 from tilth.sources.tables import Source, read_star
 
 # For each attribute: one value, a collection of values, or a function from the column to a condition.
@@ -25,8 +33,23 @@ Filters = Mapping[str, Any]
 
 _CUSTOMERS = "dim_customer"
 _DATE = "dim_date.date"
-_PERIOD = "dim_date.period_flag"
 _PEER_KEYS = {Scope.EACH_DIVISION: "dim_division.division_id", Scope.EACH_DISTRICT: "dim_district.district_id"}
+_TIME_SCOPES = (Scope.MONTH_BEFORE, Scope.YEAR_TO_DATE)
+
+# The attributes, or whole tables, whose grouping and filters each scope looks past.
+_OVERRIDDEN = {
+    Scope.AS_ASKED: (),
+    Scope.EITHER_PERIOD: ("dim_date.period_flag",),
+    Scope.ANY_TICKET_DATE: ("fact_support_tickets.date",),
+    Scope.MONTH_BEFORE: ("dim_date",),
+    Scope.YEAR_TO_DATE: ("dim_date",),
+    Scope.ALL_DIVISIONS: ("dim_division",),
+    Scope.EACH_DIVISION: ("dim_division.division_id", "dim_division.division_name"),
+    Scope.EACH_DISTRICT: ("dim_district.district_id", "dim_district.district_name"),
+}
+
+# The attribute by which a scope needs its totals broken down in addition.
+_ADDED = {**_PEER_KEYS, **dict.fromkeys(_TIME_SCOPES, _DATE)}
 
 
 def _table_of(attribute: str) -> str:
@@ -90,6 +113,11 @@ class _Request:
         kept_filters = {name: wanted for name, wanted in self.filters.items() if not dropped(name)}
         return replace(self, by=(*[name for name in self.by if not dropped(name)], *adding), filters=kept_filters)
 
+    def widened(self, scope: Scope) -> "_Request":
+        """The request that yields the rows a scope covers."""
+        overridden, added = _OVERRIDDEN[scope], [_ADDED[scope]] if scope in _ADDED else []
+        return self.without(lambda name: name in overridden or _table_of(name) in overridden, adding=added)
+
     def keys_reaching(self, table: str) -> list[str]:
         return _keys(attribute for attribute in self.by if _reaches(attribute, table))
 
@@ -97,29 +125,30 @@ class _Request:
         """The table's totals at the grain of the attributes that reach it.
 
         Small dimensions are joined to the rows. The customer dimension is joined only after the rows have been
-        reduced, because it grows with the business and one customer may own a large part of a fact. Should such a
-        customer still bring very many devices, both sides are freshly shuffled and adaptive execution splits the key.
+        reduced, because it grows with the business and one customer may own a large part of a fact. Where such a
+        customer can still have any number of rows, one per device or per value of a fact's column, the join is salted.
         """
         reaching = [attribute for attribute in dict.fromkeys(attributes) if _reaches(attribute, table)]
         dimensions = [name for name in dict.fromkeys(map(_table_of, reaching)) if name != table]
 
-        def described(rows: DataFrame, dimension: str) -> DataFrame:
-            link_keys = list(LINKS[dimension].keys)
-            members = self.table(dimension).select(*link_keys, *_aliased(dimension, reaching))
-            return rows.join(members, link_keys, "left")
+        def members(dimension: str) -> DataFrame:
+            return self.table(dimension).select(*LINKS[dimension].keys, *_aliased(dimension, reaching))
 
         rows = self.table(table).select("*", *_aliased(table, reaching))
         for dimension in dimensions:
             if dimension != _CUSTOMERS:
-                rows = described(rows, dimension)
+                rows = rows.join(members(dimension), list(LINKS[dimension].keys), "left")
         grain = [key for key in _keys(reaching) if key in rows.columns]
         if _CUSTOMERS not in dimensions:
             return partial_totals(rows, names, grain, self.calendar)
-        return described(partial_totals(rows, names, [*grain, "customer_id"], self.calendar), _CUSTOMERS)
+        reduced = partial_totals(rows, names, [*grain, "customer_id"], self.calendar)
+        if TOTALS[names[0]].distinct or table in map(_table_of, reaching):
+            spread_by = [*grain, *[name for name in names if TOTALS[name].distinct]]
+            return salted_lookup(reduced, members(_CUSTOMERS), ["customer_id"], spread_by)
+        return reduced.join(members(_CUSTOMERS), "customer_id", "left")
 
-    def totals(self, table: str, names: Sequence[str]) -> DataFrame:
+    def totals(self, partial: DataFrame, table: str, names: Sequence[str]) -> DataFrame:
         """The table's totals per group. The filters test grouping keys, so Spark pushes them down to the scans."""
-        partial = self.partial(table, names, [*self.by, *self.filters])
         return merge_totals(partial.where(_passes(self.filters, table)), names, self.keys_reaching(table))
 
     def members(self, table: str) -> DataFrame:
@@ -129,12 +158,12 @@ class _Request:
         return rows.where(_passes(own.filters, table)).select(_keys(dict.fromkeys(own.by))).distinct()
 
 
-def _totals_on_other_days(request: _Request, table: str, names: Sequence[str], scope: Scope) -> DataFrame:
+def _totals_on_other_days(request: _Request, daily: DataFrame, names: Sequence[str]) -> DataFrame:
     """Totals over the group's days a month earlier, or over its year so far, whatever the date filters allow."""
-    [day] = _keys([_DATE])
+    [day], total = _keys([_DATE]), TOTALS[names[0]]
     groups = _keys(attribute for attribute in request.by if _table_of(attribute) == "dim_date")
     chosen = replace(request, by=(*request.by, _DATE)).members("dim_date")
-    if scope is Scope.YEAR_TO_DATE:
+    if total.scope is Scope.YEAR_TO_DATE:
         spans = chosen.groupBy(groups).agg(F.max(day).alias("_to")).withColumn("_from", F.trunc("_to", "year"))
     else:
         # A month's last day also stands for the days by which the month before is longer.
@@ -142,59 +171,51 @@ def _totals_on_other_days(request: _Request, table: str, names: Sequence[str], s
         through = F.when(F.col(day) == F.last_day(day), F.last_day(earlier)).otherwise(earlier)
         spans = chosen.withColumns({"_from": earlier, "_to": through})
     bridge = spans.select(*groups, F.explode(F.sequence("_from", "_to")).alias("_day")).distinct()
-
-    daily = request.without(lambda attribute: _table_of(attribute) == "dim_date", adding=[_DATE]).totals(table, names)
-    return merge_totals(daily.withColumnRenamed(day, "_day").join(bridge, "_day"), names, request.keys_reaching(table))
+    shifted = daily.withColumnRenamed(day, "_day").join(bridge, "_day")
+    return merge_totals(shifted, names, request.keys_reaching(total.table))
 
 
-def _totals_of_peers(request: _Request, table: str, names: Sequence[str], scope: Scope) -> DataFrame:
+def _totals_of_peers(request: _Request, per_member: DataFrame, names: Sequence[str]) -> DataFrame:
     """For ranking: an array with one total per member of a geography dimension, zero for a member without any."""
-    dimension = _table_of(_PEER_KEYS[scope])
-    [member] = _keys([_PEER_KEYS[scope]])
-    peers = request.without(lambda attribute: _table_of(attribute) == dimension, adding=[_PEER_KEYS[scope]])
-    groups = [key for key in peers.keys_reaching(table) if key != member]
-    listed = peers.totals(table, names).where(F.col(member).isNotNull())
-    arrays = listed.groupBy(groups).agg(*[F.collect_list(name).alias(name) for name in names])
-    size = request.table(dimension).agg(F.count("*").cast("int")).scalar()
+    attribute = _PEER_KEYS[TOTALS[names[0]].scope]
+    [member] = _keys([attribute])
+    listed = per_member.where(F.col(member).isNotNull())
+    arrays = listed.groupBy(listed.drop(member, *names).columns).agg(*[F.collect_list(n).alias(n) for n in names])
+    size = request.table(_table_of(attribute)).agg(F.count("*").cast("int")).scalar()
     return arrays.withColumns({name: F.concat(name, F.array_repeat(F.lit(0), size - F.size(name))) for name in names})
 
 
-def _scoped_totals(request: _Request, measures: Sequence[str]) -> list[DataFrame]:
-    """One frame per table and scope, with the totals that the measures need from it."""
-    widened = {
-        Scope.AS_ASKED: request,
-        Scope.EITHER_PERIOD: request.without(lambda attribute: attribute == _PERIOD),
-        Scope.ALL_DIVISIONS: request.without(lambda attribute: _table_of(attribute) == "dim_division"),
-    }
-    frames = []
-    for table, names in total_groups(measures):
-        scopes: dict[Scope, list[str]] = {}
-        for name in names:
-            scope = TOTALS[name].scope
-            # A scope that removes nothing from this request shares the scan of the plain totals.
-            scopes.setdefault(Scope.AS_ASKED if widened.get(scope) == request else scope, []).append(name)
-        for scope, scoped in scopes.items():
-            if scope in widened:
-                frames.append(widened[scope].totals(table, scoped))
-            elif scope in _PEER_KEYS:
-                frames.append(_totals_of_peers(request, table, scoped, scope))
-            else:
-                frames.append(_totals_on_other_days(request, table, scoped, scope))
-    return frames
+def _scoped_totals(request: _Request, table: str, names: Sequence[str]) -> Iterator[DataFrame]:
+    """One frame per scope of a table's totals. All come from one pass, at the finest grain that any of them needs."""
+    scopes: dict[Scope, list[str]] = {}
+    for name in names:
+        scope = TOTALS[name].scope
+        changes_nothing = scope not in _ADDED and request.widened(scope) == request
+        scopes.setdefault(Scope.AS_ASKED if changes_nothing else scope, []).append(name)
+
+    wider = [request.widened(scope) for scope in scopes]
+    partial = request.partial(table, names, [name for each in wider for name in (*each.by, *each.filters)])
+    if len(scopes) > 1:
+        common = {name: wanted for name, wanted in request.filters.items() if all(name in w.filters for w in wider)}
+        partial = materialize(partial.where(_passes(common, table)))
+    for widened, (scope, scoped) in zip(wider, scopes.items()):
+        totals = widened.totals(partial, table, scoped)
+        if scope in _PEER_KEYS:
+            totals = _totals_of_peers(request, totals, scoped)
+        elif scope in _TIME_SCOPES:
+            totals = _totals_on_other_days(request, totals, scoped)
+        yield totals
 
 
 def _on_every_member(request: _Request, totals: DataFrame) -> DataFrame:
-    """Repeat totals along the grouping attributes that they don't depend on."""
+    """The groups that totals stand for: their own, repeated along the attributes that they don't depend on."""
     missing = [attribute for attribute, key in zip(request.by, _keys(request.by)) if key not in totals.columns]
-    # Customers come last and are never the side that is held as a list, as there may be any number of them.
-    for table in sorted(set(map(_table_of, missing)), key=lambda name: (name == _CUSTOMERS, name)):
+    groups = totals.select([key for key in _keys(request.by) if key in totals.columns])
+    for table in sorted(set(map(_table_of, missing))):
         members = request.members(table)
-        shared = [key for key in members.columns if key in totals.columns]
-        if shared:
-            totals = join_null_safe(totals, members, shared)
-        else:
-            totals = for_each_member(members, totals) if table == _CUSTOMERS else for_each_member(totals, members)
-    return totals
+        shared = [key for key in members.columns if key in groups.columns]
+        groups = join_null_safe(groups, members, shared) if shared else for_each_member(groups, members)
+    return groups
 
 
 def adhoc_measure_query(
@@ -209,8 +230,9 @@ def adhoc_measure_query(
 
     There is a row for each group in which some measure has a value. Fact rows whose key the dimension doesn't list
     form a null group. Grouping columns keep their own name unless two would share it. Some measures look beyond
-    their group: those of a period ignore ``period_flag``, growth and year-to-date read days outside the date filters,
-    and ranks and the revenue share compare with all divisions or districts, also those that are filtered out.
+    their group: those of a period ignore ``period_flag`` or the ticket's own date, growth and year-to-date read days
+    outside the date filters, the revenue share compares with all divisions, and a rank compares with all divisions or
+    districts whatever their name or id. A group's value of one measure never depends on which others are asked for.
     """
     request = _Request(_reader(spark, source, calendar), calendar, tuple(dict.fromkeys(by)), filters or {})
     _check(measures, [*request.by, *request.filters])
@@ -218,11 +240,15 @@ def adhoc_measure_query(
     leading = {MEASURES[name].totals[0] for name in measures}
 
     spanning, coarser = [], []
-    for totals in _scoped_totals(request, measures):
-        if leading.intersection(totals.columns) or set(keys) <= set(totals.columns):
-            spanning.append(_on_every_member(request, totals))
-        else:
-            coarser.append(totals)
+    for table, names in total_groups(measures):
+        for totals in _scoped_totals(request, table, names):
+            if set(keys) <= set(totals.columns):
+                spanning.append(totals)
+            elif leading.intersection(totals.columns):
+                coarser.append(materialize(totals))
+                spanning.append(_on_every_member(request, coarser[-1]))
+            else:
+                coarser.append(totals)
     groups = side_by_side(spanning, keys)
     for totals in coarser:
         shared = [key for key in keys if key in totals.columns]

@@ -16,7 +16,7 @@ from tilth.sources.scratch import checkpoint
 
 ROWS_PER_TASK = 1_000_000
 MAX_HOT_KEYS = 10_000
-MAX_MEMBERS = 100_000
+MEMBERS_PER_BLOCK = 10_000
 MAX_BROADCAST_BYTES = 64 * 2**20
 
 
@@ -84,7 +84,8 @@ def side_by_side(aggregates: Iterable[DataFrame], on: Sequence[str] = ()) -> Dat
     Facts must be aggregated before they meet, or their rows multiply. One small grouping replaces a chain of joins.
     """
     stacked = stack(aggregates)
-    return stacked.groupBy(*on).agg(*[F.max(name).alias(name) for name in stacked.columns if name not in on])
+    figures = [F.max(name).alias(name) for name in stacked.columns if name not in on]
+    return stacked.groupBy(*on).agg(*figures) if figures else stacked.distinct()
 
 
 def drill_across(spine: DataFrame, aggregates: Iterable[DataFrame], on: Sequence[str]) -> DataFrame:
@@ -99,15 +100,19 @@ def attach_totals(rows: DataFrame, totals: DataFrame) -> DataFrame:
     return rows.withColumn("_totals", record).select(*rows.columns, "_totals.*")
 
 
-def for_each_member(rows: DataFrame, members: DataFrame, limit: int = MAX_MEMBERS) -> DataFrame:
-    """Repeat every row for each entry of a short list, such as the choices of a slicer, so that empty cells show.
+def for_each_member(rows: DataFrame, members: DataFrame, per_block: int = MEMBERS_PER_BLOCK) -> DataFrame:
+    """Repeat every row for each entry of a list, such as the choices of a slicer, so that empty cells show.
 
-    The list travels to the tasks as one array. A list of more than ``limit`` entries fails the job.
+    The list may have any length. It is hashed into blocks of about ``per_block``, and each block meets the rows apart.
     """
-    entries = F.collect_list(F.struct(*members.columns))
-    refusal = F.raise_error(f"cannot repeat rows for more than {limit} values of {', '.join(members.columns)}")
-    listed = members.limit(limit + 1).agg(F.when(F.count("*") > limit, refusal).otherwise(entries))
-    return rows.withColumn("_members", listed.scalar()).select(*rows.columns, F.inline("_members"))
+    last_block = members.agg(F.floor(F.count("*") / per_block)).scalar()
+    blocks = (
+        members.withColumn("_block", F.pmod(F.xxhash64(*members.columns), last_block + 1))
+        .groupBy("_block")
+        .agg(F.collect_list(F.struct(*members.columns)).alias("_members"))
+    )
+    spread = rows.withColumn("_last", last_block).withColumn("_block", F.explode(F.sequence(F.lit(0), "_last")))
+    return spread.join(blocks, "_block").select(*rows.columns, F.inline("_members"))
 
 
 def as_of_join(rows: DataFrame, history: DataFrame, key: str, day: str, tie_break: str, row_id: str) -> DataFrame:

@@ -4,24 +4,26 @@ Each cell has an ``exposure`` and an ``observed`` count. The fit looks for one f
 that exposure times the cell's factors adds up to the observed counts for each member.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import islice
 
-import pandas as pd
-import pyarrow as pa
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilth.functions.numeric import or_zero
-from tilth.operators.rows import stack
+from tilth.operators.windows import group_total
 from tilth.sources.scratch import checkpoint
 
-MAX_LOCAL_CELLS = 100_000
+# The change in each cell's logarithm by the latest sweep, and by the three iterations before it.
+_MOVES = ("_sweep", "_move_1", "_move_2", "_move_3")
+
+# Cells that still move this far, in logarithms, while the totals are already this close, are drifting off without end.
+_DRIFT, _CLOSE = 0.5, 1e-6
 
 
 class ConvergenceError(RuntimeError):
-    """The fitted totals did not reach the observed ones in the iterations allowed."""
+    """The fitted totals did not reach the observed ones."""
 
 
 @dataclass(frozen=True)
@@ -32,56 +34,53 @@ class MarginFit:
     iterations: int
 
 
-def _sweep_locally(cells: pd.DataFrame, categories: Sequence[str]) -> Iterator[tuple[pd.DataFrame, float]]:
-    def correction(category: str) -> pd.Series:
-        totals = cells.groupby(category)[["observed", "fitted"]].transform("sum")
-        return totals["observed"] / totals["fitted"]
-
-    while True:
-        for category in categories:
-            step = correction(category).fillna(0.0)
-            cells["fitted"] *= step
-            cells[f"{category}_factor"] *= step
-        yield cells, max((correction(category).fillna(1.0) - 1).abs().max() for category in categories)
-
+def _sweep(cells: DataFrame, categories: Sequence[str]) -> DataFrame:
+    """Make each category's totals right in turn. ``_sweep`` lists the logarithms of a cell's corrections."""
+    cells = cells.withColumn("_sweep", F.array())
+    for category in categories:
+        step = F.try_divide(group_total("observed", [category]), group_total("fitted", [category]))
+        scaled = {name: F.col(name) * or_zero("_step") for name in ("fitted", f"{category}_factor")}
+        noted = F.concat("_sweep", F.array(or_zero(F.log("_step"))))
+        cells = cells.withColumn("_step", step).withColumns({**scaled, "_sweep": noted})
+    return checkpoint(cells.drop("_step"))
 
-def _sweep_on_cluster(cells: DataFrame, categories: Sequence[str]) -> Iterator[tuple[DataFrame, float]]:
-    def corrections(category: str) -> DataFrame:
-        return cells.groupBy(category).agg(F.try_divide(F.sum("observed"), F.sum("fitted")).alias("_step"))
 
-    names = cells.columns
-    while True:
-        for category in categories:
-            scaled = {name: F.col(name) * or_zero("_step") for name in ("fitted", f"{category}_factor")}
-            cells = cells.join(corrections(category), category).withColumns(scaled).select(names)
-        cells = checkpoint(cells)
-        steps = stack(corrections(category).select("_step") for category in categories)
-        yield cells, steps.agg(or_zero(F.max(F.abs(F.col("_step") - 1)))).first()[0]
+def _best_blend(cells: DataFrame, categories: int) -> tuple[float, list[float]]:
+    """The sweep's largest correction, and the weights of the ``_MOVES`` by a Newton step on the Poisson likelihood."""
+    moves = [f"({' + '.join(f'{name}[{at}]' for at in range(categories))})" for name in _MOVES]
+    slopes = [f"sum((observed - fitted) * {move})" for move in moves]
+    bends = [f"sum(fitted * {move} * {other})" for move in moves for other in moves]
+    largest = "max(greatest(array_max(_sweep), -array_min(_sweep)))"
+    gap, *sums = (value or 0.0 for value in cells.selectExpr(largest, *slopes, *bends).first())
+    slope, *bend = np.reshape(sums, (-1, len(moves)))
+    scale = np.sqrt(np.where(np.diag(bend) > 0, np.diag(bend), 1))
+    return gap, (np.linalg.lstsq(bend / np.outer(scale, scale), slope / scale, rcond=1e-10)[0] / scale).tolist()
 
 
 def fit_margins(
-    cells: DataFrame,
-    categories: Sequence[str],
-    tolerance: float = 1e-12,
-    max_iterations: int = 5000,
-    max_local_cells: int = MAX_LOCAL_CELLS,
+    cells: DataFrame, categories: Sequence[str], tolerance: float = 1e-12, max_iterations: int = 200
 ) -> MarginFit:
     """Fit until every member's total is right to the relative ``tolerance``, or raise ``ConvergenceError``.
 
-    The cells are an aggregate, whose size depends on the number of labels and not on the number of rows behind them.
-    A table of at most ``max_local_cells`` is iterated in memory; a larger one by a Spark job per iteration.
+    Each sweep is followed by the best blend of the latest moves (Cragg and Levy, 1969). That takes a slow fit from
+    hundreds of Spark jobs to a dozen or two, and shows as quickly when there is no finite solution.
     """
-    start = {"fitted": F.col("exposure").cast("double"), **{f"{name}_factor": F.lit(1.0) for name in categories}}
-    cells = checkpoint(cells.withColumns(start))
-    size = cells.count()
-    if size == 0:
-        return MarginFit(cells, 0)
-
-    small = size <= max_local_cells
-    sweeps = _sweep_locally(cells.toPandas(), categories) if small else _sweep_on_cluster(cells, categories)
-    for iterations, (fitted, gap) in enumerate(islice(sweeps, max_iterations), 1):
-        if gap <= tolerance:
-            if small:
-                fitted = cells.sparkSession.createDataFrame(pa.Table.from_pandas(fitted), cells.schema)
-            return MarginFit(fitted, iterations)
-    raise ConvergenceError(f"the totals of {', '.join(categories)} don't match after {max_iterations} iterations")
+    factors = [f"{category}_factor" for category in categories]
+    start = {"fitted": F.col("exposure").cast("double"), **dict.fromkeys(factors, F.lit(1.0))}
+    cells = cells.withColumns({**start, **dict.fromkeys(_MOVES, F.lit([0.0] * len(categories)))})
+    for iteration in range(1, max_iterations + 1):
+        cells = _sweep(cells, categories)
+        gap, weights = _best_blend(cells, len(categories))
+        # The first sweep may have set cells to zero, which no logarithm shows.
+        if gap <= tolerance and iteration > 1:
+            return MarginFit(cells.drop(*_MOVES), iteration)
+        leaps = [sum(weight * F.col(name)[at] for name, weight in zip(_MOVES, weights)) for at in range(len(factors))]
+        reach = cells.where("fitted > 0").agg(or_zero(F.max(F.abs(sum(leaps))))).first()[0]
+        if gap < _CLOSE and reach > _DRIFT:
+            break
+        leaps = [leap / max(reach, 1) for leap in leaps]
+        moved = F.array(*[leap + F.col("_sweep")[at] for at, leap in enumerate(leaps)])
+        scaled = {name: F.col(name) * F.exp(leap) for name, leap in [*zip(factors, leaps), ("fitted", sum(leaps))]}
+        live = {name: F.when(F.col(name) > 0, value).otherwise(0.0) for name, value in scaled.items()}
+        cells = cells.withColumns({**live, **dict(zip(_MOVES[1:], [moved, *map(F.col, _MOVES[1:])]))})
+    raise ConvergenceError(f"the totals of {', '.join(categories)} have no fit after {iteration} iterations")
