@@ -95,8 +95,8 @@ def test_bootstrap_interval_is_accurate_and_repeatable(spark, small):
         assert row[4:] == pytest.approx((lower, upper), abs=(upper - lower) / 10)
 
 
-def test_mix_adjustment_matches_every_margin_with_one_lift(spark, folder):
-    fit = attribution.mix_adjusted_conversion_lift(spark, folder).toPandas()
+def test_mix_adjustment_matches_every_margin_with_one_lift(spark, folder, out):
+    fit = attribution.mix_adjusted_conversion_lift(spark, folder, out).toPandas()
     assert fit.sessions.sum() == ratable(folder).dropna(subset=["division_name", "channel"]).sessions.sum()
     for category in ("division_name", "channel", "period"):
         totals = fit.groupby(category)[["conversions", "fitted_conversions"]].sum()
@@ -105,6 +105,8 @@ def test_mix_adjustment_matches_every_margin_with_one_lift(spark, folder):
     rates = fit.pivot_table("rate", ["division_name", "channel"], "period")
     [lift] = set(fit.adjusted_lift_pct)
     assert (rates.post / rates.pre).dropna().to_numpy() == pytest.approx(1 + lift / 100)
+    [report] = spark.read.json(f"{out}/fit_report").collect()
+    assert (report.cells, report.adjusted_lift_pct) == (len(fit), lift) and 1 < report.iterations < 50
 
 
 @pytest.mark.parametrize(
@@ -242,6 +244,7 @@ def test_the_rehearsal_restores_spellings_and_dates_and_measures_the_fills(spark
     assert scores == {
         **{"lower": (30, 30, None), "pad": (20, 20, None), "no_bounce": (8, 8, 0.0), "placeholder": (2, 0, 3.0)},
         **{"day_first": (40, 40, None), "negative": (1, 1, 0.0), "no_division": (6, 6, None), "upper": (16, 16, None)},
+        "duplicate": (2, 2, None),
     }
 
 

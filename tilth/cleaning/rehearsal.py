@@ -112,25 +112,30 @@ def rehearsal_exports_publish(spark: SparkSession, source: Source, out: str | No
 def score_repair(
     truth: DataFrame, key: str, defects: Sequence[Defect], repair: Callable[[DataFrame], DataFrame], seed: int
 ) -> DataFrame:
-    """Dirty a table, repair it as an all-text export, and count per defect how many cells got their value back."""
+    """Dirty a table, repair it as an all-text export, and count per defect how many cells got their value back.
+
+    For a defect that repeats rows, the counts are those of the copies made and of the copies removed.
+    """
     dirty = inject_defects(truth, key, defects, seed)
     repaired = repair(_as_text(dirty, truth.columns))
     hits = dirty.where((F.col("copy_no") == 1) & (F.col("defects") != "")).select(key, "defects")
     compared = hits.join(truth.select(key, F.struct("*").alias("was")), key)
-    compared = compared.join(repaired.select(key, F.struct(*truth.columns).alias("now")), key)
+    survivors = repaired.groupBy(key).agg(F.min(F.struct(*truth.columns)).alias("now"), F.count("*").alias("rows_left"))
+    compared = compared.join(survivors, key)
 
     def outcome(defect: Defect) -> Column:
-        was, now = F.col("was")[defect.column], F.col("now")[defect.column]
-        numeric = dict(truth.dtypes)[defect.column] in ("bigint", "double")
+        name = defect.column
+        was, now = (F.col("was")[name], F.col("now")[name]) if name else (F.lit(1), F.col("rows_left"))
+        numeric = dict(truth.dtypes).get(name) in ("bigint", "double")
         return F.struct(
             F.lit(defect.name).alias("defect"),
-            F.lit(defect.column).alias("column_name"),
+            F.lit(name).cast("string").alias("column_name"),
             (was.isNotNull() & (F.find_in_set(F.lit(defect.name), "defects") > 0)).alias("damaged"),
             (was == now).alias("restored"),
             (F.abs(was - now) if numeric else F.lit(None)).cast("double").alias("error"),
         )
 
-    outcomes = compared.select(F.inline(F.array(*[outcome(defect) for defect in defects if defect.column])))
+    outcomes = compared.select(F.inline(F.array(*map(outcome, defects))))
     return (
         outcomes.where("damaged")
         .groupBy("defect", "column_name")

@@ -15,7 +15,7 @@ from tilth.model.rules import NUTRIENTS, SENSOR_RANGES
 from tilth.operators.copies import drop_copies
 from tilth.operators.joins import attach_totals
 from tilth.operators.regression import fitted, least_squares
-from tilth.sources.scratch import new_folder
+from tilth.sources.scratch import materialize, new_folder
 from tilth.sources.tables import Source, read_table, write_json, write_parquet
 
 # The degree of the curve that is fitted for each sensor.
@@ -91,6 +91,7 @@ def nutrient_estimation(
     readings = with_nutrient_sensor(drop_copies(readings, "reading_id"), read_table(spark, source, "dim_product"))
     measured = all_of([F.col("capable"), *[present(nutrient).isNotNull() for nutrient in NUTRIENTS]])
     held_out = F.col("date") >= holdout_start
+    readings = materialize(readings.where(measured | held_out))
     _train(readings.where(measured & ~held_out), f"{out}/model")
 
     estimated = estimate_nutrients(readings.where(held_out).withColumn("is_measured", measured), f"{out}/model")

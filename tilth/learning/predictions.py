@@ -10,7 +10,7 @@ from tilth.model.calendar import CALENDAR, Calendar
 from tilth.operators.copies import drop_copies
 from tilth.operators.numbering import with_following
 from tilth.plans.fleet import device_readings
-from tilth.sources.scratch import new_folder
+from tilth.sources.scratch import materialize, new_folder
 from tilth.sources.tables import Source, read_table, write_json, write_parquet
 
 LOW_CSAT = 2
@@ -49,7 +49,7 @@ def next_alert_prediction(
     out = out or new_folder(spark, "next-alert")
     readings = device_readings(read_table(spark, source, "fact_iot_readings"), calendar)
     inputs = readings.select("reading_id", "device_id", "date", *[curve.name for curve in NEXT_ALERT.curves])
-    distinct, held_out = drop_copies(inputs, "reading_id"), F.col("date") >= holdout_start
+    distinct, held_out = materialize(drop_copies(inputs, "reading_id")), F.col("date") >= holdout_start
     NEXT_ALERT.train(_with_next_alert(distinct.where(~held_out)), "next_alert", f"{out}/model")
 
     scored = NEXT_ALERT.score(_with_next_alert(distinct.where(held_out)), f"{out}/model", "alert_probability")

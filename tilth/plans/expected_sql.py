@@ -232,15 +232,18 @@ FROM firsts"""
 
 DEPLOYMENT_COVERAGE_SQL = f"""
 WITH due AS (
-    SELECT customer_id, division_name,
+    SELECT customer_id, division_name, order_date,
            order_date + 7 * unnest(range(greatest(1, (DATE '2026-04-30' - order_date) // 7)))::INTEGER AS date
     FROM ({DEVICE_DEPLOYMENTS_SQL}) WHERE order_date <= DATE '2026-04-30'),
 checked AS (
     SELECT *, EXISTS (SELECT 1 FROM fact_iot_readings r WHERE r.customer_id = due.customer_id
-                      AND r.date BETWEEN due.date AND least(due.date + 6, DATE '2026-04-30')) AS met
-    FROM due)
+                      AND r.date BETWEEN due.date AND least(due.date + 6, DATE '2026-04-30')) AS met,
+           EXISTS (SELECT 1 FROM fact_iot_readings r WHERE r.customer_id = due.customer_id
+                   AND r.date BETWEEN order_date AND DATE '2026-04-30') AS heard
+    FROM due WHERE {IN_CALENDAR})
 SELECT {_BY_MONTH}, division_name, count(*) AS reports_due, count(*) FILTER (met) AS reports_met,
-       100 * reports_met / reports_due AS coverage_pct
+       100 * reports_met / reports_due AS coverage_pct, count(DISTINCT customer_id) AS deployments_due,
+       count(DISTINCT customer_id) FILTER (NOT heard) AS never_reported
 FROM checked GROUP BY 1, 2"""
 
 READING_SCHEDULE_SQL = f"""

@@ -7,15 +7,15 @@ fills a window with no more rows than the calendar has days.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tilth.functions.dates import scheduled_periods
-from tilth.functions.numeric import as_shown, or_zero, percent
+from tilth.functions.dates import month_start, scheduled_periods
+from tilth.functions.numeric import as_shown, percent
 from tilth.model.calendar import CALENDAR, Calendar
 from tilth.model.rules import ENTRY_TIER, LOW_BATTERY, REPORT_INTERVAL_DAYS, SENSOR_RANGES, TOP_TIER
 from tilth.operators.copies import drop_copies
-from tilth.operators.joins import lookup, side_by_side
 from tilth.operators.numbering import number_rows
 from tilth.operators.rows import aggregate_by_month, expand_schedule, first_per_key
 from tilth.operators.windows import previous_row
+from tilth.sources.scratch import materialize
 from tilth.sources.tables import Source, read_table
 
 # A rise of more than this many points means that the battery was recharged or replaced.
@@ -51,27 +51,30 @@ def device_deployments(spark: SparkSession, source: Source) -> DataFrame:
 def deployment_coverage(spark: SparkSession, source: Source, calendar: Calendar = CALENDAR) -> DataFrame:
     """How many of the weekly reports due from sold devices came in, per month due and division of delivery.
 
-    Each deployment is due to report weekly from its order date. Because the schedule starts from orders, it also shows
-    devices that were never switched on, which no analysis of the readings alone can see.
+    Each deployment is due to report weekly from its order date, and reports due within the calendar count. Because the
+    schedule starts from orders, it also shows devices that were never switched on, which no analysis of the readings
+    alone can see: of the ``deployments_due``, those that ``never_reported`` sent nothing from their order on.
     """
     deployments = _first_connected_orders(spark, source).select("customer_id", "order_date", "division_name")
-    end = F.lit(calendar.end)
-    due = expand_schedule(deployments, "order_date", end, REPORT_INTERVAL_DAYS).withColumnRenamed("due_date", "date")
-
     readings = read_table(spark, source, "fact_iot_readings").where(F.col("date") <= calendar.end)
-    week = F.floor(F.datediff("date", "order_date") / REPORT_INTERVAL_DAYS).cast("int")
-    met = (
-        lookup(readings.select("customer_id", "date"), deployments, ["customer_id"])
-        .where(week.between(0, scheduled_periods("order_date", end, REPORT_INTERVAL_DAYS) - 1))
-        .select("customer_id", "division_name", F.date_add("order_date", week * REPORT_INTERVAL_DAYS).alias("date"))
-        .distinct()
+    heard = readings.groupBy("customer_id").agg(F.collect_set("date").alias("days"))
+    weeks = F.transform("days", lambda day: F.floor(F.datediff(day, "order_date") / REPORT_INTERVAL_DAYS))
+    weeks_heard = F.coalesce(F.filter(F.array_distinct(weeks), lambda week: week >= 0), F.array())
+    tracked = materialize(deployments.join(heard, "customer_id", "left").withColumn("weeks", weeks_heard).drop("days"))
+
+    due = expand_schedule(tracked, "order_date", F.lit(calendar.end), REPORT_INTERVAL_DAYS)
+    since = F.greatest(month_start(), F.lit(calendar.start), "order_date")
+    first_of_month = F.datediff("date", since) < REPORT_INTERVAL_DAYS
+    met = F.count_if(F.array_contains("weeks", F.col("period_no")))
+    return aggregate_by_month(
+        due.withColumnRenamed("due_date", "date").where(calendar.covers()),
+        F.count("*").alias("reports_due"),
+        met.alias("reports_met"),
+        percent(met, F.count("*")).alias("coverage_pct"),
+        F.count_if(first_of_month).alias("deployments_due"),
+        F.count_if(first_of_month & (F.size("weeks") == 0)).alias("never_reported"),
+        by=["division_name"],
     )
-    counts = [
-        aggregate_by_month(reports, F.count("*").alias(name), by=["division_name"])
-        for name, reports in (("reports_due", due), ("reports_met", met))
-    ]
-    coverage = side_by_side(counts, ["year_month", "division_name"]).withColumn("reports_met", or_zero("reports_met"))
-    return coverage.withColumn("coverage_pct", percent("reports_met", "reports_due"))
 
 
 def reading_schedule(spark: SparkSession, source: Source, calendar: Calendar = CALENDAR) -> DataFrame:
