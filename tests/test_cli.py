@@ -29,6 +29,17 @@ def test_measures_can_be_requested(spark, tiny, out):
     assert sorted(row.quarter for row in spark.read.parquet(out).collect()) == ["Q3", "Q4"]
 
 
+def test_two_filters_on_one_attribute_are_refused(tiny, capsys):
+    with pytest.raises(SystemExit):
+        main(["adhoc_measure_query", tiny, "--filters", "dim_date.year=2025", "--filters", "dim_date.year=2026"])
+    assert "dim_date.year is given twice" in capsys.readouterr().err
+
+
+def test_channel_aliases_can_be_given(spark, tiny, out):
+    main(["clean_traffic_export", tiny, "--aliases", "Poster QR=Print", "--save", out])
+    assert {row.channel for row in spark.read.parquet(out).collect()} & {"Poster QR", "Print"} == {"Print"}
+
+
 def test_a_stream_runs_until_it_has_caught_up(spark, tiny, out, capsys):
     main(["stream_sales_cards", tiny, out, "--files-per-batch", "1", "--show", "1"])
     assert "revenue_bdt" in capsys.readouterr().out

@@ -8,12 +8,13 @@ import pyarrow.csv
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import arrow_table, assert_matches_sql, assert_rows, run_sql, tables
+from tests.support import arrow_table, assert_matches_sql, assert_rows, backdate, run_sql, tables
 from tilth.cleaning.exports import clean_sales_export
 from tilth.cleaning.rehearsal import rehearsal_exports_publish
-from tilth.jobs import bi_model, expected_sql, publishing, refresh, upserts, warehouse
+from tilth.jobs import bi_model, expected_sql, intake, publishing, refresh, upserts, warehouse
 from tilth.jobs.incremental import telemetry_incremental_refresh
-from tilth.jobs.landing import export_csv_landing
+from tilth.jobs.landing import export_csv_landing, workbook_ingest
+from tilth.jobs.reconciliation import kpi_reconciliation
 from tilth.measures import expected_sql as measures_sql
 from tilth.model.calendar import CALENDAR
 from tilth.model.schemas import EXPORTS, GAP_LOG, SCHEMAS, STORED_STAR
@@ -54,6 +55,133 @@ def test_the_star_survives_csv_and_the_warehouse_and_a_failed_load(spark, rough,
     assert warehouse.attach_warehouse(spark, out, "elsewhere")["dim_product"].count() == 6
 
 
+def test_a_bad_delivery_leaves_the_loaded_table_in_place(spark, tmp_path, out):
+    header = ",".join(SCHEMAS["dim_division"].names)
+
+    def load(case, *contents):
+        delivery = tmp_path / case
+        (delivery / "dim_division").mkdir(parents=True)
+        for name in {"dim_date", *STORED_STAR} - {"dim_division"}:
+            pq.write_table(arrow_table(name, "", []), delivery / f"{name}.parquet")
+        for number, content in enumerate(contents):
+            (delivery / "dim_division" / f"{number}.csv").write_text(content)
+        warehouse.warehouse_load(spark, str(delivery), out, "guarded")
+        return spark.table("guarded.dim_division").select("latitude")
+
+    good = f"{header}\nn,North,2.5,1.0E-3,High,1\n"
+    assert_rows(load("good", good), [(2.5,)])
+    bad = {"no_file": [], "zero_bytes": [""], "one_blank": [good, "\r\n"], "suffix": [good.replace("2.5", "2.5d")]}
+    for case, contents in bad.items():
+        with pytest.raises(warehouse.LoadError, match="dim_division"):
+            load(case, *contents)
+        assert spark.table("guarded.dim_division").count() == 1
+    assert_rows(load("header_only", header), [])
+
+
+def test_an_inferred_table_is_replaced_with_its_new_types(spark, tmp_path, out):
+    def load(content):
+        (tmp_path / "in").mkdir(exist_ok=True)
+        (tmp_path / "in" / "plots.csv").write_text(content)
+        return warehouse.inferred_csv_load(spark, str(tmp_path / "in"), out, "found").drop("table_name")
+
+    for _ in range(2):
+        profile = load("acres,date\n3,2025-01-01\n-2,\n")
+        assert_rows(profile, [("acres", 1, "bigint", 2, 0, -2.0, 3.0), ("date", 2, "date", 2, 1, None, None)])
+    load("acres\n2.5\n")
+    with pytest.raises(warehouse.LoadError, match="plots"):
+        load("acres\n1,2\n")
+    assert_rows(spark.sql("SELECT * FROM found.plots"), [(2.5,)])
+
+
+def test_drops_are_cleaned_together_with_aliases_over_several_runs(spark, tmp_path, out):
+    export, source = "web_traffic_export", tables(spark, dim_district=("district_id", []))
+
+    def take_in(*rows):
+        drop = tables(spark, web_traffic_export=("traffic_id channel division_name bounce_rate_pct", rows))[export]
+        write_csv(drop, str(tmp_path / "drops" / export), mode="append")
+        report = intake.export_intake_run(spark, source, out, str(tmp_path / "drops"))
+        assert report.count() == 20
+        return written_json(f"{out}/cleaned/quality_report")[export]
+
+    take_in(("1", " RADIO spot", "North", "10"), ("2", "web search", "North", None))
+    (tmp_path / "drops" / export / "wrong.csv").write_text("a,b\n1,2\n")
+    counts = take_in(("1", "Radio", "North", "10"), ("1", "Radio Spot", "North", "10"), ("3", None, "North", "30"))
+    metrics = ("rows_before", "rows_from_workbooks", "channel_aliases_applied", "duplicate_rows_removed")
+    assert [counts[metric] for metric in metrics] == [5, 0, 2, 2]
+    cleaned = read_csv(spark, f"{out}/cleaned/{export}", SCHEMAS["fact_web_traffic"])
+    assert_rows(cleaned.select("channel", "bounce_rate_pct"), [("Radio", 10.0), ("Web Search", 20.0), (None, 30.0)])
+    assert_rows(stored(spark, f"{out}/drops/{export}/set_aside").select("reason"), [("unexpected_header",)])
+
+
+def test_workbooks_and_drops_are_cleaned_as_one_export(spark, small, tmp_path, out):
+    sheets = {export: {} for export in EXPORTS}
+    for file, sheet, row_no, name, text in workbook_ingest(spark, small).collect():
+        sheets[sheet].setdefault((file, row_no), {})[name] = text
+    pq.write_table(pq.read_table(f"{small}/dim_district.parquet"), tmp_path / "dim_district.parquet")
+    for export, rows in sheets.items():
+        given = pq.read_table(f"{small}/{export}.parquet")
+        together = pyarrow.Table.from_pylist([*given.to_pylist(), *rows.values()], given.schema)
+        pq.write_table(together, tmp_path / f"{export}.parquet")
+        write_csv(read_table(spark, small, export), str(tmp_path / "drops" / export))
+
+    _, expected = run_sql(str(tmp_path), expected_sql.QUALITY_REPORT_SQL)
+    expected += [(export, "rows_from_workbooks", len(rows)) for export, rows in sheets.items()]
+    report = intake.export_intake_run(spark, small, out, str(tmp_path / "drops"), aliases={})
+    assert_rows(report, [*expected, ("web_traffic_export", "channel_aliases_applied", 0)])
+    assert spark.read.parquet(f"{out}/workbooks/quarantine").columns == ["file_name", "reason"]
+
+
+def test_no_dashboard_is_published_from_a_partly_merged_star(spark, tiny, out, crash_once):
+    crash_once("fact_sales/table")
+    with pytest.raises(RuntimeError, match="simulated crash"):
+        intake.export_merge_refresh(spark, tiny, out)
+    assert not Path(out, "dashboard").exists()
+    moved = intake.export_merge_refresh(spark, tiny, out)
+    assert_matches_sql(moved, tiny, expected_sql.MOVED_FIGURES_SQL)
+    card = spark.read.parquet(f"{out}/dashboard/summaries/kpi_cards").where("selection = 'All'").select("revenue_bdt")
+    assert_rows(card, moved.where("metric = 'revenue_bdt'").selectExpr("sum(value_after)"))
+
+
+def test_reconciliation_shows_which_figures_differ_from_the_headline(spark, out):
+    traffic = [("2025-11-29", 100, 1, 1.0), ("2025-11-30", 100, 3, 3.0), ("2025-12-01", 150, 6, 4.0)]
+    readings = [("2025-01-01", "North", "a"), ("2025-02-01", "North", "b")]
+    source = tables(
+        spark,
+        dim_division=("division_id division_name", [("n", "North")]),
+        fact_sales=("date division_name total_amount_bdt", [("2025-02-01", None, "0.50"), (None, "North", 90)]),
+        fact_iot_readings=("date division_name device_id", readings),
+        fact_web_traffic=("date sessions conversions conversion_rate_pct", traffic),
+    )
+    expected = [
+        *[("revenue", name, 90.5, 90.5, True) for name in ("kpi_cards", "executive_cards", "regional_sales")],
+        ("revenue", "monthly_trend", 90.5, 0.5, False),
+        ("revenue", "division_summary", 90.5, 90.0, True),
+        ("devices", "kpi_cards", 2.0, 1.0, False),
+        ("devices", "executive_cards", 2.0, 2.0, True),
+        *[("conversion_lift", name, 100.0, 100.0, True) for name in ("launch_measures", "launch_impact")],
+        ("traffic_lift", "launch_measures", 50.0, -25.0, False),
+        ("traffic_lift", "launch_impact", 50.0, 50.0, True),
+    ]
+    assert_rows(kpi_reconciliation(spark, source, out), expected)
+    undecided = kpi_reconciliation(spark, tables(spark), out).where("agrees IS NULL")
+    assert (undecided.count(), spark.read.json(f"{out}/reconciliation").count()) == (10, 11)
+
+
+@pytest.mark.parametrize(
+    ("merge", "export"),
+    [
+        (upserts.sales_upsert, "sales_export"),
+        (upserts.traffic_upsert, "web_traffic_export"),
+        (upserts.customer_upsert, "customers_export"),
+    ],
+)
+def test_rejects_of_all_exports_are_kept_and_never_repeated(spark, out, merge, export):
+    for division in ("North", "South", "South"):
+        merge(spark, tables(spark, **{export: ("division_name", [(division,)])}), out)
+    rejected, reason = spark.read.parquet(f"{out}/quarantine"), f"missing_{EXPORTS[export].names[0]}"
+    assert_rows(rejected.select("division_name", "reject_reason"), [("North", reason), ("South", reason)])
+
+
 def test_single_csv_files_are_a_source_and_the_gap_log_travels_with_them(spark, tiny, tmp_path, out):
     for name in STORED_STAR:
         pyarrow.csv.write_csv(pq.read_table(f"{tiny}/{name}.parquet"), tmp_path / f"{name}.csv")
@@ -64,7 +192,10 @@ def test_single_csv_files_are_a_source_and_the_gap_log_travels_with_them(spark,
     check_tables(spark, str(tmp_path), STORED_STAR)
     points = publishing.report_pages_refresh(spark, str(tmp_path), f"{out}/report")
     assert_matches_sql(points, tiny, measures_sql.REPORT_VISUALS_SQL)
-    assert_matches_sql(spark.read.parquet(f"{out}/report/executive_cards"), tiny, measures_sql.EXECUTIVE_CARDS_SQL)
+    pages = "executive_cards division_revenue_map customer_value_slices soil_trend support_overview support_page"
+    for name in pages.split():
+        expected = getattr(measures_sql, f"{name.upper()}_SQL")
+        assert_matches_sql(spark.read.parquet(f"{out}/report/{name}"), tiny, expected)
     assert_rows(spark.read.parquet(f"{out}/report/{GAP_LOG}"), [note])
 
     publishing.star_csv_publish(spark, str(tmp_path), f"{out}/star")
@@ -234,6 +365,7 @@ def test_csv_drops_land_once_and_bad_files_are_set_aside(spark, rough, tmp_path,
     }
     for name, content in late.items():
         (drops / export / name).write_bytes(content.encode())
+        backdate(drops / export / name, days=60)
     for table in ("landed", "set_aside"):
         crash_once(table, "after")
         with pytest.raises(Exception, match="simulated crash"):
@@ -268,10 +400,11 @@ def test_deliveries_restate_only_their_months_and_count_a_reading_once(spark, tm
 
     deliver("2.parquet", (2, "02", "a", 7.0), (3, "01", "a", 7.0), (4, "01", "b", None))
     deliver("3.parquet", (3, "01", "a", 7.0), (5, "03", None, 5.0))
-    for table in ("rollup", "readings"):
+    for table in ("rollup", "devices", "readings"):
         crash_once(table, "after")
         with pytest.raises(RuntimeError, match="simulated crash"):
             refreshed()
+        deliver("0.parquet", (5, "03", None, 5.0))
     assert_rows(refreshed(), [("2025-01", 3, 6.5, 2), ("2025-02", 1, 7.0, 1), ("2025-03", 1, 5.0, 0)])
     rollup = VersionedTable(spark, f"{out}/rollup")
     assert rollup.folders(["2025-02"]) == february

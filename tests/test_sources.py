@@ -57,11 +57,20 @@ def test_typed_csv_refuses_what_does_not_fit(spark, tmp_path, content):
         csv.read_csv(spark, str(tmp_path), schema).collect()
 
 
-def test_inferred_csv_reads_named_date_columns(spark, tmp_path):
-    (tmp_path / "rows.csv").write_text("n,x,d,kind\n1,1.5,04/03/2025,None\n,NaN,2025-03-05,\n")
-    rows = csv.read_csv_inferred(spark, str(tmp_path), ["d"])
-    assert [kind for _, kind in rows.dtypes] == ["int", "double", "date", "string"]
-    assert_rows(rows, [(1, 1.5, day("2025-03-04"), "None"), (None, None, day("2025-03-05"), None)])
+def test_typed_csv_reads_doubles_in_every_usual_notation(spark, tmp_path):
+    (tmp_path / "rows.csv").write_text("x\n1.0E-7\n-.5\n7\n-Infinity\nNaN\n")
+    rows = csv.read_csv(spark, str(tmp_path), T.StructType.fromDDL("x double"))
+    assert_rows(rows, [(1e-7,), (-0.5,), (7.0,), (-math.inf,), (None,)])
+
+
+def test_inferred_csv_judges_all_values_of_all_files(spark, tmp_path):
+    header = "flag,n,big,x,d,suffixed,padded,blank,a.b\n"
+    (tmp_path / "1.csv").write_text(f"{header}TRUE,+1,1,1,04/03/2025,1,1,1,\n")
+    (tmp_path / "2.csv").write_text(f'{header}false,,{2**63},-1.5e3,2025-03-05,2.5d, 2,"",\n')
+    rows = csv.read_csv_inferred(spark, str(tmp_path), ["d", "absent"])
+    assert [kind for _, kind in rows.dtypes] == ["boolean", "bigint", "double", "double", "date", *["string"] * 4]
+    first = (True, 1, 1.0, 1.0, day("2025-03-04"), "1", "1", "1", None)
+    assert_rows(rows, [first, (False, None, 2.0**63, -1500.0, day("2025-03-05"), "2.5d", " 2", "", None)])
 
 
 def test_json_keeps_null_fields(spark, out):
@@ -112,13 +121,33 @@ def test_compaction_keeps_the_rows_and_the_batch_and_retires_the_old_folders(spa
     table = VersionedTable(spark, out, rows.schema, by_month())
     for batch in ("first", "second"):
         table.append(table.draft(rows), batch)
-    scattered = table.folders(["2025-01"])
-    table.compact(["2025-01"])
+    scattered = sorted(table.folders())
+    table.compact(max_folders=1)
     table.draft(rows)
     assert_rows(table.read(), rows.union(rows))
     assert (table.last_batch, len(table.folders(["2025-01"])), table.retired_folders()) == ("second", 1, scattered)
 
 
+def test_compaction_leaves_a_large_old_folder_alone(spark, out):
+    table = VersionedTable(spark, out, spark.range(1).schema)
+    table.append(table.draft(spark.range(100_000)))
+    [large] = table.folders()
+    for _ in range(6):
+        table.append(table.draft(spark.range(1, numPartitions=1)))
+        table.compact(max_folders=3)
+        assert len(table.folders()) <= 3
+    assert (table.folders()[0], table.read().count()) == (large, 100_006)
+    with pytest.raises(SchemaError, match="other columns"):
+        VersionedTable(spark, out, T.StructType.fromDDL("id long, added long")).read()
+
+
+def test_a_workspace_removes_only_what_it_made(spark):
+    kept = scratch.materialize(spark.range(3))
+    with scratch.workspace(spark) as folder:
+        assert scratch.materialize(kept, folder).count() == 3
+    assert not Path(folder).exists() and kept.count() == 3
+
+
 def test_a_second_writer_is_refused(spark, out):
     rows = spark.range(2)
     one, other = VersionedTable(spark, out, rows.schema), VersionedTable(spark, out, rows.schema)

@@ -95,9 +95,14 @@ def repair_customers(raw: DataFrame, districts: DataFrame) -> DataFrame:
     return matched.withColumns({**repairs, **parse_columns(SIGNUP)}).select(*raw.columns, "defects")
 
 
-def clean_traffic_export(spark: SparkSession, source: Source, channels: Sequence[str] = TRAFFIC_CHANNELS) -> DataFrame:
+def clean_traffic_export(
+    spark: SparkSession,
+    source: Source,
+    channels: Sequence[str] = TRAFFIC_CHANNELS,
+    aliases: Mapping[str, str] | None = None,
+) -> DataFrame:
     """The web traffic export with channels normalised, copies dropped, cells typed and gaps filled."""
-    return repair_traffic(read_table(spark, source, "web_traffic_export"), channels).drop("defects")
+    return repair_traffic(read_table(spark, source, "web_traffic_export"), channels, aliases).drop("defects")
 
 
 def clean_sales_export(spark: SparkSession, source: Source) -> DataFrame:

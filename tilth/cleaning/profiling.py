@@ -29,14 +29,17 @@ def table_inventory(tables: Mapping[str, DataFrame]) -> DataFrame:
     return stack_labelled({name: size_of(rows) for name, rows in tables.items()}, "table_name")
 
 
-def null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Position, type, rows and nulls of every column of the tables."""
+def null_profile(tables: Mapping[str, DataFrame], extremes: bool = False) -> DataFrame:
+    """Position, type, rows and nulls of every column of the tables, and on request the extremes of numbers."""
     figures = {
         "column_no": "{position}",
         "data_type": "typeof(min({cell}))",
         "row_count": "count(*)",
         "null_count": "count(*) - count({cell})",
     }
+    if extremes:
+        number = "if(typeof({cell}) IN ('bigint', 'double'), double(string({cell})), NULL)"
+        figures |= {"min_number": f"min({number})", "max_number": f"max({number})"}
     profiles = {name: summarise_columns(rows, rows.columns, **figures) for name, rows in tables.items()}
     return stack_labelled(profiles, "table_name")
 

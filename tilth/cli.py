@@ -12,7 +12,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from tilth.cleaning import exports, profiling, rehearsal, validation
-from tilth.jobs import bi_model, incremental, landing, publishing, refresh, upserts, warehouse
+from tilth.jobs import bi_model, incremental, intake, landing, publishing, reconciliation, refresh, upserts, warehouse
 from tilth.learning import clusters, forecast, nutrients, predictions
 from tilth.measures import reports, requests
 from tilth.model.calendar import CALENDAR, Calendar
@@ -29,6 +29,8 @@ COMMANDS: tuple[Command, ...] = (
     refresh.full_refresh,
     bi_model.bi_model_refresh,
     incremental.telemetry_incremental_refresh,
+    intake.export_intake_run,
+    intake.export_merge_refresh,
     landing.export_csv_landing,
     landing.workbook_ingest,
     publishing.dashboard_publish,
@@ -36,10 +38,13 @@ COMMANDS: tuple[Command, ...] = (
     publishing.export_cleaning_run,
     publishing.report_pages_refresh,
     publishing.star_csv_publish,
+    publishing.support_page_refresh,
+    reconciliation.kpi_reconciliation,
     upserts.customer_upsert,
     upserts.sales_upsert,
     upserts.traffic_upsert,
     warehouse.analyst_sql_run,
+    warehouse.inferred_csv_load,
     warehouse.warehouse_load,
     exports.approx_median_fill,
     exports.clean_customers_export,
@@ -128,11 +133,17 @@ COMMANDS: tuple[Command, ...] = (
 )
 
 
-def _filter(text: str) -> tuple[str, Any]:
-    attribute, equals, value = text.partition("=")
-    if not equals:
-        raise argparse.ArgumentTypeError(f"expected TABLE.COLUMN=VALUE, not {text}")
-    return attribute, json.loads(value) if value.startswith("[") else value
+class _Pairs(argparse.Action):
+    """Gathers ``NAME=VALUE`` arguments into a mapping, and refuses a name that comes twice."""
+
+    def __call__(self, parser: argparse.ArgumentParser, options: argparse.Namespace, texts: Any, *_: Any) -> None:
+        pairs = getattr(options, self.dest, None) or {}
+        for text in texts:
+            name, equals, value = text.partition("=")
+            if not equals or name in pairs:
+                parser.error(f"{name} is given twice" if equals else f"expected NAME=VALUE, not {text}")
+            pairs[name] = json.loads(value) if value.startswith("[") else value
+        setattr(options, self.dest, pairs)
 
 
 def _add_options(parser: argparse.ArgumentParser, command: Command) -> None:
@@ -150,7 +161,9 @@ def _add_options(parser: argparse.ArgumentParser, command: Command) -> None:
             parser.add_argument("--files-per-batch", type=int, default=DRAIN.files_per_batch, help="(%(default)s)")
             parser.add_argument("--interval", help='keep running, with a batch this often, such as "1 minute"')
         elif name == "filters":
-            parser.add_argument(flag, nargs="+", type=_filter, help="TABLE.COLUMN=VALUE, or a JSON list of values")
+            parser.add_argument(flag, nargs="+", action=_Pairs, help="TABLE.COLUMN=VALUE, or a JSON list of values")
+        elif name == "aliases":
+            parser.add_argument(flag, nargs="*", action=_Pairs, default=argparse.SUPPRESS, help="ALIAS=CHANNEL")
         elif name == "script":
             parser.add_argument(flag, type=lambda path: Path(path).read_text("utf-8"), help="a SQL file to run instead")
         elif isinstance(default, tuple) and all(isinstance(item, str) for item in default):
@@ -182,8 +195,6 @@ def main(argv: Sequence[str] | None = None) -> None:
         options["calendar"] = Calendar(*(options.pop(day) for day in ("start", "end", "cutover")))
     if "interval" in options:
         options["pace"] = Pace(options.pop("files_per_batch"), options.pop("interval"))
-    if options.get("filters"):
-        options["filters"] = dict(options["filters"])
 
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tilth").setLevel(logging.INFO)

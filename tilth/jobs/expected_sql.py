@@ -156,3 +156,33 @@ SELECT new.* REPLACE (
     AS merge_action)
 FROM (SELECT * REPLACE ({_SIZE}) FROM {_merged("dim_customer", CUSTOMER_DIMENSION_BUILD_SQL, "customer_id")}) AS new
 LEFT JOIN (SELECT * REPLACE ({_SIZE}) FROM dim_customer) AS old ON old.customer_id = new.customer_id"""
+
+
+def _reported(side: str, sales: str, traffic: str, customers: str) -> list[str]:
+    metrics = {
+        "revenue_bdt": ("total_amount_bdt", sales),
+        "orders": ("1", sales),
+        "sessions": ("sessions", traffic),
+        "conversions": ("conversions", traffic),
+        "new_customers": ("1", f"(SELECT *, signup_date AS date FROM {customers})"),
+    }
+    return [
+        f"""SELECT '{side}' AS side, '{metric}' AS metric, {MONTH} AS year_month, division_name,
+                   {value}::DECIMAL(28, 2) AS value FROM {rows}"""
+        for metric, (value, rows) in metrics.items()
+    ]
+
+
+_REPORTED = [
+    *_reported("before", "fact_sales", "fact_web_traffic", "dim_customer"),
+    *_reported("after", "merged_sales", "merged_traffic", "merged_customers"),
+]
+
+MOVED_FIGURES_SQL = f"""
+WITH merged_sales AS {_merged("fact_sales", CLEAN_SALES_EXPORT_SQL, "order_id", "date IS NOT NULL")},
+merged_traffic AS {_merged("fact_web_traffic", CLEAN_TRAFFIC_EXPORT_SQL, "traffic_id", "date IS NOT NULL")},
+merged_customers AS {_merged("dim_customer", CUSTOMER_DIMENSION_BUILD_SQL, "customer_id")}
+SELECT metric, year_month, division_name,
+       coalesce(sum(value) FILTER (side = 'before'), 0)::DECIMAL(28, 2) AS value_before,
+       coalesce(sum(value) FILTER (side = 'after'), 0)::DECIMAL(28, 2) AS value_after
+FROM ({union_all(_REPORTED)}) GROUP BY 1, 2, 3"""

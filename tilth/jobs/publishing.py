@@ -1,5 +1,7 @@
 """Publishing the star, the cleaned exports, the headline record, the dashboard and the report pages."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,17 +67,24 @@ def _quality_counters(repaired: DataFrame, repaired_columns: tuple[str, ...]) ->
     return [counter.alias(name) for name, counter in counters.items()]
 
 
-def export_cleaning_run(spark: SparkSession, source: Source, out: str | None = None) -> DataFrame:
+def export_cleaning_run(
+    spark: SparkSession,
+    source: Source,
+    out: str | None = None,
+    aliases: Mapping[str, str] | None = None,
+    further_counts: Mapping[str, Mapping[str, int]] | None = None,
+) -> DataFrame:
     """Clean the three exports into CSV at ``out/EXPORT``, and report their defects in ``out/quality_report``.
 
     Defects are counted as found, whether or not the repair worked; ``values_still_missing`` says what is left. The
-    counting rides along with the write, so it needs no pass of its own.
+    counting rides along with the write, so it needs no pass of its own. ``aliases`` renames traffic channels, and
+    ``further_counts`` adds a caller's own figures to an export's part of the report.
     """
     out = out or new_folder(spark, "cleaned")
     check_tables(spark, source, [*EXPORTS, "dim_district"])
     raw = {name: read_table(spark, source, name) for name in EXPORTS}
     repaired = {
-        "web_traffic_export": repair_traffic(raw["web_traffic_export"]),
+        "web_traffic_export": repair_traffic(raw["web_traffic_export"], aliases=aliases),
         "sales_export": repair_sales(raw["sales_export"]),
         "customers_export": repair_customers(raw["customers_export"], read_table(spark, source, "dim_district")),
     }
@@ -84,7 +93,8 @@ def export_cleaning_run(spark: SparkSession, source: Source, out: str | None = N
         counted = Observation()
         rows = repaired[name].observe(counted, *_quality_counters(repaired[name], REPAIRED_COLUMNS[name]))
         write_csv(rows.drop("defects"), f"{out}/{name}")
-        counters = F.create_map(*[F.lit(part) for counter in counted.get.items() for part in counter])
+        counts = {**counted.get, **(further_counts or {}).get(name, {})}
+        counters = F.create_map(*[F.lit(part) for counter in counts.items() for part in counter])
         return counters.cast("map<string,bigint>").alias(name)
 
     report = spark.range(1, numPartitions=1).select(map_concurrently(spark, deliver, repaired))
@@ -140,7 +150,10 @@ def dashboard_publish(spark: SparkSession, source: Source, out: str | None = Non
     planned = {**monthly, "data_customers": read_table(spark, source, "dim_customer")}
 
     def publish(mart: str) -> DataFrame:
-        return write_parquet(planned[mart], f"{out}/marts/{mart}", "year_month" if mart in monthly else None)
+        if mart not in monthly:
+            return write_parquet(planned[mart], f"{out}/marts/{mart}")
+        # Late rows would otherwise give every task a small file in each of many months.
+        return write_parquet(planned[mart].hint("rebalance", "year_month"), f"{out}/marts/{mart}", "year_month")
 
     marts = dict(zip(planned, map_concurrently(spark, publish, planned)))
     fleet = marts["data_iot_monthly"]
@@ -172,8 +185,17 @@ def report_pages_refresh(
         "customer_value_slices": reports.customer_value_slices(spark, source),
         "soil_trend": reports.soil_trend(spark, source, calendar),
         "support_overview": reports.support_overview(spark, source, calendar),
+        "support_page": reports.support_page(spark, source, calendar),
         **read_star(spark, source, available(spark, source, [GAP_LOG])),
     }
     stored = write_datasets(spark, {**tables, **charts}, out or new_folder(spark, "report"))
     points = stack_labelled({name: stored[name] for name in charts}, "visual")
     return points.select("selection", "visual", "member", "measure_value")
+
+
+def support_page_refresh(
+    spark: SparkSession, source: Source, out: str | None = None, calendar: Calendar = CALENDAR
+) -> DataFrame:
+    """Write the report's support chart and improvement card, for every selection, to ``out/support_page``."""
+    page = reports.support_page(spark, source, calendar)
+    return write_parquet(page, f"{out or new_folder(spark, 'report')}/support_page")

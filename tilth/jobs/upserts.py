@@ -1,7 +1,7 @@
 """Merging the cleaned exports into the order, traffic and customer tables.
 
-Each job keeps its table in ``out/table``, which a first run fills from the source's star, and lists the rows it
-rejected in ``out/quarantine``. A merge that stops midway leaves the earlier table in place, and merging the same
+Each job keeps its table in ``out/table``, which a first run fills from the source's star, and adds the rows it
+rejected to ``out/quarantine``. A merge that stops midway leaves the earlier table in place, and merging the same
 export again changes nothing.
 """
 
@@ -12,15 +12,36 @@ from pyspark.sql import functions as F
 
 from tilth.cleaning.exports import clean_sales_export, clean_traffic_export, customer_dimension_build
 from tilth.functions.columns import first_match
+from tilth.operators.joins import broadcast_if_small
 from tilth.operators.merge import require_unique, screen_batch, upsert
 from tilth.operators.rows import aggregate_by_month, nan_to_null
 from tilth.plans.traffic import traffic_sums
 from tilth.session import map_concurrently
+from tilth.sources.files import exists
 from tilth.sources.scratch import materialize, new_folder
-from tilth.sources.tables import Source, read_table, write_parquet
+from tilth.sources.tables import Source, read_table
 from tilth.sources.versioned import VersionedTable, by_month
 
 
+def _quarantine(rejected: DataFrame, path: str) -> None:
+    """Add those rejected rows that no earlier run has listed for the same reason."""
+    spark = rejected.sparkSession
+    if exists(spark, path):
+        rejected = rejected.subtract(spark.read.schema(rejected.schema).parquet(path))
+    rejected.write.parquet(path, mode="append")
+
+
+def _among(rows: DataFrame, accepted: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is in the batch. A table is shuffled for this only if the batch is too large to broadcast."""
+    return rows.join(broadcast_if_small(accepted.select(key)), key, "left_semi")
+
+
+def _labelled(merged: DataFrame, actions: DataFrame, key: str, otherwise: str) -> DataFrame:
+    """Add the ``merge_action`` of the batch's keys to the merged table."""
+    labelled = merged.join(broadcast_if_small(actions), key, "left")
+    return labelled.select(*merged.columns, F.coalesce("merge_action", F.lit(otherwise)).alias("merge_action"))
+
+
 def _prepare(
     original: DataFrame, batch: DataFrame, key: str, required: Sequence[str], partition: Column | None, out: str
 ) -> tuple[VersionedTable, DataFrame]:
@@ -33,7 +54,7 @@ def _prepare(
 
     def screen() -> DataFrame:
         screened = materialize(screen_batch(batch, key, required))
-        write_parquet(screened.where(F.col("reject_reason").isNotNull()), f"{out}/quarantine")
+        _quarantine(screened.where(F.col("reject_reason").isNotNull()), f"{out}/quarantine")
         return screened.where(F.col("reject_reason").isNull()).drop("reject_reason")
 
     return table, map_concurrently(batch.sparkSession, lambda step: step(), [screen, fill])[0]
@@ -42,17 +63,12 @@ def _prepare(
 def _merge_fact(original: DataFrame, batch: DataFrame, key: str, out: str) -> DataFrame:
     """Merge into a fact stored by month, and return its rows with the ``merge_action`` that each came from."""
     table, accepted = _prepare(original, batch, key, ["date"], by_month(), out)
-    merged_keys = accepted.select(key)
     # A correction may move a row to another month, so the month that it leaves has to be found too.
-    upsert(table, accepted, [key], superseded=table.read().select(key, "date").join(merged_keys, key, "left_semi"))
+    upsert(table, accepted, [key], superseded=_among(table.read().select(key, "date"), accepted, key))
 
-    action = first_match([(F.col("_known").isNull(), "inserted"), (F.col("_merged"), "replaced")], "kept")
-    return (
-        table.read()
-        .join(original.select(key, F.lit(True).alias("_known")), key, "left")
-        .join(merged_keys.withColumn("_merged", F.lit(True)), key, "left")
-        .select(*batch.columns, action.alias("merge_action"))
-    )
+    replaced = _among(original.select(key, F.lit("replaced").alias("merge_action")), accepted, key)
+    actions = accepted.select(key).join(replaced, key, "left").fillna("inserted", ["merge_action"])
+    return _labelled(table.read(), actions, key, "kept")
 
 
 def sales_upsert(spark: SparkSession, source: Source, out: str | None = None) -> DataFrame:
@@ -80,7 +96,8 @@ def customer_upsert(spark: SparkSession, source: Source, out: str | None = None)
     require_unique(draft.rows, key, "dim_customer")
     table.replace(draft)
 
-    merged = nan_to_null(table.read())
-    before = nan_to_null(original).select(key, F.struct(*batch.columns).alias("before"))
+    before = _among(nan_to_null(original), accepted, key).select(key, F.struct(*batch.columns).alias("before"))
     cases = [(F.col("before").isNull(), "inserted"), (F.col("before") == F.struct(*batch.columns), "unchanged")]
-    return merged.join(before, key, "left").select(*batch.columns, first_match(cases, "updated").alias("merge_action"))
+    compared = nan_to_null(accepted).join(before, key, "left")
+    actions = compared.select(key, first_match(cases, "updated").alias("merge_action"))
+    return _labelled(nan_to_null(table.read()), actions, key, "unchanged")

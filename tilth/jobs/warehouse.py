@@ -1,19 +1,23 @@
 """The SQL side: loading the star into named tables, and running the analysts' script against them."""
 
 import re
+from collections.abc import Sequence
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tilth.cleaning.profiling import null_profile
+from tilth.functions.columns import quoted
 from tilth.model.calendar import CALENDAR, Calendar
 from tilth.model.schemas import GAP_LOG, SCHEMAS, STAR, STORED_STAR
 from tilth.operators.rows import stack
 from tilth.session import map_concurrently
 from tilth.sources.catalog import create_database, point_table
+from tilth.sources.csv import read_csv_inferred, require_headers
+from tilth.sources.files import list_names
 from tilth.sources.scratch import new_folder
-from tilth.sources.tables import Source, available, read_star, read_table, write_parquet
+from tilth.sources.tables import Source, available, raw_path, read_star, read_table, write_parquet
 from tilth.sources.versioned import VersionedTable
 
 DATABASE = "star"
@@ -27,9 +31,9 @@ class StatementError(RuntimeError):
     """A statement of a SQL script failed."""
 
 
-def _name_table(table: VersionedTable, name: str) -> DataFrame:
+def _name_table(table: VersionedTable, name: str, redefine: bool = False) -> DataFrame:
     [folder] = table.folders()
-    return point_table(table.spark, name, folder, table.schema)
+    return point_table(table.spark, name, folder, table.schema, redefine)
 
 
 def attach_warehouse(spark: SparkSession, folder: str, database: str = DATABASE) -> dict[str, DataFrame]:
@@ -42,8 +46,9 @@ def attach_warehouse(spark: SparkSession, folder: str, database: str = DATABASE)
 def warehouse_load(spark: SparkSession, source: Source, out: str | None = None, database: str = DATABASE) -> DataFrame:
     """Load a published star, ``dim_date`` included, into the tables ``database.TABLE``, and profile their columns.
 
-    Each table is loaded beside its earlier version, and the name is switched only afterwards. A wrong header or a
-    value that doesn't fit therefore raises ``LoadError`` and leaves that table as it was.
+    Each table is loaded beside its earlier version, and the name is switched only afterwards. A wrong or missing
+    header, a folder without files or a value that doesn't fit therefore raises ``LoadError`` and leaves that table as
+    it was. To empty a table, deliver a file with only its header.
     """
     out = out or new_folder(spark, "warehouse")
     create_database(spark, database, out)
@@ -51,6 +56,8 @@ def warehouse_load(spark: SparkSession, source: Source, out: str | None = None,
     def load(name: str) -> DataFrame:
         table = VersionedTable(spark, f"{out}/{name}", SCHEMAS[name])
         try:
+            if isinstance(source, str) and (path := raw_path(spark, source, name)):
+                require_headers(spark, path)
             draft = table.draft(read_table(spark, source, name))
         except Exception as error:
             raise LoadError(f"{name} could not be loaded") from error
@@ -61,6 +68,38 @@ def warehouse_load(spark: SparkSession, source: Source, out: str | None = None,
     return null_profile(dict(zip(names, map_concurrently(spark, load, names))))
 
 
+def inferred_csv_load(
+    spark: SparkSession,
+    source: str,
+    out: str | None = None,
+    database: str = "inferred",
+    date_columns: Sequence[str] = ("date", "signup_date"),
+) -> DataFrame:
+    """Load CSV tables that come without schemas into the tables ``database.TABLE``, and profile their columns.
+
+    Every ``NAME.csv`` and every folder ``NAME`` in ``source`` is a table, typed by all of its values. As in
+    ``warehouse_load``, one that can't be read raises ``LoadError`` and keeps its earlier version.
+    """
+    out = out or new_folder(spark, "inferred")
+    entries = {entry.removesuffix(".csv"): entry for entry in list_names(spark, source)}
+    if not (names := [name for name in entries if "." not in name]):
+        raise LoadError(f"there are no CSV tables in {source}")
+    create_database(spark, database, out)
+
+    def load(name: str) -> DataFrame:
+        try:
+            require_headers(spark, f"{source}/{entries[name]}")
+            rows = read_csv_inferred(spark, f"{source}/{entries[name]}", date_columns)
+            table = VersionedTable(spark, f"{out}/{name}", rows.schema)
+            draft = table.draft(rows)
+        except Exception as error:
+            raise LoadError(f"{name} could not be loaded") from error
+        table.replace(draft)
+        return _name_table(table, f"{database}.{quoted(name)}", redefine=True)
+
+    return null_profile(dict(zip(names, map_concurrently(spark, load, names))), extremes=True)
+
+
 def named_statements(script: str) -> dict[str, str]:
     """The statements of a script in order. Each starts at a line ``-- name: NAME``."""
     _, *pieces = re.split(r"^-- name: (\w+)\s*$", script, flags=re.MULTILINE)

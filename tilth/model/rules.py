@@ -23,6 +23,9 @@ TRAFFIC_CHANNELS = (
     "Poster QR",
 )
 
+# Other names under which a channel is delivered, as they read once capitalised.
+CHANNEL_ALIASES = {"Radio Spot": "Radio"}
+
 # The customer segments, by farm size.
 SMALLHOLDER = "Smallholder (<2 acre)"
 MEDIUM_FARM = "Medium (2-5 acre)"

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tilth.functions.columns import ColumnOrName, column
+from tilth.functions.columns import ColumnOrName, column, quoted
 from tilth.functions.dates import month_label, month_start, scheduled_periods
 from tilth.functions.numeric import present
 
@@ -37,7 +37,7 @@ def summarise_columns(rows: DataFrame, names: Sequence[str], **figures: str) ->
     A figure is a SQL aggregate, in which ``{cell}`` stands for the column and ``{position}`` for its number from 1.
     """
     listed = ", ".join(f"{sql} AS {figure}" for figure, sql in figures.items())
-    structs = [f"struct({listed.format(cell=f'`{name}`', position=at)})" for at, name in enumerate(names, 1)]
+    structs = [f"struct({listed.format(cell=quoted(name), position=at)})" for at, name in enumerate(names, 1)]
     by_name = F.map_from_arrays(F.lit(list(names)), F.expr(f"array({', '.join(structs)})"))
     summaries = rows.agg(by_name.alias("summaries")).select(F.explode("summaries").alias("column_name", "figures"))
     return summaries.select("column_name", "figures.*")

@@ -13,13 +13,18 @@ def create_database(spark: SparkSession, name: str, folder: str) -> None:
     spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :folder", arguments)
 
 
-def point_table(spark: SparkSession, name: str, folder: str, schema: T.StructType) -> DataFrame:
-    """Make a table name stand for a finished Parquet folder. Readers switch over in one step and never see a gap."""
+def point_table(spark: SparkSession, name: str, folder: str, schema: T.StructType, redefine: bool = False) -> DataFrame:
+    """Make a table name stand for a finished Parquet folder. Readers switch over in one step and never see a gap.
+
+    With ``redefine``, an external table that has other columns is declared anew, which leaves its files alone.
+    """
     location = qualified(spark, folder)
+    if spark.catalog.tableExists(name) and spark.table(name).schema.simpleString() != schema.simpleString():
+        if not (redefine and spark.catalog.getTable(name).tableType == "EXTERNAL"):
+            raise SchemaError(f"{name} exists with other columns; migrate it or load into another database")
+        spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})
     if not spark.catalog.tableExists(name):
         return spark.catalog.createTable(name, location, "parquet", schema)
-    if spark.table(name).schema.simpleString() != schema.simpleString():
-        raise SchemaError(f"{name} exists with other columns; migrate it or load into another database")
     spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :folder", {"name": name, "folder": location})
     spark.catalog.refreshTable(name)
     return spark.table(name)

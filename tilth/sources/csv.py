@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tilth.functions.parsing import matches, parse_mixed_date
+from tilth.functions.columns import quoted
+from tilth.functions.parsing import NUMERAL, matches, parse_mixed_date
 from tilth.operators.rows import nan_to_null
 
 ROWS_PER_FILE = 1_000_000
@@ -21,6 +22,12 @@ _DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8", "dateFormat": "y
 # quoted empty string would be lost too. Unicode noncharacters never occur in exchanged text.
 READ_OPTIONS = {**_DIALECT, "multiLine": True, "nullValue": chr(0xFDD0) + chr(0xFDD1)}
 
+_EXPONENT = r"(?:[eE][+-]?[0-9]+)?"
+_DOUBLE = rf"[+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+){_EXPONENT}|(?i:inf|infinity))|(?i:nan)"
+
+# The types that a column without a declared one may get, in order of preference, with the texts that fit each.
+_INFERABLE = {"boolean": "(?i:true|false)", "bigint": "[+-]?[0-9]+", "double": f"{NUMERAL}{_EXPONENT}|[+-]?Infinity"}
+
 
 def write_csv(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write CSV files with headers. Null and NaN are empty fields; the empty string is a quoted one."""
@@ -28,29 +35,53 @@ def write_csv(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
     writer.csv(path, mode=mode, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
-def _exact_decimal(field: T.StructField) -> Column:
-    text = F.col(field.name)
-    fits = matches(text, rf"[+-]?[0-9]+(?:\.[0-9]{{0,{field.dataType.scale}}}0*)?")
-    refusal = F.concat(F.lit(f"{field.name} is no {field.dataType.simpleString()}: "), text)
-    return F.when(text.isNotNull(), F.coalesce(F.when(fits, text.try_cast(field.dataType)), F.raise_error(refusal)))
+def _exact_number(field: T.StructField) -> Column:
+    text, kind = F.col(field.name), field.dataType
+    pattern = _DOUBLE if isinstance(kind, T.DoubleType) else rf"[+-]?[0-9]+(?:\.[0-9]{{0,{kind.scale}}}0*)?"
+    refusal = F.raise_error(F.concat(F.lit(f"{field.name} is no {kind.simpleString()}: "), text))
+    return F.when(text.isNotNull(), F.coalesce(F.when(matches(text, pattern), text.try_cast(kind)), refusal))
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read CSV with declared types. A wrong header, a ragged row or a value that doesn't fit fails the action."""
-    # Spark's own decimal reader drops commas and surplus places silently, so decimals are read as text and checked.
-    decimals = [field for field in schema if isinstance(field.dataType, T.DecimalType)]
-    as_read = [T.StructField(field.name, T.StringType()) if field in decimals else field for field in schema]
-    reader = spark.read.options(**READ_OPTIONS, nanValue="nan", enableDateTimeParsingFallback=False)
+    # Spark's own readers drop a decimal's commas and surplus places, and take ``2.5d`` or ``0x1p3`` for a double. Such
+    # columns are therefore read as text and checked.
+    checked = [field for field in schema if isinstance(field.dataType, T.DecimalType | T.DoubleType)]
+    as_read = [T.StructField(field.name, T.StringType()) if field in checked else field for field in schema]
+    reader = spark.read.options(**READ_OPTIONS, enableDateTimeParsingFallback=False)
     rows = reader.csv(path, T.StructType(as_read), mode="FAILFAST", enforceSchema=False)
-    return nan_to_null(rows).withColumns({field.name: _exact_decimal(field) for field in decimals})
+    return nan_to_null(rows.withColumns({field.name: _exact_number(field) for field in checked}))
+
+
+def require_headers(spark: SparkSession, path: str) -> None:
+    """Raise ``ValueError`` if there is no file or a blank one. Spark would read either as a table without rows."""
+    lines = spark.read.text(path)
+    files = len(lines.inputFiles())
+    filled = lines.where(F.trim("value") != "").select("_metadata.file_path").distinct().count()
+    if not 0 < filled == files:
+        raise ValueError(f"only {filled} of the {files} files in {path} have a header")
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV with the columns that its header names, all as untouched text."""
-    return spark.read.options(**READ_OPTIONS).csv(path, enforceSchema=False)
+    """Read CSV with the columns that its header names, all as untouched text. A ragged row fails the action."""
+    return spark.read.options(**READ_OPTIONS).csv(path, mode="FAILFAST", enforceSchema=False)
 
 
 def read_csv_inferred(spark: SparkSession, path: str, date_columns: Iterable[str] = ()) -> DataFrame:
-    """Read CSV with types inferred from all of its values. The named columns may mix date formats."""
-    rows = spark.read.options(**READ_OPTIONS).csv(path, inferSchema=True, enforceSchema=False)
-    return nan_to_null(rows).withColumns({name: parse_mixed_date(F.col(name).cast("string")) for name in date_columns})
+    """Read CSV, giving each column the first of boolean, bigint and double that fits all its values in all files.
+
+    Any other column stays text, as does one without values. Those named in ``date_columns`` are dates, in either of the
+    exports' formats, and null where they hold none.
+    """
+    rows, dates = read_csv_text(spark, path), set(date_columns)
+    cells = {name: F.col(quoted(name)) for name in rows.columns}
+
+    def all_fit(cell: Column, kind: str) -> Column:
+        return F.every(F.when(cell.isNotNull(), matches(cell, _INFERABLE[kind]) & cell.try_cast(kind).isNotNull()))
+
+    kinds = [F.coalesce(*[F.when(all_fit(cell, kind), kind) for kind in _INFERABLE]) for cell in cells.values()]
+    typed = [
+        (parse_mixed_date(cell) if name in dates else cell.cast(kind or "string")).alias(name)
+        for (name, cell), kind in zip(cells.items(), rows.agg(*kinds).first())
+    ]
+    return rows.select(typed)

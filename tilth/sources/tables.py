@@ -26,7 +26,7 @@ class SchemaError(ValueError):
     """A table lacks a declared column or holds it with another type."""
 
 
-def _raw_path(spark: SparkSession, folder: str, name: str) -> str | None:
+def raw_path(spark: SparkSession, folder: str, name: str) -> str | None:
     """Where a table's CSV or XLSX files are, unless it is stored as Parquet or not at all."""
     if exists(spark, f"{folder}/{name}.parquet"):
         return None
@@ -37,14 +37,14 @@ def available(spark: SparkSession, source: Source, names: Iterable[str]) -> list
     """Those of the named tables that the source holds."""
     if isinstance(source, Mapping):
         return [name for name in names if name in source]
-    return [name for name in names if exists(spark, f"{source}/{name}.parquet") or _raw_path(spark, source, name)]
+    return [name for name in names if exists(spark, f"{source}/{name}.parquet") or raw_path(spark, source, name)]
 
 
 def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     """A table with its declared columns, in declared order. No file is opened until an action runs."""
     if isinstance(source, Mapping):
         return source[name].select(SCHEMAS[name].names)
-    if path := _raw_path(spark, source, name):
+    if path := raw_path(spark, source, name):
         return workbook_files(spark, path) if name == "export_workbooks" else read_csv(spark, path, SCHEMAS[name])
     return spark.read.schema(SCHEMAS[name]).parquet(f"{source}/{name}.parquet")
 
@@ -64,7 +64,7 @@ def check_tables(spark: SparkSession, source: Source, names: Iterable[str]) -> N
     def stored_types(name: str) -> dict[str, str]:
         if isinstance(source, Mapping):
             return dict(source[name].dtypes)
-        if path := _raw_path(spark, source, name):
+        if path := raw_path(spark, source, name):
             # CSV has no types of its own. Its values are checked as they are read.
             header = read_csv_text(spark, path).columns
             return {field.name: field.dataType.simpleString() for field in SCHEMAS[name] if field.name in header}
