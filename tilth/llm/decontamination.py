@@ -18,8 +18,8 @@ from tilth.sources.scratch import materialize, workspace
 
 WINDOW_WORDS = 10
 
-# Lower-case ASCII letters, digits, and everything beyond ASCII.
-_TERM = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# ASCII letters and digits, and everything beyond ASCII.
+_WORD = r"[0-9A-Za-z\x80-\x{10FFFF}]+"
 
 # Postings meet within stretches of this many positions, so a word that fills a long document meets only its neighbours.
 _STRETCH = 32
@@ -28,8 +28,18 @@ _STRETCH = 32
 _PASSAGE = 128
 
 
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(_WORD), 0)
+
+
+def _folded(text: Column) -> Column:
+    """The text with only A-Z lower-cased. ``lower`` does that for pure ASCII, and far faster than ``translate``."""
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
+
+
 def _terms() -> Column:
-    return F.regexp_extract_all(F.translate(or_empty(), ascii_uppercase, ascii_lowercase), F.lit(_TERM), 0)
+    return _words(_folded(or_empty()))
 
 
 def _identified(documents: DataFrame) -> DataFrame:
@@ -42,10 +52,10 @@ def build_index(documents: DataFrame, path: str) -> DataFrame:
     The index is divided by document and sorted by term within each file. Building it therefore takes no shuffle, and
     the list of a very frequent word is spread over all files.
     """
-    texts = select_once(_identified(documents), "doc", _terms().alias("words"))
+    texts = select_once(_identified(documents), "doc", _words(or_empty()).alias("words"))
     tokens = texts.select("doc", F.posexplode("words").alias("position", "word"))
-    postings = tokens.select(F.xxhash64("word").alias("term"), "doc", "position").sortWithinPartitions("term")
-    postings.write.parquet(path, mode="overwrite", compression="zstd")
+    postings = tokens.select(F.xxhash64(_folded(F.col("word"))).alias("term"), "doc", "position")
+    postings.sortWithinPartitions("term").write.parquet(path, mode="overwrite", compression="zstd")
     return documents.sparkSession.read.schema(postings.schema).parquet(path)
 
 
@@ -94,8 +104,9 @@ def _intersect(index: DataFrame, pairs: DataFrame, slop: int) -> DataFrame:
 
 
 def _passages(documents: DataFrame, places: DataFrame, margin: int) -> DataFrame:
-    """The documents that have candidates, as overlapping runs of ``words`` that begin at position ``origin``."""
-    chosen = _identified(documents).join(broadcast_if_small(places.select("doc").distinct()), "doc", "left_semi")
+    """The passages that have candidates, with a margin, as runs of ``words`` that begin at position ``origin``."""
+    wanted = broadcast_if_small(places.select("doc", "passage").distinct())
+    chosen = _identified(documents).join(wanted, "doc", "left_semi")
 
     def passage(number: Column) -> Column:
         origin = F.greatest(number * _PASSAGE - margin, F.lit(0))
@@ -104,7 +115,8 @@ def _passages(documents: DataFrame, places: DataFrame, margin: int) -> DataFrame
 
     numbers = F.sequence(F.lit(0), (F.size("all_words") / _PASSAGE).cast("int"))
     texts = select_once(chosen, "doc", *IDENTITY, _terms().alias("all_words"))
-    return texts.select("doc", *IDENTITY, F.inline(F.transform(numbers, passage)))
+    passages = texts.select("doc", *IDENTITY, F.inline(F.transform(numbers, passage)))
+    return passages.join(wanted, ["doc", "passage"], "left_semi")
 
 
 def _walk(start: Column, wanted: Column, direction: int, slop: int) -> Column:
@@ -125,7 +137,7 @@ def search_index(
     pairs = materialize(_rarest_pairs(index, windows))
     places = materialize(_intersect(index, pairs, slop))
     located = places.withColumn("passage", (F.col("position") / _PASSAGE).cast("int"))
-    in_context = located.join(_passages(documents, places, window_words + slop), ["doc", "passage"])
+    in_context = located.join(_passages(documents, located, window_words + slop), ["doc", "passage"])
     candidates = in_context.join(broadcast_if_small(pairs), ["anchor", "partner", "distance"])
 
     terms, at = F.split("phrase", " "), F.col("position") - F.col("origin")
@@ -176,7 +188,7 @@ def contamination_report(documents: DataFrame, matches: DataFrame) -> DataFrame:
         covered(F.collect_set(span)).alias("n_near"),
         F.array_sort(F.collect_set(F.when(exact, F.col("item_id").cast("string")))).alias("items"),
     )
-    sizes = documents.select(*identity(), F.size(_terms()).cast("long").alias("n_words"))
+    sizes = documents.select(*identity(), F.size(_words(or_empty())).cast("long").alias("n_words"))
     return join_null_safe(sizes, hits, IDENTITY, "left").select(
         "doc_id",
         "n_words",
