@@ -37,8 +37,10 @@ def test_the_scan_finds_the_best_of_all_runs(scores):
         f"<article><header><h1>Title</h1>By Someone</header><p>{FIRST}</p><div class='ad-slot'><p>{CHATTER}</div>"
         f"<p>{SECOND}</p><p hidden>No</p><form>Sign up</form><p>End.</p>{LINKS}<footer>Tags</footer></article>",
         f'<title>T</title><script>x = "<p>{CHATTER}</p>"</script><style>p {{}}</style><!-- <p>{CHATTER} -->{BODY}',
+        f"<form><nav>{LINKS}</nav><div class='column-with-sidebar'>{BODY.replace('h1', 'h2')}</div></form>",
+        f"{LINKS}<article>{BODY.replace('Title', '<a href=/>Title</a>')}</article>",
     ],
-    ids=["semantic", "comments", "classes", "unmarked", "wrapped", "teasers", "interrupted", "invisible"],
+    ids="semantic comments classes unmarked wrapped teasers interrupted invisible long_form linked_title".split(),
 )
 def test_layouts(page):
     assert main_text(page) == ARTICLE

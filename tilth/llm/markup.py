@@ -35,6 +35,8 @@ _QUALIFIERS = set("has with without no is tag category".split())
 _ARTICLE_WORDS = set("article post entry story".split())
 _CONTENT_WORDS = set("content main".split())
 
+_MAX_FORM_WORDS = 100
+
 # The ways in which a page can mark its content, the most telling first.
 _MARKS = ("article element", "article name", "main element", "content name")
 
@@ -90,7 +92,7 @@ def _purpose(name: str, source: str) -> str | None:
     attributes = {key.lower(): "".join(values) for key, *values in _ATTRIBUTE.findall(source)}
     labels = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
     names = [[word.lower() for word in _NAME_WORD.findall(label)] for label in labels]
-    telling = {word for words in names if words and words[0] not in _QUALIFIERS for word in (words[0], words[-1])}
+    telling = {word for words in names if words and _QUALIFIERS.isdisjoint(words) for word in (words[0], words[-1])}
     hidden = "hidden" in attributes or _INVISIBLE.search(attributes.get("style", ""))
     role = attributes.get("role")
     if hidden or name in _FURNITURE_ELEMENTS or role in _FURNITURE_ROLES or telling & _FURNITURE_WORDS:
@@ -124,8 +126,9 @@ class _Scanner:
 
     def _text(self, source: str) -> None:
         if text := unescape(source):
-            kind = "link word" if self._depth["a"] else "paragraph word" if self._depth["p"] else "loose word"
-            self.tokens.append(Token(kind, self._block, text, len(text.split()), self._depth["h1"] > 0))
+            headline, linked = self._depth["h1"] > 0, self._depth["a"] > 0
+            kind = "link word" if linked and not headline else "paragraph word" if self._depth["p"] else "loose word"
+            self.tokens.append(Token(kind, self._block, text, len(text.split()), headline))
 
     def _close(self, name: str) -> None:
         while self._depth[name]:
@@ -169,6 +172,11 @@ class _Totals:
     def has_headline(self, element: _Element) -> bool:
         return self._headlines[element.end] > self._headlines[element.first]
 
+    def wraps_page(self, element: _Element) -> bool:
+        """Whether something named like furniture holds most of the words with the headline, or is a page-long form."""
+        long_form = element.name == "form" and self._words[element.end] - self._words[element.first] > _MAX_FORM_WORDS
+        return self.share(element) > 0.5 and (long_form or (element.name != "header" and self.has_headline(element)))
+
 
 def _outermost(elements: Iterable[_Element]) -> list[_Element]:
     found: list[_Element] = []
@@ -179,15 +187,10 @@ def _outermost(elements: Iterable[_Element]) -> list[_Element]:
 
 
 def _fold_furniture(tokens: list[Token], elements: list[_Element]) -> None:
-    """Reduce each piece of furniture to one tag. One with the headline and most of the words only wraps the page."""
+    """Reduce each piece of furniture to one tag, and an article's own header to its headline."""
     totals = _Totals(tokens)
     headers = [element for element in elements if element.purpose == "article header"]
-    furniture = [
-        element
-        for element in elements
-        if element.purpose == "furniture"
-        and not (element.name != "header" and totals.has_headline(element) and totals.share(element) > 0.5)
-    ]
+    furniture = [element for element in elements if element.purpose == "furniture" and not totals.wraps_page(element)]
     for element in [*_outermost(headers), *_outermost(furniture)]:
         for at in range(element.first, element.end):
             if not (tokens[at].headline and element.purpose == "article header"):
