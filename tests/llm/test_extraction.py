@@ -39,8 +39,9 @@ def test_the_scan_finds_the_best_of_all_runs(scores):
         f'<title>T</title><script>x = "<p>{CHATTER}</p>"</script><style>p {{}}</style><!-- <p>{CHATTER} -->{BODY}',
         f"<form><nav>{LINKS}</nav><div class='column-with-sidebar'>{BODY.replace('h1', 'h2')}</div></form>",
         f"{LINKS}<article>{BODY.replace('Title', '<a href=/>Title</a>')}</article>",
+        f"<div><div><p>{SECOND}</p></div><div>{BODY}</div><div>{f'<div><b>A</b><p>{FIRST}</p></div>' * 9}</div></div>",
     ],
-    ids="semantic comments classes unmarked wrapped teasers interrupted invisible long_form linked_title".split(),
+    ids="semantic comments classes unmarked wrapped teasers interrupted invisible form linked_title remarks".split(),
 )
 def test_layouts(page):
     assert main_text(page) == ARTICLE

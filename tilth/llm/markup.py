@@ -8,7 +8,7 @@ such as a menu, an advert or the comments, is a single tag without words.
 import re
 from collections import Counter
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from html import unescape
 from itertools import accumulate, groupby
 
@@ -38,7 +38,7 @@ _CONTENT_WORDS = set("content main".split())
 _MAX_FORM_WORDS = 100
 
 # The ways in which a page can mark its content, the most telling first.
-_MARKS = ("article element", "article name", "main element", "content name")
+_MARKS = ("article element", "article name", "headed paragraphs", "main element", "content name")
 
 # The open elements that a start tag closes without an end tag.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "a": {"a"}}
@@ -83,6 +83,8 @@ class _Element:
     purpose: str | None
     first: int
     end: int = 0
+    holds_headline: bool = False
+    paragraph_words: int = 0
 
 
 def _purpose(name: str, source: str) -> str | None:
@@ -97,13 +99,13 @@ def _purpose(name: str, source: str) -> str | None:
     role = attributes.get("role")
     if hidden or name in _FURNITURE_ELEMENTS or role in _FURNITURE_ROLES or telling & _FURNITURE_WORDS:
         return "furniture"
-    marks = (
-        name == "article" or attributes.get("itemprop") == "articleBody",
-        name in _LAYOUT and telling & _ARTICLE_WORDS,
-        name == "main" or role == "main",
-        (name in _LAYOUT or name == "td") and telling & _CONTENT_WORDS,
-    )
-    return next((mark for mark, found in zip(_MARKS, marks) if found), None)
+    marks = {
+        "article element": name == "article" or attributes.get("itemprop") == "articleBody",
+        "article name": name in _LAYOUT and telling & _ARTICLE_WORDS,
+        "main element": name == "main" or role == "main",
+        "content name": (name in _LAYOUT or name == "td") and telling & _CONTENT_WORDS,
+    }
+    return next((mark for mark, found in marks.items() if found), None)
 
 
 class _Scanner:
@@ -112,7 +114,8 @@ class _Scanner:
     def __init__(self, html: str) -> None:
         self.tokens: list[Token] = []
         self.elements: list[_Element] = []
-        self._open: list[_Element] = []
+        self._open = [_Element("", None, 0)]
+        self._paragraph_holder = self._wordiest = self._open[0]
         self._depth: Counter[str] = Counter()
         self._block = position = 0
         for found in _MARKUP.finditer(html):
@@ -123,12 +126,18 @@ class _Scanner:
         self._text(html[position:])
         for element in self._open:
             element.end = len(self.tokens)
+        if self._wordiest.holds_headline and self._wordiest.name not in ("", "html", "body"):
+            self.elements.append(replace(self._wordiest, purpose="headed paragraphs"))
 
     def _text(self, source: str) -> None:
         if text := unescape(source):
             headline, linked = self._depth["h1"] > 0, self._depth["a"] > 0
             kind = "link word" if linked and not headline else "paragraph word" if self._depth["p"] else "loose word"
             self.tokens.append(Token(kind, self._block, text, len(text.split()), headline))
+            if kind == "paragraph word":
+                self._paragraph_holder.paragraph_words += self.tokens[-1].words
+                if self._paragraph_holder.paragraph_words > self._wordiest.paragraph_words:
+                    self._wordiest = self._paragraph_holder
 
     def _close(self, name: str) -> None:
         while self._depth[name]:
@@ -143,7 +152,7 @@ class _Scanner:
             self._block += 1
             if not closing and name != "br":
                 self._close("p")
-        if not closing and self._open and self._open[-1].name in _CLOSES.get(name, ()):
+        if not closing and self._open[-1].name in _CLOSES.get(name, ()):
             self._close(self._open[-1].name)
         kind = "prose" if name in _PROSE else "list" if name in _LISTS else "layout" if name in _LAYOUT else "inline"
         self.tokens.append(Token("link tag" if name == "a" else f"{kind} tag", self._block))
@@ -153,6 +162,10 @@ class _Scanner:
             element = _Element(name, _purpose(name, attributes), len(self.tokens) - 1)
             if name == "header" and self._depth["article"]:
                 element.purpose = "article header"
+            elif name == "h1":
+                self._open[-1].holds_headline = True
+            elif name == "p":
+                self._paragraph_holder = self._open[-1]
             self._open.append(element)
             self._depth[name] += 1
             if element.purpose:
@@ -204,7 +217,7 @@ def _content(tokens: list[Token], elements: list[_Element]) -> list[_Element]:
         marked = _outermost(element for element in elements if element.purpose == mark and totals.share(element))
         if marked and mark == "article element":
             marked = [max(marked, key=lambda element: (totals.has_headline(element), totals.share(element)))]
-        headed = mark.endswith("element") and any(map(totals.has_headline, marked))
+        headed = not mark.endswith("name") and any(map(totals.has_headline, marked))
         if headed or sum(map(totals.share, marked)) >= 0.25:
             return marked
     return []
