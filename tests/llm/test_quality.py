@@ -6,8 +6,8 @@ from collections import Counter
 
 from tests.llm.samples import documents, extended, odd_rows, prose, split
 from tests.support import assert_rows, load
-from tilth.llm.quality import QualityRules, assess_quality, keep_good
-from tilth.llm.queries import quality_verdicts
+from tilth.llm.quality import QualityRules, assess_quality, fit_bands, keep_good
+from tilth.llm.queries import corpus_table, quality_verdicts
 
 
 def counted(number, text):
@@ -55,3 +55,13 @@ def test_the_sample_corpus_keeps_its_good_documents(spark, small):
     assert_rows([row[:7] for row in verdicts.values()], expected)
     good = [verdicts[row["doc_id"]] for row in load(small, "labels") if row["quality"]]
     assert all(row.kept != row.base_failed for row in good)
+
+
+def test_fitted_bands_tell_held_out_junk_from_prose(spark, medium, no_documents):
+    labelled = corpus_table(spark, medium, "documents").join(corpus_table(spark, medium, "labels"), "doc_id")
+    rules = fit_bands(labelled.where("quality = 1 AND doc_id % 4 > 0"), tail=0.01)
+    held_out = labelled.where("doc_id % 4 = 0")
+    decided = assess_quality(held_out, rules).where("NOT base_failed").join(held_out, "doc_id")
+    kept = dict(decided.selectExpr("quality", "int(kept) AS kept").groupBy("quality").avg("kept").collect())
+    assert kept[1] > 0.97 and kept[0] < 0.6, kept
+    assert fit_bands(no_documents).bands == list(QualityRules().bands)

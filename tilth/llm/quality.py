@@ -7,7 +7,7 @@ length, since a repetitive and an incompressible part would cancel out in the wh
 
 from collections import Counter
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 import numpy as np
@@ -154,3 +154,20 @@ def assess_quality(documents: DataFrame, rules: QualityRules = DEFAULT_RULES) ->
 def keep_good(documents: DataFrame, rules: QualityRules = DEFAULT_RULES) -> DataFrame:
     """The rows that ``assess_quality`` keeps, with all their columns."""
     return documents.where(_assessment(rules)["kept"])
+
+
+def fit_bands(trusted: DataFrame, rules: QualityRules = DEFAULT_RULES, tail: float = 0.005) -> QualityRules:
+    """The rules with bands that fit one corpus tightly, from all its trusted documents that pass the word rules.
+
+    Each band leaves out a ``tail`` of the documents near its length at either end. Lengths with too few documents to
+    tell get no band of their own, and beyond the fitted ones the earlier bands stay.
+    """
+    size, assessment = F.octet_length("text"), _assessment(rules)
+    ratio = F.when(~assessment["base_failed"], assessment["ratio"])
+    measures = trusted.select(F.round(2 * F.log2(size)) / 2, F.try_divide(ratio * size, F.length("text")), ratio)
+    # Ratios in thousandths have so few values that exact percentiles are small histograms.
+    ends = F.percentile(F.floor("floor", 3), tail), F.percentile(F.ceil("ceiling", 3), 1 - tail)
+    classes = measures.toDF("octave", "floor", "ceiling").groupBy("octave").agg(F.count("floor"), *ends).collect()
+    fitted = sorted((round(2**octave), *band) for octave, documents, *band in classes if documents * tail >= 1)
+    outer = [band for band in rules.bands if not fitted or not fitted[0][0] <= band[0] <= fitted[-1][0]]
+    return replace(rules, bands=sorted([*fitted, *outer]))
