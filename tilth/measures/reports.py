@@ -4,20 +4,21 @@ The report matches facts to divisions by id and leaves a measure without data nu
 division slicer.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tilth.functions.dates import month_label, month_start
 from tilth.functions.text import format_amount
-from tilth.measures.definitions import measure, merge_totals, partial_totals, total_groups
+from tilth.measures.definitions import TOTALS, measure, merge_totals, partial_totals, total_groups
 from tilth.measures.requests import compare_slices
 from tilth.measures.slicer import also_under_all, merge_per_selection, slicer_choices
 from tilth.model.calendar import CALENDAR, WINTER, Calendar
 from tilth.model.rules import ALL, SMALLHOLDER, TOP_TIER, moisture_target
 from tilth.model.schemas import LINKS
 from tilth.operators.joins import drill_across, for_each_member, side_by_side
+from tilth.operators.rows import stack
 from tilth.operators.windows import group_total, previous_row, rank_members, year_to_date
 from tilth.sources.tables import Source, read_table
 
@@ -67,12 +68,27 @@ def _months_and_all(calendar: Calendar) -> Column:
     return F.explode(F.array_append(F.transform(calendar.months(), lambda month: month_label(month)), ALL))
 
 
-def _cards(spark: SparkSession, source: Source, measures: Sequence[str], calendar: Calendar) -> DataFrame:
-    aggregates = []
+def _per_selection(
+    spark: SparkSession,
+    source: Source,
+    measures: Sequence[str],
+    reduce: Callable[[DataFrame, Sequence[str]], DataFrame],
+    by: Sequence[str] = (),
+) -> list[DataFrame]:
+    """The totals of several facts per selection. Each fact is reduced alone, and all sums are then merged together."""
+    merges: dict[str, list[tuple[DataFrame, list[str]]]] = {}
     for table, names in total_groups(measures):
-        partial = partial_totals(read_table(spark, source, table), names, ["division_id"], calendar)
-        aggregates.append(merge_per_selection(spark, source, partial, names))
-    cards = drill_across(slicer_choices(spark, source), aggregates, ["selection"])
+        partial = reduce(read_table(spark, source, table), names)
+        merges.setdefault(names[0] if TOTALS[names[0]].distinct else "sums", []).append((partial, names))
+    together = (zip(*parts) for parts in merges.values())
+    return [merge_per_selection(spark, source, stack(partials), sum(names, []), by) for partials, names in together]
+
+
+def _cards(spark: SparkSession, source: Source, measures: Sequence[str], calendar: Calendar) -> DataFrame:
+    def reduce(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+        return partial_totals(rows, names, ["division_id"], calendar)
+
+    cards = drill_across(slicer_choices(spark, source), _per_selection(spark, source, measures, reduce), ["selection"])
     return cards.select("selection", *map(measure, measures))
 
 
@@ -96,12 +112,12 @@ def launch_measures(spark: SparkSession, source: Source, calendar: Calendar = CA
 
 def measure_cube(spark: SparkSession, source: Source, calendar: Calendar = CALENDAR) -> DataFrame:
     """The fifteen core measures for every selection and month, with subtotals and a grand total."""
-    aggregates = []
-    for table, names in total_groups(CORE_MEASURES):
-        rows = _with_month(read_table(spark, source, table), calendar)
-        partial = partial_totals(rows, names, ["division_id", "month"], calendar)
-        partial = also_under_all(partial, "year_month", month_label("month"))
-        aggregates.append(merge_per_selection(spark, source, partial, names, ["year_month"]))
+
+    def reduce(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+        partial = partial_totals(_with_month(rows, calendar), names, ["division_id", "month"], calendar)
+        return also_under_all(partial, "year_month", month_label("month"))
+
+    aggregates = _per_selection(spark, source, CORE_MEASURES, reduce, ["year_month"])
     cells = slicer_choices(spark, source).withColumn("year_month", _months_and_all(calendar))
     return drill_across(cells, aggregates, cells.columns).select(*cells.columns, *map(measure, CORE_MEASURES))
 
