@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.samples import documents, lowered, odd_rows
 from tests.support import assert_rows
-from tilth.llm.arrays import pack, unpack
+from tilth.llm.arrays import offsets_of, pack, unpack
 from tilth.llm.elias_fano import MonotoneSequence, encode_sequence
 from tilth.llm.language_model import score_documents, train_and_score
 from tilth.llm.ngram_trie import PROBABILITIES, quantise
@@ -62,7 +62,13 @@ def test_elias_fano_reads_and_searches_like_a_sorted_array(numbers, probes):
     places, equal = sequence.successor(wanted)
     assert np.array_equal(places, np.searchsorted(values, wanted))
     assert np.array_equal(equal, np.isin(wanted, values))
-    assert np.array_equal(unpack(pack(wanted)), wanted)
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(NUMBERS, min_size=2, max_size=5))
+def test_packed_runs_come_back_from_any_slice(runs):
+    values, bounds = unpack(pack(np.concatenate(runs), offsets_of(list(map(len, runs))))[1:])
+    assert [values[first:end].tolist() for first, end in zip(bounds, bounds[1:])] == runs[1:]
 
 
 def test_sequences_are_compact_and_codes_are_close():

@@ -6,7 +6,6 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -45,21 +44,45 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return mixed ^ mixed >> 31
 
 
-def pack(values: np.ndarray) -> bytes:
-    """Compress non-negative integers for a shuffle. Bytes of equal significance are alike, so go together."""
-    width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
-    planes = np.ascontiguousarray(values, "<i8").view(np.uint8).reshape(-1, 8).T[:width]
-    compressor = zstandard.ZstdCompressor(level=1).compressobj(size=planes.size)
-    blocks = [bytes([width])]
-    for plane in planes:
-        blocks += [compressor.compress(plane.tobytes()), compressor.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
-    return b"".join([*blocks, compressor.flush()])
-
-
-def unpack(packed: bytes) -> np.ndarray:
-    """The integers that ``pack`` was given, as one flat array."""
-    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
-    values = np.zeros((planes.shape[1], 8), np.uint8)
-    for significance, plane in enumerate(planes):
-        values[:, significance] = plane
-    return values.view("<i8").ravel()
+def cut_bytes(data: pa.Buffer | np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes between consecutive bounds, as a binary array that shares the data."""
+    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
+def join_bytes(cells: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The inverse of ``cut_bytes``: all bytes of a binary array, and the bounds of its cells in them."""
+    _, offsets, data = cells.buffers()
+    bounds = np.frombuffer(offsets, np.int32, cells.offset + len(cells) + 1)[cells.offset :]
+    return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def pack(values: np.ndarray, bounds: np.ndarray | None = None) -> pa.Array:
+    """Non-negative integers at seven bits a byte, in one cell or in a cell for each run between the bounds.
+
+    The cost is per value and not per cell, so runs may be as short as they like.
+    """
+    widths = np.ones(len(values), np.uint8)
+    for shift in range(7, int(values.max()).bit_length(), 7):
+        widths += values >= 1 << shift
+    starts = offsets_of(widths)
+    data, places = np.empty(starts[-1], np.uint8), starts[:-1]
+    while values.size:
+        longer = values > 127
+        data[places] = values.astype(np.uint8) | longer * np.uint8(128)
+        remaining = np.flatnonzero(longer)
+        values, places = values[remaining] >> 7, places[remaining] + 1
+    return cut_bytes(data, starts[[0, -1] if bounds is None else bounds])
+
+
+def unpack(cells: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The integers in cells that ``pack`` made, and the bounds of each cell's run among them."""
+    data, bounds = join_bytes(cells)
+    starts = np.append(0, np.flatnonzero(data < 128) + 1)
+    first = data[starts[:-1]]
+    values, remaining, depth = (first & 127).astype(np.int64), np.flatnonzero(first > 127), 1
+    while remaining.size:
+        following = data[starts[remaining] + depth]
+        values[remaining] |= (following & 127).astype(np.int64) << 7 * depth
+        remaining, depth = remaining[following > 127], depth + 1
+    return values, np.searchsorted(starts, bounds)

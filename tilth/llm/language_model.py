@@ -8,17 +8,17 @@ very frequent first word are spread over all shards by their second.
 
 from collections.abc import Iterable, Iterator
 from dataclasses import asdict
-from itertools import groupby, pairwise
+from itertools import pairwise
 from typing import Any
 from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
+from pyarrow.fs import FileSystem, FileType, LocalFileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tilth.llm.arrays import offsets_of, pack, scramble, unpack
+from tilth.llm.arrays import bounded_slices, cut_bytes, join_bytes, offsets_of, pack, scramble, unpack
 from tilth.llm.ngram_trie import PROBABILITIES, Smoothing, Trie, build_trie, quantise, unseen_codes
 from tilth.llm.vocabulary import CHUNK_BYTES, END_WORD, WordCounts, count_steps, encode_chunks, rank_words, split_texts
 from tilth.sources.files import qualified, read_record, write_record
@@ -30,8 +30,10 @@ DEFAULT_SMOOTHING = Smoothing()
 # A first word is spread over all shards if it would fill more than this share of one.
 _HOT_SHARE = 1 / 16
 
+_LOOKUP_BYTES = 2**17
+
 _MESSAGES = "home long, shard long, payload binary"
-_BUILT = "shard long, name string, words array<long>, followers array<long>"
+_BUILT = "shard long, words array<long>, followers array<long>"
 _SCORES = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 )
@@ -51,17 +53,36 @@ def _distinct(rows: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return places, ranks
 
 
-def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict[str, Any]]:
-    return (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(batch.num_rows))
+def _runs(keys: np.ndarray) -> np.ndarray:
+    """The bounds of the runs of equal keys."""
+    return np.flatnonzero(np.diff(keys, prepend=-1, append=-1))
+
+
+def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict[str, Any], np.ndarray]]:
+    for batch in batches:
+        for at in range(batch.num_rows):
+            row = batch.slice(at, 1)
+            yield row.drop_columns("tokens").to_pylist()[0], unpack(row["tokens"])[0]
 
 
-def _messages(home: int, shards: np.ndarray, columns: np.ndarray) -> pa.RecordBatch:
-    """Pack columns that are sorted by shard into one message for each."""
-    starts = np.flatnonzero(np.diff(shards, prepend=-1))
-    payloads = [pack(columns[:, first:end]) for first, end in pairwise([*starts, len(shards)])]
+def _messages(home: int, shards: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
+    """Pack records, sorted by shard and first word, into a message per shard. First words are sent as differences."""
+    bounds, steps = _runs(shards), np.diff(records[0], prepend=0)
+    starts = bounds[:-1]
+    steps[starts] = records[0, starts]
+    payloads = pack(np.stack([steps, *records[1:]], axis=1).ravel(), bounds * len(records))
     return pa.record_batch({"home": np.full(len(starts), home), "shard": shards[starts], "payload": payloads})
 
 
+def _records(payloads: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The records in some messages, with a row per field, and the bounds of each message among them."""
+    values, bounds = unpack(payloads)
+    records, bounds = values.reshape(-1, width).T.copy(), bounds // width
+    sums = offsets_of(records[0])
+    records[0] = sums[1:] - np.repeat(sums[bounds[:-1]], np.diff(bounds))
+    return records, bounds
+
+
 class _Model:
     """What tasks know of a model, from its record: all but the vocabulary and the contents of the tries."""
 
@@ -70,20 +91,21 @@ class _Model:
         self.smoothing, self.counts = Smoothing(**record["smoothing"]), WordCounts(*np.array(record["count_steps"]).T)
         self.shards = self.counts.tokens // record["tokens_per_shard"] + 1
         self.hot_words = self.counts.words_above(record["tokens_per_shard"] * _HOT_SHARE)
-        self.files: dict[int, str] = dict(record.get("files", ()))
-        self.hot_followers = np.array(record.get("hot_followers", ()), np.int64)
+        self.empty_shards = set(record.get("empty_shards", ()))
+        followers = np.array(record.get("hot_followers", ()))
+        self.hot_backoffs = quantise(self.smoothing.backoff(followers, self.counts[np.arange(len(followers)) + 1]))
 
-    def _locate(self, name: str) -> tuple[FileSystem, str]:
-        location = f"{self.folder}/tries/{name}"
+    def _locate(self, shard: int) -> tuple[FileSystem, str]:
+        location = f"{self.folder}/tries/{shard}"
         if location.startswith("file:"):
             return LocalFileSystem(use_mmap=True), location.removeprefix("file:")
         return FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
 
     def _open(self, shard: int) -> Trie | None:
         """A shard's trie: memory-mapped from a mounted folder, and fetched whole from any other store."""
-        if shard not in self.files:
+        if shard in self.empty_shards:
             return None
-        system, path = self._locate(self.files[shard])
+        system, path = self._locate(shard)
         with system.open_input_file(path) as file:
             return Trie(np.frombuffer(file.read_buffer(), np.uint8))
 
@@ -100,63 +122,67 @@ class _Model:
 
     def count(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Send each shard a chunk's distinct training n-grams with their counts."""
-        for chunk in _rows(batches):
+        for chunk, tokens in _chunks(batches):
             if any(chunk["training"]):
-                grams = self._grams(unpack(chunk["tokens"])[np.repeat(chunk["training"], chunk["lengths"])])
+                grams = self._grams(tokens[np.repeat(chunk["training"], chunk["lengths"])])
                 shards = self._shard_of(grams)
                 places, ranks = _distinct([shards, *grams])
                 yield _messages(chunk["chunk"], shards[places], np.vstack([grams[:, places], np.bincount(ranks)]))
 
     def build(self, messages: pa.Table) -> pa.Table:
-        """Write one shard's trie. Each attempt has its own file, and only the one that Spark commits is recorded."""
-        parts = np.hstack([unpack(payload.as_py()).reshape(self.order + 1, -1) for payload in messages["payload"]])
+        """Write one shard's trie. It gets its name only once it is whole, and every attempt writes the same bytes."""
+        parts, _ = _records(messages["payload"].combine_chunks(), self.order + 1)
         places, ranks = _distinct(parts[:-1])
         grams, counts = parts[:-1, places], np.bincount(ranks, parts[-1])
         shard = messages["shard"][0].as_py()
-        system, path = self._locate(name := f"{shard}-{uuid4().hex}")
-        system.create_dir(path.rpartition("/")[0])
-        with system.open_output_stream(path) as file:
-            file.write(build_trie(grams, counts, self.counts[grams[0]], self.smoothing))
+        system, path = self._locate(shard)
+        if system.get_file_info(path).type == FileType.NotFound:
+            system.create_dir(path.rpartition("/")[0])
+            with system.open_output_stream(draft := f"{path}-{uuid4().hex}") as file:
+                file.write(build_trie(grams, counts, self.counts[grams[0]], self.smoothing))
+            system.move(draft, path)
 
         hot = grams[:2, grams[0] <= self.hot_words]
         words, followers = np.unique(hot[0, np.diff(hot, prepend=0).any(axis=0)], return_counts=True)
-        return pa.table({"shard": [shard], "name": [name], "words": [words], "followers": [followers]})
+        return pa.table({"shard": [shard], "words": [words], "followers": [followers]})
 
     def ask(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Send each shard a chunk's distinct n-grams."""
-        for chunk in _rows(batches):
-            grams = self._grams(unpack(chunk["tokens"]))
+        for chunk, tokens in _chunks(batches):
+            grams = self._grams(tokens)
             shards = self._shard_of(grams)
             places, _ = _distinct([shards, *grams])
             yield _messages(chunk["chunk"], shards[places], grams[:, places])
 
     def answer(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Reply to messages that are sorted by shard with the codes of their n-grams."""
-        for batch in batches:
-            replies = []
-            for shard, messages in groupby(_rows([batch]), lambda message: message["shard"]):
-                trie = self._open(shard)
-                for message in messages:
-                    grams = unpack(message["payload"]).reshape(self.order, -1)
-                    replies.append(pack(trie.look_up(grams) if trie else unseen_codes(*grams.shape)))
-            yield batch.drop_columns("payload").append_column("payload", pa.array(replies, pa.binary()))
+        opened = trie = None
+        for batch in bounded_slices(batches, "payload", _LOOKUP_BYTES):
+            shards = batch["shard"].to_numpy()
+            for first, end in pairwise(_runs(shards)):
+                if shards[first] != opened:
+                    opened, trie = shards[first], self._open(int(shards[first]))
+                messages = batch.slice(first, end - first)
+                grams, bounds = _records(messages["payload"], self.order)
+                codes = (trie.look_up(grams) if trie else unseen_codes(*grams.shape)).T
+                replies = cut_bytes(codes.ravel(), bounds * codes[0].size)
+                yield messages.drop_columns("payload").append_column("payload", replies)
 
     def _codes(self, tokens: np.ndarray, replies: pa.Table) -> np.ndarray:
         """The replies in the order of the tokens. They come in the order asked, so they need not name their n-grams."""
         grams = self._grams(tokens)
         _, ranks = _distinct([self._shard_of(grams), *grams])
-        payloads = (unpack(payload.as_py()).astype(np.uint8) for payload in replies.sort_by("shard")["payload"])
-        codes = np.concatenate([payload.reshape(self.order - 1, 2, -1) for payload in payloads], axis=2)[..., ranks]
+        received, _ = join_bytes(replies.sort_by("shard")["payload"].combine_chunks())
+        codes = received.reshape(-1, 2, self.order - 1).take(ranks, axis=0).T
         # No single shard knows all the followers of a word that is spread.
         spread = np.flatnonzero((grams[0] > 0) & (grams[0] <= self.hot_words))
-        backoffs = self.smoothing.backoff(self.hot_followers, self.counts[np.arange(1, self.hot_words + 1)])
-        codes[0, 0, spread] = quantise(backoffs)[grams[0, spread] - 1]
+        codes[0, 0, spread] = self.hot_backoffs[grams[0, spread] - 1]
         return codes
 
     def score(self, chunks: pa.Table, replies: pa.Table) -> pa.Table:
         """Interpolate each token's probability from the shortest context up, and add up the documents."""
-        (chunk,) = chunks.to_pylist()
-        tokens, lengths = unpack(chunk["tokens"]), np.array(chunk["lengths"])
+        [(chunk, tokens)] = _chunks(chunks.to_batches())
+        lengths = np.array(chunk["lengths"])
         codes, starts, counts = self._codes(tokens, replies), offsets_of(lengths)[:-1], self.counts[tokens]
         total, distinct = self.counts.tokens, self.counts.words_above(0)
         probability = self.smoothing.share(counts, total) + self.smoothing.backoff(distinct, total) / (distinct + 1)
@@ -178,7 +204,7 @@ class _Model:
 
 
 def _train(encoded: DataFrame, path: str, record: dict[str, Any]) -> None:
-    """Build the tries, and complete the model by writing its record with their names."""
+    """Build the tries, and complete the model by writing its record."""
     spark = encoded.sparkSession
     model = _Model(qualified(spark, path), record)
 
@@ -189,13 +215,13 @@ def _train(encoded: DataFrame, path: str, record: dict[str, Any]) -> None:
     built = materialize(shards.applyInArrow(build, _BUILT))
     followers = built.select(F.inline(F.arrays_zip("words", "followers"))).groupBy("words").sum("followers")
     learned = {
-        "files": sorted(built.select("shard", "name").collect()),
+        "empty_shards": [shard for (shard,) in spark.range(model.shards).subtract(built.select("shard")).collect()],
         "hot_followers": [total for _, total in sorted(followers.collect())],
     }
     write_record(spark, f"{path}/model.json", record | learned)
 
 
-def _score(encoded: DataFrame, path: str) -> DataFrame:
+def _score(encoded: DataFrame, path: str, folder: str) -> DataFrame:
     spark = encoded.sparkSession
     model = _Model(qualified(spark, path), read_record(spark, f"{path}/model.json"))
 
@@ -205,7 +231,7 @@ def _score(encoded: DataFrame, path: str) -> DataFrame:
     questions = encoded.select("chunk", "tokens").mapInArrow(model.ask, _MESSAGES)
     # Any task can open any shard, so Spark is free to split the questions to a popular one.
     replies = questions.hint("rebalance", "shard").sortWithinPartitions("shard").mapInArrow(model.answer, _MESSAGES)
-    together = encoded.groupBy("chunk").cogroup(replies.groupBy("home"))
+    together = encoded.groupBy("chunk").cogroup(materialize(replies, folder).groupBy("home"))
     return materialize(together.applyInArrow(score, _SCORES))
 
 
@@ -226,7 +252,7 @@ def train_and_score(
     Unseen words share one more vocabulary entry.
 
     A task needs about 200 bytes for each token of a shard and 30 for each byte of a chunk. Neither size affects the
-    scores. Raise both as far as memory allows for a large corpus, since every chunk sends a message to every shard.
+    scores. For a large corpus raise both as far as memory allows, which makes files and messages fewer.
 
     Null and empty texts are the end mark alone, and a very long text is a chunk of its own. A null condition holds its
     row out. Ids may be null or equal, and repeated rows are counted and scored each time. Other columns are ignored.
@@ -250,7 +276,7 @@ def train_and_score(
             "count_steps": count_steps(vocabulary),
         }
         _train(encoded, path, record)
-        return _score(encoded, path)
+        return _score(encoded, path, folder)
 
 
 def score_documents(documents: DataFrame, path: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
@@ -258,4 +284,5 @@ def score_documents(documents: DataFrame, path: str, chunk_bytes: int = CHUNK_BY
     spark = documents.sparkSession
     with workspace(spark) as folder:
         chunks = split_texts(documents, F.lit(False), folder, chunk_bytes)
-        return _score(materialize(encode_chunks(chunks, spark.read.parquet(f"{path}/vocabulary")), folder), path)
+        encoded = materialize(encode_chunks(chunks, spark.read.parquet(f"{path}/vocabulary")), folder)
+        return _score(encoded, path, folder)

@@ -77,6 +77,11 @@ def build_trie(grams: np.ndarray, counts: np.ndarray, first_word_counts: np.ndar
     return np.array([len(sections), *map(len, sections)], "<i8").tobytes() + b"".join(sections)
 
 
+def _run_lengths(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    bounds = np.flatnonzero(np.diff(values, prepend=-1, append=-2))
+    return values[bounds[:-1]], np.diff(bounds)
+
+
 class _Level:
     def __init__(self, pointers: np.ndarray, words: np.ndarray, backoffs: np.ndarray, shares: np.ndarray) -> None:
         self._pointers, self._words = MonotoneSequence(pointers), MonotoneSequence(words)
@@ -84,11 +89,11 @@ class _Level:
 
     def find(self, contexts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The node of each word under its context, and whether there is one. Equal neighbours share their reads."""
-        opens = np.diff(contexts, prepend=-1) != 0
-        distinct, which = contexts[opens], np.cumsum(opens) - 1
-        first, end = self._pointers[distinct], self._pointers[distinct + 1]
-        place, equal = self._words.successor(self._words[first][which] + words)
-        return place - 1, equal & (words > 0) & (place <= end[which])
+        distinct, repeats = _run_lengths(contexts)
+        first, end = self._pointers[distinct], self._pointers[distinct + 1].repeat(repeats)
+        wanted, repeats = _run_lengths(self._words[first].repeat(repeats) + words)
+        place, equal = (found.repeat(repeats) for found in self._words.successor(wanted))
+        return place - 1, equal & (words > 0) & (place <= end)
 
 
 class Trie:

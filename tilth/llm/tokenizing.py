@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tilth.llm.arrays import bounded_slices, index_words, offsets_of
+from tilth.llm.arrays import bounded_slices, cut_bytes, index_words, join_bytes, offsets_of
 from tilth.llm.corpus import or_empty
 
 _SLICE_BYTES = 2**22
@@ -36,12 +36,6 @@ def _ids(tokenizer: Tokenizer, text: str, id_type: np.dtype) -> np.ndarray:
     return np.array(encoding.ids, id_type)
 
 
-def _cut(data: pa.Buffer | np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """The bytes between consecutive bounds."""
-    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
-
-
 def _encode_each(tokenizer: Tokenizer, texts: pa.Array, id_type: np.dtype) -> pa.Array:
     return pa.array([_ids(tokenizer, text.as_py(), id_type).tobytes() for text in texts], pa.binary())
 
@@ -54,7 +48,7 @@ def _encode_stems(tokenizer: Tokenizer, stems: pa.Array, id_type: np.dtype) -> p
     ends = np.flatnonzero(np.isin(ids, closing, kind="table")) + 1
     if len(ends) != len(stems):
         raise ValueError("this tokenizer splits runs of letters, so it can't be applied word by word")
-    return _cut(ids, np.append(0, ends) * id_type.itemsize)
+    return cut_bytes(ids, np.append(0, ends) * id_type.itemsize)
 
 
 def _encode_words(tokenizer: Tokenizer, words: pa.Array, id_type: np.dtype) -> pa.Array:
@@ -83,9 +77,8 @@ def _by_word(tokenizer: Tokenizer, end: np.ndarray, batches: Iterable[pa.RecordB
         encoded = _encode_words(tokenizer, words.chunks[-1].dictionary[1:], end.dtype)
         encoded = pa.concat_arrays([pa.array([end.tobytes()]), encoded])
         for (doc_ids, _, indices, lengths), own_words in zip(held, words.chunks, strict=True):
-            _, offsets, data = encoded.take(own_words.indices).take(indices).buffers()
-            ids = _cut(data, np.frombuffer(offsets, np.int32)[offsets_of(lengths)])
-            yield pa.record_batch({"doc_id": doc_ids, "ids": ids})
+            data, bounds = join_bytes(encoded.take(own_words.indices).take(indices))
+            yield pa.record_batch({"doc_id": doc_ids, "ids": cut_bytes(data, bounds[offsets_of(lengths)])})
 
 
 def _word_end(tokenizer: Tokenizer) -> str | None:

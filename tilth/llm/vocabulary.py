@@ -41,7 +41,7 @@ def split_texts(documents: DataFrame, training: Column, folder: str, chunk_bytes
             counts = np.bincount(indices[learned], minlength=len(words))
             lists = batch["doc_id"], batch["training"], lengths, words, counts
             cells = [pa.ListArray.from_arrays([0, len(values)], values) for values in lists]
-            yield pa.record_batch([*cells, [pack(indices)]], schema=_SPLIT)
+            yield pa.record_batch([*cells, pack(indices)], schema=_SPLIT)
 
     texts = documents.select(F.col("doc_id").cast("long"), F.coalesce(training, F.lit(False)), or_empty())
     chunks = texts.toDF("doc_id", "training", "text").mapInArrow(split, from_arrow_schema(_SPLIT))
@@ -58,10 +58,10 @@ def encode_chunks(chunks: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """The chunks with their ``tokens`` as ids of the vocabulary, and 0 for a word that it lacks."""
 
     def translate(chunk: pa.Table, known: pa.Table) -> pa.Table:
-        indices = unpack(chunk["tokens"][0].as_py())
+        indices, _ = unpack(chunk["tokens"].combine_chunks())
         ids = np.zeros(indices.max() + 1, np.int64)
         ids[known["index"].to_numpy()] = known["id"].to_numpy()
-        return chunk.drop_columns("tokens").append_column("tokens", [[pack(ids[indices])]]).cast(_ENCODED)
+        return chunk.drop_columns("tokens").append_column("tokens", pack(ids[indices])).cast(_ENCODED)
 
     entries = chunks.select(F.col("chunk").alias("home"), F.posexplode("words").alias("index", "word"))
     known = entries.join(vocabulary, "word").select("home", "index", "id")
