@@ -1,12 +1,29 @@
 """NumPy and Arrow helpers for the work inside a task."""
 
-from collections.abc import Iterable, Iterator
+import ctypes
+import gc
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+Task = Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+
+def releasing_memory(task: Task) -> Task:
+    """Make a task hand its freed memory back to the system. Its idle worker would hold it through later stages."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from task(batches)
+        gc.collect()
+        pa.default_memory_pool().release_unused()
+        if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+            trim(0)
+
+    return run
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of several consecutive runs begins, followed by the end of the last."""

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
-from tilth.llm.arrays import bounded_slices, offsets_of
+from tilth.llm.arrays import bounded_slices, offsets_of, releasing_memory
 from tilth.llm.rans import Checkpoint, Coder, scale_frequencies
 from tilth.llm.sharding import WORK_TOLERANCE, find_ranges, shuffle_partitions, sort_key
 from tilth.llm.tokenizing import tokenize
@@ -101,7 +101,8 @@ def write_token_files(
         frequencies = scale_frequencies(_count_ids(stored, id_type, vocabulary))
         ranges = find_ranges(stored, [WORK_TOLERANCE] * (shuffle_partitions(stored) - 1))
         encode = partial(_encode_blocks, frequencies, [start.size for start in ranges.starts], id_type, block_tokens)
-        blocks = ranges.exchange(stored).select("range", "doc_id", "ids").mapInArrow(encode, from_arrow_schema(_BLOCK))
+        in_order = ranges.exchange(stored).select("range", "doc_id", "ids")
+        blocks = in_order.mapInArrow(releasing_memory(encode), from_arrow_schema(_BLOCK))
         blocks.write.parquet(f"{path}/blocks", mode="overwrite", compression="none")
     # Written last, so that a dataset that was cut short can't be read.
     write_record(spark, f"{path}/table.json", {"end_id": end_id, "frequencies": frequencies.tolist()})
@@ -131,4 +132,4 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 )
 
     blocks = spark.read.schema(from_arrow_schema(_BLOCK)).parquet(f"{path}/blocks")
-    return blocks.mapInArrow(decode, "doc_id long, start long, n_tokens long, ids binary")
+    return blocks.mapInArrow(releasing_memory(decode), "doc_id long, start long, n_tokens long, ids binary")

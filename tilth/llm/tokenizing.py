@@ -2,7 +2,6 @@
 
 import os
 from collections.abc import Iterable, Iterator
-from functools import partial
 from itertools import islice
 from pathlib import Path
 
@@ -13,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tilth.llm.arrays import bounded_slices, cut_bytes, index_words, join_bytes, offsets_of
+from tilth.llm.arrays import bounded_slices, cut_bytes, index_words, join_bytes, offsets_of, releasing_memory
 from tilth.llm.corpus import or_empty
 
 _SLICE_BYTES = 2**22
@@ -103,5 +102,10 @@ def tokenize(
     end = np.array([end_id], id_type)
     if word_by_word and not _works_by_word(tokenizer, end):
         raise ValueError("this tokenizer's ids depend on case or white space, so it can't be applied word by word")
+    definition = tokenizer.to_str()
+
+    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_by_word if word_by_word else _by_text)(Tokenizer.from_str(definition), end, batches)
+
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), or_empty().alias("text"))
-    return texts.mapInArrow(partial(_by_word if word_by_word else _by_text, tokenizer, end), "doc_id long, ids binary")
+    return texts.mapInArrow(releasing_memory(encode), "doc_id long, ids binary")
