@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -96,6 +97,20 @@ def test_odd_rows_score_like_the_plain_model_however_they_are_sharded(odd, out,
     assert_rows(scores, [model.row(number, text, not learns(number)) for number, text, _ in odd_rows()])
 
 
+@pytest.mark.parametrize("order", [3, 4])
+def test_the_followers_of_a_very_frequent_phrase_are_spread_over_all_shards(spark, out, order):
+    texts = [" ".join(f"one of the w{50 * number + at}" for at in range(50)) for number in range(100)]
+    texts += [*["one of"] * 600, *[""] * 600]
+    new = ["one of us", "of the one of the new w7", "one", None]
+    rows = list(enumerate([*new, *texts], -len(new)))
+    sizes = {"tokens_per_shard": 1000, "chunk_bytes": 9000}
+    scores = train_and_score(documents(spark, rows), F.expr("doc_id >= 0"), out, order, **sizes)
+    model = PlainModel(texts, order, stored)
+    assert_rows(scores, [model.row(number, text, number < 0) for number, text in rows])
+    tries = [file.stat().st_size for file in Path(out, "tries").iterdir()]
+    assert len(tries) > 20 and max(tries) < 1.5 * np.mean(tries)
+
+
 def test_a_stored_model_with_empty_shards_scores_new_texts(spark, out):
     texts, new = ["the " * 60, "the cat"], [(7, "The CAT the dog"), (8, None), (9, "a b c d e f g h")]
     train_and_score(documents(spark, list(enumerate(texts))), F.lit(True), out, tokens_per_shard=4)

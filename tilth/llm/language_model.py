@@ -2,12 +2,13 @@
 
 The model is a folder: the ``vocabulary``, a record ``model.json``, and in ``tries`` one Elias-Fano trie per shard. It
 keeps every n-gram, so no executor can hold it. Instead each chunk of texts sends its distinct n-grams to their shards,
-packed as one message per shard, and gets one-byte codes back. N-grams go to the shard of their first word; those of a
-very frequent first word are spread over all shards by their second.
+packed as one message per shard, and gets one-byte codes back. N-grams go to the shard of their first word; those that
+begin with a very frequent word or phrase are spread over all shards by the word after it.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import asdict
+from functools import partial
 from itertools import pairwise
 from typing import Any
 from uuid import uuid4
@@ -18,8 +19,9 @@ from pyarrow.fs import FileSystem, FileType, LocalFileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tilth.llm.arrays import bounded_slices, cut_bytes, join_bytes, offsets_of, pack, scramble, unpack
-from tilth.llm.ngram_trie import PROBABILITIES, Smoothing, Trie, build_trie, quantise, unseen_codes
+from tilth.llm.arrays import bounded_slices, cut_bytes, join_bytes, offsets_of, pack, unpack
+from tilth.llm.hot_contexts import HotContexts
+from tilth.llm.ngram_trie import PROBABILITIES, Smoothing, Trie, build_trie, unseen_codes
 from tilth.llm.vocabulary import CHUNK_BYTES, END_WORD, WordCounts, count_steps, encode_chunks, rank_words, split_texts
 from tilth.sources.files import qualified, read_record, write_record
 from tilth.sources.scratch import materialize, workspace
@@ -27,13 +29,10 @@ from tilth.sources.scratch import materialize, workspace
 TOKENS_PER_SHARD = 1_000_000
 DEFAULT_SMOOTHING = Smoothing()
 
-# A first word is spread over all shards if it would fill more than this share of one.
-_HOT_SHARE = 1 / 16
-
 _LOOKUP_BYTES = 2**17
 
 _MESSAGES = "home long, shard long, payload binary"
-_BUILT = "shard long, words array<long>, followers array<long>"
+_BUILT = "shard long, contexts array<int>, followers array<long>"
 _SCORES = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 )
@@ -90,10 +89,9 @@ class _Model:
         self.folder, self.order, self.end = folder, record["order"], record["end_id"]
         self.smoothing, self.counts = Smoothing(**record["smoothing"]), WordCounts(*np.array(record["count_steps"]).T)
         self.shards = self.counts.tokens // record["tokens_per_shard"] + 1
-        self.hot_words = self.counts.words_above(record["tokens_per_shard"] * _HOT_SHARE)
         self.empty_shards = set(record.get("empty_shards", ()))
-        followers = np.array(record.get("hot_followers", ()))
-        self.hot_backoffs = quantise(self.smoothing.backoff(followers, self.counts[np.arange(len(followers)) + 1]))
+        phrases, followers = record.get("hot_phrases", ()), record.get("hot_followers", ())
+        self.hot = HotContexts(self.counts, record["tokens_per_shard"], self.smoothing, phrases, followers)
 
     def _locate(self, shard: int) -> tuple[FileSystem, str]:
         location = f"{self.folder}/tries/{shard}"
@@ -117,17 +115,25 @@ class _Model:
         return np.stack(rows)
 
     def _shard_of(self, grams: np.ndarray) -> np.ndarray:
-        salt = np.where(grams[0] <= self.hot_words, grams[1], 0)
-        return (scramble(grams[0] ^ salt << 32) % self.shards).astype(np.int64)
+        return (self.hot.route(grams) % self.shards).astype(np.int64)
 
-    def count(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Send each shard a chunk's distinct training n-grams with their counts."""
+    def _training_grams(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
         for chunk, tokens in _chunks(batches):
             if any(chunk["training"]):
-                grams = self._grams(tokens[np.repeat(chunk["training"], chunk["lengths"])])
-                shards = self._shard_of(grams)
-                places, ranks = _distinct([shards, *grams])
-                yield _messages(chunk["chunk"], shards[places], np.vstack([grams[:, places], np.bincount(ranks)]))
+                yield chunk["chunk"], self._grams(tokens[np.repeat(chunk["training"], chunk["lengths"])])
+
+    def count_phrases(self, length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Count in each chunk the phrases of a length that may be hot."""
+        for _, grams in self._training_grams(batches):
+            keys, counts = self.hot.candidates(grams, length)
+            yield pa.record_batch({"key": keys, "count": counts})
+
+    def count(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Send each shard a chunk's distinct training n-grams with their counts."""
+        for chunk, grams in self._training_grams(batches):
+            shards = self._shard_of(grams)
+            places, ranks = _distinct([shards, *grams])
+            yield _messages(chunk, shards[places], np.vstack([grams[:, places], np.bincount(ranks)]))
 
     def build(self, messages: pa.Table) -> pa.Table:
         """Write one shard's trie. It gets its name only once it is whole, and every attempt writes the same bytes."""
@@ -139,12 +145,11 @@ class _Model:
         if system.get_file_info(path).type == FileType.NotFound:
             system.create_dir(path.rpartition("/")[0])
             with system.open_output_stream(draft := f"{path}-{uuid4().hex}") as file:
-                file.write(build_trie(grams, counts, self.counts[grams[0]], self.smoothing))
+                file.write(build_trie(grams, counts, self.hot.counts[self.hot.numbers(grams)], self.smoothing))
             system.move(draft, path)
 
-        hot = grams[:2, grams[0] <= self.hot_words]
-        words, followers = np.unique(hot[0, np.diff(hot, prepend=0).any(axis=0)], return_counts=True)
-        return pa.table({"shard": [shard], "words": [words], "followers": [followers]})
+        contexts, followers = self.hot.followers_in(grams)
+        return pa.table({"shard": [shard], "contexts": [contexts], "followers": [followers]})
 
     def ask(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Send each shard a chunk's distinct n-grams."""
@@ -174,9 +179,7 @@ class _Model:
         _, ranks = _distinct([self._shard_of(grams), *grams])
         received, _ = join_bytes(replies.sort_by("shard")["payload"].combine_chunks())
         codes = received.reshape(-1, 2, self.order - 1).take(ranks, axis=0).T
-        # No single shard knows all the followers of a word that is spread.
-        spread = np.flatnonzero((grams[0] > 0) & (grams[0] <= self.hot_words))
-        codes[0, 0, spread] = self.hot_backoffs[grams[0, spread] - 1]
+        self.hot.correct(grams, codes)
         return codes
 
     def score(self, chunks: pa.Table, replies: pa.Table) -> pa.Table:
@@ -203,9 +206,20 @@ class _Model:
         )
 
 
+def _hot_phrases(encoded: DataFrame, path: str, record: dict[str, Any]) -> list[list[int]]:
+    """The key and the exact count of every hot phrase. Those of each length extend those that are a word shorter."""
+    phrases: list[list[int]] = []
+    for length in range(2, record["order"]):
+        model = _Model(path, record | {"hot_phrases": phrases})
+        counts = encoded.drop("doc_ids").mapInArrow(partial(model.count_phrases, length), "key long, count long")
+        totals = counts.groupBy("key").agg(F.sum("count").alias("count"))
+        phrases += sorted(map(list, totals.where(F.col("count") > model.hot.phrase_limit).collect()))
+    return phrases
+
+
 def _train(encoded: DataFrame, path: str, record: dict[str, Any]) -> None:
     """Build the tries, and complete the model by writing its record."""
-    spark = encoded.sparkSession
+    spark, record = encoded.sparkSession, record | {"hot_phrases": _hot_phrases(encoded, path, record)}
     model = _Model(qualified(spark, path), record)
 
     def build(messages: pa.Table) -> pa.Table:
@@ -213,10 +227,10 @@ def _train(encoded: DataFrame, path: str, record: dict[str, Any]) -> None:
 
     shards = encoded.drop("doc_ids").mapInArrow(model.count, _MESSAGES).groupBy("shard")
     built = materialize(shards.applyInArrow(build, _BUILT))
-    followers = built.select(F.inline(F.arrays_zip("words", "followers"))).groupBy("words").sum("followers")
+    followers = built.select(F.inline(F.arrays_zip("contexts", "followers"))).groupBy("contexts").sum("followers")
     learned = {
         "empty_shards": [shard for (shard,) in spark.range(model.shards).subtract(built.select("shard")).collect()],
-        "hot_followers": [total for _, total in sorted(followers.collect())],
+        "hot_followers": sorted(map(list, followers.collect())),
     }
     write_record(spark, f"{path}/model.json", record | learned)
 

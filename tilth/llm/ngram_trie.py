@@ -51,25 +51,25 @@ class Smoothing:
         return (self.strength + self.discount * followers) / (context_count + self.strength)
 
 
-def build_trie(grams: np.ndarray, counts: np.ndarray, first_word_counts: np.ndarray, smoothing: Smoothing) -> bytes:
+def build_trie(grams: np.ndarray, counts: np.ndarray, corpus_counts: np.ndarray, smoothing: Smoothing) -> bytes:
     """The file for sorted, distinct n-grams of ids from 1, given as one row per word.
 
-    ``first_word_counts`` are those of the whole corpus, since other shards may hold more n-grams of a first word.
+    Where other shards hold n-grams with the same words up to some row, ``corpus_counts`` has in that row how often the
+    whole corpus has those words. Elsewhere it is zero.
     """
     sections, opens = [], np.arange(len(counts)) == 0
     context_starts, context_counts = np.zeros(1, np.int64), None
-    for words in grams:
+    for words, known in zip(grams, corpus_counts):
         opens[1:] |= words[1:] != words[:-1]
         starts = np.flatnonzero(opens)
         pointers = np.append(np.searchsorted(starts, context_starts), len(starts))
         followers, ids = np.diff(pointers), words[starts]
         bases = offsets_of(ids[pointers[1:] - 1])[:-1]
         sections += [encode_sequence(pointers), encode_sequence(np.append(0, np.repeat(bases, followers) + ids))]
+        totals = np.maximum(np.add.reduceat(counts, starts), known[starts])
         if context_counts is None:
-            totals = first_word_counts[starts]
             sections += [b"", b""]
         else:
-            totals = np.add.reduceat(counts, starts)
             backoffs = smoothing.backoff(followers, context_counts)
             shares = smoothing.share(totals, np.repeat(context_counts, followers))
             sections += [quantise(values).tobytes() + bytes(-len(values) % 8) for values in (backoffs, shares)]
