@@ -428,6 +428,21 @@ def test_the_headline_record_on_a_worked_example(spark, out):
     assert len(list(Path(out, "charts").iterdir())) == 5
 
 
+def test_the_headline_and_its_charts_read_each_reading_once(spark, tiny, out):
+    source, seen = read_star(spark, tiny), spark.sparkContext.accumulator(0)
+    readings = source["fact_iot_readings"]
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    source["fact_iot_readings"] = readings.mapInArrow(counted, readings.schema)
+    publishing.eda_kpi_summary(spark, source, out)
+    assert seen.value == readings.count()
+    assert_rows(spark.read.parquet(f"{out}/charts/alert_type_mix"), run_sql(tiny, plans_sql.ALERT_TYPE_MIX_SQL)[1])
+
+
 def test_the_headline_record_keeps_undefined_fields(spark, empty, out):
     publishing.eda_kpi_summary(spark, empty, out)
     record = written_json(f"{out}/kpi_summary")

@@ -18,11 +18,11 @@ from tilth.plans import dashboard
 from tilth.plans.launch import launch_headline
 from tilth.plans.sales import device_unit_mix, revenue_by_division, top_districts
 from tilth.plans.support import resolution_by_category
-from tilth.plans.telemetry import alert_type_mix, telemetry_monthly
+from tilth.plans.telemetry import alert_shares, device_alert_counts, telemetry_monthly
 from tilth.plans.traffic import monthly_traffic
 from tilth.session import map_concurrently
 from tilth.sources.csv import read_csv, write_csv
-from tilth.sources.scratch import new_folder
+from tilth.sources.scratch import materialize, new_folder
 from tilth.sources.tables import (
     Source,
     available,
@@ -102,9 +102,16 @@ def export_cleaning_run(
     return stored.select("dataset", F.explode("counters").alias("metric", "metric_value"))
 
 
-def headline_record(spark: SparkSession, source: Source, calendar: Calendar = CALENDAR) -> DataFrame:
-    """One row: the lift after the overhaul and its significance, revenue, fleet size, alert share and satisfaction."""
-    alert_share = rounded_percent(F.count_if("alert_flag"), F.count("alert_flag"), 2, half_even=True)
+def headline_record(
+    spark: SparkSession, source: Source, calendar: Calendar = CALENDAR, fleet: DataFrame | None = None
+) -> DataFrame:
+    """One row: the lift after the overhaul and its significance, revenue, fleet size, alert share and satisfaction.
+
+    A caller that already has the ``device_alert_counts`` passes them as ``fleet``, which spares a scan of the readings.
+    """
+    fleet, flag = device_alert_counts(spark, source) if fleet is None else fleet, F.col("alert_flag")
+    alerting, flagged = (or_zero(F.sum(F.when(counted, F.col("readings")))) for counted in (flag, flag.isNotNull()))
+    alert_share = rounded_percent(alerting, flagged, 2, half_even=True)
     satisfaction = rounded_ratio(F.sum("csat_score"), F.count("csat_score"), 2, half_even=True).cast("double")
     return side_by_side(
         [
@@ -112,7 +119,7 @@ def headline_record(spark: SparkSession, source: Source, calendar: Calendar = CA
             read_table(spark, source, "fact_sales").agg(
                 F.sum("total_amount_bdt").alias("total_revenue_bdt"), F.count("*").alias("total_orders")
             ),
-            read_table(spark, source, "fact_iot_readings").agg(
+            fleet.agg(
                 F.count_distinct("device_id").alias("total_devices_deployed"),
                 alert_share.alias("pct_iot_readings_with_alert"),
             ),
@@ -126,15 +133,17 @@ def eda_kpi_summary(
 ) -> DataFrame:
     """Save the headline record as JSON in ``out/kpi_summary``, and the data of its five charts in ``out/charts``."""
     out = out or new_folder(spark, "headline")
+    # The readings are the largest table and may be CSV, so the record and its chart share one pass over them.
+    fleet = materialize(device_alert_counts(spark, source))
     charts = {
         "monthly_traffic": monthly_traffic(spark, source, calendar),
         "revenue_by_division": revenue_by_division(spark, source),
         "device_unit_mix": device_unit_mix(spark, source),
-        "alert_type_mix": alert_type_mix(spark, source),
+        "alert_type_mix": alert_shares(fleet),
         "resolution_by_category": resolution_by_category(spark, source),
     }
     write_datasets(spark, charts, f"{out}/charts")
-    return write_json(headline_record(spark, source, calendar), f"{out}/kpi_summary")
+    return write_json(headline_record(spark, source, calendar, fleet), f"{out}/kpi_summary")
 
 
 def dashboard_publish(spark: SparkSession, source: Source, out: str | None = None) -> DataFrame:

@@ -40,8 +40,19 @@ def device_health(spark: SparkSession, source: Source) -> DataFrame:
 
 def alert_type_mix(spark: SparkSession, source: Source) -> DataFrame:
     """The kinds of alert that the devices themselves raised, most frequent first, with shares in whole percent."""
-    alerts = read_table(spark, source, "fact_iot_readings").where("alert_flag").where(F.col("alert_type") != NO_ALERT)
-    kinds = alerts.groupBy("alert_type").agg(F.count("*").alias("alert_readings"))
+    return alert_shares(read_table(spark, source, "fact_iot_readings").withColumn("readings", F.lit(1)))
+
+
+def device_alert_counts(spark: SparkSession, source: Source) -> DataFrame:
+    """The ``readings`` per device, alert flag and alert type, from which fleet size and alert shares both follow."""
+    readings = read_table(spark, source, "fact_iot_readings")
+    return readings.groupBy("device_id", "alert_flag", "alert_type").agg(F.count("*").alias("readings"))
+
+
+def alert_shares(counts: DataFrame) -> DataFrame:
+    """``alert_type_mix`` for rows that each stand for a number of ``readings``."""
+    alerts = counts.where("alert_flag").where(F.col("alert_type") != NO_ALERT)
+    kinds = alerts.groupBy("alert_type").agg(F.sum("readings").alias("alert_readings"))
     share = rounded_percent("alert_readings", "all_alerts", 0, half_even=True).cast("long")
     return (
         kinds.withColumn("all_alerts", group_total("alert_readings"))
