@@ -85,9 +85,9 @@ def check_tables(spark: SparkSession, source: Source, names: Iterable[str]) -> N
         raise SchemaError("; ".join(problems))
 
 
-def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Replace the Parquet table at ``path``, partitions that no longer have rows included, and return it as stored."""
-    rows.write.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite", partitionBy=partition_by)
+def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None, mode: str = "overwrite") -> DataFrame:
+    """Write a Parquet table and return it as stored. Overwriting also replaces partitions that no longer have rows."""
+    rows.write.option("partitionOverwriteMode", "static").parquet(path, mode=mode, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*map(quoted, rows.columns))
 
 
