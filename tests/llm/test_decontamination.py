@@ -5,6 +5,7 @@ import re
 from hashlib import sha256
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.llm.samples import documents, extended, odd_rows
 from tests.support import assert_rows, frame, load
@@ -77,3 +78,10 @@ def test_the_sample_corpus(spark, small):
     ]
     assert any(row[-1] for row in expected)
     assert_rows(benchmark_overlap(spark, small).drop("n_near"), expected)
+
+
+def test_an_index_is_not_built_over_other_files(no_documents, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        build_index(no_documents, str(tmp_path))
+    assert [file.read_text() for file in tmp_path.iterdir()] == ["keep"]

@@ -4,6 +4,7 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.llm.samples import extended, odd_rows
@@ -49,7 +50,14 @@ def test_odd_rows_are_all_stored_in_order(odd, out, shards):
 
 def test_no_rows_and_no_bytes(spark, no_documents, out):
     assert write_shards(no_documents, out, ["doc_id"], F.lit(1), 4).isEmpty()
-    assert_gapless(write_shards(spark.range(5), out, ["id"], F.lit(0), 4).collect())
+    assert_gapless(write_shards(spark.range(5), f"{out}-next", ["id"], F.lit(0), 4).collect())
+
+
+def test_a_folder_that_is_in_use_stays_as_it_is(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        write_shards(spark.range(5), str(tmp_path), ["id"], F.lit(1), 2)
+    assert [file.read_text() for file in tmp_path.iterdir()] == ["keep"]
 
 
 def test_the_sample_corpus_is_even_whatever_the_number_of_tasks(spark, small):

@@ -86,8 +86,10 @@ def test_a_tokenizer_that_keeps_spaces_is_not_applied_by_word(odd, out):
         write_token_files(odd, out, load_tokenizer("byte_bpe_50k.json"), 1, word_by_word=True)
 
 
-def test_no_rows(spark, no_documents, out):
+def test_no_rows_make_a_dataset_that_is_not_replaced(spark, no_documents, odd, out):
     write_token_files(no_documents, out, load_tokenizer(TOKENIZER_FILE), 1)
+    with pytest.raises(FileExistsError):
+        write_token_files(odd, out, load_tokenizer(TOKENIZER_FILE), 1)
     assert read_token_files(spark, out).isEmpty()
 
 

@@ -50,12 +50,12 @@ def build_index(documents: DataFrame, path: str) -> DataFrame:
     """Store the postings ``term``, ``doc`` and ``position`` of all tokens at ``path``, to serve any benchmark.
 
     The index is divided by document and sorted by term within each file. Building it therefore takes no shuffle, and
-    the list of a very frequent word is spread over all files.
+    the list of a very frequent word is spread over all files. ``path`` must not exist yet.
     """
     texts = select_once(_identified(documents), "doc", _words(or_empty()).alias("words"))
     tokens = texts.select("doc", F.posexplode("words").alias("position", "word"))
     postings = tokens.select(F.xxhash64(_folded(F.col("word"))).alias("term"), "doc", "position")
-    postings.sortWithinPartitions("term").write.parquet(path, mode="overwrite", compression="zstd")
+    postings.sortWithinPartitions("term").write.parquet(path, compression="zstd")
     return documents.sparkSession.read.schema(postings.schema).parquet(path)
 
 

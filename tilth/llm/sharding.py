@@ -121,6 +121,7 @@ def write_shards(
     Every row gains ``shard`` and its ``slot`` there, from 0 without gaps; input columns of those names are replaced.
     Each end of a shard is off by at most ``tolerance`` of a shard, or by half the rows of one key if that is more. A
     shard is written by as many tasks as the session's shuffle partitions allow, which doesn't affect the result.
+    ``path`` must not exist yet, so nothing is ever replaced.
 
     Null sorts first, and a null size counts as zero. Rows that tie in all of ``order_by``, repeated rows among them,
     take neighbouring slots of one shard. Shards stay empty if there are too few rows, and no rows give no files.
@@ -139,4 +140,4 @@ def write_shards(
     placed = F.col("row").withField("shard", F.floor(F.col("range") / parts).cast("int")).withField("slot", slot)
     moved = Ranges(starts, ranges.width).exchange(keyed.drop("size"))
     sharded = moved.select(placed.alias("row")).select("row.*").sortWithinPartitions("shard", "slot")
-    return write_parquet(sharded, path, partition_by="shard")
+    return write_parquet(sharded, path, partition_by="shard", mode="error")

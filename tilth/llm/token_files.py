@@ -21,7 +21,7 @@ from tilth.llm.arrays import bounded_slices, offsets_of, releasing_memory
 from tilth.llm.rans import Checkpoint, Coder, scale_frequencies
 from tilth.llm.sharding import WORK_TOLERANCE, find_ranges, shuffle_partitions, sort_key
 from tilth.llm.tokenizing import tokenize
-from tilth.sources.files import read_record, write_record
+from tilth.sources.files import exists, read_record, write_record
 from tilth.sources.scratch import materialize, workspace
 
 BLOCK_TOKENS = 2**20
@@ -86,13 +86,16 @@ def write_token_files(
 ) -> None:
     """Tokenize every text without added special tokens, append ``end_id``, and write a dataset by ascending id.
 
-    ``word_by_word`` is the faster way of ``tokenize``, for the tokenizers that allow it.
+    ``word_by_word`` is the faster way of ``tokenize``, for the tokenizers that allow it. An earlier dataset at
+    ``path``, whole or not, is an error and stays as it is.
 
     Null and empty texts are the end id alone. A block holds whole documents, so a very long one makes it longer than
     ``block_tokens``. Null ids come first, rows with equal ids are ordered by a hash of their tokens, and repeated rows
     are all written. Other columns are ignored, and no rows give a dataset without blocks.
     """
     spark, vocabulary = documents.sparkSession, max(end_id, *tokenizer.get_vocab().values()) + 1
+    if exists(spark, f"{path}/blocks"):
+        raise FileExistsError(f"{path} already holds token files")
     id_type = np.dtype("<u2" if vocabulary <= 2**16 else "<u4")
     tokenized = tokenize(documents, tokenizer, end_id, id_type, word_by_word)
     with workspace(spark) as folder:
@@ -103,7 +106,7 @@ def write_token_files(
         encode = partial(_encode_blocks, frequencies, [start.size for start in ranges.starts], id_type, block_tokens)
         in_order = ranges.exchange(stored).select("range", "doc_id", "ids")
         blocks = in_order.mapInArrow(releasing_memory(encode), from_arrow_schema(_BLOCK))
-        blocks.write.parquet(f"{path}/blocks", mode="overwrite", compression="none")
+        blocks.write.parquet(f"{path}/blocks", compression="none")
     # Written last, so that a dataset that was cut short can't be read.
     write_record(spark, f"{path}/table.json", {"end_id": end_id, "frequencies": frequencies.tolist()})
 
