@@ -47,6 +47,22 @@ def test_layouts(page):
     assert main_text(page) == ARTICLE
 
 
+@pytest.mark.parametrize(
+    ("part", "text"),
+    [
+        ('<pre><code>x = 1 <span class="token comment"># per acre</span></code></pre>', "x = 1 # per acre"),
+        ('<h2 id="related-work">Related work</h2><h2 id=discussion>Discussion</h2>', "Related work Discussion"),
+        ('<h2 class="section-header">Soils</h2><h3 class="comments-title">2 replies</h3>', "Soils"),
+        ('<table><tr class="header"><th>Soil<th>pH</tr><tr><td>Clay<td>6</tr></table>', "Soil pH Clay 6"),
+    ],
+    ids=["listing", "heading_ids", "heading_classes", "table"],
+)
+def test_content_that_only_sounds_like_furniture_stays(part, text):
+    header = '<div class="entry-header"><h1>Title</h1>By Someone</div>'
+    page = f"<nav>{LINKS}</nav><article>{header}<p>{FIRST}</p>{part}<p>{SECOND}</p></article>"
+    assert main_text(page) == f"Title {FIRST} {text} {SECOND}"
+
+
 def test_references_white_space_and_inline_tags():
     page = "<p><a href=x>Soil</a> p<b>H</b> &lt;b&gt;\n\t &amp;amp; 1 < 2 caf&eacute;&#33;<br>next</p>"
     page += "<ul><li>a<li>b</ul>"

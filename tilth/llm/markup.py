@@ -13,7 +13,8 @@ from html import unescape
 from itertools import accumulate, groupby
 
 # Kinds of HTML elements. Any that isn't listed as a block flows within a line.
-_PROSE = set("p br h1 h2 h3 h4 h5 h6 blockquote pre figure figcaption".split())
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+_PROSE = _HEADINGS | set("p br blockquote pre figure figcaption".split())
 _LISTS = set("ul ol li dl dt dd table caption thead tbody tfoot tr td th".split())
 _LAYOUT = set(
     "html body main article section div center hr address details summary hgroup fieldset legend "
@@ -87,16 +88,30 @@ class _Element:
     paragraph_words: int = 0
 
 
-def _purpose(name: str, source: str) -> str | None:
-    """What an element says it is: ``furniture``, one of the ``_MARKS``, or nothing."""
+def _telling_words(name: str, attributes: dict[str, str], within: Counter[str]) -> set[str]:
+    """The words of an element's classes and id that can say which part of the page it is.
+
+    Some say nothing of the kind: in a listing they name kinds of code, such as comments; a heading's id repeats its
+    text; and an article's heading or table row that is called a header is still part of the article.
+    """
+    if (within["pre"] or within["code"]) and name not in _BLOCKS:
+        return set()
+    labels = f"{attributes.get('class', '')} {'' if name in _HEADINGS else attributes.get('id', '')}".split()
+    names = [[word.lower() for word in _NAME_WORD.findall(label)] for label in labels]
+    telling = {word for words in names if words and _QUALIFIERS.isdisjoint(words) for word in (words[0], words[-1])}
+    return telling - {"header"} if within["article"] and (name in _HEADINGS or name in _LISTS) else telling
+
+
+def _purpose(name: str, source: str, within: Counter[str]) -> str | None:
+    """What an element says it is, ``within`` the open ones: ``furniture``, an ``article header``, a mark or nothing."""
     if name in ("html", "body"):
         return None
     attributes = {key.lower(): "".join(values) for key, *values in _ATTRIBUTE.findall(source)}
-    labels = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
-    names = [[word.lower() for word in _NAME_WORD.findall(label)] for label in labels]
-    telling = {word for words in names if words and _QUALIFIERS.isdisjoint(words) for word in (words[0], words[-1])}
+    telling = _telling_words(name, attributes, within) if attributes else set()
     hidden = "hidden" in attributes or _INVISIBLE.search(attributes.get("style", ""))
     role = attributes.get("role")
+    if within["article"] and not hidden and (name == "header" or telling & _FURNITURE_WORDS == {"header"}):
+        return "article header"
     if hidden or name in _FURNITURE_ELEMENTS or role in _FURNITURE_ROLES or telling & _FURNITURE_WORDS:
         return "furniture"
     marks = {
@@ -159,10 +174,8 @@ class _Scanner:
         if closing:
             self._close(name)
         elif name not in _VOID and not (attributes.endswith("/") and name not in _BLOCKS and name != "a"):
-            element = _Element(name, _purpose(name, attributes), len(self.tokens) - 1)
-            if name == "header" and self._depth["article"]:
-                element.purpose = "article header"
-            elif name == "h1":
+            element = _Element(name, _purpose(name, attributes, self._depth), len(self.tokens) - 1)
+            if name == "h1":
                 self._open[-1].holds_headline = True
             elif name == "p":
                 self._paragraph_holder = self._open[-1]
