@@ -38,6 +38,9 @@ def test_every_layout_gives_the_same_turns(spark):
     records = [
         ("messages", {"messages": [*listed, answer]}),
         ("messages", {"system": system, "messages": [listed[1], answer], "id": 5}),
+        ("message_list", [*listed, answer]),
+        ("conversation", {"conversation": [*listed, answer]}),
+        ("conversations", {"conversations": [*listed, answer]}),
         ("speakers", {"system": system, "conversations": spoken}),
         ("prompt_messages", {"prompt": listed, "completion": [answer]}),
         ("instruction", {"system": system, "instruction": "Add:", "input": "1 2", "output": reply}),
@@ -54,6 +57,22 @@ def test_every_layout_gives_the_same_turns(spark):
     assert_rows(schema_catalogue(converted).where("records > 1").select("layout", "records"), [("instruction", 2)])
 
 
+def test_earlier_exchanges_and_tool_calls_are_kept(spark):
+    call = {"name": "soil_ph", "arguments": {"field": "é"}}
+    line, history = json.dumps(call, ensure_ascii=False), [["a", "b"], ["c", None]]
+    calling = {"role": "assistant", "content": None, "tool_calls": [{"id": "1", "function": call}] * 2}
+    exchanges = list(zip(["user", "assistant"] * 3, ["a", "b", "c", "", "e", "f"]))
+    cases = [
+        ({"instruction": "e", "output": "f", "history": history}, exchanges),
+        ({"prompt": "e", "response": "f", "history": history}, exchanges),
+        ({"messages": [calling]}, [("assistant", f"{line}\n{line}")]),
+        ({"contents": [{"role": "model", "parts": [{"functionCall": call}]}]}, [("assistant", line)]),
+        ([{"role": "assistant", "content": "Wait.", "function_call": call}], [("assistant", f"Wait.\n{line}")]),
+    ]
+    converted = canonical_turns(frame(spark, RECORDS, [(n, 0, json.dumps(r)) for n, (r, _) in enumerate(cases)]))
+    assert [row.turns for row in sorted(converted.collect())] == [turns for _, turns in cases]
+
+
 def test_a_new_layout_is_only_declared(spark):
     layout = Layout("log", ["data.log[].who"], [TurnRule("who", ["said.text"], "data.log[]")], {"B": "assistant"})
     log = [{"who": "A", "said": {"text": "\U0001f331"}}, {"who": "B", "said": {"text": "\\"}}]

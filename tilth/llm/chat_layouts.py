@@ -1,12 +1,15 @@
 """Chat records of any layout as canonical turns, chosen by a fingerprint of each record's schema.
 
-A path names a nested field, with ``[]`` for the items of a list: ``messages[].role``. The fingerprint is a hash of all
-of a record's paths. The first record with a new fingerprint selects a layout, and all later ones reuse that choice.
+A path names a nested field, with ``[]`` for the items of a list: ``messages[].role``. The empty path is the value
+itself. The fingerprint is a hash of all of a record's paths. The first record with a new fingerprint selects a layout,
+and all later ones reuse that choice.
 """
 
 import json
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 from typing import Any
 
 import pyarrow as pa
@@ -17,6 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 _TURNS = pa.list_(pa.struct({"role": pa.string(), "text": pa.string()}))
 _CONVERTED = pa.struct({"fingerprint": pa.string(), "layout": pa.string(), "turns": _TURNS})
+_STEP = re.compile(r"\[\]|[^.\[]+")
 
 
 @dataclass(frozen=True)
@@ -24,13 +28,16 @@ class TurnRule:
     """Where turns come from. Their text is all that the ``text`` paths hold, joined by ``separator``.
 
     With ``each``, every item at that path is a turn, and ``role`` and ``text`` are paths within the item. Without it,
-    ``role`` is the role itself, and there is one turn unless all the text fields are null or absent.
+    ``role`` is the role itself, and there is one turn unless all the text fields are null or absent. Items that name
+    no role take those of ``alternating`` in turn. The objects at the ``calls`` paths follow the text as lines of JSON.
     """
 
     role: str
     text: Sequence[str]
     each: str | None = None
     separator: str = ""
+    alternating: Sequence[str] = ("",)
+    calls: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
@@ -45,9 +52,12 @@ class Layout:
 
 _SYSTEM = TurnRule("system", ["system", "system[].text", "system_prompt"])
 _CONTENT = ("content", "content[]", "content[].text")
+_messages = partial(TurnRule, "role", _CONTENT, calls=["tool_calls[].function", "function_call"])
+_HISTORY = TurnRule("role", [""], each="history[][]", alternating=["user", "assistant"])
 
 LAYOUTS = (
-    Layout("messages", ["messages[].role"], [_SYSTEM, TurnRule("role", _CONTENT, each="messages[]")]),
+    Layout("messages", ["messages[].role"], [_SYSTEM, _messages(each="messages[]")]),
+    Layout("message_list", ["[].role"], [_messages(each="[]")]),
     Layout(
         "speakers",
         ["conversations[].from"],
@@ -57,19 +67,24 @@ LAYOUTS = (
     Layout(
         "parts",
         ["contents[].parts"],
-        [_SYSTEM, TurnRule("role", ["parts[].text"], each="contents[]")],
+        [_SYSTEM, TurnRule("role", ["parts[].text"], each="contents[]", calls=["parts[].functionCall"])],
         {"model": "assistant"},
     ),
     Layout(
         "prompt_messages",
         ["prompt[].role", "completion"],
-        [TurnRule("role", _CONTENT, each="prompt[]"), TurnRule("role", _CONTENT, each="completion[]")],
+        [_messages(each="prompt[]"), _messages(each="completion[]")],
     ),
+    *[
+        Layout(name, [f"{name}[].role", f"{name}[].content"], [_SYSTEM, _messages(each=f"{name}[]")])
+        for name in ("conversation", "conversations")
+    ],
     Layout(
         "instruction",
         ["instruction"],
         [
             _SYSTEM,
+            _HISTORY,
             TurnRule("user", ["instruction", "input", "context"], separator="\n\n"),
             TurnRule("assistant", ["output", "response"], separator="\n\n"),
         ],
@@ -77,7 +92,12 @@ LAYOUTS = (
     Layout(
         "prompt",
         ["prompt"],
-        [_SYSTEM, TurnRule("user", ["prompt"]), TurnRule("assistant", ["completion", "response"], separator="\n\n")],
+        [
+            _SYSTEM,
+            _HISTORY,
+            TurnRule("user", ["prompt"]),
+            TurnRule("assistant", ["completion", "response"], separator="\n\n"),
+        ],
     ),
     Layout("question", ["question"], [_SYSTEM, TurnRule("user", ["question"]), TurnRule("assistant", ["answer"])]),
 )
@@ -94,26 +114,35 @@ def field_paths(value: Any, prefix: str = "") -> set[str]:
 
 def _values(record: Any, path: str) -> list[Any]:
     values = [record]
-    for step in path.split("."):
-        values = [value.get(step.removesuffix("[]")) for value in values if isinstance(value, dict)]
-        if step.endswith("[]"):
+    for step in _STEP.findall(path):
+        if step == "[]":
             values = [item for value in values if isinstance(value, list) for item in value]
+        else:
+            values = [value[step] for value in values if isinstance(value, dict) and step in value]
+        if not values:
+            break
     return values
 
 
-def _texts(record: Any, paths: Sequence[str]) -> list[str]:
-    """The plain values at the paths, as text. A lone surrogate, which JSON can hold and UTF-8 can't, becomes ``?``."""
-    found = [value for path in paths for value in _values(record, path) if isinstance(value, str | int | float)]
-    return [value.encode(errors="replace").decode() if isinstance(value, str) else json.dumps(value) for value in found]
+def _as_text(value: Any) -> str:
+    """A text itself, and any other value as JSON. A lone surrogate, which UTF-8 can't hold, becomes ``?``."""
+    text = value if isinstance(value, str) else json.dumps(value, ensure_ascii=False)
+    return text.encode(errors="replace").decode()
+
+
+def _texts(record: Any, paths: Sequence[str], kinds: tuple[type, ...] = (str, int, float)) -> list[str]:
+    return [_as_text(value) for path in paths for value in _values(record, path) if isinstance(value, kinds)]
 
 
 def _turns(record: Any, layout: Layout) -> Iterator[dict[str, str]]:
     for rule in layout.rules:
-        for item in _values(record, rule.each) if rule.each else [record]:
+        for number, item in enumerate(_values(record, rule.each) if rule.each else [record]):
             texts = _texts(item, rule.text)
             if texts or rule.each:
                 role = "".join(_texts(item, [rule.role])) if rule.each else rule.role
-                yield {"role": layout.roles.get(role, role), "text": rule.separator.join(filter(None, texts))}
+                role = role or rule.alternating[number % len(rule.alternating)]
+                lines = [rule.separator.join(filter(None, texts)), *_texts(item, rule.calls, (dict,))]
+                yield {"role": layout.roles.get(role, role), "text": "\n".join(filter(None, lines))}
 
 
 def _convert(text: str | None, layouts: Sequence[Layout], chosen: dict[str, Layout | None]) -> dict[str, Any]:
