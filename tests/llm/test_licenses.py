@@ -1,6 +1,7 @@
 """Licence matching and inheritance. The files and their copyright holders are made up for the tests."""
 
 import math
+import re
 from collections import Counter
 
 import pytest
@@ -76,7 +77,18 @@ def test_files_inherit_from_the_nearest_licence_file_of_their_repository(spark,
         (None, "f.py", None, "Apache-2.0", "inherited", "/LICENSE"),
     ]
     files = with_clashing_columns(frame(spark, FILES, [(None, *case[:3]) for case in cases]))
-    assert_rows(scan_licenses(files).drop("doc_id", "cosine"), [(*case[:2], *case[3:]) for case in cases])
+    expected = [(*case[:2], *case[3:], "Apache-2.0,MIT" if case[1] == "./lib//x/b.py" else case[3]) for case in cases]
+    assert_rows(scan_licenses(files).drop("doc_id", "cosine"), expected)
+
+
+def test_whole_licence_files_with_spaced_clauses_and_bundled_licences(spark):
+    longest = dict(sorted(TEMPLATES, key=lambda template: len(template[1])))
+    two, three = (re.sub(r"(?<=[.:]) ", "\n\n", longest[f"BSD-{clauses}-Clause"]) for clauses in (2, 3))
+    three = f"Copyright Example Farm.\nAll rights reserved.\n\n{three.replace('the copyright holder ', 'Example Farm ')}"
+    title = "GNU LIBRARY GENERAL PUBLIC LICENSE\n  Version 2, June 1991"
+    cases = [(two, "BSD-2-Clause"), (three, "BSD-3-Clause"), (f"{longest['MIT']}\n\n{title}", "LGPL-2.0,MIT")]
+    files = frame(spark, FILES, [(number, f"r{number}", "LICENSE", text) for number, (text, _) in enumerate(cases)])
+    assert_rows(scan_licenses(files).select("doc_id", "all_licenses"), list(enumerate(found for _, found in cases)))
 
 
 def test_no_rows(spark):

@@ -7,8 +7,10 @@ from tilth.sources.tables import literal_table
 PROPRIETARY = "LicenseRef-Proprietary"
 
 _GNU_NAMES = {
+    "GPL-1.0": ("GNU General Public License", "1", "February 1989"),
     "GPL-2.0": ("GNU General Public License", "2", "June 1991"),
     "GPL-3.0": ("GNU General Public License", "3", "29 June 2007"),
+    "LGPL-2.0": ("GNU Library General Public License", "2", "June 1991"),
     "LGPL-2.1": ("GNU Lesser General Public License", "2.1", "February 1999"),
     "LGPL-3.0": ("GNU Lesser General Public License", "3", "29 June 2007"),
     "AGPL-3.0": ("GNU Affero General Public License", "3", "19 November 2007"),
@@ -22,6 +24,7 @@ _NAMES = {
     "BSD-2-Clause": ["the BSD 2-Clause License"],
     "BSD-3-Clause": ["the BSD 3-Clause License"],
     "ISC": ["the ISC License"],
+    "MPL-1.1": ["the Mozilla Public License, Version 1.1"],
     "MPL-2.0": ["the Mozilla Public License, Version 2.0"],
     "Unlicense": ["the Unlicense"],
     "CC0-1.0": ["CC0 1.0 Universal"],
@@ -43,6 +46,24 @@ _BSD_CONDITIONS = (
     "notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided "
     "with the distribution."
 )
+_BSD_ENDORSEMENT = (
+    "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+    "products derived from this software without specific prior written permission."
+)
+_BSD_DISCLAIMER = (
+    'This software is provided by the copyright holders and contributors "as is" and any express or implied '
+    "warranties, including, but not limited to, the implied warranties of merchantability and fitness for a particular "
+    "purpose are disclaimed. In no event shall the copyright holder or contributors be liable for any direct, "
+    "indirect, incidental, special, exemplary, or consequential damages (including, but not limited to, procurement of "
+    "substitute goods or services; loss of use, data, or profits; or business interruption) however caused and on any "
+    "theory of liability, whether in contract, strict liability, or tort (including negligence or otherwise) arising "
+    "in any way out of the use of this software, even if advised of the possibility of such damage."
+)
+_BSD_TERMS = {"BSD-2-Clause": _BSD_CONDITIONS, "BSD-3-Clause": f"{_BSD_CONDITIONS} {_BSD_ENDORSEMENT}"}
+_ISC_GRANT = (
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+    "granted"
+)
 
 # The titles, standard headers and granting paragraphs of the licences.
 _PASSAGES = [
@@ -60,17 +81,18 @@ _PASSAGES = [
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
         "compliance with the License. You may obtain a copy of the License at",
     ),
-    ("BSD-2-Clause", _BSD_CONDITIONS),
-    (
-        "BSD-3-Clause",
-        f"{_BSD_CONDITIONS} Neither the name of the copyright holder nor the names of its contributors may be used to "
-        "endorse or promote products derived from this software without specific prior written permission.",
-    ),
-    (
-        "ISC",
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
-        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
-    ),
+    *_BSD_TERMS.items(),
+    *[(key, f"{terms} {_BSD_DISCLAIMER}") for key, terms in _BSD_TERMS.items()],
+    ("0BSD", f"{_ISC_GRANT}."),
+    ("ISC", f"{_ISC_GRANT}, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("BSL-1.0", "Boost Software License - Version 1.0 - August 17th, 2003"),
+    ("CC0-1.0", "CC0 1.0 Universal"),
+    ("EPL-1.0", "Eclipse Public License - v 1.0"),
+    ("EPL-2.0", "Eclipse Public License - v 2.0"),
+    ("GFDL-1.2", "GNU Free Documentation License Version 1.2, November 2002"),
+    ("GFDL-1.3", "GNU Free Documentation License Version 1.3, 3 November 2008"),
+    ("PSF-2.0", "Python Software Foundation License Version 2"),
+    ("MPL-1.1", "Mozilla Public License Version 1.1"),
     (
         "MPL-2.0",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
@@ -92,7 +114,8 @@ _PASSAGES = [
 
 TEMPLATES = (
     *_PASSAGES,
-    *[(key, f"SPDX-License-Identifier: {key}") for key in _NAMES],
+    *[(key, f"SPDX-License-Identifier: {key}") for key in _NAMES | dict(_PASSAGES)],
+    *[(key, f"SPDX-License-Identifier: {key}-{scope}") for key in _GNU_NAMES for scope in ("only", "or-later")],
     *[(key, f"{opening} {name}.") for key, names in _NAMES.items() for name in names for opening in _OPENINGS],
 )
 

@@ -17,8 +17,11 @@ from tilth.sources.scratch import materialize
 MIN_COSINE = 0.6
 UNRECOGNISED = "NOASSERTION"
 
+# Parts of one licence resemble others, so a further licence of a file counts only if it is stated almost verbatim.
+VERBATIM_COSINE = 0.9
+
 # Every default template has one of these, so text without them isn't worth comparing.
-CUES = r"(?i)licen[sc]|rights reserved|permission|redistribut|released under|public domain"
+CUES = r"(?i)licen[sc]|rights reserved|permission|redistribut|released under|public domain|\bcc0\b"
 
 _LICENSE_FILE = r"(?i)^(?:(?:un)?licen[sc]e|copying)(?:[-_][\w-]+(?:\.\d+)*)?(?:\.(?:txt|md|rst|lesser))?$"
 _COMMENT = r"(?ms)/\*.*?(?:\*/|\z)|<!--.*?(?:-->|\z)|(?:^[ \t]*+(?:#|//|--|;|%)[^\n]*+\n?)++"
@@ -49,7 +52,7 @@ def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
 
 
 def _best_licenses(notices: DataFrame, templates: DataFrame, min_cosine: float) -> DataFrame:
-    """For each distinct ``notice``, the ``license`` that one of its ``passages`` is most like, and that ``cosine``."""
+    """Per distinct ``notice``, the ``license`` that a passage is most like, that ``cosine``, and ``all_licenses``."""
     templates = materialize(templates.select("license", "text").dropna().distinct())
     known = _term_frequencies(templates.withColumn("template", F.xxhash64("license", "text")), "license", "template")
     rarest = 1 + F.log(F.lit(1 + templates.select("license").distinct().count()))
@@ -69,8 +72,15 @@ def _best_licenses(notices: DataFrame, templates: DataFrame, min_cosine: float)
     # Rounded, so that the order of a sum can't decide between two equally good templates.
     cosine = F.round(F.col("dot") / F.col("length"), 9)
     scored = products.join(found.groupBy(*keys).agg(length), keys).withColumn("cosine", cosine)
-    best = scored.where(F.col("cosine") >= min_cosine).groupBy("notice").agg(_most_telling())
-    return best.select("notice", "best.license", "best.cosine")
+    matched = scored.where(F.col("cosine") >= min_cosine).groupBy(*keys).agg(_most_telling())
+    verbatim = F.when((F.col("cosine") >= VERBATIM_COSINE) & (F.col("license") != PROPRIETARY), F.col("license"))
+    per_notice = matched.select("notice", "best.license", "best.cosine").groupBy("notice")
+    best = per_notice.agg(_most_telling(), F.collect_set(verbatim).alias("further"))
+    return best.select("notice", "best.license", "best.cosine", _listed(F.concat("further", F.array("best.license"))))
+
+
+def _listed(licenses: Column) -> Column:
+    return F.array_join(F.sort_array(F.array_distinct(licenses)), ",").alias("all_licenses")
 
 
 def _most_telling(*others: str) -> Column:
@@ -80,14 +90,15 @@ def _most_telling(*others: str) -> Column:
 
 
 def _inherited(files: DataFrame) -> DataFrame:
-    """For each ``folder`` with a licence file in or above it, what the nearest such file says."""
-    stated = files.where("is_license_file").groupBy(F.col("folder").alias("ancestor")).agg(_most_telling("path"))
-    stated = stated.select("ancestor", "best.license", "best.cosine", "best.path")
+    """For each ``folder`` with a licence file in or above it, what the nearest such files say."""
+    named = files.where("is_license_file").withColumn("named", F.explode(F.split("all_licenses", ",")))
+    stated = named.groupBy("folder").agg(_most_telling("path"), _listed(F.collect_set("named")))
+    stated = stated.selectExpr("folder AS ancestor", "best.license", "best.cosine", "best.path", "all_licenses")
     folders = select_once(files.select("folder").dropna().distinct(), "folder", F.split("folder", "/").alias("steps"))
     lineage = F.transform("steps", lambda _, depth: F.array_join(F.slice("steps", 1, depth + 1), "/"))
     ancestors = folders.select("folder", F.posexplode(lineage).alias("depth", "ancestor"))
     covered = lookup(ancestors, stated, ["ancestor"]).where(F.col("license").isNotNull())
-    nearest = [F.max_by(name, "depth").alias(f"inherited_{name}") for name in ("license", "cosine", "path")]
+    nearest = [F.max_by(name, "depth").alias(f"inherited_{name}") for name in stated.columns[1:]]
     return covered.groupBy("folder").agg(*nearest)
 
 
@@ -101,6 +112,9 @@ def scan_licenses(
     matches no template says ``NOASSERTION``, and so hides the licences above it. ``templates`` is a table of
     ``license`` and ``text``, each of which should match the pattern ``cues``.
 
+    A file may bundle several licences, and a directory may have several licence files. ``all_licenses`` lists them all,
+    sorted and comma-joined, and is the column to filter on where one of them is enough to exclude a file.
+
     Whole texts are searched. Null and empty ones state nothing. A file without a path inherits nothing, and null is a
     repository like any other. Ties go to the licence, then the path, that sorts first. Ids may be null or equal,
     repeated rows each get their row, and other columns are ignored. No rows give none.
@@ -122,7 +136,8 @@ def scan_licenses(
     notices = read.select("notice", "passages").dropna().dropDuplicates(["notice"])
     templates = default_templates(files.sparkSession) if templates is None else templates
     own = lookup(read.drop("passages"), _best_licenses(notices, templates, min_cosine), ["notice"])
-    own = materialize(own.withColumn("license", F.coalesce("license", F.when(F.col("is_license_file"), UNRECOGNISED))))
+    unmatched = F.when(F.col("is_license_file"), UNRECOGNISED)
+    own = materialize(own.withColumns({name: F.coalesce(name, unmatched) for name in ("license", "all_licenses")}))
 
     is_own = F.col("license").isNotNull()
     return lookup(own, _inherited(own), ["folder"]).select(
@@ -131,4 +146,5 @@ def scan_licenses(
         F.when(is_own, F.col("cosine")).otherwise(F.col("inherited_cosine")).alias("cosine"),
         first_match([(is_own, "own"), (F.col("inherited_license").isNotNull(), "inherited")]).alias("origin"),
         F.when(is_own, F.col("path")).otherwise(F.col("inherited_path")).alias("license_path"),
+        F.coalesce("all_licenses", "inherited_all_licenses").alias("all_licenses"),
     )
