@@ -84,9 +84,10 @@ def test_files_inherit_from_the_nearest_licence_file_of_their_repository(spark,
 def test_whole_licence_files_with_spaced_clauses_and_bundled_licences(spark):
     longest = dict(sorted(TEMPLATES, key=lambda template: len(template[1])))
     two, three = (re.sub(r"(?<=[.:]) ", "\n\n", longest[f"BSD-{clauses}-Clause"]) for clauses in (2, 3))
-    three = f"Copyright Example Farm.\nAll rights reserved.\n\n{three.replace('the copyright holder ', 'Example Farm ')}"
+    three = "Copyright Example Farm.\nAll rights reserved.\n\n" + three.replace("the copyright holder ", "the Farm ")
     title = "GNU LIBRARY GENERAL PUBLIC LICENSE\n  Version 2, June 1991"
     cases = [(two, "BSD-2-Clause"), (three, "BSD-3-Clause"), (f"{longest['MIT']}\n\n{title}", "LGPL-2.0,MIT")]
+    cases.append(("/* SPDX-License-Identifier: (GPL-2.0-only WITH Farm-note) OR MIT */", "GPL-2.0,MIT"))
     files = frame(spark, FILES, [(number, f"r{number}", "LICENSE", text) for number, (text, _) in enumerate(cases)])
     assert_rows(scan_licenses(files).select("doc_id", "all_licenses"), list(enumerate(found for _, found in cases)))
 

@@ -27,9 +27,17 @@ _LICENSE_FILE = r"(?i)^(?:(?:un)?licen[sc]e|copying)(?:[-_][\w-]+(?:\.\d+)*)?(?:
 _COMMENT = r"(?ms)/\*.*?(?:\*/|\z)|<!--.*?(?:-->|\z)|(?:^[ \t]*+(?:#|//|--|;|%)[^\n]*+\n?)++"
 _PARAGRAPH_BREAK = r"\n[ \t\r#/*;%-]*+\n"
 _SENTENCE_BREAK = r"\n|(?<=[.!?])[ \t]+"
+_SPDX_TAG = "SPDX-License-Identifier:"
 _WORD = r"[\p{L}\p{N}]++(?:\.[0-9]++)*+"
 
 
+def _single_tags(text: Column) -> Column:
+    """A tag of its own for each part of the text's SPDX expressions, such as ``MIT OR Apache-2.0``."""
+    expressions = F.regexp_extract_all(text, F.lit(f"{_SPDX_TAG}(.*)"), 1)
+    parts = F.flatten(F.transform(expressions, lambda expression: F.split(expression, " (?:AND|OR|WITH)(?= )")))
+    return F.transform(parts, lambda part: F.concat(F.lit(_SPDX_TAG), part))
+
+
 def _passages(is_license_file: Column, cues: str) -> Column:
     """The sentences, paragraphs and comment blocks with a cue, wherever they stand, and a licence file's whole text."""
     text = or_empty()
@@ -37,6 +45,7 @@ def _passages(is_license_file: Column, cues: str) -> Column:
         F.split(text, _SENTENCE_BREAK),
         F.when(text.rlike(_PARAGRAPH_BREAK), F.split(text, _PARAGRAPH_BREAK)).otherwise(F.array()),
         F.regexp_extract_all(text, F.lit(_COMMENT), 0),
+        _single_tags(text),
         F.array(F.when(is_license_file, text)),
     )
     return F.when(text.rlike(cues), F.array_distinct(F.filter(pieces, lambda piece: piece.rlike(cues))))
