@@ -4,6 +4,9 @@ Each stage takes a session, the documents that the stage before it kept, and the
 last return the columns that they were given, whatever those are called. No rows in give no rows out.
 """
 
+from hashlib import sha256
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tilth.llm.decontamination import remove_contaminated
@@ -11,7 +14,7 @@ from tilth.llm.mixing import mix_sources
 from tilth.llm.quality import keep_good
 from tilth.llm.queries import corpus_table, rotating_weights, write_and_verify_tokens
 from tilth.llm.simhash import drop_near_duplicates
-from tilth.sources.files import exists
+from tilth.sources.files import create_record, exists, read_record
 from tilth.sources.scratch import new_folder
 
 
@@ -49,16 +52,36 @@ STAGES = [
 ]
 
 
+def stage_folder(spark: SparkSession, out: str, name: str) -> str:
+    """Where a finished stage of the run in ``out`` has its ``rows``, and the last stage also its ``tokens``."""
+    record = read_record(spark, f"{out}/{name}.json")
+    return f"{out}/{record['folder']}"
+
+
+def _claim(spark: SparkSession, out: str, sf_dir: str) -> None:
+    """Tie ``out`` to the names of the input files, so that a run never resumes from the stages of other input."""
+    files = [file for name in ("documents", "benchmark") for file in corpus_table(spark, sf_dir, name).inputFiles()]
+    inputs = {"files_sha256": sha256("\n".join(sorted(files)).encode()).hexdigest()}
+    if not exists(spark, f"{out}/inputs.json"):
+        create_record(spark, f"{out}/inputs.json", inputs)
+    elif read_record(spark, f"{out}/inputs.json") != inputs:
+        raise ValueError(f"{out} holds a run over other input files; choose a new folder")
+
+
 def run(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is kept in ``out/STAGE``, and the token files in ``out/tokens``.
+    """Apply the stages to ``documents``, keep each result in ``out``, and return the last.
 
-    Called again with the same ``out``, it resumes after the last stage that was written in full.
+    Every attempt at a stage writes a new folder, which ``stage_folder`` names once it is whole. Called again with the
+    same input and ``out``, the run resumes after the last such stage. It replaces and removes nothing there.
     """
     out = out or new_folder(spark, "pipeline")
+    _claim(spark, out, sf_dir)
     docs = corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        if not exists(spark, f"{out}/{name}/_SUCCESS"):
-            result = encode(spark, docs, sf_dir, f"{out}/tokens") if stage is encode else stage(spark, docs, sf_dir)
-            result.write.parquet(f"{out}/{name}", mode="overwrite")
-        docs = spark.read.parquet(f"{out}/{name}")
+        if not exists(spark, f"{out}/{name}.json"):
+            attempt = f"{name}-{uuid4().hex}"
+            options = {"out": f"{out}/{attempt}/tokens"} if stage is encode else {}
+            stage(spark, docs, sf_dir, **options).write.parquet(f"{out}/{attempt}/rows")
+            create_record(spark, f"{out}/{name}.json", {"folder": attempt})
+        docs = spark.read.parquet(f"{stage_folder(spark, out, name)}/rows")
     return docs

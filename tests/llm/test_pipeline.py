@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 import corpus_pipeline
+from corpus_pipeline import STAGES, stage_folder
 from tests.llm.samples import documents, odd_rows, prose, split, with_clashing_columns
 from tests.support import assert_rows, frame
 from tilth.llm.token_files import read_token_files
@@ -28,11 +29,12 @@ def test_each_stage_removes_its_cases_and_a_stopped_run_resumes(spark, tmp_path,
         broken.setattr(corpus_pipeline, "mix_sources", None)
         with pytest.raises(TypeError):
             corpus_pipeline.run(spark, folder, out)
-    written = set(Path(out, "decontamination").iterdir())
+    written = set(Path(out).rglob("*"))
     result = corpus_pipeline.run(spark, folder, out)
-    assert set(Path(out, "decontamination").iterdir()) == written
+    assert written < set(Path(out).rglob("*"))
+    assert len(list(Path(out).glob("*/rows"))) == len(STAGES)
 
-    stages = [spark.read.parquet(f"{out}/{name}") for name, _ in corpus_pipeline.STAGES[:-1]]
+    stages = [spark.read.parquet(f"{stage_folder(spark, out, name)}/rows") for name, _ in STAGES[:-1]]
     assert all(stage.dtypes == spark.read.parquet(f"{folder}/documents.parquet").dtypes for stage in stages)
     good, distinct, clean, mixed = (stage.collect() for stage in stages)
     kept = [*range(30), 4, None, 43, 50]
@@ -45,7 +47,11 @@ def test_each_stage_removes_its_cases_and_a_stopped_run_resumes(spark, tmp_path,
     assert {row.doc_id for row in mixed} <= set(kept)
     assert words(mixed, "c") == 3 * words(clean, "c") and words(mixed, None) < words(clean, None)
     assert_rows(result.select("doc_id"), [(row.doc_id,) for row in mixed])
-    assert read_token_files(spark, f"{out}/tokens").count() == len(mixed)
+    assert read_token_files(spark, f"{stage_folder(spark, out, 'token_output')}/tokens").count() == len(mixed)
+
+    frame(spark, "item_id long, text string", [(2, long)]).write.parquet(f"{folder}/benchmark.parquet", mode="append")
+    with pytest.raises(ValueError, match="other input files"):
+        corpus_pipeline.run(spark, folder, out)
 
 
 def test_a_corpus_of_which_nothing_is_kept(spark, tmp_path):
