@@ -12,15 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from tilth.llm.decontamination import remove_contaminated
 from tilth.llm.mixing import mix_sources
 from tilth.llm.quality import keep_good
-from tilth.llm.queries import corpus_table, rotating_weights, write_and_verify_tokens
+from tilth.llm.queries import corpus_quality_rules, corpus_table, has_table, rotating_weights, write_and_verify_tokens
 from tilth.llm.simhash import drop_near_duplicates
 from tilth.sources.files import create_record, exists, read_record
 from tilth.sources.scratch import new_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop short, repetitive and incompressible texts, null and empty ones among them. Each row is judged alone."""
-    return keep_good(docs)
+    """Drop short, repetitive and incompressible texts, null and empty ones among them.
+
+    Each row is judged alone, against bands fitted to the input's documents that are labelled as good, if it has any.
+    """
+    return keep_good(docs, corpus_quality_rules(spark, sf_dir))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,7 +63,8 @@ def stage_folder(spark: SparkSession, out: str, name: str) -> str:
 
 def _claim(spark: SparkSession, out: str, sf_dir: str) -> None:
     """Tie ``out`` to the names of the input files, so that a run never resumes from the stages of other input."""
-    files = [file for name in ("documents", "benchmark") for file in corpus_table(spark, sf_dir, name).inputFiles()]
+    tables = ["documents", "benchmark", *(["labels"] if has_table(spark, sf_dir, "labels") else [])]
+    files = [file for name in tables for file in corpus_table(spark, sf_dir, name).inputFiles()]
     inputs = {"files_sha256": sha256("\n".join(sorted(files)).encode()).hexdigest()}
     if not exists(spark, f"{out}/inputs.json"):
         create_record(spark, f"{out}/inputs.json", inputs)

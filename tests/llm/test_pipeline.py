@@ -56,3 +56,19 @@ def test_each_stage_removes_its_cases_and_a_stopped_run_resumes(spark, tmp_path,
 
 def test_a_corpus_of_which_nothing_is_kept(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, [(1, None), (2, "short")], tmp_path)).isEmpty()
+
+
+def test_the_quality_stage_learns_from_labels_and_a_run_is_tied_to_them(spark, tmp_path, out, monkeypatch):
+    good = [(number, prose(170, number), "a") for number in range(30)]
+    folder = write_tables(spark, [*good, (30, prose(125, 30).replace(" ", " | "), "a")], tmp_path)
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    assert corpus_pipeline.filter_quality(spark, docs, folder).count() == 31
+
+    labels = frame(spark, "doc_id long, quality int", [*[(number, 1) for number in range(31)], (30, 0), (None, 1)])
+    labels.write.parquet(f"{folder}/labels.parquet")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", STAGES[:1])
+    assert_rows(corpus_pipeline.run(spark, folder, out).select("doc_id", "text", "source"), good)
+
+    labels.write.parquet(f"{folder}/labels.parquet", mode="append")
+    with pytest.raises(ValueError, match="other input files"):
+        corpus_pipeline.run(spark, folder, out)

@@ -65,3 +65,12 @@ def test_fitted_bands_tell_held_out_junk_from_prose(spark, medium, no_documents)
     kept = dict(decided.selectExpr("quality", "int(kept) AS kept").groupBy("quality").avg("kept").collect())
     assert kept[1] > 0.97 and kept[0] < 0.6, kept
     assert fit_bands(no_documents).bands == list(QualityRules().bands)
+
+
+def test_verdicts_use_floors_learned_from_the_labels(spark, medium, tmp_path):
+    labels = corpus_table(spark, medium, "labels")
+    (tmp_path / "documents.parquet").symlink_to(f"{medium}/documents.parquet")
+    labels.where("doc_id % 4 > 0").write.parquet(f"{tmp_path}/labels.parquet")
+    held_out = quality_verdicts(spark, str(tmp_path)).join(labels, "doc_id").where("doc_id % 4 = 0 AND NOT base_failed")
+    kept = dict(held_out.selectExpr("quality", "int(kept) AS kept").groupBy("quality").avg("kept").collect())
+    assert kept[1] > 0.99 and kept[0] < 0.35, kept

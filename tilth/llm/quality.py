@@ -33,6 +33,9 @@ PROSE_BANDS = (
     (1048576, 0.20, 0.56),
 )
 
+# A fitted band reaches beyond the ratios seen by the first share divided by their number, and at least by the second.
+_LONE_MARGIN, _LEAST_MARGIN = 0.2, 0.01
+
 _WHITE_SPACE = b" \t\n\x0b\x0c\r"
 _SYMBOLS = b"#*$%&|<>"
 _CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
@@ -57,7 +60,8 @@ class QualityRules:
 
     It needs ``min_words``, of which at most ``max_repeated_pct`` percent may lie in windows of ``repeat_window`` words
     that occur twice. Its ratio must lie in the band of its length, interpolated between ``bands`` on a log scale. At
-    most ``max_outlying_share`` of its bytes may be in chunks of ``chunk_bytes`` that lie outside their own band.
+    most ``max_outlying_share`` of its bytes may be in chunks of ``chunk_bytes`` that lie outside their own band,
+    which is taken from ``chunk_bands`` if there are any.
     """
 
     min_words: int = 10
@@ -67,6 +71,7 @@ class QualityRules:
     chunk_bytes: int = 1024
     max_outlying_share: float = 0.3
     level: int = 3
+    chunk_bands: Sequence[tuple[int, float, float]] = ()
 
 
 DEFAULT_RULES = QualityRules()
@@ -89,12 +94,16 @@ def _repeated_words(words: list[bytes], width: int) -> int:
     return width + int(np.minimum(np.diff(starts), width).sum())
 
 
+def _limits(bands: np.ndarray, size: np.ndarray | float) -> list[np.ndarray]:
+    """The floor and the ceiling for each size in bytes."""
+    return [np.interp(np.log(size), np.log(bands[:, 0]), limit) for limit in bands.T[1:]]
+
+
 class _Assessor:
     def __init__(self, rules: QualityRules) -> None:
         self._rules = rules
         self._compressor = zstandard.ZstdCompressor(level=rules.level, write_content_size=False)
-        lengths, self._floors, self._ceilings = np.array(rules.bands).T
-        self._log_lengths = np.log(lengths)
+        self._bands, self._chunk_bands = np.array(rules.bands), np.array(rules.chunk_bands or rules.bands)
 
     def _against_bands(self, text: bytes) -> tuple[str | None, float, float]:
         """What speaks against a text that isn't empty, its ratio, and the share of it in outlying chunks."""
@@ -102,8 +111,8 @@ class _Assessor:
         pieces = [text, *(text[first : first + step] for first in range(0, len(text), step))]
         measures = [(len(piece), _characters(piece), len(self._compressor.compress(piece))) for piece in pieces]
         size, characters, compressed = (np.array(measures) - [0, 0, _FRAME_BYTES]).T
-        below = compressed < characters * np.interp(np.log(size), self._log_lengths, self._floors)
-        above = compressed > size * np.interp(np.log(size), self._log_lengths, self._ceilings)
+        floor, ceiling = np.hstack([_limits(self._bands, size[:1]), _limits(self._chunk_bands, size[1:])])
+        below, above = compressed < characters * floor, compressed > size * ceiling
         share = size[1:][(below | above)[1:]].sum() / len(text)
         uneven = share > self._rules.max_outlying_share
         faults = {"repetitive": below[0], "incompressible": above[0], "outlying_chunks": uneven}
@@ -156,11 +165,13 @@ def keep_good(documents: DataFrame, rules: QualityRules = DEFAULT_RULES) -> Data
     return documents.where(_assessment(rules)["kept"])
 
 
-def fit_bands(trusted: DataFrame, rules: QualityRules = DEFAULT_RULES, tail: float = 0.005) -> QualityRules:
-    """The rules with bands that fit one corpus tightly, from all its trusted documents that pass the word rules.
+def fit_bands(trusted: DataFrame, rules: QualityRules = DEFAULT_RULES, tail: float = 0.0) -> QualityRules:
+    """The rules with floors that fit one corpus tightly, from all its trusted documents that pass the word rules.
 
-    Each band leaves out a ``tail`` of the documents near its length at either end. Lengths with too few documents to
-    tell get no band of their own, and beyond the fitted ones the earlier bands stay.
+    Each floor lies just under the lowest ratio of the documents near its length, and further under it where they are
+    few. A ceiling moves only to admit them, as a few keys or numbers lift good prose far above its usual ratio. Where
+    some documents may be trusted wrongly, a ``tail`` of them is left out at either end. The earlier bands stay beyond
+    the lengths seen, and for chunks, since a piece of a good text can compress better than any whole one of its size.
     """
     size, assessment = F.octet_length("text"), _assessment(rules)
     ratio = F.when(~assessment["base_failed"], assessment["ratio"])
@@ -168,6 +179,10 @@ def fit_bands(trusted: DataFrame, rules: QualityRules = DEFAULT_RULES, tail: flo
     # Ratios in thousandths have so few values that exact percentiles are small histograms.
     ends = F.percentile(F.floor("floor", 3), tail), F.percentile(F.ceil("ceiling", 3), 1 - tail)
     classes = measures.toDF("octave", "floor", "ceiling").groupBy("octave").agg(F.count("floor"), *ends).collect()
-    fitted = sorted((round(2**octave), *band) for octave, documents, *band in classes if documents * tail >= 1)
+    fitted = []
+    for octave, documents, lowest, highest in sorted(row for row in classes if row[1]):
+        margin = max(_LONE_MARGIN / documents, _LEAST_MARGIN)
+        _, ceiling = _limits(np.array(rules.bands), 2**octave)
+        fitted.append((round(2**octave), lowest * (1 - margin), max(float(ceiling), highest * (1 + margin))))
     outer = [band for band in rules.bands if not fitted or not fitted[0][0] <= band[0] <= fitted[-1][0]]
-    return replace(rules, bands=sorted([*fitted, *outer]))
+    return replace(rules, bands=sorted([*fitted, *outer]), chunk_bands=rules.chunk_bands or rules.bands)

@@ -14,11 +14,13 @@ from tilth.llm.decontamination import contamination_report, find_matches
 from tilth.llm.extraction import extract_main_text, fit_weights, label_marked_pages
 from tilth.llm.language_model import train_and_score
 from tilth.llm.mixing import Weights, mix_sources
-from tilth.llm.quality import assess_quality
+from tilth.llm.quality import DEFAULT_RULES, QualityRules, assess_quality, fit_bands
 from tilth.llm.sharding import write_shards
 from tilth.llm.simhash import near_duplicate_groups
 from tilth.llm.token_files import read_token_files, write_token_files
 from tilth.llm.tokenizing import load_tokenizer
+from tilth.operators.joins import broadcast_if_small
+from tilth.sources.files import exists
 from tilth.sources.scratch import new_folder
 
 SHARDS = 24
@@ -34,6 +36,11 @@ def corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def has_table(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether the folder holds a table that a corpus may lack."""
+    return exists(spark, f"{folder}/{name}.parquet")
+
+
 def balanced_shards(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the documents as 24 shards of equal bytes, and list where each one stands.
 
@@ -101,9 +108,21 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def corpus_quality_rules(spark: SparkSession, folder: str) -> QualityRules:
+    """The rules with bands fitted to all documents whose ``labels`` agree on ``quality`` 1.
+
+    A folder without that table has nothing to learn from, and gets the wide bands that suit any prose.
+    """
+    if not has_table(spark, folder, "labels"):
+        return DEFAULT_RULES
+    labels = corpus_table(spark, folder, "labels").groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    good = broadcast_if_small(labels.where(F.col("quality") == 1).select("doc_id"))
+    return fit_bands(corpus_table(spark, folder, "documents").join(good, "doc_id", "left_semi"))
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's word, repetition and compression measures, and whether it is good enough to keep."""
-    return assess_quality(corpus_table(spark, folder, "documents"))
+    """Each document's word, repetition and compression measures, and whether ``corpus_quality_rules`` keep it."""
+    return assess_quality(corpus_table(spark, folder, "documents"), corpus_quality_rules(spark, folder))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
