@@ -86,6 +86,18 @@ def test_learned_weights_beat_the_prior_on_held_out_pages(spark):
         assert main_text(source, weights) == text != main_text(source)
 
 
+def test_marked_pages_teach_the_weights_for_unmarked_ones(spark, tmp_path):
+    def page(seed, element):
+        chance = random.Random(seed)
+        lines = [prose(chance.randint(3, 9), 100 * seed + line) for line in range(8)]
+        return seed, f"{LINKS}<{element}><div>{'</div><div>'.join(lines)}</div></{element}>{LINKS}", " ".join(lines)
+
+    cases = [page(seed, "article" if seed < 40 else "div") for seed in range(60)]
+    pages = frame(spark, "page_id long, url string, html string", [(seed, None, source) for seed, source, _ in cases])
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
+    assert_rows(page_texts(spark, str(tmp_path)).select("page_id", "text"), [(seed, text) for seed, _, text in cases])
+
+
 def test_odd_rows(spark):
     long = prose(50_000, 4)
     cases = [(None, f"<article>{BODY}", ARTICLE), (1, None, ""), (1, "", ""), (2, f"<nav>{LINKS}</nav>", "")]

@@ -101,8 +101,9 @@ def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 tokens = page_tokens(html.as_py())
                 run = _labelled_run(tokens, label.as_py())
                 for at, token in enumerate(tokens):
-                    overall[token.feature] += token.units
-                    inside[token.feature] += token.units * (at in run)
+                    for feature in {token.feature, f"unmarked {token.kind}"}:
+                        overall[feature] += token.units
+                        inside[feature] += token.units * (at in run)
     if overall:
         yield pa.record_batch({"feature": [*overall], "inside": [*inside.values()], "overall": [*overall.values()]})
 
@@ -111,7 +112,8 @@ def fit_weights(labelled: DataFrame) -> Weights:
     """Learn each feature's weight from pages with their ``html`` and their main ``text``.
 
     A weight is the log odds that such a token lies in the content, smoothed towards ``PRIOR_WEIGHTS`` and kept positive
-    for words and negative for tags. Rows with a null are skipped. Only one row per feature leaves the executors.
+    for words and negative for tags. A page that marks its article also counts as if it didn't, so the same labels teach
+    the weights for pages without marks. Rows with a null are skipped. Only one row per feature leaves the executors.
     """
     counts = labelled.select("html", "text").mapInArrow(_count_features, "feature string, inside long, overall long")
     weights = dict(PRIOR_WEIGHTS)
