@@ -2,6 +2,7 @@
 
 import math
 import re
+import textwrap
 from collections import Counter
 
 import pytest
@@ -92,5 +93,23 @@ def test_whole_licence_files_with_spaced_clauses_and_bundled_licences(spark):
     assert_rows(scan_licenses(files).select("doc_id", "all_licenses"), list(enumerate(found for _, found in cases)))
 
 
+def test_a_reworded_notice_is_listed_and_inherited_beside_a_closer_one(spark):
+    reworded = "This tool is released under the GNU General Public License, version 3 only."
+    grant = max((text for name, text in TEMPLATES if name == "MIT"), key=len)
+    texts = [reworded, f"{MIT}\n{reworded}", f"{grant}\n\n{reworded}", f"/* {grant}\n * {reworded} */"]
+    rows = [(number, f"r{number}", "LICENSE", text) for number, text in enumerate(texts)]
+    rows += [(number, f"r{number}", "src/a.py", "code") for number in range(len(texts))]
+    scanned = scan_licenses(frame(spark, FILES, rows)).orderBy("doc_id").collect()
+    assert 0.6 < scanned[0].cosine < 0.9
+    expected = [("GPL-3.0", "GPL-3.0")] * 2 + [("MIT", "GPL-3.0,MIT")] * 6
+    assert [(row.license, row.all_licenses) for row in scanned] == expected
+
+
+def test_the_lines_of_a_wrapped_notice_add_no_licences(spark):
+    cases = [(name, textwrap.fill(text, width)) for name, text in TEMPLATES if len(text) > 99 for width in (50, 72, 99)]
+    files = frame(spark, FILES, [(number, f"r{number}", "LICENSE", text) for number, (_, text) in enumerate(cases)])
+    assert_rows(scan_licenses(files).select("doc_id", "all_licenses"), list(enumerate(name for name, _ in cases)))
+
+
 def test_no_rows(spark):
     assert scan_licenses(frame(spark, FILES, [])).isEmpty()

@@ -17,9 +17,6 @@ from tilth.sources.scratch import materialize
 MIN_COSINE = 0.6
 UNRECOGNISED = "NOASSERTION"
 
-# Parts of one licence resemble others, so a further licence of a file counts only if it is stated almost verbatim.
-VERBATIM_COSINE = 0.9
-
 # Every default template has one of these, so text without them isn't worth comparing.
 CUES = r"(?i)licen[sc]|rights reserved|permission|redistribut|released under|public domain|\bcc0\b"
 
@@ -60,7 +57,7 @@ def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
     return terms.groupBy(*keys, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
 
 
-def _best_licenses(notices: DataFrame, templates: DataFrame, min_cosine: float) -> DataFrame:
+def _best_licenses(notices: DataFrame, templates: DataFrame, min_cosine: float, cues: str) -> DataFrame:
     """Per distinct ``notice``, the ``license`` that a passage is most like, that ``cosine``, and ``all_licenses``."""
     templates = materialize(templates.select("license", "text").dropna().distinct())
     known = _term_frequencies(templates.withColumn("template", F.xxhash64("license", "text")), "license", "template")
@@ -75,19 +72,35 @@ def _best_licenses(notices: DataFrame, templates: DataFrame, min_cosine: float)
     units = broadcast_if_small(known.select("license", "template", "term", F.expr("weight / length AS unit")))
 
     keys = ["notice", "passage"]
-    found = _term_frequencies(notices.select("notice", F.posexplode("passages").alias("passage", "text")), *keys)
-    found = materialize(found.join(rarity, "term", "left").select(*keys, "term", weight))
-    products = found.join(units, "term").groupBy(*keys, "license", "template").agg(F.expr("sum(weight * unit) AS dot"))
+    passages = notices.select("notice", F.explode("passages").alias("text")).withColumn("passage", F.md5("text"))
+    found = materialize(_term_frequencies(passages, *keys).join(rarity, "term", "left").select(*keys, "term", weight))
     # Rounded, so that the order of a sum can't decide between two equally good templates.
+    sums = F.expr("sum(weight * unit) AS dot"), F.expr("round(sum(weight), 9) AS covered")
     cosine = F.round(F.col("dot") / F.col("length"), 9)
-    scored = products.join(found.groupBy(*keys).agg(length), keys).withColumn("cosine", cosine)
-    matched = scored.where(F.col("cosine") >= min_cosine).groupBy(*keys).agg(_most_telling())
-    verbatim = F.when((F.col("cosine") >= VERBATIM_COSINE) & (F.col("license") != PROPRIETARY), F.col("license"))
-    per_notice = matched.select("notice", "best.license", "best.cosine").groupBy("notice")
-    best = per_notice.agg(_most_telling(), F.collect_set(verbatim).alias("further"))
+    products = found.join(units, "term").groupBy(*keys, "license", "template").agg(*sums)
+    scored = materialize(products.join(found.groupBy(*keys).agg(length), keys).withColumn("cosine", cosine))
+    matched = scored.where(F.col("cosine") >= min_cosine).groupBy(*keys).agg(_most_telling("template", "covered"))
+    matched = matched.select(*keys, "best.license", "best.cosine", "best.template", "best.covered")
+    separate = matched.join(_fragments(matched.join(passages, keys), scored, cues), keys, "left_anti")
+    granted = F.when(F.col("license") != PROPRIETARY, F.col("license"))
+    best = separate.groupBy("notice").agg(_most_telling(), F.collect_set(granted).alias("further"))
     return best.select("notice", "best.license", "best.cosine", _listed(F.concat("further", F.array("best.license"))))
 
 
+def _fragments(matched: DataFrame, scored: DataFrame, cues: str) -> DataFrame:
+    """The matched passages that are only pieces of a longer notice, and may resemble other licences when read alone.
+
+    Such a piece lies inside a better-matching passage, whose template has as much of its wording as its own best one.
+    A short notice that merely shares a comment or a file with a long one doesn't meet the second condition.
+    """
+    parts = F.explode(F.transform(_passages(F.lit(False), cues), lambda part: F.md5(part)))
+    wholes = matched.select("notice", "template", F.col("cosine").alias("whole_cosine"), parts.alias("passage"))
+    own = matched.selectExpr("notice", "passage", "cosine AS own_cosine", "covered AS own_covered")
+    inside = wholes.join(own, ["notice", "passage"]).where("whole_cosine > own_cosine")
+    explained = inside.join(scored, ["notice", "passage", "template"]).where("covered >= own_covered")
+    return explained.select("notice", "passage")
+
+
 def _listed(licenses: Column) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(licenses)), ",").alias("all_licenses")
 
@@ -122,7 +135,9 @@ def scan_licenses(
     ``license`` and ``text``, each of which should match the pattern ``cues``.
 
     A file may bundle several licences, and a directory may have several licence files. ``all_licenses`` lists them all,
-    sorted and comma-joined, and is the column to filter on where one of them is enough to exclude a file.
+    sorted and comma-joined, and is the column to filter on where one of them is enough to exclude a file. It has the
+    best licence of every passage that reaches ``min_cosine`` and isn't just a piece of a better-matching notice.
+    Reserved rights are listed only for a file that states no licence.
 
     Whole texts are searched. Null and empty ones state nothing. A file without a path inherits nothing, and null is a
     repository like any other. Ties go to the licence, then the path, that sorts first. Ids may be null or equal,
@@ -144,7 +159,7 @@ def scan_licenses(
 
     notices = read.select("notice", "passages").dropna().dropDuplicates(["notice"])
     templates = default_templates(files.sparkSession) if templates is None else templates
-    own = lookup(read.drop("passages"), _best_licenses(notices, templates, min_cosine), ["notice"])
+    own = lookup(read.drop("passages"), _best_licenses(notices, templates, min_cosine, cues), ["notice"])
     unmatched = F.when(F.col("is_license_file"), UNRECOGNISED)
     own = materialize(own.withColumns({name: F.coalesce(name, unmatched) for name in ("license", "all_licenses")}))
 
