@@ -88,6 +88,24 @@ def test_exactly_a_week_is_no_gap_and_a_part_week_is_not_scheduled(spark):
     assert_rows(fleet.reading_schedule(spark, source).select("week_no", "readings"), [(0, 1), (1, 1), (2, 0), (3, 1)])
 
 
+def test_a_scheduled_week_counts_all_its_days_and_no_others(spark):
+    sent = {"busy": [1, 1, 3, 7, 15, 21, 21, 28, 29, 30], "fading": [9, 30], "late": [29, 30], None: [2]}
+    dated = [(device, f"2026-04-{n:02d}") for device in sent for n in sent[device]]
+    readings = [(n, *reading) for n, reading in enumerate([*dated, ("late", "2026-05-01"), ("busy", "2024-12-31")])]
+    source = tables(spark, fact_iot_readings=("reading_id device_id date", [*readings, *readings[:3]]))
+    expected = [
+        ("busy", 0, day("2026-04-01"), 4),
+        ("busy", 1, day("2026-04-08"), 0),
+        ("busy", 2, day("2026-04-15"), 3),
+        ("busy", 3, day("2026-04-22"), 1),
+        ("fading", 0, day("2026-04-09"), 1),
+        ("fading", 1, day("2026-04-16"), 0),
+        ("fading", 2, day("2026-04-23"), 0),
+        ("late", 0, day("2026-04-29"), 2),
+    ]
+    assert_rows(fleet.reading_schedule(spark, source), expected)
+
+
 def test_an_entry_order_does_not_hide_a_later_deployment(spark):
     orders = [("o1", "2025-01-01", "c", "mini"), ("o3", "2025-02-01", "c", "field"), ("o2", "2025-02-01", "c", "lab")]
     source = tables(

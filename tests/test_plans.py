@@ -5,10 +5,11 @@ import re
 
 import pytest
 
+from tests.support import tables
 from tilth.cli import COMMANDS
 from tilth.measures import reports, requests
 from tilth.measures.requests import adhoc_measure_query
-from tilth.plans import attribution, customers, dashboard, launch, sales, traffic
+from tilth.plans import attribution, customers, dashboard, fleet, launch, sales, traffic
 
 ANALYSES = [command for command in COMMANDS if "out" not in inspect.signature(command).parameters]
 
@@ -89,6 +90,14 @@ def test_current_devices_are_counted_on_the_latest_telemetry_only(spark, tiny, q
     assert re.search(r"date#\d+ >= scalar-subquery", scan.apply("DataFilters"))
 
 
+def test_no_task_of_the_reading_schedule_holds_its_rows_twice(spark):
+    readings = [(1, "a", "2026-04-01"), (2, "a", "2026-04-16"), (3, "b", "2026-04-09")]
+    schedule = fleet.reading_schedule(spark, tables(spark, fact_iot_readings=("reading_id device_id date", readings)))
+    plan = schedule._jdf.queryExecution().executedPlan().initialPlan()
+    stages = " ".join(node.nodeName() for node in nodes(plan)).split("Exchange")
+    assert max(len(re.findall("Sort|Aggregate", stage)) for stage in stages) == 1
+
+
 def test_the_filters_of_a_request_reach_the_scans(spark, tiny):
     filters = {"fact_sales.channel": "Web Shop", "dim_customer.crop_type": "Onion"}
     request = adhoc_measure_query(spark, tiny, ["total_revenue"], [], filters)

@@ -82,16 +82,25 @@ def reading_schedule(spark: SparkSession, source: Source, calendar: Calendar = C
     readings = device_readings(read_table(spark, source, "fact_iot_readings"), calendar)
     distinct = drop_copies(readings.select("reading_id", "device_id", "date"), "reading_id")
     days = distinct.groupBy("device_id", "date").agg(F.count("*").alias("readings"))
-    device = Window.partitionBy("device_id")
-    reported = (
-        days.withColumn("start", F.min("date").over(device))
-        .groupBy("device_id", "start", (F.datediff("date", "start") / REPORT_INTERVAL_DAYS).cast("int").alias("week"))
-        .agg(F.sum("readings").alias("readings"))
-        .withColumn("weeks", scheduled_periods("start", F.lit(calendar.end), REPORT_INTERVAL_DAYS))
-        .where(F.col("week") < F.col("weeks"))
+    # All windows share one sort. Grouping or ordering by week would make a task hold its rows several times over.
+    by_date = Window.partitionBy("device_id").orderBy("date")
+    so_far = by_date.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = days.select(
+        "device_id",
+        "date",
+        F.min("date").over(so_far).alias("start"),
+        F.sum("readings").over(so_far).alias("total"),
+        F.lead("date").over(by_date).alias("next_date"),
+    )
+    week, next_week = ((F.datediff(day, "start") / REPORT_INTERVAL_DAYS).cast("int") for day in ("date", "next_date"))
+    weeks = scheduled_periods("start", F.lit(calendar.end), REPORT_INTERVAL_DAYS)
+    # Only the last reported day of each scheduled week stays, so the rise of the total is that week's readings.
+    spans = (
+        running.withColumns({"week": week, "until": F.least(next_week, weeks) - 1})
+        .where(F.col("week") <= F.col("until"))
+        .withColumn("readings", F.col("total") - F.lag("total", default=0).over(by_date))
     )
     # Week 0 always has a reading, so each reported week can bring the silent weeks after it along, without a join.
-    spans = reported.withColumn("until", F.coalesce(F.lead("week").over(device.orderBy("week")), "weeks") - 1)
     return spans.withColumn("week_no", F.explode(F.sequence("week", "until"))).select(
         "device_id",
         "week_no",
