@@ -66,6 +66,11 @@ def backdate(path, days: int) -> None:
     os.utime(path, (time.time() - days * 86_400,) * 2)
 
 
+def bytes_read(spark) -> int:
+    """The bytes that the local session has read from files so far."""
+    return sum(counters.getBytesRead() for counters in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [(value is None, str(value)) for value in row if not isinstance(value, float)]
     return exact, [f"{value + 0.0:.7g}" for value in row if isinstance(value, float)]

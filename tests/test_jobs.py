@@ -1,5 +1,6 @@
 """What the batch jobs store, and how they behave when run again or cut short. Bad files are made up for the tests."""
 
+import gzip
 import json
 from decimal import Decimal
 from pathlib import Path
@@ -8,7 +9,7 @@ import pyarrow.csv
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import arrow_table, assert_matches_sql, assert_rows, backdate, run_sql, tables
+from tests.support import arrow_table, assert_matches_sql, assert_rows, backdate, bytes_read, run_sql, tables
 from tilth.cleaning.exports import clean_sales_export
 from tilth.cleaning.rehearsal import rehearsal_exports_publish
 from tilth.jobs import bi_model, expected_sql, intake, publishing, refresh, upserts, warehouse
@@ -93,6 +94,39 @@ def test_an_inferred_table_is_replaced_with_its_new_types(spark, tmp_path, out):
     assert_rows(spark.sql("SELECT * FROM found.plots"), [(2.5,)])
 
 
+@pytest.mark.parametrize(("load", "passes"), [(warehouse.warehouse_load, 1), (warehouse.inferred_csv_load, 2)])
+def test_a_load_checks_headers_without_a_pass_of_its_own(spark, tmp_path, out, load, passes):
+    folder, header = tmp_path / "new star" / "dim_district", ",".join(SCHEMAS["dim_district"].names)
+    folder.mkdir(parents=True)
+    for name in {"dim_date", *STORED_STAR} - {"dim_district"}:
+        pq.write_table(arrow_table(name, "", []), folder.parent / f"{name}.parquet")
+    size = (folder / "100% full.csv").write_text(f"{header}\n" + 'd1,"Upper\nVale",,""\n,,,\n' * 50_000)
+    (folder / "0% full.csv").write_text(header)
+
+    before = bytes_read(spark)
+    load(spark, str(folder.parent), out, load.__name__)
+    assert round((bytes_read(spark) - before) / size) == passes
+    loaded = spark.table(f"{load.__name__}.dim_district")
+    copies = [("d1", "Upper\nVale", None, "", 50_000), (None, None, None, None, 50_000)]
+    assert_rows(loaded.groupBy(loaded.columns).count(), copies)
+
+
+def test_an_inferred_load_refuses_blank_files_but_not_bare_headers(spark, tmp_path, out):
+    def load(case, *contents):
+        (tmp_path / case / "plots").mkdir(parents=True)
+        for number, content in enumerate(contents):
+            (tmp_path / case / "plots" / f"{number}.csv.gz").write_bytes(content and gzip.compress(content))
+        warehouse.inferred_csv_load(spark, str(tmp_path / case), out, "blanks")
+
+    good = b"acres\n3\n"
+    load("good", good, b"acres\n")
+    bad = {"no_file": [], "zero_bytes": [good, b""], "one_blank": [b"\r\n" * 999, good], "spaces": [b"  \n  \n"]}
+    for case, contents in bad.items():
+        with pytest.raises(warehouse.LoadError, match="plots"):
+            load(case, *contents)
+        assert_rows(spark.table("blanks.plots"), [(3,)])
+
+
 def test_drops_are_cleaned_together_with_aliases_over_several_runs(spark, tmp_path, out):
     export, source = "web_traffic_export", tables(spark, dim_district=("district_id", []))
 

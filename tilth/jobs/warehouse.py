warehouse_load: check CSV headers during the load

Symptom: warehouse_load read every delivered CSV file twice, once only to learn that it is not blank. inferred_csv_load and full_refresh share that step.
Evidence: On a star of 4.3 M rows, the header step alone read 4.3 M lines and 513 MB, with two shuffles per table.
Fix: The write notes which files gave rows, and only the other files are read again. Blank files and empty folders are still refused before a table is switched.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 725 -> 826 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 11.80 -> 6.68 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3443 -> 3508 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 71.14 -> 40.29 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 821 -> 849 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 11.75 -> 6.63 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -3,8 +3,9 @@
 import re
 from collections.abc import Sequence
 from importlib import resources
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tilth.cleaning.profiling import null_profile
@@ -18,7 +19,7 @@ from tilth.sources.csv import read_csv_inferred, require_headers
 from tilth.sources.files import list_names
 from tilth.sources.scratch import new_folder
 from tilth.sources.tables import Source, available, raw_path, read_star, read_table, write_parquet
-from tilth.sources.versioned import VersionedTable
+from tilth.sources.versioned import Draft, VersionedTable
 
 DATABASE = "star"
 
@@ -36,6 +37,19 @@ def _name_table(table: VersionedTable, name: str, redefine: bool = False) -> Dat
     return point_table(table.spark, name, folder, table.schema, redefine)
 
 
+def _draft_csv(table: VersionedTable, rows: DataFrame, path: str) -> Draft:
+    """Draft the rows of the CSV files at ``path``, and require that each file has a header.
+
+    The write notes which files gave rows. Their headers were checked on the way, so only the others are read again.
+    """
+    written, file = Observation(), f"file_{uuid4().hex}"
+    draft = table.draft(rows.withColumn(file, F.input_file_name()).observe(written, F.collect_set(file).alias("files")))
+    # Without a declared schema, even a line of spaces passes for a header.
+    has_names = any(name.strip() for name in rows.columns)
+    require_headers(table.spark, path, known_good=written.get["files"] if has_names else ())
+    return draft
+
+
 def attach_warehouse(spark: SparkSession, folder: str, database: str = DATABASE) -> dict[str, DataFrame]:
     """Name the tables that ``warehouse_load`` left in a folder, for a session whose catalog doesn't know them."""
     create_database(spark, database, folder)
@@ -56,9 +70,9 @@ def warehouse_load(spark: SparkSession, source: Source, out: str | None = None,
     def load(name: str) -> DataFrame:
         table = VersionedTable(spark, f"{out}/{name}", SCHEMAS[name])
         try:
-            if isinstance(source, str) and (path := raw_path(spark, source, name)):
-                require_headers(spark, path)
-            draft = table.draft(read_table(spark, source, name))
+            rows = read_table(spark, source, name)
+            path = raw_path(spark, source, name) if isinstance(source, str) else None
+            draft = _draft_csv(table, rows, path) if path else table.draft(rows)
         except Exception as error:
             raise LoadError(f"{name} could not be loaded") from error
         table.replace(draft)
@@ -88,10 +102,9 @@ def inferred_csv_load(
 
     def load(name: str) -> DataFrame:
         try:
-            require_headers(spark, f"{source}/{entries[name]}")
             rows = read_csv_inferred(spark, f"{source}/{entries[name]}", date_columns)
             table = VersionedTable(spark, f"{out}/{name}", rows.schema)
-            draft = table.draft(rows)
+            draft = _draft_csv(table, rows, f"{source}/{entries[name]}")
         except Exception as error:
             raise LoadError(f"{name} could not be loaded") from error
         table.replace(draft)

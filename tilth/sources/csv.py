@@ -53,13 +53,20 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return nan_to_null(rows.withColumns({field.name: _exact_number(field) for field in checked}))
 
 
-def require_headers(spark: SparkSession, path: str) -> None:
-    """Raise ``ValueError`` if there is no file or a blank one. Spark would read either as a table without rows."""
+def require_headers(spark: SparkSession, path: str, known_good: Iterable[str] = ()) -> None:
+    """Raise ``ValueError`` if there is no file or a blank one. Spark would read either as a table without rows.
+
+    The ``known_good`` files, named as by ``input_file_name``, are not opened.
+    """
     lines = spark.read.text(path)
-    files = len(lines.inputFiles())
-    filled = lines.where(F.trim("value") != "").select("_metadata.file_path").distinct().count()
-    if not 0 < filled == files:
-        raise ValueError(f"only {filled} of the {files} files in {path} have a header")
+    files = set(lines.inputFiles())
+    if doubtful := files - set(known_good):
+        # A filter on the name makes Spark leave the other files out of the scan.
+        chosen = lines.where(F.col("_metadata.file_name").isin([file.rpartition("/")[2] for file in doubtful]))
+        filled = chosen.where(F.trim("value") != "").select(F.input_file_name()).distinct()
+        doubtful -= {file for (file,) in filled.collect()}
+    if doubtful or not files:
+        raise ValueError(f"only {len(files - doubtful)} of the {len(files)} files in {path} have a header")
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
