@@ -1,10 +1,13 @@
 """Worked examples and properties of the export cleaning. The dirty cells are made up for the tests."""
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, tables
+from tests.support import assert_rows, frame, tables
 from tilth.cleaning import exports
+from tilth.cleaning.profiling import null_profile
 from tilth.sources.tables import read_star
 
 
@@ -56,3 +59,13 @@ def test_cleaning_clean_rows_changes_nothing(spark, small, export, clean):
     once = clean(spark, small)
     as_text = once.select([F.col(name).cast("string") for name in once.columns]).repartition(3)
     assert_rows(clean(spark, {export: as_text, **read_star(spark, small, ["dim_district"])}), once)
+
+
+def test_the_profile_converts_only_the_extremes_of_numbers(spark):
+    rows = [(9, -math.inf, None, "7", True), (10, 0.1, None, "x", None), (10, 0.1, None, "x", None), [None] * 5]
+    table = frame(spark, "n long, x double, unset double, note string, flag boolean", rows)
+    profile = null_profile({"plots": table}, extremes=True).select("column_name", "min_number", "max_number")
+    others = [(name, None, None) for name in ("unset", "note", "flag")]
+    assert_rows(profile, [("n", 9.0, 10.0), ("x", -math.inf, 0.1), *others])
+    assert "partial_min(x#" in profile._jdf.queryExecution().executedPlan().toString()
+    assert_rows(null_profile({"plots": table.limit(0)}, extremes=True).select("min_number"), [(None,)] * 5)

@@ -73,6 +73,37 @@ def test_inferred_csv_judges_all_values_of_all_files(spark, tmp_path):
     assert_rows(rows, [first, (False, None, 2.0**63, -1500.0, day("2025-03-05"), "2.5d", " 2", "", None)])
 
 
+def test_inferred_csv_types_mixed_odd_and_missing_values(spark, tmp_path):
+    pairs = {
+        "boolean": [("tRuE", "FALSE"), ("", "true")],
+        "bigint": [(f"{2**63 - 1}", f"{-(2**63)}"), ("0" * 30 + "7", "-0"), ("", "1")],
+        "double": [("1", "1e5"), ("1", f"{-(2**63) - 1}"), ("+Infinity", "-Infinity"), ("1e99999999999", "1.0")],
+        "string": [("true", "1"), ("1.5", "false"), ("true", "yes"), ("1", "NaN"), ("1.", ".5"), ("১", "1"), ("", "")],
+    }
+    columns = [pair for listed in pairs.values() for pair in listed]
+    header = ",".join(f"c{number}" for number in range(len(columns)))
+    for number, row in enumerate(zip(*columns)):
+        (tmp_path / f"{number}.csv").write_text("\n".join([header, ",".join(row), ",".join(row)]), "utf-8")
+    rows = csv.read_csv_inferred(spark, str(tmp_path))
+    assert [kind for _, kind in rows.dtypes] == [kind for kind, listed in pairs.items() for _ in listed]
+    assert len(rows.collect()) == 4
+
+
+def test_inferring_types_parses_no_doubles(spark, tmp_path, monkeypatch):
+    plans, frames = [], type(spark.range(1))
+    first = frames.first
+
+    def recorded(rows):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return first(rows)
+
+    monkeypatch.setattr(frames, "first", recorded)
+    (tmp_path / "rows.csv").write_text("x\n2.5\n")
+    assert csv.read_csv_inferred(spark, str(tmp_path)).dtypes == [("x", "double")]
+    [plan] = plans
+    assert "as double" not in plan
+
+
 def test_json_keeps_null_fields(spark, out):
     write_json(literal_table(spark, [(1, None)], "a long, b double"), out)
     assert [path.read_text() for path in Path(out).glob("*.json")] == ['{"a":1,"b":null}\n']

inferred_csv_load: stop matching and converting each cell repeatedly

Symptom: inferred_csv_load spent twice as much CPU on finding the column types as on loading the tables.
Evidence: On a star of 4.3 M rows, inference took 131 of 254 task CPU seconds and the profile 20. Each cell met three patterns, each double was parsed on trial, and the profile turned every number into text and back.
Fix: Class each value once and take the column's type from its lowest and highest class. Doubles are parsed only by the load, and the profile converts only the extremes. All values of all files still decide the type.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1325 -> 1107 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 16.92 -> 11.80 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 6206 -> 5149 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 102.00 -> 71.15 GB, longest task 21 -> 23 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1504 -> 1178 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 16.87 -> 11.75 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -38,8 +38,9 @@ def null_profile(tables: Mapping[str, DataFrame], extremes: bool = False) -> Dat
         "null_count": "count(*) - count({cell})",
     }
     if extremes:
-        number = "if(typeof({cell}) IN ('bigint', 'double'), double(string({cell})), NULL)"
-        figures |= {"min_number": f"min({number})", "max_number": f"max({number})"}
+        # Only a cast by way of text is valid for every type. It is slow, so it applies to the extreme and not per row.
+        for name, extreme in {"min_number": "min({cell})", "max_number": "max({cell})"}.items():
+            figures[name] = f"if(typeof({extreme}) IN ('bigint', 'double'), double(string({extreme})), NULL)"
     profiles = {name: summarise_columns(rows, rows.columns, **figures) for name, rows in tables.items()}
     return stack_labelled(profiles, "table_name")
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tilth.functions.columns import quoted
+from tilth.functions.columns import first_match, quoted
 from tilth.functions.parsing import NUMERAL, matches, parse_mixed_date
 from tilth.operators.rows import nan_to_null
 
@@ -74,6 +74,24 @@ def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.options(**READ_OPTIONS).csv(path, mode="FAILFAST", enforceSchema=False)
 
 
+def _fitting_type(cell: Column) -> Column:
+    """Aggregate: the first inferable type that fits all values of a text column, or else ``string``.
+
+    Each value is classed once, and most need a single pattern for that. Whatever looks like a double or a boolean
+    converts to one, so only whole numbers are tried out, as they may overflow.
+    """
+    whole, double, boolean, text = range(4)
+    is_whole = ~cell.contains(".") & matches(cell, _INFERABLE["bigint"]) & cell.try_cast("bigint").isNotNull()
+    kind = (
+        F.when(matches(cell, _INFERABLE["double"]), F.when(is_whole, whole).otherwise(double))
+        .when((F.octet_length(cell) <= len("false")) & matches(cell, _INFERABLE["boolean"]), boolean)
+        .when(cell.isNotNull(), text)
+    )
+    low, high = F.min(kind), F.max(kind)
+    cases = [((low == boolean) & (high == boolean), "boolean"), (high == whole, "bigint"), (high == double, "double")]
+    return first_match(cases, "string")
+
+
 def read_csv_inferred(spark: SparkSession, path: str, date_columns: Iterable[str] = ()) -> DataFrame:
     """Read CSV, giving each column the first of boolean, bigint and double that fits all its values in all files.
 
@@ -82,13 +100,9 @@ def read_csv_inferred(spark: SparkSession, path: str, date_columns: Iterable[str
     """
     rows, dates = read_csv_text(spark, path), set(date_columns)
     cells = {name: F.col(quoted(name)) for name in rows.columns}
-
-    def all_fit(cell: Column, kind: str) -> Column:
-        return F.every(F.when(cell.isNotNull(), matches(cell, _INFERABLE[kind]) & cell.try_cast(kind).isNotNull()))
-
-    kinds = [F.coalesce(*[F.when(all_fit(cell, kind), kind) for kind in _INFERABLE]) for cell in cells.values()]
+    kinds = [_fitting_type(cell) for cell in cells.values()]
     typed = [
-        (parse_mixed_date(cell) if name in dates else cell.cast(kind or "string")).alias(name)
+        (parse_mixed_date(cell) if name in dates else cell.cast(kind)).alias(name)
         for (name, cell), kind in zip(cells.items(), rows.agg(*kinds).first())
     ]
     return rows.select(typed)
