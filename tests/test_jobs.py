@@ -2,6 +2,7 @@
 
 import gzip
 import json
+import re
 from decimal import Decimal
 from pathlib import Path
 
@@ -12,6 +13,7 @@ import pytest
 from tests.support import arrow_table, assert_matches_sql, assert_rows, backdate, bytes_read, run_sql, tables
 from tilth.cleaning.exports import clean_sales_export
 from tilth.cleaning.rehearsal import rehearsal_exports_publish
+from tilth.cli import COMMANDS
 from tilth.jobs import bi_model, expected_sql, intake, publishing, refresh, upserts, warehouse
 from tilth.jobs.incremental import telemetry_incremental_refresh
 from tilth.jobs.landing import export_csv_landing, workbook_ingest
@@ -477,6 +479,24 @@ def test_the_headline_and_its_charts_read_each_reading_once(spark, tiny, out):
     assert_rows(spark.read.parquet(f"{out}/charts/alert_type_mix"), run_sql(tiny, plans_sql.ALERT_TYPE_MIX_SQL)[1])
 
 
+@pytest.mark.parametrize("dataset", ["rough", "empty"])
+@pytest.mark.parametrize(("job", "outputs"), [(publishing.eda_kpi_summary, 6), (publishing.dashboard_publish, 7)])
+def test_summaries_share_totals_and_equal_the_analyses(spark, request, out, monkeypatch, dataset, job, outputs):
+    source, planned = read_star(spark, request.getfixturevalue(dataset)), {}
+    source |= {name: source[name].union(source[name]) for name in ("fact_sales", "fact_web_traffic")}
+    monkeypatch.setattr(publishing, "write_datasets", lambda _, datasets, folder: planned.update(datasets))
+    monkeypatch.setattr(publishing, "write_json", lambda rows, path: planned.update(headline_record=rows))
+    job(spark, source, out)
+
+    analyses = {analysis.__name__: analysis for analysis in (*COMMANDS, publishing.headline_record)}
+    assert len(planned) == outputs
+    for name, rows in planned.items():
+        assert not re.search("/(fact|data)_(sales|web_traffic|traffic)", " ".join(rows.inputFiles())), name
+        alone = analyses[name](spark, source).select(rows.columns)
+        assert rows.dtypes == alone.dtypes
+        assert_rows(rows, alone)
+
+
 def test_the_headline_record_keeps_undefined_fields(spark, empty, out):
     publishing.eda_kpi_summary(spark, empty, out)
     record = written_json(f"{out}/kpi_summary")

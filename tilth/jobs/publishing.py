@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tilth.cleaning.exports import MEDIAN_FILLED, repair_customers, repair_sales, repair_traffic
 from tilth.cleaning.profiling import table_inventory
-from tilth.functions.dates import month_label
+from tilth.functions.dates import month_label, month_start
 from tilth.functions.numeric import or_zero, rounded_percent, rounded_ratio
 from tilth.measures import reports
 from tilth.model.calendar import CALENDAR, Calendar
@@ -15,11 +15,18 @@ from tilth.model.schemas import EXPORTS, GAP_LOG, SCHEMAS, STAR
 from tilth.operators.joins import side_by_side
 from tilth.operators.rows import stack_labelled
 from tilth.plans import dashboard
-from tilth.plans.launch import launch_headline
-from tilth.plans.sales import device_unit_mix, revenue_by_division, top_districts
+from tilth.plans.launch import daily_traffic, launch_headline
+from tilth.plans.sales import (
+    device_unit_mix,
+    order_count,
+    revenue_by_division,
+    revenue_sum,
+    sales_totals,
+    top_districts,
+)
 from tilth.plans.support import resolution_by_category
 from tilth.plans.telemetry import alert_shares, device_alert_counts, telemetry_monthly
-from tilth.plans.traffic import monthly_traffic
+from tilth.plans.traffic import monthly_traffic, traffic_totals
 from tilth.session import map_concurrently
 from tilth.sources.csv import read_csv, write_csv
 from tilth.sources.scratch import materialize, new_folder
@@ -103,22 +110,27 @@ def export_cleaning_run(
 
 
 def headline_record(
-    spark: SparkSession, source: Source, calendar: Calendar = CALENDAR, fleet: DataFrame | None = None
+    spark: SparkSession,
+    source: Source,
+    calendar: Calendar = CALENDAR,
+    fleet: DataFrame | None = None,
+    sales: DataFrame | None = None,
+    days: DataFrame | None = None,
 ) -> DataFrame:
     """One row: the lift after the overhaul and its significance, revenue, fleet size, alert share and satisfaction.
 
     A caller that already has the ``device_alert_counts`` passes them as ``fleet``, which spares a scan of the readings.
+    ``sales_totals`` as ``sales`` and ``daily_traffic`` as ``days`` do the same for the orders and the traffic.
     """
+    sales = read_table(spark, source, "fact_sales") if sales is None else sales
     fleet, flag = device_alert_counts(spark, source) if fleet is None else fleet, F.col("alert_flag")
     alerting, flagged = (or_zero(F.sum(F.when(counted, F.col("readings")))) for counted in (flag, flag.isNotNull()))
     alert_share = rounded_percent(alerting, flagged, 2, half_even=True)
     satisfaction = rounded_ratio(F.sum("csat_score"), F.count("csat_score"), 2, half_even=True).cast("double")
     return side_by_side(
         [
-            launch_headline(spark, source, calendar),
-            read_table(spark, source, "fact_sales").agg(
-                F.sum("total_amount_bdt").alias("total_revenue_bdt"), F.count("*").alias("total_orders")
-            ),
+            launch_headline(spark, source, calendar, days),
+            sales.agg(revenue_sum(sales).alias("total_revenue_bdt"), order_count(sales).alias("total_orders")),
             fleet.agg(
                 F.count_distinct("device_id").alias("total_devices_deployed"),
                 alert_share.alias("pct_iot_readings_with_alert"),
@@ -133,17 +145,22 @@ def eda_kpi_summary(
 ) -> DataFrame:
     """Save the headline record as JSON in ``out/kpi_summary``, and the data of its five charts in ``out/charts``."""
     out = out or new_folder(spark, "headline")
-    # The readings are the largest table and may be CSV, so the record and its chart share one pass over them.
-    fleet = materialize(device_alert_counts(spark, source))
+    # The facts may be CSV, so the record and its charts share one pass over each of the large ones.
+    totals = [
+        device_alert_counts(spark, source),
+        sales_totals(spark, source, "division_name", "device_model"),
+        daily_traffic(spark, source, calendar),
+    ]
+    fleet, sales, days = map_concurrently(spark, materialize, totals)
     charts = {
-        "monthly_traffic": monthly_traffic(spark, source, calendar),
-        "revenue_by_division": revenue_by_division(spark, source),
-        "device_unit_mix": device_unit_mix(spark, source),
+        "monthly_traffic": monthly_traffic(spark, source, calendar, days),
+        "revenue_by_division": revenue_by_division(spark, source, sales),
+        "device_unit_mix": device_unit_mix(spark, source, sales),
         "alert_type_mix": alert_shares(fleet),
         "resolution_by_category": resolution_by_category(spark, source),
     }
     write_datasets(spark, charts, f"{out}/charts")
-    return write_json(headline_record(spark, source, calendar, fleet), f"{out}/kpi_summary")
+    return write_json(headline_record(spark, source, calendar, fleet, sales, days), f"{out}/kpi_summary")
 
 
 def dashboard_publish(spark: SparkSession, source: Source, out: str | None = None) -> DataFrame:
@@ -168,14 +185,21 @@ def dashboard_publish(spark: SparkSession, source: Source, out: str | None = Non
     fleet = marts["data_iot_monthly"]
     published = read_star(spark, source, ["dim_division", "dim_product"])
     published.update({fact: marts[mart] for mart, fact in FACT_MARTS.items()})
+    # All sales and traffic figures are sums, so one pass over each of these marts serves every summary.
+    keys = [month_start().alias("date"), "division_name"]
+    totals = [
+        sales_totals(spark, published, *keys, "district_name", "device_model"),
+        traffic_totals(spark, published, *keys, "channel"),
+    ]
+    sales, traffic = map_concurrently(spark, materialize, totals)
     summaries = {
-        "monthly_trend": dashboard.monthly_trend(spark, published, fleet),
-        "division_summary": dashboard.division_summary(spark, published, fleet),
-        "product_summary": dashboard.product_summary(spark, published),
+        "monthly_trend": dashboard.monthly_trend(spark, published, fleet, sales, traffic),
+        "division_summary": dashboard.division_summary(spark, published, fleet, sales, traffic),
+        "product_summary": dashboard.product_summary(spark, published, sales),
         "ticket_summary": dashboard.ticket_summary(spark, published),
-        "top_districts": top_districts(spark, published).drop("total_orders"),
-        "channel_summary": dashboard.channel_summary(spark, published),
-        "kpi_cards": dashboard.kpi_cards(spark, published, fleet),
+        "top_districts": top_districts(spark, published, sales=sales).drop("total_orders"),
+        "channel_summary": dashboard.channel_summary(spark, published, traffic),
+        "kpi_cards": dashboard.kpi_cards(spark, published, fleet, sales, traffic),
     }
     write_datasets(spark, summaries, f"{out}/summaries")
 

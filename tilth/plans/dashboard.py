@@ -1,7 +1,9 @@
 """The summary tables and KPI cards of the management dashboard.
 
 The dashboard matches facts to divisions by name, shows missing figures as zero, and takes its device figures from the
-monthly telemetry rollup. Pass a stored rollup as ``fleet`` to spare these tables the scan of the readings.
+monthly telemetry rollup. Pass a stored rollup as ``fleet`` to spare these tables the scan of the readings. Stored
+``sales_totals`` and ``traffic_totals``, passed as ``sales`` and ``traffic``, do the same for those facts. They may be
+dated the first of their month.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,13 +16,18 @@ from tilth.model.rules import ALL
 from tilth.model.schemas import MONEY_TOTAL
 from tilth.operators.joins import drill_across
 from tilth.operators.rows import aggregate_by_month, stack
+from tilth.plans.sales import order_count, revenue_sum
 from tilth.plans.telemetry import monthly_conditions, monthly_devices
 from tilth.plans.traffic import traffic_sums
 from tilth.sources.tables import Source, read_table
 
 
-def _revenue() -> Column:
-    return F.sum("total_amount_bdt").alias("revenue_bdt")
+def _revenue(sales: DataFrame) -> Column:
+    return revenue_sum(sales).alias("revenue_bdt")
+
+
+def _orders(sales: DataFrame) -> Column:
+    return order_count(sales).alias("orders")
 
 
 def _with_zeros(summary: DataFrame, key: str, *figures: str) -> DataFrame:
@@ -33,37 +40,53 @@ def _sales_and_traffic(summary: DataFrame, key: str, *more_figures: str) -> Data
     return _with_zeros(rated, key, *figures).orderBy(key)
 
 
-def _current_devices(spark: SparkSession, source: Source, fleet: DataFrame | None) -> DataFrame:
+def _current_devices(spark: SparkSession, source: Source, fleet: DataFrame | None, sales: DataFrame) -> DataFrame:
     """Each division's ``active_devices`` in the month of the latest order. Earlier readings are skipped at the scan."""
-    last_month = read_table(spark, source, "fact_sales").agg(month_start(F.max("date"))).scalar()
+    last_month = sales.agg(month_start(F.max("date"))).scalar()
     if fleet is None:
         fleet = monthly_devices(read_table(spark, source, "fact_iot_readings").where(F.col("date") >= last_month))
     return fleet.where(F.col("year_month") == month_label(last_month)).select("division_name", "active_devices")
 
 
-def monthly_trend(spark: SparkSession, source: Source, fleet: DataFrame | None = None) -> DataFrame:
+def monthly_trend(
+    spark: SparkSession,
+    source: Source,
+    fleet: DataFrame | None = None,
+    sales: DataFrame | None = None,
+    traffic: DataFrame | None = None,
+) -> DataFrame:
     """Sales, traffic, fleet size and satisfaction side by side, for each month that has orders."""
     fleet = monthly_devices(read_table(spark, source, "fact_iot_readings")) if fleet is None else fleet
-    sales = read_table(spark, source, "fact_sales").where(F.col("date").isNotNull())
+    sales = read_table(spark, source, "fact_sales") if sales is None else sales
+    traffic = read_table(spark, source, "fact_web_traffic") if traffic is None else traffic
+    dated = sales.where(F.col("date").isNotNull())
     others = [
-        aggregate_by_month(read_table(spark, source, "fact_web_traffic"), *traffic_sums()),
+        aggregate_by_month(traffic, *traffic_sums()),
         fleet.groupBy("year_month").agg(F.sum("active_devices").alias("active_devices")),
         aggregate_by_month(read_table(spark, source, "fact_support_tickets"), F.avg("csat_score").alias("avg_csat")),
     ]
-    months = drill_across(aggregate_by_month(sales, _revenue(), F.count("*").alias("orders")), others, ["year_month"])
+    months = drill_across(aggregate_by_month(dated, _revenue(sales), _orders(sales)), others, ["year_month"])
     return _sales_and_traffic(months, "year_month", "active_devices", "avg_csat")
 
 
-def division_summary(spark: SparkSession, source: Source, fleet: DataFrame | None = None) -> DataFrame:
+def division_summary(
+    spark: SparkSession,
+    source: Source,
+    fleet: DataFrame | None = None,
+    sales: DataFrame | None = None,
+    traffic: DataFrame | None = None,
+) -> DataFrame:
     """Sales, traffic, the fleet in the last sales month and the typical monthly alert rate of every division.
 
     The alert rate is the plain mean of the rounded monthly rates, so every month weighs the same.
     """
     monthly = monthly_conditions(read_table(spark, source, "fact_iot_readings")) if fleet is None else fleet
+    sales = read_table(spark, source, "fact_sales") if sales is None else sales
+    traffic = read_table(spark, source, "fact_web_traffic") if traffic is None else traffic
     aggregates = [
-        read_table(spark, source, "fact_sales").groupBy("division_name").agg(_revenue(), F.count("*").alias("orders")),
-        read_table(spark, source, "fact_web_traffic").groupBy("division_name").agg(*traffic_sums()),
-        _current_devices(spark, source, fleet).withColumnRenamed("active_devices", "devices_deployed"),
+        sales.groupBy("division_name").agg(_revenue(sales), _orders(sales)),
+        traffic.groupBy("division_name").agg(*traffic_sums()),
+        _current_devices(spark, source, fleet, sales).withColumnRenamed("active_devices", "devices_deployed"),
         monthly.groupBy("division_name").agg(F.avg("alert_rate_pct").alias("alert_rate_pct")),
     ]
     names = read_table(spark, source, "dim_division").select("division_name")
@@ -71,10 +94,10 @@ def division_summary(spark: SparkSession, source: Source, fleet: DataFrame | Non
     return _sales_and_traffic(divisions, "division_name", "devices_deployed", "alert_rate_pct")
 
 
-def product_summary(spark: SparkSession, source: Source) -> DataFrame:
+def product_summary(spark: SparkSession, source: Source, sales: DataFrame | None = None) -> DataFrame:
     """Units and revenue of every listed model, unsold ones included."""
-    sales = read_table(spark, source, "fact_sales")
-    sold = sales.groupBy("device_model").agg(F.sum("quantity").alias("units_sold"), _revenue())
+    sales = read_table(spark, source, "fact_sales") if sales is None else sales
+    sold = sales.groupBy("device_model").agg(F.sum("quantity").alias("units_sold"), _revenue(sales))
     models = read_table(spark, source, "dim_product").join(sold, "device_model", "left")
     return _with_zeros(models, "device_model", "units_sold", "revenue_bdt")
 
@@ -94,11 +117,11 @@ def ticket_summary(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def channel_summary(spark: SparkSession, source: Source) -> DataFrame:
+def channel_summary(spark: SparkSession, source: Source, traffic: DataFrame | None = None) -> DataFrame:
     """Sessions, conversions and the pooled conversion rate per named traffic channel."""
+    traffic = read_table(spark, source, "fact_web_traffic") if traffic is None else traffic
     return (
-        read_table(spark, source, "fact_web_traffic")
-        .where(F.col("channel").isNotNull())
+        traffic.where(F.col("channel").isNotNull())
         .groupBy("channel")
         .agg(*traffic_sums())
         .withColumn("conversion_rate_pct", or_zero(percent("conversions", "sessions")))
@@ -106,15 +129,22 @@ def channel_summary(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def kpi_cards(spark: SparkSession, source: Source, fleet: DataFrame | None = None) -> DataFrame:
+def kpi_cards(
+    spark: SparkSession,
+    source: Source,
+    fleet: DataFrame | None = None,
+    sales: DataFrame | None = None,
+    traffic: DataFrame | None = None,
+) -> DataFrame:
     """The six KPI cards for every choice of the division filter. Devices are those active in the last sales month."""
-    sales = read_table(spark, source, "fact_sales")
+    sales = read_table(spark, source, "fact_sales") if sales is None else sales
+    traffic = read_table(spark, source, "fact_web_traffic") if traffic is None else traffic
     tickets = read_table(spark, source, "fact_support_tickets")
     parts = stack(
         [
-            sales.groupBy("division_name").agg(_revenue(), F.sum("quantity").alias("units_sold")),
-            read_table(spark, source, "fact_web_traffic").groupBy("division_name").agg(*traffic_sums()),
-            _current_devices(spark, source, fleet),
+            sales.groupBy("division_name").agg(_revenue(sales), F.sum("quantity").alias("units_sold")),
+            traffic.groupBy("division_name").agg(*traffic_sums()),
+            _current_devices(spark, source, fleet, sales),
             tickets.groupBy("division_name").agg(
                 F.sum("csat_score").alias("csat_points"), F.count("csat_score").alias("rated_tickets")
             ),

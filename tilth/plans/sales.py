@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tilth.functions.columns import ColumnOrName
 from tilth.functions.numeric import or_zero, rounded_percent, rounded_ratio
 from tilth.functions.text import format_amount, format_id, split_list
 from tilth.operators.numbering import number_rows
@@ -16,6 +17,26 @@ def _revenue(name: str) -> Column:
     return F.sum("total_amount_bdt").alias(name)
 
 
+def sales_totals(spark: SparkSession, source: Source, *by: ColumnOrName) -> DataFrame:
+    """The ``orders``, ``quantity`` and ``total_amount_bdt`` per group.
+
+    An analysis that takes ``sales`` can start from these instead of the orders, if they are grouped by all its keys.
+    """
+    figures = [F.count("*").alias("orders"), F.sum("quantity").alias("quantity"), _revenue("total_amount_bdt")]
+    return read_table(spark, source, "fact_sales").groupBy(*by).agg(*figures)
+
+
+def order_count(sales: DataFrame) -> Column:
+    """Aggregate: the number of orders in rows that are either single orders or ``sales_totals``."""
+    return or_zero(F.sum("orders")) if "orders" in sales.columns else F.count("*")
+
+
+def revenue_sum(sales: DataFrame) -> Column:
+    """Aggregate: the revenue of single orders or of ``sales_totals``, with the same precision for both."""
+    revenue = F.sum("total_amount_bdt")
+    return revenue.cast(sales.schema["total_amount_bdt"].dataType) if "orders" in sales.columns else revenue
+
+
 def monthly_revenue_growth(spark: SparkSession, source: Source) -> DataFrame:
     """Revenue and orders per month, with growth over the nearest earlier month that had orders.
 
@@ -49,10 +70,11 @@ def regional_sales(spark: SparkSession, source: Source) -> DataFrame:
     return divisions.withColumns(figures).drop("billed_orders", "all_revenue").orderBy(F.desc("total_revenue_bdt"))
 
 
-def revenue_by_division(spark: SparkSession, source: Source) -> DataFrame:
+def revenue_by_division(spark: SparkSession, source: Source, sales: DataFrame | None = None) -> DataFrame:
     """The bars of the revenue chart: each named division's revenue, highest first, with a bar and an axis label."""
-    named = read_table(spark, source, "fact_sales").where(F.col("division_name").isNotNull())
-    divisions = named.groupBy("division_name").agg(or_zero(F.sum("total_amount_bdt")).alias("revenue_bdt"))
+    sales = read_table(spark, source, "fact_sales") if sales is None else sales
+    named = sales.where(F.col("division_name").isNotNull())
+    divisions = named.groupBy("division_name").agg(or_zero(revenue_sum(sales)).alias("revenue_bdt"))
     labels = {"bar_label": format_amount("revenue_bdt"), "axis_label": format_amount("revenue_bdt", in_millions=True)}
     return divisions.withColumns(labels).orderBy(F.desc("revenue_bdt"), "division_name")
 
@@ -68,9 +90,10 @@ def product_mix(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def device_unit_mix(spark: SparkSession, source: Source) -> DataFrame:
+def device_unit_mix(spark: SparkSession, source: Source, sales: DataFrame | None = None) -> DataFrame:
     """Each named model's share of the units sold, in whole percent, which need not add up to 100."""
-    named = read_table(spark, source, "fact_sales").where(F.col("device_model").isNotNull())
+    sales = read_table(spark, source, "fact_sales") if sales is None else sales
+    named = sales.where(F.col("device_model").isNotNull())
     models = named.groupBy("device_model").agg(or_zero(F.sum("quantity")).alias("units_sold"))
     share = rounded_percent("units_sold", "all_units", 0, half_even=True).cast("long")
     return (
@@ -80,12 +103,12 @@ def device_unit_mix(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def top_districts(spark: SparkSession, source: Source, count: int = 10) -> DataFrame:
+def top_districts(spark: SparkSession, source: Source, count: int = 10, sales: DataFrame | None = None) -> DataFrame:
     """The districts with most revenue, for dealer and stock planning. Namesakes in two divisions stay apart."""
+    sales = read_table(spark, source, "fact_sales") if sales is None else sales
     return (
-        read_table(spark, source, "fact_sales")
-        .groupBy("district_name", "division_name")
-        .agg(F.count("*").alias("total_orders"), _revenue("total_revenue_bdt"))
+        sales.groupBy("district_name", "division_name")
+        .agg(order_count(sales).alias("total_orders"), revenue_sum(sales).alias("total_revenue_bdt"))
         .orderBy(F.desc("total_revenue_bdt"), F.asc_nulls_last("district_name"), F.asc_nulls_last("division_name"))
         .limit(count)
     )
