@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, frame, tables
 from tilth.cleaning import exports
 from tilth.cleaning.profiling import null_profile
+from tilth.operators import quantiles
 from tilth.sources.tables import read_star
 
 
@@ -69,3 +70,17 @@ def test_the_profile_converts_only_the_extremes_of_numbers(spark):
     assert_rows(profile, [("n", 9.0, 10.0), ("x", -math.inf, 0.1), *others])
     assert "partial_min(x#" in profile._jdf.queryExecution().executedPlan().toString()
     assert_rows(null_profile({"plots": table.limit(0)}, extremes=True).select("min_number"), [(None,)] * 5)
+
+
+def test_group_medians_count_their_values_once(spark, monkeypatch):
+    rows = [("a", 1.0, None), ("a", 1.0, 4.0), ("a", 7.0, 5.0), ("a", math.nan, None), ("b", None, 2.0)]
+    keyless = [(None, 3.0, None), (None, None, 6.0)]
+    table = frame(spark, "key string, x double, y double", rows + keyless)
+    filled = [("a", 1.0, 4.5), ("a", 1.0, 4.0), ("a", 7.0, 5.0), ("a", 1.0, 4.5), ("b", None, 2.0)]
+    assert_rows(quantiles.fill_with_median(table, ["x", "y"], ["key"]), filled + keyless)
+    assert_rows(quantiles.fill_with_median(table.limit(0), ["x", "y"], ["key"]), [])
+
+    monkeypatch.setattr(quantiles, "fill_from", lambda rows, medians, *_: medians)
+    medians = quantiles.fill_with_median(table, ["x", "y"], ["key"])
+    medians.collect()
+    assert "ReusedExchange" in medians._jdf.queryExecution().executedPlan().toString()

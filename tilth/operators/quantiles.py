@@ -64,6 +64,8 @@ def fill_from(rows: DataFrame, fills: DataFrame, columns: Sequence[str], by: Seq
 
 def fill_with_median(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Fill missing values of double columns with the exact median of their group, or of all rows without ``by``."""
-    cells = rows.unpivot(list(by), list(columns), "column_name", "_cell")
+    # The quantile uses its value counts twice. After ``unpivot``, Spark would not reuse them but scan the rows again.
+    labelled = [part for name in columns for part in (F.lit(name), F.col(name))]
+    cells = rows.select(*by, F.explode(F.create_map(*labelled)).alias("column_name", "_cell"))
     medians = exact_quantile(cells, "_cell", [*by, "column_name"]).withColumnRenamed("quantile", "fill_value")
     return fill_from(rows, medians, columns, by)
